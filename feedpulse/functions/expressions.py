@@ -7,16 +7,38 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Lookup = Callable[[Column], Column]
+# Turns SQL for a string key into SQL for its value, which is null if there is none.
+Lookup = Callable[[str], str]
+
+
+def quoted(name: str) -> str:
+    """A column name for use in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(value: str) -> str:
+    """A string literal for use in SQL text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once and pass it to `body`.
 
-    Spark shares no subexpressions inside lambdas, so a value used there would otherwise be
-    computed again for every array element.
+    Spark shares no subexpressions inside lambdas and conditions, so a value used there would be
+    computed again for every use. Folding an empty array hands the start value straight to the
+    finishing function, which is the cheapest way to give it a name.
+    """
+    return F.aggregate(F.array(), value, lambda start, _: start, body)
+
+
+def in_steps(steps: Mapping[str, str], result: str) -> str:
+    """SQL for `result`, which may use the named SQL `steps`.
+
+    As with `let`, each step is evaluated once. It may use the steps before it.
     """
-    return F.transform(F.array(value), body)[0]
+    for name, step in reversed(steps.items()):
+        result = f"aggregate(array(), {step}, (start, _) -> start, {name} -> {result})"
+    return result
 
 
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
@@ -29,26 +51,29 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
 
 
 def constant_lookup(entries: Mapping[str, object], value_type: str) -> Lookup:
-    """Look strings up in `entries`, which becomes a constant of the plan; null if absent.
+    """A `Lookup` in `entries`, which become a constant of the plan.
 
-    Spark searches a map from end to end, so the entries are dealt into many tiny maps by a
-    checksum of the key.
+    Spark searches a map from end to end, so the constant is an array of many tiny maps, with
+    each entry in the one that the checksum of its key points to.
     """
-    buckets: list[dict] = [{} for _ in range(len(entries) + 1)]
+    mask = (1 << len(entries).bit_length()) - 1
+    buckets: list[dict] = [{} for _ in range(mask + 1)]
     for key, value in entries.items():
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
-    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {value_type}>>")
-    return lambda key: table[(F.crc32(key.cast("binary")) % len(buckets)).cast("int")][key]
+        buckets[zlib.crc32(key.encode()) & mask][key] = value
+    # Spark would take "${...}" in SQL text for a variable.
+    as_json = json.dumps(buckets, separators=(",", ":")).replace("$", "\\u0024")
+    table = f"from_json({sql_string(as_json)}, 'array<map<string, {value_type}>>')"
+    return lambda key: f"{table}[int(crc32(binary({key})) & {mask})][{key}]"
 
 
 def ascending(name: str) -> list[Column]:
     """Sort keys for `first_row`: lowest value first, nulls last."""
-    return [F.col(name).isNull(), F.col(name)]
+    return [F.isnull(name), F.col(name)]
 
 
 def descending(name: str) -> list[Column]:
     """Sort keys for `first_row`: highest integer first, nulls last."""
-    return [F.col(name).isNull(), F.bitwise_not(name)]
+    return [F.isnull(name), F.bitwise_not(name)]
 
 
 def first_row(columns: Sequence[Column | str], order: Sequence[Column | str]) -> Column:

@@ -35,8 +35,8 @@ def run_means(table: np.ndarray, picks: np.ndarray, lengths: np.ndarray) -> np.n
         step = max(_GATHER_LIMIT // length, 1)
         for first in range(0, len(runs), step):
             some = runs[first : first + step]
-            gathered = table[picks[starts[some, None] + np.arange(length)]]
-            means[some] = gathered.sum(axis=1, dtype=np.float64) / length
+            gathered = table.take(picks[starts[some] + np.arange(length)[:, None]], axis=0)
+            means[some] = gathered.sum(axis=0, dtype=np.float64) / length
     return means
 
 

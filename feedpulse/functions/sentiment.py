@@ -4,7 +4,7 @@ The method is that of Hutto and Gilbert, "VADER: A Parsimonious Rule-based Model
 Analysis of Social Media Text" (ICWSM 2014), without its idioms. A word takes its valence from a
 lexicon; capitals, nearby modifiers and "but" adjust it; the text's valences become three shares.
 
-The expressions reach the lexicon through a `Lookup` from a lower-case word to an `ENTRY`.
+The expressions reach the lexicon through a `Lookup` from a lower-case word to its `ENTRY`.
 """
 
 import string
@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedpulse.functions.expressions import Lookup, let
+from feedpulse.functions.expressions import Lookup, in_steps, quoted, sql_string
 
 # A lexicon word has a valence. Any other modifier has a kind: booster, dampener or negator.
 ENTRY = "struct<valence: double, kind: string>"
@@ -25,7 +25,6 @@ CAPITALS_STEP = 0.733
 MODIFIER_STEP = 0.293
 MODIFIER_REACH = (1.0, 0.95, 0.9)
 NEGATION_FACTOR = -0.74
-CONTRAST_WORD = "but"
 BEFORE_CONTRAST = 0.5
 AFTER_CONTRAST = 1.5
 EXCLAMATION_STEP = 0.292
@@ -36,94 +35,55 @@ MANY_QUESTIONS = 0.96
 # Differences below this are floating-point noise and decide neither a tie nor a half.
 _NOISE = 1e-9
 
+_BARE_PIECE = f"btrim(piece, {sql_string(string.punctuation)})"
 
-def words(text: Column, lookup: Lookup) -> Column:
-    """The words of `text`: its pieces between white space, without their outer punctuation.
-
-    A piece that the lexicon lists as it stands, such as an emoticon, keeps its punctuation.
-    Single characters are no words.
-    """
-
-    def word_of(piece: Column) -> Column:
-        is_unlisted = lookup(F.lower(piece))["valence"].isNull()
-        return let(
-            _bare(piece), lambda bare: F.when((bare == piece) | is_unlisted, bare).otherwise(piece)
-        )
-
-    return F.filter(F.transform(_pieces(text), word_of), lambda word: F.length(word) > 1)
-
-
-def lookup_keys(text: Column) -> Column:
-    """Every key that scoring `text` may look up, each once."""
-    pieces = _pieces(text)
-    forms = F.concat(pieces, F.transform(pieces, _bare))
-    return F.array_distinct(F.transform(forms, lambda form: F.lower(form)))
 
+def text_shares(column: str, lookup: Lookup) -> Column:
+    """A struct of `SHARE_COLUMNS`: each polarity's part of the sentiment of a text.
 
-def valences(word_list: Column, lookup: Lookup) -> Column:
-    """The valence of each word in its context; 0 for words outside the lexicon.
-
-    `word_list` is read many times, so it should be a column or a value bound by `let`.
+    The shares have three decimals. They are null for null text and 0 for text without words.
     """
+    text = quoted(column)
+    shares = _shares(_text_steps(text, lookup), _emphasis(text))
+    return F.expr(f"if({text} IS NULL, NULL, {shares})")
 
-    def context_of(keys: Column) -> Column:
-        return F.struct(
-            F.transform(keys, lookup).alias("entries"),
-            (F.array_position(keys, CONTRAST_WORD) - 1).alias("contrast_at"),
-            (~F.forall(word_list, _is_capitals)).alias("is_mixed_case"),
-        )
-
-    def valences_in(context: Column) -> Column:
-        return F.transform(word_list, lambda word, place: _valence(word, place, context))
 
-    keys = F.transform(word_list, lambda word: F.lower(word))
-    return let(let(keys, context_of), valences_in)
+def token_shares(column: str, lookup: Lookup) -> Column:
+    """`text_shares` of a list of tokens, for which splitting, case and emphasis can be skipped."""
+    return F.expr(_shares({"keys": quoted(column)} | _valence_steps(lookup), emphasis="0"))
 
 
-def shares(text: Column, valence_list: Column) -> Column:
-    """A struct of `SHARE_COLUMNS`: each polarity's part of the text's sentiment mass.
-
-    The shares have three decimals. They are null for null text and 0 for text without words.
-    """
-
-    def emphasized(mass: Column) -> Column:
-        lead = mass["positive"] - mass["negative"]
-        emphasis = _emphasis(text)
-        return F.struct(
-            (mass["positive"] + F.when(lead > _NOISE, emphasis).otherwise(0.0)).alias("positive"),
-            (mass["negative"] + F.when(lead < -_NOISE, emphasis).otherwise(0.0)).alias("negative"),
-            mass["neutral"].alias("neutral"),
-        )
+def word_valences(column: str, lookup: Lookup) -> Column:
+    """An array with `word_no`, `word` and the adjusted `valence` of each word of a text."""
+    numbered = """transform(words, (word, place) ->
+        named_struct('word_no', place + 1, 'word', word, 'valence', valences[place]))"""
+    return F.expr(in_steps(_text_steps(quoted(column), lookup), numbered))
 
-    def normalized(mass: Column) -> Column:
-        # Every word weighs at least 1, so the floor only applies to a text without words.
-        total = F.greatest(mass["positive"] + mass["negative"] + mass["neutral"], F.lit(1.0))
-        parts = [thousandths(mass[polarity] / total) / 1000 for polarity in POLARITIES]
-        return F.struct(*[part.alias(name) for part, name in zip(parts, SHARE_COLUMNS)])
 
-    return let(let(let(valence_list, _mass), emphasized), normalized)
+def lookup_keys(column: str) -> Column:
+    """Every key that scoring a text may look up."""
+    forms = f"piece -> array(lower(piece), lower({_BARE_PIECE}))"
+    return F.expr(f"flatten(transform({_pieces(quoted(column))}, {forms}))")
 
 
-def thousandths(share: Column) -> Column:
-    """A share as a whole number of thousandths, halves going up."""
-    return F.floor((share + _NOISE) * 1000 + 0.5)
+def thousandths(polarity: str) -> Column:
+    """A scored row's share of `polarity` as a whole number of thousandths."""
+    return F.expr(_thousandths(f"{polarity}_sentiment"))
 
 
 def mood() -> Column:
     """Which of a scored row's positive and negative shares leads; 'unscored' without shares."""
-    positive, negative = F.col("positive_sentiment"), F.col("negative_sentiment")
-    return (
-        F.when(positive.isNull(), "unscored")
-        .when(positive > negative, "positive")
-        .when(positive < negative, "negative")
-        .otherwise("neutral")
+    return F.expr(
+        """CASE WHEN positive_sentiment > negative_sentiment THEN 'positive'
+            WHEN positive_sentiment < negative_sentiment THEN 'negative'
+            WHEN positive_sentiment = negative_sentiment THEN 'neutral'
+            ELSE 'unscored' END"""
     )
 
 
 def net_score() -> Column:
     """A scored row's positive minus its negative share, from -1000 to 1000."""
-    net = thousandths(F.col("positive_sentiment")) - thousandths(F.col("negative_sentiment"))
-    return net.cast("int")
+    return (thousandths("positive") - thousandths("negative")).cast("int")
 
 
 def share_sums(*polarities: str) -> list[Column]:
@@ -141,69 +101,84 @@ def share_means(*polarities: str) -> list[Column]:
 
 def _share_sum(polarity: str) -> Column:
     # Integers add up exactly, so the sum does not depend on how the rows are partitioned.
-    return F.sum(thousandths(F.col(f"{polarity}_sentiment"))) / 1000
-
-
-def _pieces(text: Column) -> Column:
-    return F.split(text, r"\s")
-
-
-def _bare(piece: Column) -> Column:
-    return F.btrim(piece, F.lit(string.punctuation))
-
+    return F.sum(thousandths(polarity)) / 1000
 
-def _is_capitals(word: Column) -> Column:
-    return ~word.rlike("[a-z]") & word.rlike("[A-Z]")
 
+def _thousandths(share: str) -> str:
+    return f"floor(({share} + {_NOISE}) * 1000 + 0.5)"
 
-def _valence(word: Column, place: Column, context: Column) -> Column:
-    entries, contrast_at = context["entries"], context["contrast_at"]
-    listed = entries[place]["valence"]
 
-    def modified(value: Column, distance: Column) -> Column:
-        kind = F.get(entries, place - distance)["kind"]
-        step = F.signum(value) * MODIFIER_STEP * F.element_at(F.lit(list(MODIFIER_REACH)), distance)
-        return (
-            F.when(kind.isNull(), value)
-            .when(kind == "booster", value + step)
-            .when(kind == "dampener", value - step)
-            .when(kind == "negator", value * NEGATION_FACTOR)
-            .otherwise(value)
-        )
+def _pieces(text: str) -> str:
+    return rf"split({text}, r'\s')"
 
-    stands_out = context["is_mixed_case"] & _is_capitals(word)
-    stressed = F.when(stands_out, listed + F.signum(listed) * CAPITALS_STEP).otherwise(listed)
-    distances = F.lit(list(range(1, len(MODIFIER_REACH) + 1)))
-    contrast = (
-        F.when((contrast_at < 0) | (place == contrast_at), 1.0)
-        .when(place < contrast_at, BEFORE_CONTRAST)
-        .otherwise(AFTER_CONTRAST)
-    )
-    return F.when(listed != 0, F.aggregate(distances, stressed, modified) * contrast).otherwise(0.0)
-
-
-def _mass(valence_list: Column) -> Column:
-    def of_charged(charged: Column) -> Column:
-        def side(sign: int) -> Column:
-            own = F.filter(charged, lambda value: value * sign > 0)
-            return F.aggregate(own, F.lit(0.0), lambda mass, value: mass + (F.abs(value) + 1))
 
-        neutral = (F.size(valence_list) - F.size(charged)).cast("double")
-        return F.struct(
-            side(1).alias("positive"), side(-1).alias("negative"), neutral.alias("neutral")
-        )
+def _is_capitals(word: str) -> str:
+    return f"({word} NOT RLIKE '[a-z]' AND {word} RLIKE '[A-Z]')"
 
-    charged = F.filter(valence_list, lambda value: value != 0)
-    return F.when(valence_list.isNotNull(), let(charged, of_charged))
 
+def _text_steps(text: str, lookup: Lookup) -> dict[str, str]:
+    """A text's `words` and their `valences`.
 
-def _emphasis(text: Column) -> Column:
-    def occurrences(mark: str) -> Column:
-        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
-
-    def of_questions(count: Column) -> Column:
-        several = count * QUESTION_STEP
-        return F.when(count > 3, MANY_QUESTIONS).when(count > 1, several).otherwise(0.0)
-
-    exclamations = F.least(occurrences("!"), F.lit(MOST_EXCLAMATIONS))
-    return exclamations * EXCLAMATION_STEP + let(occurrences("?"), of_questions)
+    Words are the pieces between white space, without their outer punctuation unless the lexicon
+    lists them with it, as it does emoticons. Single characters are no words. Capitals stress a
+    word only if the text is not all capitals.
+    """
+    is_unlisted = f"{lookup('lower(piece)')}.valence IS NULL"
+    word = in_steps({"bare": _BARE_PIECE}, f"if(piece = bare OR {is_unlisted}, bare, piece)")
+    stands_out = f"words[place] != keys[place] AND is_mixed_case AND {_is_capitals('words[place]')}"
+    stressed = f"entry.valence + if({stands_out}, sign(entry.valence) * {CAPITALS_STEP}, 0)"
+    return {
+        "words": f"filter(transform({_pieces(text)}, piece -> {word}), word -> length(word) > 1)",
+        "keys": "transform(words, word -> lower(word))",
+        "is_mixed_case": f"NOT forall(words, word -> {_is_capitals('word')})",
+        **_valence_steps(lookup, stressed),
+    }
+
+
+def _valence_steps(lookup: Lookup, stressed: str = "entry.valence") -> dict[str, str]:
+    """The `valences` of the lower-case `keys`, starting from the `stressed` value of an `entry`."""
+    reach = ", ".join(f"{share}D" for share in MODIFIER_REACH)
+    step = f"sign(value) * {MODIFIER_STEP} * array({reach})[distance - 1]"
+    modified = f"""aggregate(sequence(1, {len(MODIFIER_REACH)}), {stressed}, (value, distance) ->
+        if(get(entries, place - distance).kind IS NULL, value, CASE entries[place - distance].kind
+            WHEN 'booster' THEN value + {step}
+            WHEN 'dampener' THEN value - {step}
+            WHEN 'negator' THEN value * {NEGATION_FACTOR}
+            ELSE value END))"""
+    contrast = f"""CASE WHEN but_place < 0 OR but_place = place THEN 1D
+        WHEN place < but_place THEN {BEFORE_CONTRAST} ELSE {AFTER_CONTRAST} END"""
+    return {
+        "entries": f"transform(keys, key -> {lookup('key')})",
+        "but_place": "int(array_position(keys, 'but')) - 1",
+        "valences": f"""transform(entries, (entry, place) ->
+            if(entry.valence != 0, {modified} * {contrast}, 0D))""",
+    }
+
+
+def _emphasis(text: str) -> str:
+    def count(mark: str) -> str:
+        return f"(octet_length({text}) - octet_length(replace({text}, '{mark}')))"
+
+    by_questions = f"array(0D, 0D, 2D * {QUESTION_STEP}, 3D * {QUESTION_STEP}, {MANY_QUESTIONS})"
+    exclamations = f"least({count('!')}, {MOST_EXCLAMATIONS})"
+    return f"{exclamations} * {EXCLAMATION_STEP}D + {by_questions}[least({count('?')}, 4)]"
+
+
+def _shares(valence_steps: dict[str, str], emphasis: str) -> str:
+    """A word weighs 1 plus the size of its valence. The heavier side gets the `emphasis`."""
+
+    def mass(side: str) -> str:
+        return f"aggregate(charged, 0D, (mass, v) -> if(v {side} 0, mass + (abs(v) + 1), mass))"
+
+    steps = {
+        "charged": "filter(valences, v -> v != 0)",
+        "praise": mass(">"),
+        "blame": mass("<"),
+        "positive": f"praise + if(praise - blame > {_NOISE}, {emphasis}, 0)",
+        "negative": f"blame + if(blame - praise > {_NOISE}, {emphasis}, 0)",
+        "neutral": "size(valences) - size(charged)",
+    }
+    # Only a text without words weighs less than 1.
+    total = "greatest(positive + negative + neutral, 1)"
+    fields = [f"'{each}_sentiment', {_thousandths(f'{each} / {total}')} / 1000" for each in POLARITIES]
+    return in_steps(valence_steps | steps, f"named_struct({', '.join(fields)})")

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedpulse.functions.expressions import let
+from feedpulse.functions.expressions import in_steps, quoted, sql_string
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WHITE_SPACE = " \t\r\n"
@@ -41,41 +41,42 @@ def has_key(object_text: Column, key: str) -> Column:
     return may_hold_key & F.array_contains(F.json_object_keys(object_text), key)
 
 
-def read_fields(object_text: Column, fields: str) -> Column:
-    """Read the fields named in the DDL `fields` from a JSON object, as a struct.
+def read_fields(column: str, fields: str) -> Column:
+    """Read the fields named in the DDL `fields` from the valid JSON objects in `column`.
 
     A value that is absent, null or of another JSON type is null and leaves its neighbours
     intact. Nothing is coerced: `"7"` and `7.0` are no bigint, and `7` is no string. The types
     may be bigint, double, boolean, string, variant, and structs and arrays of those.
     """
     schema = T.StructType.fromDDL(fields)
-    untyped = F.from_json(object_text, _with_variant_leaves(schema), _STRICT)
-    return let(untyped, lambda value: _typed(value, schema))
+    untyped = f"from_json({quoted(column)}, {sql_string(_untyped(schema))})"
+    return F.expr(in_steps({"untyped": untyped}, _typed("untyped", schema)))
 
 
-def _with_variant_leaves(data_type: T.DataType) -> T.DataType:
+def _untyped(data_type: T.DataType) -> str:
+    """The same nesting of objects, with variants at the leaves so that JSON types stay known."""
     if not isinstance(data_type, T.StructType):
-        return T.VariantType()
-    return T.StructType(
-        [T.StructField(field.name, _with_variant_leaves(field.dataType)) for field in data_type]
-    )
+        return "variant"
+    return f"struct<{', '.join(f'{quoted(f.name)}: {_untyped(f.dataType)}' for f in data_type)}>"
 
 
-def _typed(value: Column, data_type: T.DataType) -> Column:
+def _typed(value: str, data_type: T.DataType) -> str:
+    name = data_type.simpleString()
     match data_type:
         case T.StructType():
-            fields = [_typed(value[f.name], f.dataType).alias(f.name) for f in data_type]
-            return F.when(value.isNotNull(), F.struct(*fields))
+            fields = [
+                f"{sql_string(f.name)}, {_typed(f'{value}.{quoted(f.name)}', f.dataType)}"
+                for f in data_type
+            ]
+            return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
         case T.ArrayType(elementType=element_type):
-            untyped = _with_variant_leaves(element_type)
-            elements = value.try_cast("array<variant>")
-            return F.transform(elements, lambda each: _typed(each.try_cast(untyped), element_type))
+            element = _typed(f"try_cast(element AS {_untyped(element_type)})", element_type)
+            return f"transform(try_cast({value} AS array<variant>), element -> {element})"
         case T.LongType() | T.StringType() | T.BooleanType():
-            matches = F.schema_of_variant(value) == data_type.simpleString().upper()
-            return F.when(matches, value.cast(data_type))
+            return f"if(schema_of_variant({value}) = '{name.upper()}', {value}::{name}, NULL)"
         case T.DoubleType():
-            matches = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-            return F.when(matches, value.cast(data_type))
+            is_number = f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+            return f"if({is_number}, {value}::double, NULL)"
         case T.VariantType():
             return value
-    raise ValueError(f"JSON has no values of type {data_type.simpleString()}")
+    raise ValueError(f"JSON has no values of type {name}")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedpulse.functions.expressions import quoted, sql_string
+
 # Words that say nothing about a topic: English function words and feed debris (amp, rt).
 STOP_WORDS = tuple(
     """
@@ -26,25 +28,27 @@ _PUNCTUATION = r"\p{Punct}"
 _TOKEN = r"[^\s\p{Punct}]{2,}"
 
 
-def clean_text(text: Column) -> Column:
+def clean_text(column: str = "text") -> Column:
     """Lower-case ASCII text without links, with a space for each punctuation mark."""
-    return F.regexp_replace(_plain(text), _PUNCTUATION, " ")
+    return F.regexp_replace(F.expr(_plain(column)), _PUNCTUATION, " ")
 
 
-def tokens(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+def tokens(column: str = "text", stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """The words of `clean_text`, in order, without stop words and single characters."""
-    words = F.regexp_extract_all(_plain(text), F.lit(_TOKEN), 0)
-    return F.filter(words, lambda word: ~word.isin(*stop_words))
+    words = f"regexp_extract_all({_plain(column)}, r'{_TOKEN}', 0)"
+    stop_list = ", ".join(map(sql_string, stop_words))
+    return F.expr(f"filter({words}, word -> word NOT IN ({stop_list}))" if stop_words else words)
 
 
-def token_text(token_list: Column | str = "tokens") -> Column:
+def token_text(column: str = "tokens") -> Column:
     """Tokens joined by single spaces."""
-    return F.array_join(token_list, " ")
+    return F.array_join(column, " ")
 
 
-def _plain(text: Column) -> Column:
+def _plain(column: str) -> str:
     # Most texts are ASCII and have no link; the two cheap tests spare them a regex pass each.
-    is_ascii = F.length(text) == F.octet_length(text)
-    ascii_only = F.when(is_ascii, text).otherwise(F.regexp_replace(text, _NON_ASCII, ""))
-    unlinked = F.regexp_replace(ascii_only, LINK, "")
-    return F.lower(F.when(text.contains("/"), unlinked).otherwise(ascii_only))
+    text = quoted(column)
+    is_ascii = f"length({text}) = octet_length({text})"
+    ascii_only = f"if({is_ascii}, {text}, regexp_replace({text}, r'{_NON_ASCII}', ''))"
+    unlinked = f"regexp_replace({ascii_only}, r'{LINK}', '')"
+    return f"lower(if(contains({text}, '/'), {unlinked}, {ascii_only}))"

@@ -60,7 +60,7 @@ def parse(
     objects: DataFrame, column: str = "message", fields: str = schemas.MESSAGE_FIELDS
 ) -> DataFrame:
     """Add a typed column for each of `fields` in the JSON objects in `column`."""
-    return with_fields(objects, read_fields(F.col(column), fields))
+    return with_fields(objects, read_fields(column, fields))
 
 
 def parse_records(classified: DataFrame, fields: str = schemas.MESSAGE_FIELDS) -> DataFrame:

@@ -1,23 +1,25 @@
 """Scoring posts against a sentiment lexicon."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedpulse.functions import sentiment
-from feedpulse.functions.expressions import Lookup, constant_lookup, let, with_fields
+from feedpulse.functions.expressions import Lookup, constant_lookup
+from feedpulse.functions.sentiment import SHARE_COLUMNS
 from feedpulse.functions.text import token_text
 from feedpulse.operators.relational import join_word_lists
 
 MAX_INLINED_WORDS = 100_000
 
-_JOINED = "_entries"
+_OWN_WORDS = "_own_words"
 
 
 class Lexicon:
     """Scores texts with a table of `valences` and a table of `modifiers`.
 
-    Tables of up to `max_inlined_words` become a constant of the plan, which makes scoring a
-    projection. Larger ones stay distributed and are joined to the words of the texts.
+    Tables of up to `max_inlined_words` become constants of the plan, which makes scoring a
+    projection. Larger ones stay distributed and are joined to the words of the texts. A word in
+    both tables has its valence and modifies nothing.
     """
 
     def __init__(
@@ -26,64 +28,49 @@ class Lexicon:
         self._entries = valences.select("word", "valence").unionByName(
             modifiers.select("word", "kind"), allowMissingColumns=True
         )
-        head = self._entries.limit(max_inlined_words + 1).toArrow()
-        self.is_inlined = head.num_rows <= max_inlined_words
-        self._lookup = _inlined(head.to_pylist()) if self.is_inlined else _joined
-        self._shares: dict[str, Column] = {}
+        head = self._entries.take(max_inlined_words + 1)
+        self.is_inlined = len(head) <= max_inlined_words
+        self._lookup = _inlined_lookup(head) if self.is_inlined else _joined_lookup
 
     def score(self, posts: DataFrame, column: str = "text") -> DataFrame:
-        """Add the positive, negative and neutral shares of the text in `column`."""
-        if column not in self._shares:
-            text = F.col(column)
-            words = sentiment.words(text, self._lookup)
-            valences = let(words, lambda word_list: sentiment.valences(word_list, self._lookup))
-            self._shares[column] = sentiment.shares(text, valences)
-        unscored = self._prepared(posts.drop(*sentiment.SHARE_COLUMNS), column)
-        return with_fields(unscored, self._shares[column]).drop(_JOINED)
+        """Add, or replace, the positive, negative and neutral shares of the text in `column`."""
+        shares = sentiment.text_shares(column, self._lookup)
+        return self._expand(posts, F.array(shares), sentiment.lookup_keys(column))
 
     def score_tokens(self, tokenized_posts: DataFrame) -> DataFrame:
         """Add `token_text` and its shares.
 
         Tokens have lost capitals, punctuation and stop words, so "not good" scores as "good".
         """
-        return self.score(tokenized_posts.withColumn("token_text", token_text()), "token_text")
+        shares = sentiment.token_shares("tokens", self._lookup)
+        scored = self._expand(tokenized_posts, F.array(shares), F.col("tokens"))
+        return scored.withColumn("token_text", token_text())
 
     def explain(self, posts: DataFrame, column: str = "text") -> DataFrame:
         """One row per word of each text: `word_no` from 1, `word` and its adjusted `valence`."""
+        words = sentiment.word_valences(column, self._lookup)
+        return self._expand(posts, words, sentiment.lookup_keys(column))
 
-        def numbered(word_list: Column) -> Column:
-            valences = sentiment.valences(word_list, self._lookup)
-            return F.transform(
-                valences,
-                lambda valence, place: F.struct(
-                    (place + 1).alias("word_no"),
-                    word_list[place].alias("word"),
-                    valence.alias("valence"),
-                ),
-            )
-
-        rows = let(sentiment.words(F.col(column), self._lookup), numbered)
-        return self._prepared(posts, column).select("*", F.inline(rows)).drop(_JOINED)
-
-    def _prepared(self, posts: DataFrame, column: str) -> DataFrame:
-        """The posts with whatever `_lookup` needs: nothing, or a map of their own words."""
-        if self.is_inlined:
-            return posts
+    def _expand(self, posts: DataFrame, structs: Column, keys: Column) -> DataFrame:
+        """A row for each of a post's `structs`, whose computation looks up the given `keys`."""
+        kept = [name for name in posts.columns if name not in SHARE_COLUMNS]
+        ready = posts if self.is_inlined else self._with_own_words(posts, keys)
+        return ready.select(*kept, F.inline(structs))
+
+    def _with_own_words(self, posts: DataFrame, keys: Column) -> DataFrame:
         valence = F.max("valence")
-        entry = F.struct(
-            valence.alias("valence"), F.when(valence.isNull(), F.max("kind")).alias("kind")
-        )
+        kind = F.when(valence.isNull(), F.max("kind"))
+        entry = F.struct(valence.alias("valence"), kind.alias("kind"))
         table = self._entries.groupBy("word").agg(entry.alias("entry"))
-        found = F.map_from_entries(F.collect_list(F.struct("word", "entry")))
-        keys = sentiment.lookup_keys(F.col(column))
-        return join_word_lists(posts, keys, table, found.alias(_JOINED))
+        own_words = F.map_from_entries(F.collect_list(F.struct("word", "entry")))
+        return join_word_lists(posts, F.array_distinct(keys), table, own_words.alias(_OWN_WORDS))
 
 
-def _inlined(rows: list[dict]) -> Lookup:
-    modifiers = {row["word"]: {"kind": row["kind"]} for row in rows if row["kind"] is not None}
-    valences = {row["word"]: {"valence": row["valence"]} for row in rows if row["kind"] is None}
-    return constant_lookup(modifiers | valences, sentiment.ENTRY)
+def _inlined_lookup(entries: list[Row]) -> Lookup:
+    kinds = {word: {"kind": kind} for word, _, kind in entries}
+    valences = {word: {"valence": valence} for word, valence, _ in entries if valence is not None}
+    return constant_lookup(kinds | valences, sentiment.ENTRY)
 
 
-def _joined(key: Column) -> Column:
-    return F.col(_JOINED)[key]
+def _joined_lookup(key: str) -> str:
+    return f"{_OWN_WORDS}[{key}]"

@@ -11,7 +11,7 @@ from feedpulse.functions import text
 def cleaned(posts: DataFrame) -> DataFrame:
     """The posts whose text is neither null nor empty, with its `clean_text`."""
     written = posts.where(F.col("text") != "")
-    return written.withColumn("clean_text", text.clean_text(F.col("text")))
+    return written.withColumn("clean_text", text.clean_text())
 
 
 def tokenized(
@@ -19,7 +19,7 @@ def tokenized(
 ) -> DataFrame:
     """Add the `tokens` of `text`. Posts without any are dropped, or get null if `keep_empty`."""
     # Exploding a list of zero or one elements filters without running the tokenizer twice.
-    tokens = F.array(text.tokens(F.col("text"), stop_words))
+    tokens = F.array(text.tokens(stop_words=stop_words))
     unless_empty = F.filter(tokens, lambda token_list: F.size(token_list) > 0)
     explode = F.explode_outer if keep_empty else F.explode
     return posts.select("*", explode(unless_empty).alias("tokens"))

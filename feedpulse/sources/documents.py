@@ -28,7 +28,7 @@ class Collection(AppendTable):
         Both can use the columns that the DDL `fields` declares, at any depth. A value of another
         JSON type than declared reads as null.
         """
-        typed = F.inline(F.array(read_fields(F.col("message"), fields)))
+        typed = F.inline(F.array(read_fields("message", fields)))
         return self.read().select(typed).where(where).select(*select)
 
 

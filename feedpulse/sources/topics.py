@@ -60,8 +60,7 @@ class FolderTopic:
         if not start:
             return records
         start_of = constant_lookup({str(key): offset for key, offset in start.items()}, "bigint")
-        first = F.coalesce(start_of(F.col("partition_id").cast("string")), F.lit(0))
-        return records.where(F.col("msg_offset") >= first)
+        return records.where(f"msg_offset >= coalesce({start_of('string(partition_id)')}, 0)")
 
     def publish(self, records: DataFrame, delivery: str) -> None:
         keyless = records.select(
@@ -89,6 +88,7 @@ class KafkaTopic:
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def read(self) -> DataFrame:
         return self._records(self.spark.read, {"subscribe": self.name})
@@ -104,13 +104,13 @@ class KafkaTopic:
 
     def publish(self, records: DataFrame, delivery: str) -> None:
         values = records.select(F.col("payload").alias("value"))
-        values.write.save(format="kafka", mode="append", topic=self.name, **self._connection())
+        values.write.save(format=self.connector, mode="append", topic=self.name, **self._connection())
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def _records(self, reader, position: Mapping[str, str]) -> DataFrame:
-        return reader.load(format="kafka", **{**position, **self._connection()}).select(
+        return reader.load(format=self.connector, **{**position, **self._connection()}).select(
             "topic",
             F.col("partition").cast("bigint").alias("partition_id"),
             F.col("offset").alias("msg_offset"),

@@ -2,14 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
 from feedpulse.functions.sentiment import POLARITIES, thousandths
 from feedpulse.functions.times import posted_at, utc_hour
 from feedpulse.operators.clustering import DEFAULT_DECAY
-from feedpulse.operators.relational import top_per_group
 from feedpulse.operators.sentiment import Lexicon
 from feedpulse.operators.tokens import each_word, tokenized
 from feedpulse.session import cached
@@ -50,7 +49,9 @@ class TrendingWords(StreamJob):
         )
         scores = self.scores.replace(totals, batch_id)
         # Rounding keeps floating-point noise from deciding between equal scores.
-        top = top_per_group(scores, [], [F.round("score", 6).desc(), "word"], self.n)
+        order = [F.round("score", 6).desc(), "word"]
+        place = F.row_number().over(Window.orderBy(*order))
+        top = scores.orderBy(*order).limit(self.n).withColumn("place", place)
         self.rankings.append(top.withColumn("batch_day", F.lit(day)), batch_id)
 
 
@@ -96,7 +97,7 @@ class SentimentWindows(StreamJob):
             tweets = self.lexicon.score(counted).select(
                 utc_hour("posted_at").alias("hour"),
                 F.lit(1).alias("n_tweets"),
-                *[thousandths(F.col(f"{each}_sentiment")).alias(each) for each in POLARITIES],
+                *[thousandths(each).alias(each) for each in POLARITIES],
             )
             # Hours are summed first, so that only their sums are copied into the windows.
             hours = tweets.groupBy("hour").agg(*sums)
