@@ -85,7 +85,7 @@ class LatestStore:
         """Upsert the originals that `tweets` add or displace. Merging them again changes none."""
         version = self.table.next_version()
         arrivals = engagement.observations(tweets)
-        stored = self.table.before(version).select(*arrivals.columns)
+        stored = self.table.read_copies().select(*arrivals.columns)
         rivals = arrivals.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False))
         )

@@ -41,7 +41,7 @@ def retrain_topics(
     posts = materialize(labelled, "old-topics")
 
     vector_table = SnapshotTable(spark, f"{folder}/word_vectors", schemas.WORD_VECTORS)
-    trained = train_vectors(posts, old.vectors.width)
+    trained = materialize(train_vectors(posts, old.vectors.width), "trained-vectors")
     vectors = WordVectors(vector_table.replace(old.vectors.table if trained.isEmpty() else trained))
 
     with cached(collapsed(posts, "old_index")) as token_lists:

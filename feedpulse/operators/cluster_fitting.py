@@ -29,7 +29,7 @@ from feedpulse.operators.points import Points
 _DECIMALS = 9
 _COST_FLOOR = 1e-9
 
-# Starting centers are chosen among this many points. The iterations then use every point.
+# Starting centers are chosen among about this many points. The iterations then use every point.
 _SEED_CANDIDATES = 4096
 _SEED_ITERATIONS = 20
 
@@ -110,12 +110,12 @@ def train(
 def draw_distinct(points: Points, key: str, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """`key` and `vector` of `n` random rows whose vectors are not zero and all differ.
 
-    Every row gets a ticket from its integer `key`, and the lowest tickets win. A task hands on
-    only its own `n` winners, among which the overall winners must be.
+    Every row gets a ticket from its integer `key`, and the lowest tickets win. Each batch hands
+    on only its own `n` winners, among which the overall winners must be.
     """
     to_matrix = points.to_matrix
 
-    def winners_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def winners_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = to_matrix(batch["source"])
             identities = matrix.round(_DECIMALS) + 0.0
@@ -135,7 +135,7 @@ def draw_distinct(points: Points, key: str, n: int, seed: int = DEFAULT_SEED) ->
     )
     layout = f"{key} bigint, ticket bigint, identity binary, vector array<double>"
     winner = first_row([key, "ticket", "vector"], ["ticket", key])
-    distinct = entrants.mapInArrow(winners_of_task, layout).groupBy("identity")
+    distinct = entrants.mapInArrow(winners_of_batches, layout).groupBy("identity")
     finalists = distinct.agg(winner.alias("winner")).select("winner.*")
     return finalists.orderBy("ticket", key).limit(n).drop("ticket")
 
@@ -158,20 +158,18 @@ def _farthest(points: Points, model: ClusterModel) -> np.ndarray:
 
 
 def _seed_candidates(points: Points, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A bounded set of weighted vectors that stands for all points.
+    """A bounded set of weighted vectors among which to choose the starting centers.
 
-    This is priority sampling (Duffield, Lund and Thorup, 2007): much-copied rows are sure to be
-    in, and the weights of the others make up for those left out.
+    Each candidate stands for at least `quota` points. A row with that many copies is sure to be
+    one, and any other has a chance in proportion to its copies.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(points.source, F.lit(seed)), 11) + 1) / 2.0**53
-    entrants = points.frame.select(
-        points.source, points.copies.alias("copies"), (points.copies / uniform).alias("priority")
-    )
-    drawn = entrants.orderBy(F.desc("priority")).limit(_SEED_CANDIDATES + 1).toArrow()
-    threshold = drawn["priority"][-1].as_py() if len(drawn) > _SEED_CANDIDATES else 0.0
-    drawn = drawn.slice(0, _SEED_CANDIDATES)
+    quota = (points.frame.agg(F.sum(points.copies)).first()[0] or 0) / _SEED_CANDIDATES
+    luck = F.shiftrightunsigned(F.xxhash64(points.source, F.lit(seed)), 11) / 2.0**53
+    distinct = points.frame.groupBy(points.source).agg(F.sum(points.copies).alias("copies"))
+    lucky = distinct.withColumn("luck", luck).where(F.col("luck") * quota <= F.col("copies"))
+    drawn = lucky.orderBy(F.col("luck") / F.col("copies")).limit(2 * _SEED_CANDIDATES).toArrow()
     vectors = points.to_matrix(drawn[points.source].combine_chunks())
-    return vectors, np.maximum(drawn["copies"].to_numpy(), threshold)
+    return vectors, np.maximum(drawn["copies"].to_numpy(), quota)
 
 
 def _seeded_model(vectors: np.ndarray, weights: np.ndarray, k: int, seed: int) -> ClusterModel:

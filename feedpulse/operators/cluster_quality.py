@@ -1,6 +1,7 @@
 """Judging cluster models: how well one fits, and how fast one should forget."""
 
 from collections.abc import Sequence
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -45,17 +46,18 @@ def silhouettes(points: Points, model: ClusterModel) -> DataFrame:
     return table.where(F.col("n_tweets") > 0).drop("center", "weight")
 
 
-def compare_decays(points: Points, start: ClusterModel, decays: Sequence[float]) -> DataFrame:
-    """Train online, one `batch_day` after the other, once for each decay.
+def compare_decays(
+    points: Points, days: Sequence[date], start: ClusterModel, decays: Sequence[float]
+) -> DataFrame:
+    """Train online on `days`, even those without points, once for each decay.
 
     Per decay and day: the day's mean squared distance to the model before and after its update.
     The former shows how well the model foresaw the day. The decays share their passes, and each
     pass reads one day, so the points should be stored partitioned by `batch_day`.
     """
-    days = sorted(row.batch_day for row in points.frame.select("batch_day").distinct().collect())
     models = [start] * len(decays)
     report = []
-    for day in days:
+    for day in sorted(days):
         batch = points.over(points.frame.where(F.col("batch_day") == day))
         before = measure(batch, models)
         models = [m.updated(totals, decay) for m, totals, decay in zip(models, before, decays)]

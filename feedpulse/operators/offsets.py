@@ -1,14 +1,17 @@
 """Positions in topics: where partitions end, what lies at the end and who lags behind it."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.strict_json import is_json, utf8_text
-from feedpulse.operators.relational import broadcast_if_small
+from feedpulse.operators.relational import broadcast_if_small, collect_if_small
 
 PARTITION = ["topic", "partition_id"]
 DEFAULT_REWIND = 10
 
+_PUSHED_RANGES = 32
+
 
 def end_offsets(records: DataFrame, rewind: int = DEFAULT_REWIND) -> DataFrame:
     """Each partition's offset range, the offset `rewind` before its end, and its gaps."""
@@ -24,8 +27,12 @@ def end_offsets(records: DataFrame, rewind: int = DEFAULT_REWIND) -> DataFrame:
 
 def tail(records: DataFrame, rewind: int = DEFAULT_REWIND) -> DataFrame:
     """The records in the last `rewind` offsets of each partition; fewer where there are gaps."""
-    ends = end_offsets(records, rewind)
-    return from_positions(records, ends.withColumnRenamed("rewind_offset", "next_offset"))
+    starts = end_offsets(records, rewind).selectExpr(*PARTITION, "rewind_offset AS next_offset")
+    if known := collect_if_small(starts):
+        # The join cannot be pushed into the scan, but this can, so most payloads stay unread.
+        records = records.where(_covering_ranges(known["next_offset"].to_numpy(), rewind))
+        starts = records.sparkSession.createDataFrame(known)
+    return from_positions(records, starts)
 
 
 def readable(records: DataFrame) -> DataFrame:
@@ -84,3 +91,11 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
             .alias("n_unread"),
         )
     )
+
+
+def _covering_ranges(starts: np.ndarray, length: int) -> str:
+    """SQL for a few offset ranges that hold `length` offsets from every one of `starts`."""
+    starts = np.unique(starts)
+    widest_gaps = np.sort(np.argsort(-np.diff(starts))[: _PUSHED_RANGES - 1])
+    runs = np.split(starts, widest_gaps + 1)
+    return " OR ".join(f"msg_offset >= {run[0]} AND msg_offset < {run[-1] + length}" for run in runs)

@@ -19,16 +19,22 @@ def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(table, struct).coalesce(1)
 
 
+def collect_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
+    """The rows of a narrow `frame`; None if it has more than `max_rows`."""
+    head = frame.limit(max_rows + 1).toArrow()
+    return head if head.num_rows <= max_rows else None
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A narrow `frame` as a broadcast join side if it has at most `max_rows`, else as it is.
 
     Spark cannot foresee that an aggregate is small, and by the time it knows, it has shuffled
     the other side. Beyond the bound the join shuffles and adaptive execution splits hot keys.
     """
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+    rows = collect_if_small(frame, max_rows)
+    if rows is None:
         return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
 def top_per_group(
@@ -36,7 +42,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first `n` rows of each group by `order`, numbered from 1 in `place`.
 
-    Spark applies the limit in every task before the shuffle, so a large group is never gathered.
+    For `n` up to 1000, Spark applies the limit in every task before the shuffle, so a large
+    group is never gathered.
     """
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return frame.withColumn("place", place).where(F.col("place") <= n)

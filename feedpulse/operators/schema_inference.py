@@ -1,12 +1,13 @@
 """Which fields the messages have, with which types, and how that changes over time."""
 
 import json
-from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.session import materialize
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
 _NEXT_DIGITS = rf'\G((?:{_STRING}|[^"\d]++)*+)\d++'
@@ -23,17 +24,14 @@ _JSON_TYPES = {
 }
 
 
-def field_counts(objects: DataFrame, column: str = "message", by: Sequence[str] = ()) -> DataFrame:
+def field_counts(objects: DataFrame, column: str = "message") -> DataFrame:
     """Per `path` and `json_type`, the number of JSON objects that have such a value.
 
     A path joins keys with "." and marks array elements with "[]". Spark's own inference would
     merge conflicting types and count nothing. Instead the values are blanked out and equal
     shapes counted, so that Python walks each distinct shape once rather than each message.
     """
-    shapes = objects.groupBy(*by, _shape(F.col(column)).alias("shape")).count()
-    fields_of = F.arrow_udf(_fields_of_shapes, "array<struct<path: string, json_type: string>>")
-    fields = shapes.select(*by, "count", F.inline(fields_of("shape")))
-    return fields.groupBy(*by, "path", "json_type").agg(F.sum("count").alias("n_messages"))
+    return _field_counts(objects, column).where(F.col("path").isNotNull())
 
 
 def drift(objects: DataFrame, batch: str, column: str = "message") -> DataFrame:
@@ -41,9 +39,10 @@ def drift(objects: DataFrame, batch: str, column: str = "message") -> DataFrame:
 
     A field that is merely null has no type and counts as absent.
     """
-    fields = field_counts(objects, column, by=[batch]).where(F.col("json_type") != "null")
-    present = fields.select(batch, "path", "json_type")
-    calendar = objects.select(batch).distinct()
+    fields = materialize(_field_counts(objects, column, batch), "fields")
+    present = fields.where(F.col("json_type") != "null").select(batch, "path", "json_type")
+    # The calendar has one row per batch, so its window needs no partitions.
+    calendar = fields.select(batch).distinct()
     calendar = calendar.withColumn("next_batch", F.lead(batch).over(Window.orderBy(batch)))
     # A field votes for itself in its own batch and against itself in the next one.
     votes = F.array(
@@ -61,6 +60,14 @@ def drift(objects: DataFrame, batch: str, column: str = "message") -> DataFrame:
     return balance.where(F.col("balance") != 0).withColumn("drift", change).drop("balance")
 
 
+def _field_counts(objects: DataFrame, column: str, *by: str) -> DataFrame:
+    """`field_counts` within groups. Objects without any field are counted under a null path."""
+    shapes = objects.groupBy(*by, _shape(F.col(column)).alias("shape")).count()
+    fields_of = F.arrow_udf(_fields_of_shapes, "array<struct<path: string, json_type: string>>")
+    fields = shapes.select(*by, "count", F.inline_outer(fields_of("shape")))
+    return fields.groupBy(*by, "path", "json_type").agg(F.sum("count").alias("n_messages"))
+
+
 def _shape(object_text: Column) -> Column:
     """The same JSON text with every string value emptied and every run of digits made 0."""
     without_strings = F.regexp_replace(object_text, _NEXT_STRING_VALUE, '$1""')

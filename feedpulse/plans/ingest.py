@@ -1,6 +1,6 @@
 """Queries on raw messages: loading, filtering, parsing and their open schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
@@ -85,10 +85,8 @@ def find_stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     collection = Collection(spark, data.scratch("collection"))
     lines = data.lines()
-    first_file = lines.agg(F.min("file_name")).first()[0]
-    is_first = F.col("file_name").eqNullSafe(first_file)
-    for batch in (lines.where(is_first), lines.where(~is_first)):
-        collection.append(_kept_messages(batch))
+    for batch in _file_batches(data.table("feed_lines"), 3):
+        collection.append(_kept_messages(lines.where(batch)))
     hashtags = F.array_compact("entities.hashtags.text")
     return collection.find(
         """id bigint, reply_count bigint, user struct<screen_name: string>,
@@ -105,6 +103,13 @@ def find_stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _file_batches(lines: DataFrame, n: int) -> list[Column]:
+    """Up to `n` conditions that split the files, which are named by date, into runs."""
+    runs = lines.select("file_name").distinct().repartitionByRange(n, "file_name")
+    bounds = runs.groupBy(F.spark_partition_id()).agg(F.min("file_name"), F.max("file_name"))
+    return [F.col("file_name").between(first, last) for _, first, last in sorted(bounds.collect())]
+
+
 def _kept_messages(lines: DataFrame) -> DataFrame:
     classified = messages.classify(lines.select(F.col("raw_line").alias("message")))
     return classified.where(messages.is_kept())

@@ -85,9 +85,11 @@ def compare_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_decay_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well models that forget at 0.3, 0.6 and 0.9 fit each day, before and after seeing it."""
     data = Dataset(spark, data_dir)
-    posts = tokenized(data.texts()).select("tokens", utc_date("received_at").alias("batch_day"))
+    arrival_day = utc_date("received_at").alias("batch_day")
+    days = [row.batch_day for row in data.table("tweets").select(arrival_day).distinct().collect()]
+    posts = tokenized(data.texts()).select("tokens", arrival_day)
     points = data.word_vectors().points(materialize(posts, "days", partition_by="batch_day"))
-    return cluster_quality.compare_decays(points, data.model("start_model"), (0.3, 0.6, 0.9))
+    return cluster_quality.compare_decays(points, days, data.model("start_model"), (0.3, 0.6, 0.9))
 
 
 def retrain_and_report_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,14 +125,14 @@ class UpsertTable(VersionedTable):
 
     def read(self) -> DataFrame:
         """The current rows, each with the version that it was `upserted_in`."""
-        return self.before(self.next_version())
-
-    def before(self, version: int) -> DataFrame:
-        """The rows that were current before `version` was written."""
-        live = self._live(version)
+        live = self._live(self.next_version())
         rows = self.read_versions(live)
         return self._current(rows) if len(live) > 1 else rows
 
+    def read_copies(self) -> DataFrame:
+        """The current rows mixed with some that they displaced. This needs no shuffle."""
+        return self.read_versions(self._live(self.next_version()))
+
     def superseded_folders(self) -> list[str]:
         """Folders that a retention job may remove: neither a read nor a retry needs them."""
         count = self.next_version()
