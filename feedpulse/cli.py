@@ -66,14 +66,14 @@ def relay(spark: SparkSession, args: Arguments) -> None:
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Load a dump, relay it, and account for every message."""
-    topics = [open_topic(spark, address) if address else None for address in (args.raw, args.filtered)]
-    job = Ingest(spark, args.dump, args.folder, *topics)
+    raw, filtered = (each and open_topic(spark, each) for each in (args.raw, args.filtered))
+    job = Ingest(spark, args.dump, args.folder, raw, filtered)
     job.run()
     _show(job.account(), args)
 
 
 def analyze(spark: SparkSession, args: Arguments) -> None:
-    """Mode 0: cluster a topic online and report sentiment per cluster. Mode 1: score and store it."""
+    """Mode 0: cluster posts online and report sentiment per cluster. Mode 1: score and store."""
     lexicon = _lexicon(spark, args)
     if args.mode == TOPIC_SENTIMENT_MODE:
         vectors = WordVectors(read_word_vectors(spark, args.vectors))
@@ -113,10 +113,9 @@ def tail(spark: SparkSession, args: Arguments) -> None:
     """Show the last records of each partition of a topic."""
     topic = open_topic(spark, args.topic)
     if args.follow:
-        ends = offsets.end_offsets(topic.read(), args.number)
-        start = dict(ends.select("partition_id", "rewind_offset").collect())
-        records = offsets.readable(topic.stream(start))
-        print_stream(records, scratch_folder(spark, "tail"), args.rows, args.follow).awaitTermination()
+        start = dict(offsets.rewound(topic.read(), args.number).drop("topic").collect())
+        records, checkpoint = offsets.readable(topic.stream(start)), scratch_folder(spark, "tail")
+        print_stream(records, checkpoint, args.rows, args.follow).awaitTermination()
     else:
         records = offsets.readable(offsets.tail(topic.read(), args.number))
         _show(records.orderBy("partition_id", "msg_offset"), args)

@@ -180,5 +180,8 @@ def _shares(valence_steps: dict[str, str], emphasis: str) -> str:
     }
     # Only a text without words weighs less than 1.
     total = "greatest(positive + negative + neutral, 1)"
-    fields = [f"'{each}_sentiment', {_thousandths(f'{each} / {total}')} / 1000" for each in POLARITIES]
+    fields = [
+        f"'{name}', {_thousandths(f'{polarity} / {total}')} / 1000"
+        for polarity, name in zip(POLARITIES, SHARE_COLUMNS)
+    ]
     return in_steps(valence_steps | steps, f"named_struct({', '.join(fields)})")

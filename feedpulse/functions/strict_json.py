@@ -36,8 +36,9 @@ def is_object(json_text: Column) -> Column:
 
 
 def has_key(object_text: Column, key: str) -> Column:
-    """Whether a valid JSON object has the top-level `key`, whatever its value."""
-    may_hold_key = object_text.contains(f'"{key}"') | object_text.contains("\\")
+    """Whether a valid JSON object has `key`, a plain word, at its top level, whatever its value."""
+    # The keys are only listed if the word occurs, or if escapes might spell it.
+    may_hold_key = object_text.contains(f'"{key}"') | object_text.contains("\\u")
     return may_hold_key & F.array_contains(F.json_object_keys(object_text), key)
 
 

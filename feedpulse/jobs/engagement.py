@@ -91,8 +91,13 @@ class LatestStore:
         )
         winner = first_row(rivals.columns, [*engagement.ranking("ret_count"), "is_new"])
         action = F.when(F.bool_and("is_new"), "inserted").otherwise("updated")
-        outcome = rivals.groupBy("orig_id").agg(winner.alias("winner"), action.alias("merge_action"))
-        self.table.upsert(outcome.where("winner.is_new").select("winner.*", "merge_action"), version)
+        changes = (
+            rivals.groupBy("orig_id")
+            .agg(winner.alias("winner"), action.alias("merge_action"))
+            .where("winner.is_new")
+            .select("winner.*", "merge_action")
+        )
+        self.table.upsert(changes, version)
 
     def read(self) -> DataFrame:
         """The latest table, with what the last merge did to each row as `merge_action`."""

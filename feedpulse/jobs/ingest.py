@@ -76,7 +76,7 @@ class Ingest:
 def dump_to_engagement(
     spark: SparkSession, dump: str, folder: str, lexicon: Lexicon
 ) -> ScoredEngagementTables:
-    """Ingest `dump`, score and store its posts, and rebuild the engagement tables from the store."""
+    """Ingest `dump`, score and store its posts, and rebuild the engagement tables from them."""
     ingest = Ingest(spark, dump, folder)
     ingest.run()
     enrichment = Enrichment(spark, f"{folder}/enrichment", lexicon)

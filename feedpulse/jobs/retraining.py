@@ -21,7 +21,7 @@ from feedpulse.operators.sentiment import Lexicon
 from feedpulse.operators.tokens import collapsed
 from feedpulse.operators.topic_reports import TopicTagger
 from feedpulse.operators.word_training import train_vectors
-from feedpulse.session import cached, materialize
+from feedpulse.session import materialize
 from feedpulse.sources.tables import SnapshotTable
 
 
@@ -44,10 +44,9 @@ def retrain_topics(
     trained = materialize(train_vectors(posts, old.vectors.width), "trained-vectors")
     vectors = WordVectors(vector_table.replace(old.vectors.table if trained.isEmpty() else trained))
 
-    with cached(collapsed(posts, "old_index")) as token_lists:
-        points = vectors.points(token_lists)
-        fit = cluster_fitting.refit(points, _carried_over(points, old.model), tolerance=0.001)
-        heirs = _heirs(_overlap(points, fit.model))
+    points = vectors.points(materialize(collapsed(posts, "old_index"), "token-lists"))
+    fit = cluster_fitting.refit(points, _carried_over(points, old.model), tolerance=0.001)
+    heirs = _heirs(_overlap(points, fit.model))
     weights = np.maximum(fit.totals.counts[heirs], 1.0)
     model = ClusterModel(old.model.cluster_ids, fit.model.centers[heirs], weights)
     SnapshotTable(spark, f"{folder}/model", schemas.CLUSTER_MODEL).replace(model.to_table(spark))

@@ -1,7 +1,7 @@
 """Fitting cluster models to stored posts.
 
 Each k-means iteration is one distributed pass that returns a few numbers per cluster. Callers
-should cache the points' rows. Random choices come from hashes of the data, so a seed gives the
+should store the points' rows. Random choices come from hashes of the data, so a seed gives the
 same model on any cluster and with any partitioning.
 """
 

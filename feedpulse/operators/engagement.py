@@ -187,5 +187,9 @@ def totals() -> list[Column]:
 def last_copies(tweets: DataFrame) -> DataFrame:
     """The copy of each tweet that was stored last, with `n_copies`. Rows need an `id`."""
     last = F.max_by(F.struct(*tweets.columns), "row_id")
-    copies = tweets.where(F.col("id").isNotNull()).groupBy("id")
-    return copies.agg(last.alias("last"), F.count("*").alias("n_copies")).select("last.*", "n_copies")
+    return (
+        tweets.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(last.alias("last"), F.count("*").alias("n_copies"))
+        .select("last.*", "n_copies")
+    )

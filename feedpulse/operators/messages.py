@@ -73,3 +73,12 @@ def volume(payload: str = "payload") -> list[Column]:
     """Aggregates `n_messages` and `n_bytes`; a null payload has no bytes."""
     n_bytes = F.coalesce(F.sum(F.octet_length(payload)), F.lit(0))
     return [F.count("*").alias("n_messages"), n_bytes.alias("n_bytes")]
+
+
+def outcomes() -> list[Column]:
+    """Aggregates `n_kept`, `n_notices` and `n_rejects`, which add up to all classified rows."""
+    return [
+        F.count_if(is_kept()).alias("n_kept"),
+        F.count_if(F.col("kind") == NOTICE).alias("n_notices"),
+        F.count_if(is_reject()).alias("n_rejects"),
+    ]

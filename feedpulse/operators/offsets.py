@@ -25,9 +25,14 @@ def end_offsets(records: DataFrame, rewind: int = DEFAULT_REWIND) -> DataFrame:
     )
 
 
+def rewound(records: DataFrame, rewind: int = DEFAULT_REWIND) -> DataFrame:
+    """Positions whose `next_offset` is `rewind` before the end of each partition."""
+    return end_offsets(records, rewind).selectExpr(*PARTITION, "rewind_offset AS next_offset")
+
+
 def tail(records: DataFrame, rewind: int = DEFAULT_REWIND) -> DataFrame:
     """The records in the last `rewind` offsets of each partition; fewer where there are gaps."""
-    starts = end_offsets(records, rewind).selectExpr(*PARTITION, "rewind_offset AS next_offset")
+    starts = rewound(records, rewind)
     if known := collect_if_small(starts):
         # The join cannot be pushed into the scan, but this can, so most payloads stay unread.
         records = records.where(_covering_ranges(known["next_offset"].to_numpy(), rewind))
@@ -75,7 +80,8 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_after_commit"))
     )
     subscriptions = commits.select("group_name", "topic").distinct()
-    committed = F.col("committed_offset")
+    lag = F.greatest(F.col("end_offset") - F.zeroifnull("committed_offset"), F.lit(0))
+    n_unread = F.nvl2("committed_offset", F.zeroifnull("n_after_commit"), "n_records")
     return (
         subscriptions.join(end_offsets(records), "topic")
         .join(positions, ["group_name", *PARTITION], "left")
@@ -85,10 +91,8 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
             *PARTITION,
             "committed_offset",
             "end_offset",
-            F.greatest(F.col("end_offset") - F.zeroifnull(committed), F.lit(0)).alias("lag_offsets"),
-            F.when(committed.isNull(), F.col("n_records"))
-            .otherwise(F.zeroifnull("n_after_commit"))
-            .alias("n_unread"),
+            lag.alias("lag_offsets"),
+            n_unread.alias("n_unread"),
         )
     )
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedpulse.session import materialize
+
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -26,14 +28,15 @@ def collect_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A narrow `frame` as a broadcast join side if it has at most `max_rows`, else as it is.
+    """A narrow `frame` as a broadcast join side if it has at most `max_rows`.
 
     Spark cannot foresee that an aggregate is small, and by the time it knows, it has shuffled
-    the other side. Beyond the bound the join shuffles and adaptive execution splits hot keys.
+    the other side. A larger `frame` is returned as a stored table, because adaptive execution
+    splits the hot keys of a join with a table but not those of a join with an aggregate.
     """
     rows = collect_if_small(frame, max_rows)
     if rows is None:
-        return frame
+        return materialize(frame, "join-side")
     return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
@@ -54,12 +57,17 @@ def join_word_lists(
 ) -> DataFrame:
     """Add `aggregates` over the rows of `table` whose `word` is in each row's `word_list`.
 
-    This is the way to use a word table too large to broadcast. Equal lists are looked up once,
-    and both joins are plain equi-joins whose hot keys adaptive execution splits. A repeated word
-    matches each time. Without any match the new columns are null.
+    This is the way to use a word table too large to broadcast. A repeated word matches each
+    time. Without any match the new columns are null.
+
+    Equal lists from one task are looked up once. Salting them with the task keeps a viral list
+    from gathering in one place, and the rows are stored so that a retry sees the same salt.
+    Adaptive execution splits the partitions of very frequent words.
     """
-    keyed = frame.withColumn("_words", word_list)
-    keyed = keyed.withColumn("_list_key", F.unhex(F.sha2(F.to_json("_words"), 256)))
+    digest = F.unhex(F.sha2(F.to_json("_words"), 256))
+    list_key = F.struct(digest.alias("digest"), F.spark_partition_id().alias("salt"))
+    listed = frame.withColumn("_words", word_list)
+    keyed = materialize(listed.withColumn("_list_key", list_key), "word-lists")
     lists = keyed.select("_list_key", "_words").distinct()
     occurrences = lists.select("_list_key", F.explode("_words").alias("word"))
     found = occurrences.join(table, "word").groupBy("_list_key").agg(*aggregates)

@@ -11,8 +11,6 @@ from feedpulse.operators.relational import join_word_lists
 
 MAX_INLINED_WORDS = 100_000
 
-_OWN_WORDS = "_own_words"
-
 
 class Lexicon:
     """Scores texts with a table of `valences` and a table of `modifiers`.
@@ -58,12 +56,14 @@ class Lexicon:
         return ready.select(*kept, F.inline(structs))
 
     def _with_own_words(self, posts: DataFrame, keys: Column) -> DataFrame:
-        valence = F.max("valence")
-        kind = F.when(valence.isNull(), F.max("kind"))
-        entry = F.struct(valence.alias("valence"), kind.alias("kind"))
-        table = self._entries.groupBy("word").agg(entry.alias("entry"))
-        own_words = F.map_from_entries(F.collect_list(F.struct("word", "entry")))
-        return join_word_lists(posts, F.array_distinct(keys), table, own_words.alias(_OWN_WORDS))
+        """Give each post maps of the valences and the kinds of just its own `keys`."""
+
+        def own(value: str) -> Column:
+            entries = F.collect_list(F.when(F.isnotnull(value), F.struct("word", value)))
+            return F.map_from_entries(entries).alias(f"_own_{value}")
+
+        words = F.array_distinct(keys)
+        return join_word_lists(posts, words, self._entries, own("valence"), own("kind"))
 
 
 def _inlined_lookup(entries: list[Row]) -> Lookup:
@@ -73,4 +73,5 @@ def _inlined_lookup(entries: list[Row]) -> Lookup:
 
 
 def _joined_lookup(key: str) -> str:
-    return f"{_OWN_WORDS}[{key}]"
+    valence, kind = f"_own_valence[{key}]", f"_own_kind[{key}]"
+    return f"named_struct('valence', {valence}, 'kind', if({valence} IS NULL, {kind}, NULL))"

@@ -85,8 +85,11 @@ def predict_valences(vectors: WordVectors, lexicon: DataFrame) -> DataFrame:
     training = points.over(words.where(F.col("word_role") == "train"))
     products = training.total(cross_products, "known_valence")
     solution = np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=None)[0]
-    intercept, slopes = solution[0], solution[1:]
-    predicted = points.derive(lambda matrix: [matrix @ slopes + intercept], "predicted_valence double")
+
+    def predict(matrix: np.ndarray) -> list[np.ndarray]:
+        return [solution[0] + matrix @ solution[1:]]
+
+    predicted = points.derive(predict, "predicted_valence double")
     return predicted.select("word", "word_role", "known_valence", "predicted_valence")
 
 
@@ -132,7 +135,7 @@ def _profile_matrix(weigh: Callable[..., np.ndarray]) -> Callable[[pa.Array], np
 
 
 def _leading_directions(points: Points, n: int, seed: int) -> np.ndarray:
-    """The `n` directions along which the points reach farthest, by randomized subspace iteration."""
+    """The `n` directions along which the points reach farthest, by subspace iteration."""
     basis = np.random.RandomState(seed).standard_normal((points.width, n + _SPARE_DIRECTIONS))
     for _ in range(_ITERATIONS):
         stretched = points.total(lambda matrix, _, basis=basis: matrix.T @ (matrix @ basis))

@@ -46,7 +46,8 @@ class Dataset:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream that also picks up files added later."""
-        return files.stream_files(self.spark, self._path(name), LAYOUTS[name])
+        path, layout = self._path(name), LAYOUTS[name]
+        return files.stream_files(self.spark, path, layout, recursiveFileLookup=False)
 
     def texts(self) -> DataFrame:
         """The tweets, for work on their texts."""

@@ -99,7 +99,8 @@ def stream_engagement_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each arrival day, the most retweeted and the most favorited tweet so far."""
     data = Dataset(spark, data_dir)
     job = EngagementLeaders(spark, data.scratch("leaders"))
-    job.backfill(data.tweet_days("row_id", "id", "created_at", "favorite_count", "retweeted_status"))
+    columns = "row_id", "id", "created_at", "favorite_count", "retweeted_status"
+    job.backfill(data.tweet_days(*columns))
     return job.leaders.history().select("batch_day", "metric", "orig_id", "id", "peak")
 
 

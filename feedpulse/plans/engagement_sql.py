@@ -43,7 +43,8 @@ MERGE_LATEST_ENGAGEMENT = f"""WITH {observations()},
     FROM latest"""
 
 ENGAGEMENT_LEADERBOARD = f"""WITH {observations()}, {_COUNTS}
-    SELECT metric, row_number() OVER (PARTITION BY metric ORDER BY peak DESC, orig_id)::INT AS place,
+    SELECT metric,
+        row_number() OVER (PARTITION BY metric ORDER BY peak DESC, orig_id)::INT AS place,
         orig_id, peak, original_text
     FROM (SELECT metric, orig_id, max(peak) AS peak FROM counts GROUP BY ALL)
     LEFT JOIN (
@@ -81,7 +82,8 @@ LATEST_VERSUS_NEWEST = f"""WITH {observations()},
 
 STREAM_LATEST_ENGAGEMENT = f"""WITH {observations()}
     SELECT {_LATEST}, n_observations FROM latest
-    JOIN (SELECT orig_id, count(*) AS n_observations FROM observations GROUP BY ALL) USING (orig_id)"""
+    JOIN (SELECT orig_id, count(*) AS n_observations FROM observations GROUP BY ALL)
+    USING (orig_id)"""
 
 STREAM_ENGAGEMENT_LEADERS = f"""WITH {observations()}, {_COUNTS}
     SELECT batch_day, metric, orig_id, id, peak

@@ -35,6 +35,16 @@ def relay_filtered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read().select("partition_id", "msg_offset", utf8_text("payload").alias("message"))
 
 
+def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the relay sets aside from the raw topic: where each record lies, why, and its text."""
+    data = Dataset(spark, data_dir)
+    target = FolderTopic(spark, data.scratch("topic"), FILTERED_TOPIC)
+    relay = Relay(spark, data.scratch("relay"), target)
+    relay.run(data.records(RAW_TOPIC, streaming=True))
+    message = utf8_text("payload").alias("message")
+    return relay.rejects.read().select("partition_id", "msg_offset", "reason", message)
+
+
 def ingest_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and relay the dump, and account for every message and byte by stage."""
     data = Dataset(spark, data_dir)
@@ -52,6 +62,12 @@ def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified
 
 
+def dump_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, bytes, notices and rejects per dump file, to spot a collector that is failing."""
+    classified = messages.classify(Dataset(spark, data_dir).lines(), "raw_line")
+    return classified.groupBy("file_name").agg(*messages.volume("raw_line"), *messages.outcomes())
+
+
 def parse_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the analyses read, typed, for every kept line."""
     parsed = messages.parse(_kept_messages(Dataset(spark, data_dir).lines()))

@@ -17,6 +17,16 @@ RELAY_FILTERED_STREAM = f"""WITH {RECORDS}
     SELECT partition_id, msg_offset, message FROM records
     WHERE topic = 'raw_feed' AND kind = 'kept'"""
 
+QUARANTINED_RECORDS = f"""WITH {RECORDS}
+    SELECT partition_id, msg_offset, kind AS reason, message FROM records
+    WHERE topic = 'raw_feed' AND kind IN ('malformed', 'non_object')"""
+
+DUMP_QUALITY_BY_FILE = f"""WITH {LINES}
+    SELECT file_name, count(*) AS n_messages, sum(strlen(message))::BIGINT AS n_bytes,
+        count(*) FILTER (kind = 'kept') AS n_kept, count(*) FILTER (kind = 'notice') AS n_notices,
+        n_messages - n_kept - n_notices AS n_rejects
+    FROM lines GROUP BY file_name"""
+
 INGEST_DUMP = f"""WITH {LINES},
     stages(stage, kinds) AS (VALUES
         ('raw_feed', ['kept', 'notice', 'malformed', 'non_object']), ('tweet_input', ['kept']),

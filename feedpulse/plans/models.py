@@ -1,7 +1,5 @@
 """Queries that make cluster models: seeding, fitting in batch and training online."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -17,17 +15,23 @@ from feedpulse.operators.clustering import DEFAULT_CLUSTERS, ClusterModel
 from feedpulse.operators.points import Points
 from feedpulse.operators.tokens import collapsed, tokenized
 from feedpulse.plans.dataset import Dataset
-from feedpulse.session import cached, materialize
+from feedpulse.session import materialize
 from feedpulse.sources.tables import SnapshotTable
 from feedpulse.sources.topics import FILTERED_TOPIC
-from feedpulse.streaming.clusters import ClusterAssignments, ModelTraining, TopicSentiment
+from feedpulse.streaming.clusters import (
+    ClusterAssignments,
+    ModelTraining,
+    OnlineKMeans,
+    TopicSentiment,
+)
 from feedpulse.streaming.job import LIVE_INTERVAL
 
 
 def init_random_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the seeded random model, as wide as the word vectors, from which training can start."""
     data = Dataset(spark, data_dir)
-    return _model_table(data).replace(ClusterModel.random(data.word_vectors().width).to_table(spark))
+    model = ClusterModel.random(data.word_vectors().width)
+    return _model_table(data).replace(model.to_table(spark))
 
 
 def seed_model_from_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,27 +59,20 @@ def update_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def refit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run up to 20 k-means iterations on all tweets from the start model, and save the result."""
     data = Dataset(spark, data_dir)
-    with _distinct_points(data) as points:
-        fitted = cluster_fitting.refit(points, data.model("start_model")).to_table(spark)
-    _model_table(data).replace(fitted)
-    return fitted.drop("weight")
+    return _saved(data, cluster_fitting.refit(_distinct_points(data), data.model("start_model")))
 
 
 def train_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn 15 topics from scratch, and save them as a model from which a stream can go on."""
     data = Dataset(spark, data_dir)
-    with _distinct_points(data) as points:
-        (fit,) = cluster_fitting.train(points)
-    fitted = fit.to_table(spark)
-    _model_table(data).replace(fitted)
-    return fitted.drop("weight")
+    (fit,) = cluster_fitting.train(_distinct_points(data))
+    return _saved(data, fit)
 
 
 def compare_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models with 5, 15 and 30 clusters and their costs, to judge how many the feed needs."""
     cluster_counts = (5, 15, 30)
-    with _distinct_points(Dataset(spark, data_dir)) as points:
-        fits = cluster_fitting.train(points, cluster_counts)
+    fits = cluster_fitting.train(_distinct_points(Dataset(spark, data_dir)), cluster_counts)
     tables = [
         fit.to_table(spark).select(F.lit(k).alias("k"), "*") for k, fit in zip(cluster_counts, fits)
     ]
@@ -101,17 +98,15 @@ def retrain_and_report_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train online, a batch per arrival day, and return every version of the model."""
     data = Dataset(spark, data_dir)
-    start = data.model("start_model")
-    job = ModelTraining(spark, data.scratch("training"), data.word_vectors(), start)
+    job = ModelTraining(spark, data.scratch("training"), _from_start(data))
     job.backfill(data.tweet_days("text"))
-    return job.models.read().drop("batch_id")
+    return job.models.table.read().drop("batch_id")
 
 
 def stream_cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tweet's cluster, under the model as its own day left it, and its token sentiment."""
     data = Dataset(spark, data_dir)
-    folder, start = data.scratch("assignments"), data.model("start_model")
-    job = ClusterAssignments(spark, folder, data.word_vectors(), start, data.lexicon())
+    job = ClusterAssignments(spark, data.scratch("assignments"), _from_start(data), data.lexicon())
     job.backfill(data.tweet_days("row_id", "text"))
     return job.assignments.read().drop("batch_id")
 
@@ -119,8 +114,7 @@ def stream_cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the filtered topic online, a batch per day, and report each cluster's sentiment."""
     data = Dataset(spark, data_dir)
-    folder, start = data.scratch("topic-sentiment"), data.model("start_model")
-    job = TopicSentiment(spark, folder, data.word_vectors(), start, data.lexicon())
+    job = TopicSentiment(spark, data.scratch("topic-sentiment"), _from_start(data), data.lexicon())
     job.backfill(data.record_days(FILTERED_TOPIC))
     return job.totals.read().drop("batch_id")
 
@@ -133,8 +127,8 @@ def cluster_sentiment_by_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     vectors = data.word_vectors()
-    start = ClusterModel.random(vectors.width)
-    job = TopicSentiment(spark, data.scratch("topic-sentiment"), vectors, start, data.lexicon())
+    method = OnlineKMeans(vectors, ClusterModel.random(vectors.width))
+    job = TopicSentiment(spark, data.scratch("topic-sentiment"), method, data.lexicon())
     query = job.start(data.records(FILTERED_TOPIC, streaming=True), LIVE_INTERVAL)
     try:
         query.processAllAvailable()
@@ -143,11 +137,20 @@ def cluster_sentiment_by_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.totals.read()
 
 
+def _from_start(data: Dataset) -> OnlineKMeans:
+    return OnlineKMeans(data.word_vectors(), data.model("start_model"))
+
+
 def _model_table(data: Dataset) -> SnapshotTable:
     return SnapshotTable(data.spark, data.scratch("model"), schemas.CLUSTER_MODEL)
 
 
-@contextmanager
-def _distinct_points(data: Dataset) -> Iterator[Points]:
-    with cached(collapsed(tokenized(data.texts()))) as token_lists:
-        yield data.word_vectors().points(token_lists)
+def _saved(data: Dataset, fit: cluster_fitting.Fit) -> DataFrame:
+    fitted = fit.to_table(data.spark)
+    _model_table(data).replace(fitted)
+    return fitted.drop("weight")
+
+
+def _distinct_points(data: Dataset) -> Points:
+    token_lists = materialize(collapsed(tokenized(data.texts())), "token-lists")
+    return data.word_vectors().points(token_lists)

@@ -40,8 +40,8 @@ def compact_redelivered_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the stored tweets to the last copy of each, with the number of copies it had."""
     data = Dataset(spark, data_dir)
     compacted = archive.compact(data.table("tweets"), data.scratch("compaction")).read()
-    snapshot_favorites = F.col("retweeted_status.favorite_count").alias("rt_favorite_count")
-    return compacted.select("id", "row_id", "text", "favorite_count", snapshot_favorites, "n_copies")
+    of_original = F.col("retweeted_status.favorite_count").alias("rt_favorite_count")
+    return compacted.select("id", "row_id", "text", "favorite_count", of_original, "n_copies")
 
 
 def export_scored_tweets_json(spark: SparkSession, data_dir: str) -> DataFrame:

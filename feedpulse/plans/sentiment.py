@@ -73,8 +73,8 @@ def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a valence for every word with a vector; save the proposals and the test error."""
     data = Dataset(spark, data_dir)
-    predictions = word_training.predict_valences(data.word_vectors(), data.table("sentiment_lexicon"))
-    predictions = materialize(predictions, "valences")
+    vectors, lexicon = data.word_vectors(), data.table("sentiment_lexicon")
+    predictions = materialize(word_training.predict_valences(vectors, lexicon), "valences")
     folder = data.scratch("lexicon")
     new_words = predictions.where(F.col("word_role") == "new")
     proposals = new_words.withColumnRenamed("predicted_valence", "valence")

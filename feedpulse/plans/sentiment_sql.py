@@ -23,7 +23,8 @@ SENTIMENT_LOST_BY_CLEANING = f"""WITH {tokenized()}, {scored()},
     pairs AS (
         SELECT {mood("scored")} AS raw_mood, {mood("cleaned")} AS token_mood, count(*) AS n_tweets
         FROM scored JOIN cleaned USING (row_id) GROUP BY ALL)
-    SELECT *, n_tweets / sum(n_tweets) OVER (PARTITION BY raw_mood) AS share_of_raw_mood FROM pairs"""
+    SELECT *, n_tweets / sum(n_tweets) OVER (PARTITION BY raw_mood) AS share_of_raw_mood
+    FROM pairs"""
 
 SENTIMENT_BY_HOUR = f"""WITH {scored()}
     SELECT date_trunc('hour', {POSTED_AT}) AS hour_start, count(*) AS n_tweets, {MEAN_SHARES}
@@ -38,7 +39,8 @@ ENGAGEMENT_BY_SENTIMENT = f"""WITH {observations()}, {scored()}
         count(*) FILTER (latest_ret_count > 0) AS n_retweeted,
         coalesce(sum(latest_ret_count), 0)::BIGINT AS total_retweets,
         coalesce(sum(latest_fav_count), 0)::BIGINT AS total_favorites
-    FROM (SELECT orig_id, min(row_id) AS first_row FROM observations WHERE NOT is_retweet GROUP BY 1)
+    FROM (
+        SELECT orig_id, min(row_id) AS first_row FROM observations WHERE NOT is_retweet GROUP BY 1)
     JOIN latest USING (orig_id) JOIN scored ON scored.row_id = first_row GROUP BY ALL"""
 
 SENTIMENT_DRIVERS_BY_DAY = f"""WITH {scored()},

@@ -106,11 +106,13 @@ def scored(source: str = "tweets", text: str = "text", name: str = "scored") ->
     for distance, reach in ((1, 1.0), (2, 0.95), (3, 0.9)):
         modified = f"""CASE kind_{distance} WHEN 'negator' THEN ({modified}) * -0.74
             ELSE ({modified}) + sign({modified}) * 0.293::DOUBLE * {reach}
-                * CASE kind_{distance} WHEN 'booster' THEN 1 WHEN 'dampener' THEN -1 ELSE 0 END END"""
+                * CASE kind_{distance} WHEN 'booster' THEN 1 WHEN 'dampener' THEN -1 ELSE 0 END
+            END"""
     share = "floor(({} / greatest(p + n + u, 1) + 1e-9) * 1000 + 0.5) / 1000".format
     return f"""{name}_pieces AS (
         SELECT row_id, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS piece_no
-        FROM (SELECT row_id, regexp_split_to_array({text}, '[[:space:]]+') AS pieces FROM {source})),
+        FROM (
+            SELECT row_id, regexp_split_to_array({text}, '[[:space:]]+') AS pieces FROM {source})),
     {name}_plain AS (
         SELECT row_id, word, row_number() OVER (PARTITION BY row_id ORDER BY piece_no) AS word_no
         FROM (
@@ -168,7 +170,8 @@ EMBEDDED = """matches AS (
     embedded AS MATERIALIZED (
         SELECT tokenized.*, coalesce(len(found), 0)::INT AS n_matched, coalesce(
             list_transform(
-                list_reduce(found, lambda a, b: list_transform(list_zip(a, b), lambda x: x[1] + x[2])),
+                list_reduce(found,
+                    lambda a, b: list_transform(list_zip(a, b), lambda x: x[1] + x[2])),
                 lambda total: total / n_matched),
             (SELECT list_transform(any_value(vector), lambda x: 0::DOUBLE) FROM word_vectors)
         ) AS vector

@@ -26,8 +26,8 @@ STREAM_TRENDING_WORDS = f"""WITH {tokenized()},
         SELECT batch_day, word, coalesce(sum(n) FILTER (seen_no = day_no), 0)::BIGINT AS n_tweets,
             sum(n * pow(0.6, day_no - seen_no)) AS score
         FROM days JOIN counts ON seen_no <= day_no GROUP BY batch_day, word)
-    SELECT batch_day,
-        row_number() OVER (PARTITION BY batch_day ORDER BY round(score, 6) DESC, word)::INT AS place,
+    SELECT batch_day, row_number() OVER (
+            PARTITION BY batch_day ORDER BY round(score, 6) DESC, word)::INT AS place,
         word, n_tweets, score
     FROM scores QUALIFY place <= 20"""
 

@@ -25,6 +25,14 @@ def topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.readable(offsets.tail(Dataset(spark, data_dir).table("topic_log")))
 
 
+def follow_topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tail as a stream: start ten offsets before each partition's end and follow from there."""
+    data = Dataset(spark, data_dir)
+    job = Follower(spark, data.scratch("follower"), offsets.rewound(data.table("topic_log")))
+    job.run(data.stream("topic_log"))
+    return offsets.readable(job.records.read())
+
+
 def topic_end_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's first and end offset, the offset ten before the end, and its gaps."""
     return offsets.end_offsets(Dataset(spark, data_dir).table("topic_log"))

@@ -14,7 +14,10 @@ TOPIC_MESSAGE_COUNTS = f"""WITH {RECORDS}
 TOPIC_TAIL = f"""WITH {RECORDS}
     SELECT topic, partition_id, msg_offset, {utc("msg_ts")} AS msg_ts,
         try(decode(msg_key)) AS key_text, message, kind <> 'malformed' AS is_json
-    FROM records QUALIFY msg_offset > max(msg_offset) OVER (PARTITION BY topic, partition_id) - 10"""
+    FROM records
+    QUALIFY msg_offset > max(msg_offset) OVER (PARTITION BY topic, partition_id) - 10"""
+
+FOLLOW_TOPIC_TAIL = TOPIC_TAIL
 
 TOPIC_END_OFFSETS = """
     SELECT topic, partition_id, min(msg_offset) AS first_offset, max(msg_offset) + 1 AS end_offset,

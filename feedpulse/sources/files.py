@@ -1,5 +1,6 @@
 """Folders on whatever Hadoop file system a path names. Nothing here deletes anything."""
 
+import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,7 @@ def write_once(
     spark = frame.sparkSession
     if exists(spark, path):
         return False
-    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    draft = posixpath.join(posixpath.dirname(path.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
     frame.write.save(draft, format=file_format, partitionBy=partition_by)
     rename(spark, draft, path)
     return True
@@ -75,16 +76,20 @@ def stream_files(
     path: str,
     schema: str | StructType,
     file_format: str = "parquet",
-    batch_bytes: int | None = BATCH_BYTES,
+    **options,
 ) -> DataFrame:
-    """The rows of the files at or below `path`, and of those that arrive later, as a stream."""
+    """The rows of the files at or below `path`, and of those that arrive later, as a stream.
+
+    `options` go to Spark's file source; None unsets one of the defaults.
+    """
     system, location = _locate(spark, path)
     if system.getFileStatus(location).isFile():
         # The file source refuses a plain file, but takes a pattern that matches only that file.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.load(path, file_format, schema, recursiveFileLookup=True, **limits)
+        folder, name = posixpath.split(path)
+        path = posixpath.join(folder, f"{{{name}}}")
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": BATCH_BYTES} | options
+    given = {name: value for name, value in options.items() if value is not None}
+    return spark.readStream.load(path, file_format, schema, **given)
 
 
 def _locate(spark: SparkSession, path: str):

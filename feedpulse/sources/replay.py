@@ -26,7 +26,9 @@ class DailyReplay:
 
     def stream(self) -> DataFrame:
         """The rows of the released days."""
-        return files.stream_files(self._spark, self._released, self._schema, batch_bytes=None)
+        return files.stream_files(
+            self._spark, self._released, self._schema, maxBytesPerTrigger=None
+        )
 
     def release_day(self) -> bool:
         """Release the oldest waiting day; false if none is left."""

@@ -103,8 +103,8 @@ class KafkaTopic:
         return self._records(self.spark.readStream, position)
 
     def publish(self, records: DataFrame, delivery: str) -> None:
-        values = records.select(F.col("payload").alias("value"))
-        values.write.save(format=self.connector, mode="append", topic=self.name, **self._connection())
+        writer = records.select(F.col("payload").alias("value")).write.format(self.connector)
+        writer.save(mode="append", topic=self.name, **self._connection())
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

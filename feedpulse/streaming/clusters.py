@@ -1,8 +1,7 @@
 """Online topic clustering: a model that follows the stream and forgets at a set rate."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
@@ -25,135 +24,137 @@ log = logging.getLogger(__name__)
 _BATCH = "batch_id bigint, batch_day date"
 
 
-class ModelTraining(StreamJob):
-    """Applies one k-means step per batch of tweets and keeps every version in `models`.
+@dataclass(frozen=True)
+class OnlineKMeans:
+    """How to cluster a stream: the `vectors`, the `start` model and the weight kept per batch."""
+
+    vectors: WordVectors
+    start: ClusterModel
+    decay: float = DEFAULT_DECAY
+
+    def __post_init__(self) -> None:
+        self.start.check_width(self.vectors.width)
+
+
+class ModelHistory:
+    """The online model after every batch, as the versions of `table`.
 
     The model is shared by all rows, so Spark's per-key state cannot hold it. Instead batch N
     derives version N from version N - 1, and a batch that is offered again finds its version
-    already there. A batch whose rows have no usable text still decays the weights; one without
-    any rows, like idle time, does not.
+    already there.
     """
 
-    time_column = "received_at"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        vectors: WordVectors,
-        start_model: ClusterModel,
-        decay: float = DEFAULT_DECAY,
-    ):
-        super().__init__(spark, folder)
-        start_model.check_width(vectors.width)
-        self.vectors = vectors
-        self.start_model = start_model
-        self.decay = decay
+    def __init__(self, spark: SparkSession, path: str, method: OnlineKMeans):
         layout = f"{_BATCH}, {schemas.CLUSTER_MODEL}, n_points bigint, moved double"
-        self.models = AppendTable(spark, f"{folder}/models", layout)
-        self._at_hand = (-1, start_model)
+        self.table = AppendTable(spark, path, layout)
+        self.method = method
+        self._last_seen: dict[int, ClusterModel] = {}
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(self.time_column, "text")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._train(tokenized(batch), batch_id, batch_day(batch, self.time_column))
-
-    def model_after(self, batch_id: int) -> ClusterModel:
+    def after(self, batch_id: int) -> ClusterModel:
         """The model as a batch left it; the start model for -1."""
         if batch_id < 0:
-            return self.start_model
-        if self._at_hand[0] != batch_id:
-            stored = self.models.read_versions([batch_id])
-            self._at_hand = (batch_id, ClusterModel.from_table(stored))
-        return self._at_hand[1]
-
-    def _train(self, posts: DataFrame, batch_id: int, day: date | None) -> None:
-        if self.models.has(batch_id):
+            return self.method.start
+        if batch_id not in self._last_seen:
+            stored = self.table.read_versions([batch_id])
+            self._last_seen = {batch_id: ClusterModel.from_table(stored)}
+        return self._last_seen[batch_id]
+
+    def train(self, tokenized_posts: DataFrame, batch_id: int, day: date | None) -> None:
+        """Apply a batch unless it has been applied.
+
+        A batch whose rows have no usable text still decays the weights. One without any rows,
+        and thus without a `day`, is idle time and does not.
+        """
+        if self.table.has(batch_id):
             return
-        old = self.model_after(batch_id - 1)
-        (totals,) = clustering.measure(self.vectors.points(posts), [old])
-        new = old.updated(totals, self.decay) if day else old
+        old = self.after(batch_id - 1)
+        (totals,) = clustering.measure(self.method.vectors.points(tokenized_posts), [old])
+        new = old.updated(totals, self.method.decay) if day else old
         moved = np.linalg.norm(new.centers - old.centers, axis=1)
-        version = new.to_table(self.spark, n_points=totals.counts, moved=moved)
-        self.models.append(_labelled(version, batch_id, day), batch_id)
-        self._at_hand = (batch_id, new)
-
-
-class _TrainingAndScoring(ModelTraining):
-    """Online training whose batches are also assigned to the updated model and scored."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        vectors: WordVectors,
-        start_model: ClusterModel,
-        lexicon: Lexicon,
-        decay: float = DEFAULT_DECAY,
-    ):
-        super().__init__(spark, folder, vectors, start_model, decay)
-        self.lexicon = lexicon
+        version = new.to_table(self.table.spark, n_points=totals.counts, moved=moved)
+        self.table.append(_labelled(version, batch_id, day), batch_id)
+        self._last_seen = {batch_id: new}
+
+    def assign(self, tokenized_posts: DataFrame, batch_id: int) -> DataFrame:
+        """Assign posts to the model as a batch left it."""
+        return clustering.assign(self.method.vectors.points(tokenized_posts), self.after(batch_id))
+
+
+class ModelTraining(StreamJob):
+    """Applies one k-means step per batch of tweets and keeps every version in `models`."""
+
+    def __init__(self, spark: SparkSession, folder: str, method: OnlineKMeans):
+        super().__init__(spark, folder)
+        self.models = ModelHistory(spark, f"{folder}/models", method)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("received_at", "text")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.models.train(tokenized(batch), batch_id, batch_day(batch, "received_at"))
 
-    @contextmanager
-    def _scored(self, posts: DataFrame, batch_id: int, day: date | None) -> Iterator[DataFrame]:
-        """Train on `posts`, then give each its cluster and the sentiment of its tokens."""
-        with cached(tokenized(posts).drop("text")) as token_lists:
-            self._train(token_lists, batch_id, day)
-            tagged = clustering.assign(self.vectors.points(token_lists), self.model_after(batch_id))
-            yield self.lexicon.score_tokens(tagged)
 
+class ClusterAssignments(StreamJob):
+    """Trains on each batch of tweets, then appends their clusters and token sentiment.
 
-class ClusterAssignments(_TrainingAndScoring):
-    """Records each tweet's cluster and token sentiment in `assignments` as the model evolves."""
+    `assignments` has one row per tweet with tokens. Later batches never relabel it.
+    """
 
-    @property
-    def assignments(self) -> AppendTable:
-        """One row per tweet with tokens. Later batches never relabel it."""
+    def __init__(self, spark: SparkSession, folder: str, method: OnlineKMeans, lexicon: Lexicon):
+        super().__init__(spark, folder)
+        self.lexicon = lexicon
+        self.models = ModelHistory(spark, f"{folder}/models", method)
         layout = f"row_id bigint, {_BATCH}, cluster_id bigint, token_text string, {schemas.SHARES}"
-        return AppendTable(self.spark, f"{self.folder}/assignments", layout)
+        self.assignments = AppendTable(spark, f"{folder}/assignments", layout)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("row_id", self.time_column, "text")
+        return tokenized(stream, keep_empty=True).select("row_id", "received_at", "tokens")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        day = batch_day(batch, self.time_column)
-        with self._scored(batch.select("row_id", "text"), batch_id, day) as scored:
+        with cached(batch):
+            day, posts = batch_day(batch, "received_at"), batch.where("tokens IS NOT NULL")
+            self.models.train(posts, batch_id, day)
+            scored = self.lexicon.score_tokens(self.models.assign(posts, batch_id))
             self.assignments.append(_labelled(scored, batch_id, day), batch_id)
 
 
-class TopicSentiment(_TrainingAndScoring):
-    """Clusters a stream of records online and reports each batch's sentiment per cluster.
+class TopicSentiment(StreamJob):
+    """Trains on each batch of records, then appends its sentiment per cluster to `totals`.
 
-    With this module's logger at level INFO, every batch also logs a preview of its results.
+    Records that hold no JSON object go to `rejects`. With this module's logger at level INFO,
+    every batch also logs a preview of its assignments, scores and totals.
     """
 
-    time_column = "msg_ts"
-
-    @property
-    def totals(self) -> AppendTable:
-        """One row per batch and cluster with posts."""
+    def __init__(self, spark: SparkSession, folder: str, method: OnlineKMeans, lexicon: Lexicon):
+        super().__init__(spark, folder)
+        self.lexicon = lexicon
+        self.models = ModelHistory(spark, f"{folder}/models", method)
         layout = f"{_BATCH}, {topic_reports.SENTIMENT_TOTALS}"
-        return AppendTable(self.spark, f"{self.folder}/totals", layout)
-
-    @property
-    def rejects(self) -> AppendTable:
-        """The records that hold no JSON object."""
-        return AppendTable(self.spark, f"{self.folder}/rejects", schemas.REJECTS)
+        self.totals = AppendTable(spark, f"{folder}/totals", layout)
+        self.rejects = AppendTable(spark, f"{folder}/rejects", schemas.REJECTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return messages.classify_records(stream)
+        # Only rejects keep their payload, so that a cached batch is little more than its tokens.
+        payload, is_reject = F.col("payload"), messages.is_reject()
+        sorted_out = messages.classify_records(stream).withColumns(
+            {
+                "message": F.when(~is_reject, payload.cast("string")),
+                "payload": F.when(is_reject, payload),
+            }
+        )
+        posts = messages.parse(sorted_out, fields="text string")
+        return tokenized(posts, keep_empty=True).drop("message", "text")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            day = batch_day(batch, self.time_column)
+            day, posts = batch_day(batch, "msg_ts"), batch.select("tokens").dropna()
             self.rejects.append(messages.rejects(batch), batch_id)
-            posts = messages.parse_records(batch, "text string").select("text")
-            with self._scored(posts, batch_id, day) as scored:
-                totals = topic_reports.sentiment_totals(scored)
-                self.totals.append(_labelled(totals, batch_id, day), batch_id)
-                if log.isEnabledFor(logging.INFO):
-                    self._preview(scored, batch_id)
+            self.models.train(posts, batch_id, day)
+            scored = self.lexicon.score_tokens(self.models.assign(posts, batch_id))
+            totals = topic_reports.sentiment_totals(scored)
+            self.totals.append(_labelled(totals, batch_id, day), batch_id)
+            if log.isEnabledFor(logging.INFO):
+                self._preview(scored, batch_id)
 
     def _preview(self, scored: DataFrame, batch_id: int) -> None:
         posts = scored.select("cluster_id", "token_text", *SHARE_COLUMNS)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.expressions import first_row_where
 from feedpulse.operators import engagement, sketches
+from feedpulse.operators.engagement import OBSERVATION
 from feedpulse.sources.tables import SnapshotTable
 from feedpulse.streaming.job import RunningAggregate, StreamJob, batch_day
 
@@ -39,7 +40,7 @@ class EngagementLeaders(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        layout = f"batch_day date, metric string, peak bigint, row_id bigint, {engagement.OBSERVATION}"
+        layout = f"batch_day date, metric string, peak bigint, row_id bigint, {OBSERVATION}"
         self.leaders = SnapshotTable(spark, f"{folder}/leaders", layout)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ class StreamJob(ABC):
 
     def backfill(self, replay: DailyReplay) -> None:
         """Process the days of `replay`, one batch each, and return."""
-        query = self.start(replay.stream())
+        query = self.start(replay.stream(), "0 seconds")
         try:
             query.processAllAvailable()
             while replay.release_day():

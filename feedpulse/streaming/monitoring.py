@@ -35,9 +35,4 @@ class FeedHealth(RunningAggregate):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hours = messages.classify_records(stream).groupBy(utc_hour("msg_ts").alias("hour_start"))
-        return hours.agg(
-            *messages.volume(),
-            F.count_if(messages.is_kept()).alias("n_kept"),
-            F.count_if(F.col("kind") == messages.NOTICE).alias("n_notices"),
-            F.count_if(messages.is_reject()).alias("n_rejects"),
-        )
+        return hours.agg(*messages.volume(), *messages.outcomes())

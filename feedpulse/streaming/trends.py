@@ -15,6 +15,12 @@ from feedpulse.session import cached
 from feedpulse.sources.tables import AppendTable, SnapshotTable
 from feedpulse.streaming.job import StreamJob, batch_day
 
+_SET_ASIDE = f"{schemas.TWEETS}, reason string"
+
+# Shares are summed as whole thousandths.
+_WINDOW_SUMS = """
+    window_start timestamp, n_tweets bigint, positive bigint, negative bigint, neutral bigint"""
+
 
 class TrendingWords(StreamJob):
     """Ranks words after every batch by a score that forgets.
@@ -42,11 +48,12 @@ class TrendingWords(StreamJob):
         if day is None:
             self.scores.replace(earlier, batch_id)
             return
-        mentions = tokenized(batch).select(each_word(), F.lit(1).alias("new"), F.lit(0.0).alias("old"))
-        faded = earlier.select("word", F.lit(0), F.col("score") * self.decay)
-        totals = mentions.union(faded).groupBy("word").agg(
-            F.sum("new").alias("n_tweets"), (F.sum("old") + F.sum("new")).alias("score")
-        )
+        mentions = tokenized(batch).select(each_word(), F.lit(1).alias("mention"))
+        faded = earlier.select("word", (F.col("score") * self.decay).alias("faded"))
+        n_tweets = F.count("mention")
+        score = F.zeroifnull(F.sum("faded")) + n_tweets
+        words = mentions.unionByName(faded, allowMissingColumns=True).groupBy("word")
+        totals = words.agg(n_tweets.alias("n_tweets"), score.alias("score"))
         scores = self.scores.replace(totals, batch_id)
         # Rounding keeps floating-point noise from deciding between equal scores.
         order = [F.round("score", 6).desc(), "word"]
@@ -75,9 +82,8 @@ class SentimentWindows(StreamJob):
         self.lexicon = lexicon
         self.hours = hours
         self.tolerance = tolerance
-        self.set_aside = AppendTable(spark, f"{folder}/set_aside", f"{schemas.TWEETS}, reason string")
-        layout = "window_start timestamp, n_tweets bigint, positive bigint, negative bigint, neutral bigint"
-        self._sums = SnapshotTable(spark, f"{folder}/windows", layout)
+        self.set_aside = AppendTable(spark, f"{folder}/set_aside", _SET_ASIDE)
+        self._sums = SnapshotTable(spark, f"{folder}/windows", _WINDOW_SUMS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = F.unix_micros("received_at") - F.unix_micros("posted_at")
@@ -108,5 +114,5 @@ class SentimentWindows(StreamJob):
 
     def result(self) -> DataFrame:
         """`n_tweets` and the mean shares of every window so far, open ones included."""
-        means = [(F.col(each) / 1000 / F.col("n_tweets")).alias(f"mean_{each}") for each in POLARITIES]
-        return self._sums.read().select("window_start", "n_tweets", *means)
+        means = [f"{each} / 1000 / n_tweets AS mean_{each}" for each in POLARITIES]
+        return self._sums.read().selectExpr("window_start", "n_tweets", *means)

@@ -47,7 +47,8 @@ def test_the_highest_count_is_the_latest_and_originals_win_ties(feed):
 def test_extreme_counts_rank_without_overflow(spark):
     counts = [None, -(2**63), 2**63 - 1]
     rows = [tweet(row_id, row_id, of=(1, count, 0)) for row_id, count in enumerate(counts)]
-    ranked = engagement.leading(engagement.observations(frame(spark, "tweets", rows)), "retweets", 3)
+    observed = engagement.observations(frame(spark, "tweets", rows))
+    ranked = engagement.leading(observed, "retweets", 3)
     assert [row.ret_count for row in ranked.collect()] == counts[::-1]
 
 
@@ -85,5 +86,5 @@ def test_compaction_keeps_all_columns_and_can_be_rerun(spark, feed, tmp_path):
 def test_a_new_export_replaces_the_old(spark, feed, tmp_path):
     lexicon = small_lexicon(spark)
     archive.export_json(feed, lexicon, str(tmp_path))
-    export = archive.export_json(feed.where("row_id = 6"), lexicon, str(tmp_path))
-    assert rows_of(export.read().select("retweeted_status.id", "positive_sentiment")) == [(BIG, 1.0)]
+    export = archive.export_json(feed.where("row_id = 6"), lexicon, str(tmp_path)).read()
+    assert rows_of(export.select("retweeted_status.id", "positive_sentiment")) == [(BIG, 1.0)]

@@ -82,7 +82,7 @@ def test_values_are_never_coerced(spark):
         '{"n":"7","x":"2.5","b":1,"s":7,"l":{},"a b":[{"n":1}]}',
         '{"n":7.0,"x":2.5e0,"B":true,"s":"first","s":"last","l":null,"a b":{"n":true}}',
     ]
-    fields = "n bigint, x double, b boolean, s string, l array<array<bigint>>, `a b` struct<n: long>"
+    fields = "n long, x double, b boolean, s string, l array<array<long>>, `a b` struct<n: long>"
     parsed = messages.parse(texts(spark, lines, "message"), fields=fields).drop("message")
     assert rows_of(parsed) == [
         (0, -(2**63), 2.0, True, "é", [[1, None], None], {"n": 1}),

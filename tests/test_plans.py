@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.operators import engagement, messages, offsets, sentiment_reports, topic_reports
-from feedpulse.operators.relational import broadcast_if_small
+from feedpulse.operators.relational import broadcast_if_small, join_word_lists
 from feedpulse.operators.tokens import tokenized
 from feedpulse.plans.dataset import Dataset
 from feedpulse.session import overridden
@@ -80,3 +80,33 @@ def test_a_side_is_broadcast_only_within_its_bound(spark):
     within, beyond = (spark.range(9).join(broadcast_if_small(keys, n), "id") for n in (100, 99))
     assert "Broadcast" in physical_plan(within) and "Broadcast" not in physical_plan(beyond)
     assert within.count() == beyond.count() == 5
+
+
+EAGER_SKEW_SPLITTING = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark):
+    keys = spark.range(100).groupBy((F.col("id") * 2).alias("key")).count()
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, id, 0) AS key", "md5(string(id))")
+    with overridden(spark, EAGER_SKEW_SPLITTING):
+        joined = rows.join(broadcast_if_small(keys, 10), "key", "left")
+        assert len(joined.collect()) == 30_000
+    assert "skew=true" in physical_plan(joined)
+
+
+def test_joined_word_tables_spread_hot_words_and_viral_lists(spark):
+    viral_or_own = "if(id % 2 = 0, array('0'), array('0', '0', '0', string(id)))"
+    posts = spark.range(0, 20_000, numPartitions=16).selectExpr("id", f"{viral_or_own} AS tokens")
+    table = spark.range(20_000).selectExpr("string(id) AS word")
+    with overridden(spark, EAGER_SKEW_SPLITTING):
+        joined = join_word_lists(posts, F.col("tokens"), table, F.count("*").alias("n"))
+        placed = joined.select("id", "n", F.spark_partition_id().alias("task"))
+        rows = placed.collect()
+    assert sorted(row[:2] for row in rows) == [(i, 4 if i % 2 else 1) for i in range(20_000)]
+    assert "skew=true" in physical_plan(placed)
+    assert len({row.task for row in rows if row.n == 1}) > 1

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from feedpulse import schemas
 from feedpulse.operators import sketches
 from feedpulse.plans import clusters, engagement
 from feedpulse.plans.clusters_sql import ASSIGN_CLUSTERS
@@ -45,7 +46,7 @@ def test_large_reach_is_close_and_ignores_redeliveries(spark):
         "id",
         "timestamp_seconds(id DIV 100000 * 86400) AS received_at",
         "CAST(NULL AS bigint) AS user_id",
-        "CAST(NULL AS struct<id: long, retweet_count: long, favorite_count: long>) retweeted_status",
+        f"CAST(NULL AS {schemas.SNAPSHOT}) AS retweeted_status",
         "0L AS favorite_count",
         "'' AS created_at",
     )

@@ -26,7 +26,12 @@ from feedpulse.sources.documents import ExternalCollection
 from feedpulse.sources.dumps import stream_dump
 from feedpulse.sources.replay import DailyReplay
 from feedpulse.sources.topics import FILTERED_TOPIC, RAW_TOPIC, FolderTopic
-from feedpulse.streaming.clusters import ClusterAssignments, ModelTraining, TopicSentiment
+from feedpulse.streaming.clusters import (
+    ClusterAssignments,
+    ModelTraining,
+    OnlineKMeans,
+    TopicSentiment,
+)
 from feedpulse.streaming.engagement import EngagementLeaders, LatestEngagement, ViralOriginals
 from feedpulse.streaming.ingest import Follower, Loader, Relay
 from feedpulse.streaming.job import StreamJob
@@ -99,7 +104,8 @@ def test_relay_survives_a_crash(spark, data, folder, topic):
     volumes = "SELECT kind, count(*) AS n_messages, sum(octet_length(payload))::BIGINT AS n_bytes"
     assert_matches_sql(job.volumes(), f"{raw} {volumes} GROUP BY kind", data)
     rejects = "SELECT partition_id, msg_offset, payload, kind AS reason"
-    assert_matches_sql(job.rejects.read(), f"{raw} {rejects} WHERE kind NOT IN ('kept', 'notice')", data)
+    no_object = "kind NOT IN ('kept', 'notice')"
+    assert_matches_sql(job.rejects.read(), f"{raw} {rejects} WHERE {no_object}", data)
 
 
 def test_message_counts_survive_a_crash(spark, data, folder):
@@ -180,14 +186,15 @@ def test_sentiment_windows_survive_a_crash(spark, data, folder):
 
 
 def test_a_replayed_batch_does_not_decay_the_model_twice(spark, data, folder):
-    parts = data.word_vectors(), data.model("start_model"), data.lexicon()
-    job = backfill_with_a_crash(lambda: ClusterAssignments(spark, folder, *parts), data.tweet_days())
+    parts = OnlineKMeans(data.word_vectors(), data.model("start_model")), data.lexicon()
+    replay = data.tweet_days()
+    job = backfill_with_a_crash(lambda: ClusterAssignments(spark, folder, *parts), replay)
     embedding = plain.Embedding(data.folder)
     _, centers, weights = plain.model(data.folder, "start_model")
     for _, rows in plain.by_day(datasets.read(data.folder, "tweets"), "received_at"):
         points = embedding.of(row["text"] for row in rows if plain.tokens(row["text"]))
         centers, weights, _ = plain.online_step(points, centers, weights)
-    model = job.model_after(job.models.versions()[-1])
+    model = job.models.after(job.models.table.versions()[-1])
     np.testing.assert_allclose(model.centers, centers, atol=1e-12)
     np.testing.assert_allclose(model.weights, weights)
     stored = job.assignments.read().select("row_id")
@@ -195,13 +202,13 @@ def test_a_replayed_batch_does_not_decay_the_model_twice(spark, data, folder):
 
 
 def test_a_batch_without_rows_leaves_the_model_alone(spark, data, folder):
-    job = ModelTraining(spark, folder, data.word_vectors(), data.model("start_model"))
+    job = ModelTraining(spark, folder, OnlineKMeans(data.word_vectors(), data.model("start_model")))
     job.process(frame(spark, "tweets", []), 0)
-    assert job.model_after(0).weights.tolist() == [1.0] * 4
+    assert job.models.after(0).weights.tolist() == [1.0] * 4
 
 
 def test_topic_sentiment_resumes_quarantines_and_previews(spark, data, folder, topic, caplog):
-    parts = data.word_vectors(), data.model("start_model"), data.lexicon()
+    parts = OnlineKMeans(data.word_vectors(), data.model("start_model")), data.lexicon()
     publish(topic, 0, *[b'{"text":"I love Spark"}'] * 12, b"false")
     with crashing_after("models"):
         TopicSentiment(spark, folder, *parts).run(topic.stream())
@@ -209,7 +216,7 @@ def test_topic_sentiment_resumes_quarantines_and_previews(spark, data, folder, t
     with caplog.at_level(logging.INFO, "feedpulse"):
         job.run(topic.stream())
     assert_same_rows(job.totals.read().select("n_tweets", "sum_positive"), [(12, 9.6)])
-    assert job.model_after(0).weights.sum() == pytest.approx(4 * 0.6 + 12)
+    assert job.models.after(0).weights.sum() == pytest.approx(4 * 0.6 + 12)
     assert rows_of(job.rejects.read().select("msg_offset", "reason")) == [(12, "non_object")]
     assert caplog.text.count("love spark") == 10 and "sum_positive" in caplog.text
 

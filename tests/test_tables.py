@@ -60,7 +60,7 @@ def test_upserts_stay_right_while_they_are_folded(spark, tmp_path):
 
 
 def test_dump_lines_come_back_unchanged(spark, tmp_path):
-    lines = ["﻿{}", *datasets.ODD_LINES, "﻿again", "a b\x00\x85", "", ""]
+    lines = ["\ufeff{}", *datasets.ODD_LINES, "\ufeffagain", "a\u2028b\x00\x85", "", ""]
     path = str(tmp_path / "dump")
     dumps.write_dump(texts(spark, lines), "text", path)
     assert_same_rows(dumps.read_dump(spark, path), [(line,) for line in lines])
@@ -84,7 +84,8 @@ def test_a_delivery_is_published_once_and_without_keys(spark, tmp_path):
 def test_kafka_records_get_the_common_layout(spark, tmp_path):
     assert open_topic(spark, "kafka://a:1,b:2/raw") == KafkaTopic(spark, "a:1,b:2", "raw")
     # Parquet files with the connector's columns stand in for a broker.
-    layout = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    layout = """
+        key binary, value binary, topic string, partition int, offset long, timestamp timestamp"""
     held, sent = str(tmp_path / "held"), str(tmp_path / "sent")
     local_table(spark, [(b"k", b"{}", "raw", 2, 7, datasets.START)], layout).write.parquet(held)
     records = KafkaTopic(spark, "a:1", "raw", {"path": held}, connector="parquet").read()
