@@ -23,12 +23,13 @@ from feedpulse.operators.clustering import (
 from feedpulse.operators.embedding import WordVectors
 from feedpulse.operators.sentiment import Lexicon
 from feedpulse.plans.catalog import named_queries
-from feedpulse.session import build_session, scratch_folder
+from feedpulse.scratch import scratch_folder
+from feedpulse.session import build_session
 from feedpulse.sources.documents import Collection, ExternalCollection
 from feedpulse.sources.dumps import stream_dump
 from feedpulse.sources.topics import open_topic
 from feedpulse.sources.word_vectors import read_word_vectors
-from feedpulse.streaming.clusters import TopicSentiment
+from feedpulse.streaming.clusters import OnlineKMeans, TopicSentiment
 from feedpulse.streaming.ingest import Loader, Relay
 from feedpulse.streaming.job import LIVE_INTERVAL, StreamJob, print_stream
 from feedpulse.streaming.monitoring import MessageCounts
@@ -81,7 +82,7 @@ def analyze(spark: SparkSession, args: Arguments) -> None:
             start = ClusterModel.from_table(spark.read.parquet(args.start_model))
         else:
             start = ClusterModel.random(vectors.width, args.clusters, seed=args.seed)
-        job = TopicSentiment(spark, args.folder, vectors, start, lexicon, args.decay)
+        job = TopicSentiment(spark, args.folder, OnlineKMeans(vectors, start, args.decay), lexicon)
     else:
         mirror = ExternalCollection.mongodb(spark, *args.mongodb) if args.mongodb else None
         job = Enrichment(spark, args.folder, lexicon, mirror)

@@ -88,20 +88,20 @@ def net_score() -> Column:
 
 def share_sums(*polarities: str) -> list[Column]:
     """Aggregates `sum_<polarity>`, by default for all three polarities."""
-    return [_share_sum(each).alias(f"sum_{each}") for each in polarities or POLARITIES]
+    return [F.expr(f"{_share_sum(each)} AS sum_{each}") for each in polarities or POLARITIES]
 
 
 def share_means(*polarities: str) -> list[Column]:
     """Aggregates `mean_<polarity>` over the scored rows; null if there are none."""
     return [
-        F.try_divide(_share_sum(each), F.count(f"{each}_sentiment")).alias(f"mean_{each}")
+        F.expr(f"try_divide({_share_sum(each)}, count({each}_sentiment)) AS mean_{each}")
         for each in polarities or POLARITIES
     ]
 
 
-def _share_sum(polarity: str) -> Column:
+def _share_sum(polarity: str) -> str:
     # Integers add up exactly, so the sum does not depend on how the rows are partitioned.
-    return F.sum(thousandths(polarity)) / 1000
+    return f"sum({_thousandths(f'{polarity}_sentiment')}) / 1000"
 
 
 def _thousandths(share: str) -> str:

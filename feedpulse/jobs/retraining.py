@@ -21,7 +21,7 @@ from feedpulse.operators.sentiment import Lexicon
 from feedpulse.operators.tokens import collapsed
 from feedpulse.operators.topic_reports import TopicTagger
 from feedpulse.operators.word_training import train_vectors
-from feedpulse.session import materialize
+from feedpulse.scratch import materialize
 from feedpulse.sources.tables import SnapshotTable
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.sentiment import SHARE_COLUMNS
-from feedpulse.session import scratch_folder
+from feedpulse.scratch import scratch_folder
 from feedpulse.sources.documents import read_documents
 from feedpulse.sources.dumps import write_dump
 

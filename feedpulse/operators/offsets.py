@@ -101,5 +101,5 @@ def _covering_ranges(starts: np.ndarray, length: int) -> str:
     """SQL for a few offset ranges that hold `length` offsets from every one of `starts`."""
     starts = np.unique(starts)
     widest_gaps = np.sort(np.argsort(-np.diff(starts))[: _PUSHED_RANGES - 1])
-    runs = np.split(starts, widest_gaps + 1)
-    return " OR ".join(f"msg_offset >= {run[0]} AND msg_offset < {run[-1] + length}" for run in runs)
+    ranges = [(run[0], run[-1] + length) for run in np.split(starts, widest_gaps + 1)]
+    return " OR ".join(f"msg_offset >= {first} AND msg_offset < {end}" for first, end in ranges)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedpulse.session import materialize
+from feedpulse.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 

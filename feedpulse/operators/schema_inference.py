@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.session import materialize
+from feedpulse.scratch import materialize
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'

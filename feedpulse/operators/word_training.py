@@ -13,7 +13,7 @@ from feedpulse.operators.clustering import DEFAULT_SEED
 from feedpulse.operators.embedding import WordVectors
 from feedpulse.operators.points import Points
 from feedpulse.operators.tokens import collapsed
-from feedpulse.session import materialize
+from feedpulse.scratch import materialize
 
 # Neighbouring words are hashed into this many contexts, which bounds what is kept per word.
 _CONTEXTS = 2048

@@ -6,7 +6,7 @@ from feedpulse.functions.sentiment import net_score
 from feedpulse.operators import cluster_quality, sketches, topic_reports
 from feedpulse.operators.tokens import tokenized
 from feedpulse.plans.dataset import Dataset
-from feedpulse.session import cached
+from feedpulse.scratch import cached
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

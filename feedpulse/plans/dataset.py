@@ -1,8 +1,10 @@
 """The folder of Parquet tables that the named queries read."""
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
@@ -10,7 +12,7 @@ from feedpulse.operators.clustering import ClusterModel
 from feedpulse.operators.embedding import WordVectors
 from feedpulse.operators.sentiment import Lexicon
 from feedpulse.operators.topic_reports import TopicTagger
-from feedpulse.session import scratch_folder
+from feedpulse.scratch import scratch_folder, temporary_folder
 from feedpulse.sources import files
 from feedpulse.sources.dumps import write_dump
 from feedpulse.sources.replay import DailyReplay
@@ -27,11 +29,13 @@ LAYOUTS = {
     "saved_model": schemas.CLUSTER_MODEL,
 }
 
-# A table is worth a task for every so many bytes of compressed text. Spark's scan only reaches
-# that once it has several megabytes, and a Parquet row group, for every core.
+# This much compressed text is worth a task, but Spark's scan gives a task several megabytes.
 _BYTES_WORTH_A_TASK = 256 << 10
 _BYTES_THAT_FILL_A_CORE = 8 << 20
 
+# Work that goes day by day is assumed to see about a week's table one day at a time.
+_DAYS = 7
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -49,34 +53,38 @@ class Dataset:
         path, layout = self._path(name), LAYOUTS[name]
         return files.stream_files(self.spark, path, layout, recursiveFileLookup=False)
 
-    def texts(self) -> DataFrame:
+    def texts(self, by_day: bool = False) -> DataFrame:
         """The tweets, for work on their texts."""
-        return self._spread(self.table("tweets"), "tweets", "row_id")
+        return self._spread(self.table("tweets"), "tweets", "row_id", by_day)
 
     def lines(self) -> DataFrame:
         """The feed lines, for work on their JSON."""
         return self._spread(self.table("feed_lines"), "feed_lines", "raw_line")
 
-    def records(self, topic: str | None = None, streaming: bool = False) -> DataFrame:
+    def records(self, topic: str | None = None, by_day: bool = False) -> DataFrame:
         """The records of one topic or of all, for work on their payloads."""
-        log = self.stream("topic_log") if streaming else self.table("topic_log")
-        chosen = log if topic is None else log.where(F.col("topic") == topic)
-        return self._spread(chosen, "topic_log", "msg_offset")
+        chosen = _of_topic(self.table("topic_log"), topic)
+        return self._spread(chosen, "topic_log", "msg_offset", by_day)
+
+    def record_stream(self, topic: str | None = None) -> DataFrame:
+        """`records` as a stream."""
+        return self._spread(_of_topic(self.stream("topic_log"), topic), "topic_log", "msg_offset")
 
-    def tweet_days(self, *columns: str) -> DailyReplay:
+    def tweet_days(self, *columns: str) -> AbstractContextManager[DailyReplay]:
         """The tweets, or some of their `columns`, as a stream of arrival days."""
-        tweets = self.texts().select("received_at", *columns) if columns else self.texts()
-        return DailyReplay(tweets, "received_at", self.scratch("replay"))
+        tweets = self.texts(by_day=True)
+        return _replay(tweets.select("received_at", *columns) if columns else tweets, "received_at")
 
-    def record_days(self, topic: str) -> DailyReplay:
+    def record_days(self, topic: str) -> AbstractContextManager[DailyReplay]:
         """A topic's records as a stream of days."""
-        return DailyReplay(self.records(topic), "msg_ts", self.scratch("replay"))
+        return _replay(self.records(topic, by_day=True), "msg_ts")
 
-    def unpack_dump(self) -> str:
-        """Restore the text files that `feed_lines` archives, and return their folder."""
-        folder = self.scratch("dump")
-        write_dump(self.lines(), "raw_line", folder)
-        return folder
+    @contextmanager
+    def dump(self) -> Iterator[str]:
+        """The lines that `feed_lines` archives, as a folder of text files."""
+        with temporary_folder(self.spark) as folder:
+            write_dump(self.lines(), "raw_line", f"{folder}/dump")
+            yield f"{folder}/dump"
 
     def lexicon(self) -> Lexicon:
         """The sentiment lexicon with its modifiers."""
@@ -101,10 +109,20 @@ class Dataset:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _spread(self, frame: DataFrame, name: str, key: Column | str) -> DataFrame:
+    def _spread(self, frame: DataFrame, name: str, key: str, by_day: bool = False) -> DataFrame:
         """Deal a small table out to idle cores. A large one is returned as it is, unshuffled."""
-        size = files.size_in_bytes(self.spark, self._path(name))
+        size = files.size_in_bytes(self.spark, self._path(name)) // (_DAYS if by_day else 1)
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
         is_small = size < cores * _BYTES_THAT_FILL_A_CORE
         return frame.repartition(tasks, key) if is_small and tasks > 1 else frame
+
+
+def _of_topic(records: DataFrame, topic: str | None) -> DataFrame:
+    return records if topic is None else records.where(F.col("topic") == topic)
+
+
+@contextmanager
+def _replay(rows: DataFrame, time_column: str) -> Iterator[DailyReplay]:
+    with temporary_folder(rows.sparkSession) as folder:
+        yield DailyReplay(rows, time_column, folder)

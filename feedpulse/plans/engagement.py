@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.functions.times import utc_date
 from feedpulse.jobs import ingest
 from feedpulse.jobs.engagement import EngagementTables, LatestStore
 from feedpulse.operators import engagement, sketches
 from feedpulse.plans.dataset import Dataset
 from feedpulse.sources.tables import SnapshotTable
 from feedpulse.streaming.engagement import EngagementLeaders, LatestEngagement, ViralOriginals
-from feedpulse.streaming.job import batch_day
 
 
 def engagement_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,9 @@ def build_engagement_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_to_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the dump through every stage to each original's latest counts and mean sentiment."""
     data = Dataset(spark, data_dir)
-    dump, folder = data.unpack_dump(), data.scratch("end-to-end")
-    return ingest.dump_to_engagement(spark, dump, folder, data.lexicon()).latest.read()
+    with data.dump() as dump:
+        tables = ingest.dump_to_engagement(spark, dump, data.scratch("end-to-end"), data.lexicon())
+    return tables.latest.read()
 
 
 def merge_latest_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def merge_latest_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     tweets = data.table("tweets")
     store = LatestStore(spark, data.scratch("latest"))
-    if last_day := batch_day(tweets, "received_at"):
+    if last_day := tweets.agg(utc_date(F.max("received_at"))).first()[0]:
         is_earlier = F.col("received_at") < F.lit(f"{last_day}T00:00:00Z").cast("timestamp")
         store.merge(tweets.where(is_earlier))
         store.merge(tweets.where(~is_earlier))
@@ -100,7 +101,8 @@ def stream_engagement_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     job = EngagementLeaders(spark, data.scratch("leaders"))
     columns = "row_id", "id", "created_at", "favorite_count", "retweeted_status"
-    job.backfill(data.tweet_days(*columns))
+    with data.tweet_days(*columns) as days:
+        job.backfill(days)
     return job.leaders.history().select("batch_day", "metric", "orig_id", "id", "peak")
 
 

@@ -1,5 +1,7 @@
 """Queries on raw messages: loading, filtering, parsing and their open schema."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ from feedpulse.functions.times import utc_date
 from feedpulse.jobs.ingest import Ingest
 from feedpulse.operators import messages, schema_inference
 from feedpulse.plans.dataset import Dataset
-from feedpulse.session import materialize
 from feedpulse.sources.documents import Collection
 from feedpulse.sources.dumps import stream_dump
 from feedpulse.sources.tables import AppendTable
@@ -21,7 +22,8 @@ def load_dump_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every line of the dump, unchanged and keyless, and read the raw topic back."""
     data = Dataset(spark, data_dir)
     topic = FolderTopic(spark, data.scratch("topic"), RAW_TOPIC)
-    Loader(spark, data.scratch("loader"), topic).run(stream_dump(spark, data.unpack_dump()))
+    with data.dump() as dump:
+        Loader(spark, data.scratch("loader"), topic).run(stream_dump(spark, dump))
     return topic.read().select(
         "topic", utf8_text("msg_key").alias("key_text"), utf8_text("payload").alias("message")
     )
@@ -31,7 +33,7 @@ def relay_filtered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the raw topic without its notices and rejects, and read the new topic back."""
     data = Dataset(spark, data_dir)
     target = FolderTopic(spark, data.scratch("topic"), FILTERED_TOPIC)
-    Relay(spark, data.scratch("relay"), target).run(data.records(RAW_TOPIC, streaming=True))
+    Relay(spark, data.scratch("relay"), target).run(data.record_stream(RAW_TOPIC))
     return target.read().select("partition_id", "msg_offset", utf8_text("payload").alias("message"))
 
 
@@ -40,7 +42,7 @@ def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     target = FolderTopic(spark, data.scratch("topic"), FILTERED_TOPIC)
     relay = Relay(spark, data.scratch("relay"), target)
-    relay.run(data.records(RAW_TOPIC, streaming=True))
+    relay.run(data.record_stream(RAW_TOPIC))
     message = utf8_text("payload").alias("message")
     return relay.rejects.read().select("partition_id", "msg_offset", "reason", message)
 
@@ -48,15 +50,16 @@ def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and relay the dump, and account for every message and byte by stage."""
     data = Dataset(spark, data_dir)
-    ingest = Ingest(spark, data.unpack_dump(), data.scratch("ingest"))
-    ingest.run()
-    return ingest.account()
+    with data.dump() as dump:
+        ingest = Ingest(spark, dump, data.scratch("ingest"))
+        ingest.run()
+        return ingest.account()
 
 
 def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each line as kept, notice, non_object or malformed, and quarantine the last two."""
     data = Dataset(spark, data_dir)
-    classified = materialize(messages.classify(data.lines(), "raw_line"), "classified")
+    classified = messages.classify(data.lines(), "raw_line")
     rejects = AppendTable(spark, data.scratch("rejects"), f"{schemas.FEED_LINES}, reason string")
     rejects.append(messages.rejects(classified))
     return classified
@@ -122,8 +125,9 @@ def find_stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _file_batches(lines: DataFrame, n: int) -> list[Column]:
     """Up to `n` conditions that split the files, which are named by date, into runs."""
     runs = lines.select("file_name").distinct().repartitionByRange(n, "file_name")
-    bounds = runs.groupBy(F.spark_partition_id()).agg(F.min("file_name"), F.max("file_name"))
-    return [F.col("file_name").between(first, last) for _, first, last in sorted(bounds.collect())]
+    ends = runs.groupBy(F.spark_partition_id()).agg(F.max("file_name")).collect()
+    up_to = [F.col("file_name") <= last for last in sorted(last for _, last in ends)]
+    return up_to[:1] + [this & ~earlier for earlier, this in pairwise(up_to)]
 
 
 def _kept_messages(lines: DataFrame) -> DataFrame:

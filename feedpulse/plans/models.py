@@ -1,5 +1,7 @@
 """Queries that make cluster models: seeding, fitting in batch and training online."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -15,7 +17,7 @@ from feedpulse.operators.clustering import DEFAULT_CLUSTERS, ClusterModel
 from feedpulse.operators.points import Points
 from feedpulse.operators.tokens import collapsed, tokenized
 from feedpulse.plans.dataset import Dataset
-from feedpulse.session import materialize
+from feedpulse.scratch import stored
 from feedpulse.sources.tables import SnapshotTable
 from feedpulse.sources.topics import FILTERED_TOPIC
 from feedpulse.streaming.clusters import (
@@ -59,20 +61,24 @@ def update_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def refit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run up to 20 k-means iterations on all tweets from the start model, and save the result."""
     data = Dataset(spark, data_dir)
-    return _saved(data, cluster_fitting.refit(_distinct_points(data), data.model("start_model")))
+    with _distinct_points(data) as points:
+        fit = cluster_fitting.refit(points, data.model("start_model"))
+    return _saved(data, fit)
 
 
 def train_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn 15 topics from scratch, and save them as a model from which a stream can go on."""
     data = Dataset(spark, data_dir)
-    (fit,) = cluster_fitting.train(_distinct_points(data))
+    with _distinct_points(data) as points:
+        (fit,) = cluster_fitting.train(points)
     return _saved(data, fit)
 
 
 def compare_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models with 5, 15 and 30 clusters and their costs, to judge how many the feed needs."""
     cluster_counts = (5, 15, 30)
-    fits = cluster_fitting.train(_distinct_points(Dataset(spark, data_dir)), cluster_counts)
+    with _distinct_points(Dataset(spark, data_dir)) as points:
+        fits = cluster_fitting.train(points, cluster_counts)
     tables = [
         fit.to_table(spark).select(F.lit(k).alias("k"), "*") for k, fit in zip(cluster_counts, fits)
     ]
@@ -84,9 +90,9 @@ def compare_decay_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     arrival_day = utc_date("received_at").alias("batch_day")
     days = [row.batch_day for row in data.table("tweets").select(arrival_day).distinct().collect()]
-    posts = tokenized(data.texts()).select("tokens", arrival_day)
-    points = data.word_vectors().points(materialize(posts, "days", partition_by="batch_day"))
-    return cluster_quality.compare_decays(points, days, data.model("start_model"), (0.3, 0.6, 0.9))
+    with stored(collapsed(tokenized(data.texts()), arrival_day), "batch_day") as token_lists:
+        points, start = data.word_vectors().points(token_lists), data.model("start_model")
+        return cluster_quality.compare_decays(points, days, start, (0.3, 0.6, 0.9))
 
 
 def retrain_and_report_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +105,8 @@ def stream_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train online, a batch per arrival day, and return every version of the model."""
     data = Dataset(spark, data_dir)
     job = ModelTraining(spark, data.scratch("training"), _from_start(data))
-    job.backfill(data.tweet_days("text"))
+    with data.tweet_days("text") as days:
+        job.backfill(days)
     return job.models.table.read().drop("batch_id")
 
 
@@ -107,7 +114,8 @@ def stream_cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tweet's cluster, under the model as its own day left it, and its token sentiment."""
     data = Dataset(spark, data_dir)
     job = ClusterAssignments(spark, data.scratch("assignments"), _from_start(data), data.lexicon())
-    job.backfill(data.tweet_days("row_id", "text"))
+    with data.tweet_days("row_id", "text") as days:
+        job.backfill(days)
     return job.assignments.read().drop("batch_id")
 
 
@@ -115,7 +123,8 @@ def cluster_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the filtered topic online, a batch per day, and report each cluster's sentiment."""
     data = Dataset(spark, data_dir)
     job = TopicSentiment(spark, data.scratch("topic-sentiment"), _from_start(data), data.lexicon())
-    job.backfill(data.record_days(FILTERED_TOPIC))
+    with data.record_days(FILTERED_TOPIC) as days:
+        job.backfill(days)
     return job.totals.read().drop("batch_id")
 
 
@@ -129,7 +138,7 @@ def cluster_sentiment_by_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = data.word_vectors()
     method = OnlineKMeans(vectors, ClusterModel.random(vectors.width))
     job = TopicSentiment(spark, data.scratch("topic-sentiment"), method, data.lexicon())
-    query = job.start(data.records(FILTERED_TOPIC, streaming=True), LIVE_INTERVAL)
+    query = job.start(data.record_stream(FILTERED_TOPIC), LIVE_INTERVAL)
     try:
         query.processAllAvailable()
     finally:
@@ -151,6 +160,7 @@ def _saved(data: Dataset, fit: cluster_fitting.Fit) -> DataFrame:
     return fitted.drop("weight")
 
 
-def _distinct_points(data: Dataset) -> Points:
-    token_lists = materialize(collapsed(tokenized(data.texts())), "token-lists")
-    return data.word_vectors().points(token_lists)
+@contextmanager
+def _distinct_points(data: Dataset) -> Iterator[Points]:
+    with stored(collapsed(tokenized(data.texts()))) as token_lists:
+        yield data.word_vectors().points(token_lists)

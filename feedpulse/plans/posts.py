@@ -16,7 +16,7 @@ def enrich_and_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each message of the filtered topic, store it whole, and read the store back."""
     data = Dataset(spark, data_dir)
     job = Enrichment(spark, data.scratch("enrichment"), data.lexicon())
-    job.run(data.records(FILTERED_TOPIC, streaming=True))
+    job.run(data.record_stream(FILTERED_TOPIC))
     return job.posts.read().select(*_POSITION, "id", "text", "user.screen_name", *SHARE_COLUMNS)
 
 
@@ -24,7 +24,7 @@ def stream_upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one scored row per tweet of the filtered topic: that of its newest delivery."""
     data = Dataset(spark, data_dir)
     job = CurrentPosts(spark, data.scratch("current-posts"), data.lexicon())
-    job.run(data.records(FILTERED_TOPIC, streaming=True))
+    job.run(data.record_stream(FILTERED_TOPIC))
     return job.posts.read().select("id", *_POSITION, "text", "favorite_count", *SHARE_COLUMNS)
 
 
@@ -32,7 +32,7 @@ def stream_tag_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame
     """Filter the raw topic, score it and tag it with the saved model's topics, all in one job."""
     data = Dataset(spark, data_dir)
     job = Tagging(spark, data.scratch("tagging"), data.lexicon(), data.tagger())
-    job.run(data.records(RAW_TOPIC, streaming=True))
+    job.run(data.record_stream(RAW_TOPIC))
     return job.posts.read().select(*_POSITION, "id", "cluster_id", *SHARE_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from feedpulse.functions.sentiment import SHARE_COLUMNS
 from feedpulse.operators import sentiment_reports, word_training
 from feedpulse.operators.tokens import tokenized
 from feedpulse.plans.dataset import Dataset
-from feedpulse.session import materialize
+from feedpulse.scratch import materialize
 from feedpulse.sources.tables import SnapshotTable
 from feedpulse.streaming.trends import SentimentWindows
 
@@ -66,7 +66,8 @@ def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment in sliding six-hour windows, of the tweets that arrive within two hours."""
     data = Dataset(spark, data_dir)
     job = SentimentWindows(spark, data.scratch("windows"), data.lexicon())
-    job.backfill(data.tweet_days())
+    with data.tweet_days() as days:
+        job.backfill(days)
     return job.result()
 
 

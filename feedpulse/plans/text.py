@@ -33,7 +33,8 @@ def stream_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each arrival day, the top 20 words by a count in which earlier days fade."""
     data = Dataset(spark, data_dir)
     job = TrendingWords(spark, data.scratch("trending"))
-    job.backfill(data.tweet_days("text"))
+    with data.tweet_days("text") as days:
+        job.backfill(days)
     return job.rankings.read()
 
 

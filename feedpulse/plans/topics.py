@@ -16,7 +16,7 @@ def topic_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume all topics to their end; count their records and those that are not JSON."""
     data = Dataset(spark, data_dir)
     job = MessageCounts(spark, data.scratch("counts"))
-    job.run(data.records(streaming=True))
+    job.run(data.record_stream())
     return job.result()
 
 
@@ -58,5 +58,5 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the raw topic: messages, bytes, notices and rejects per hour."""
     data = Dataset(spark, data_dir)
     job = FeedHealth(spark, data.scratch("health"))
-    job.run(data.records(RAW_TOPIC, streaming=True))
+    job.run(data.record_stream(RAW_TOPIC))
     return job.result()

@@ -1,13 +1,9 @@
-"""Session set-up, and the working storage that jobs take from the session."""
+"""Session set-up and temporary settings."""
 
-import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,43 +27,6 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A path that nothing has used yet, in the folder that all executors share."""
-    return f"{_shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedpulse-"))
-    return context.getCheckpointDir()
-
-
-def materialize(frame: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-    """Write `frame` to the shared folder and read it back, so that it is computed only once.
-
-    Unlike a cache, the copy outlives lost executors and needs no release.
-    """
-    spark = frame.sparkSession
-    path = scratch_folder(spark, name)
-    frame.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache `frame` for the length of a block. Spark recomputes what a lost executor held."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the session's own back."""

@@ -9,22 +9,31 @@ from pyspark.sql.types import StructType
 # Most input that one micro-batch takes, so that a backlog is worked off in restartable steps.
 BATCH_BYTES = 256 << 30
 
+# A scan gets at most one task per row group, and work on text is heavy for its size.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20)}
+
+
+def locate(spark: SparkSession, path: str):
+    """Hadoop's `FileSystem` and `Path` for `path`."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is missing."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -33,21 +42,19 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not taken yet."""
-    system, old = _locate(spark, source)
-    _, new = _locate(spark, target)
+    system, old = locate(spark, source)
+    _, new = locate(spark, target)
     if system.exists(new) or not system.rename(old, new):
         raise OSError(f"Could not rename {source} to {target}")
 
 
-def write_once(
-    frame: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None
-) -> bool:
+def write_once(frame: DataFrame, path: str, file_format: str = "parquet", **options) -> bool:
     """Write `frame` as the folder `path` unless that exists, and tell whether it was written.
 
     The files are written under a hidden name that is changed once they are complete. Readers
@@ -57,13 +64,16 @@ def write_once(
     if exists(spark, path):
         return False
     draft = posixpath.join(posixpath.dirname(path.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
-    frame.write.save(draft, format=file_format, partitionBy=partition_by)
+    frame.write.save(draft, format=file_format, **options)
     rename(spark, draft, path)
     return True
 
 
 def read_files(
-    spark: SparkSession, paths: str | list[str], schema: str, file_format: str = "parquet"
+    spark: SparkSession,
+    paths: str | list[str],
+    schema: str | StructType,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """The rows of all files at or below `paths`."""
     if not paths:
@@ -82,7 +92,7 @@ def stream_files(
 
     `options` go to Spark's file source; None unsets one of the defaults.
     """
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.getFileStatus(location).isFile():
         # The file source refuses a plain file, but takes a pattern that matches only that file.
         folder, name = posixpath.split(path)
@@ -90,8 +100,3 @@ def stream_files(
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": BATCH_BYTES} | options
     given = {name: value for name, value in options.items() if value is not None}
     return spark.readStream.load(path, file_format, schema, **given)
-
-
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

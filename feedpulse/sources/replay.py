@@ -21,7 +21,7 @@ class DailyReplay:
         self._waiting = f"{folder}/waiting"
         self._released = f"{folder}/released"
         dated = rows.withColumn("replay_day", utc_date(time_column))
-        files.write_once(dated, self._waiting, partition_by="replay_day")
+        files.write_once(dated, self._waiting, partitionBy="replay_day", **files.SMALL_ROW_GROUPS)
         files.make_folder(self._spark, self._released)
 
     def stream(self) -> DataFrame:

@@ -22,9 +22,8 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self.file_format = file_format
-        self.columns = StructType.fromDDL(schema).names
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
@@ -55,7 +54,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, version: int | None) -> bool:
         folder = self.folder(self.next_version() if version is None else version)
-        return files.write_once(rows.select(*self.columns), folder, self.file_format)
+        return files.write_once(rows.to(self.schema), folder, self.file_format)
 
 
 class AppendTable(VersionedTable):
@@ -117,7 +116,7 @@ class UpsertTable(VersionedTable):
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Insert or update `rows`, which hold each key once; false if `version` exists."""
-        rows = rows.withColumn("upserted_in", F.lit(version).cast("bigint")).select(*self.columns)
+        rows = rows.withColumn("upserted_in", F.lit(version)).to(self.schema)
         folded = sorted(set(self._live(version)) - set(self._live(version + 1)))
         if folded and not self.has(version):
             rows = self._current(rows.unionByName(self.read_versions(folded)))
@@ -150,5 +149,5 @@ class UpsertTable(VersionedTable):
         return live
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self.columns), F.struct(*self.newest_by, "upserted_in"))
+        newest = F.max_by(F.struct(*rows.columns), F.struct(*self.newest_by, "upserted_in"))
         return rows.groupBy(self.key).agg(newest.alias("row")).select("row.*")

@@ -15,7 +15,7 @@ from feedpulse.operators.clustering import DEFAULT_DECAY, ClusterModel
 from feedpulse.operators.embedding import WordVectors
 from feedpulse.operators.sentiment import Lexicon
 from feedpulse.operators.tokens import tokenized
-from feedpulse.session import cached
+from feedpulse.scratch import cached
 from feedpulse.sources.tables import AppendTable
 from feedpulse.streaming.job import PREVIEW_ROWS, StreamJob, batch_day
 
@@ -165,5 +165,4 @@ class TopicSentiment(StreamJob):
 
 
 def _labelled(frame: DataFrame, batch_id: int, day: date | None) -> DataFrame:
-    labels = {"batch_id": F.lit(batch_id).cast("bigint"), "batch_day": F.lit(day).cast("date")}
-    return frame.withColumns(labels)
+    return frame.withColumns({"batch_id": F.lit(batch_id), "batch_day": F.lit(day)})

@@ -58,7 +58,7 @@ class EngagementLeaders(StreamJob):
             for metric, count in engagement.METRICS.items()
         ]
         leaders = rivals.agg(F.array_compact(F.array(*winners)).alias("winners"))
-        day = F.lit(batch_day(batch, "received_at")).cast("date")
+        day = F.lit(batch_day(batch, "received_at"))
         self.leaders.replace(leaders.select(day.alias("batch_day"), F.inline("winners")), batch_id)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedpulse import schemas
 from feedpulse.operators import messages, offsets
-from feedpulse.session import cached
+from feedpulse.scratch import cached
 from feedpulse.sources.dumps import ROW_NUMBER_BITS
 from feedpulse.sources.tables import AppendTable, SnapshotTable
 from feedpulse.sources.topics import Topic

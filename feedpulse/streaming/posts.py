@@ -8,7 +8,7 @@ from feedpulse.operators import messages
 from feedpulse.operators.documents import scored_documents
 from feedpulse.operators.sentiment import Lexicon
 from feedpulse.operators.topic_reports import TopicTagger
-from feedpulse.session import cached
+from feedpulse.scratch import cached
 from feedpulse.sources.documents import ExternalCollection
 from feedpulse.sources.tables import AppendTable, UpsertTable
 from feedpulse.streaming.job import StreamJob

@@ -11,7 +11,7 @@ from feedpulse.functions.times import posted_at, utc_hour
 from feedpulse.operators.clustering import DEFAULT_DECAY
 from feedpulse.operators.sentiment import Lexicon
 from feedpulse.operators.tokens import each_word, tokenized
-from feedpulse.session import cached
+from feedpulse.scratch import cached
 from feedpulse.sources.tables import AppendTable, SnapshotTable
 from feedpulse.streaming.job import StreamJob, batch_day
 

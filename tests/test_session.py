@@ -1,10 +1,12 @@
 """Working storage and temporary settings."""
 
+import os
 from types import SimpleNamespace
 
 import pytest
 
-from feedpulse.session import SHARED_FOLDER_SETTING, cached, materialize, overridden, scratch_folder
+from feedpulse.scratch import SHARED_FOLDER_SETTING, cached, materialize, scratch_folder, stored
+from feedpulse.session import overridden
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -13,6 +15,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in copy.inputFiles())
 
 
+def test_a_temporary_copy_is_removed_and_nothing_else(spark):
+    materialize(spark.range(1), "neighbour")
+    shared = spark.conf.get(SHARED_FOLDER_SETTING)
+    before = sorted(os.listdir(shared))
+    with stored(spark.range(3)) as copy:
+        assert copy.count() == 3 and len(os.listdir(shared)) == len(before) + 1
+    assert sorted(os.listdir(shared)) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):

@@ -59,6 +59,20 @@ def topic(spark, tmp_path) -> FolderTopic:
     return FolderTopic(spark, str(tmp_path / "topic"), "posts")
 
 
+@pytest.fixture
+def dump(data):
+    with data.dump() as path:
+        yield path
+
+
+def tweet_days(data: Dataset) -> DailyReplay:
+    return DailyReplay(data.table("tweets"), "received_at", data.scratch("replay"))
+
+
+def record_days(data: Dataset, topic: str | None = None) -> DailyReplay:
+    return DailyReplay(data.records(topic), "msg_ts", data.scratch("replay"))
+
+
 @contextmanager
 def crashing_after(*path_parts: str):
     """Expect the job to die just after a write to such a path, before its batch is recorded."""
@@ -98,7 +112,7 @@ def publish(topic: FolderTopic, first_offset: int, *payloads: bytes, partition:
 
 
 def test_relay_survives_a_crash(spark, data, folder, topic):
-    job = backfill_with_a_crash(lambda: Relay(spark, folder, topic), data.record_days(RAW_TOPIC))
+    job = backfill_with_a_crash(lambda: Relay(spark, folder, topic), record_days(data, RAW_TOPIC))
     assert_matches_sql(offsets.readable(topic.read()), ingest_sql.RELAY_FILTERED_STREAM, data)
     raw = f"WITH {RECORDS} FROM (FROM records WHERE topic = 'raw_feed')"
     volumes = "SELECT kind, count(*) AS n_messages, sum(octet_length(payload))::BIGINT AS n_bytes"
@@ -109,18 +123,17 @@ def test_relay_survives_a_crash(spark, data, folder, topic):
 
 
 def test_message_counts_survive_a_crash(spark, data, folder):
-    replay = DailyReplay(data.records(), "msg_ts", data.scratch("replay"))
-    job = backfill_with_a_crash(lambda: MessageCounts(spark, folder), replay)
+    job = backfill_with_a_crash(lambda: MessageCounts(spark, folder), record_days(data))
     assert_matches_sql(job.result(), topics_sql.TOPIC_MESSAGE_COUNTS, data)
 
 
 def test_feed_health_survives_a_crash(spark, data, folder):
-    job = backfill_with_a_crash(lambda: FeedHealth(spark, folder), data.record_days(RAW_TOPIC))
+    job = backfill_with_a_crash(lambda: FeedHealth(spark, folder), record_days(data, RAW_TOPIC))
     assert_matches_sql(job.result(), topics_sql.STREAM_FEED_HEALTH, data)
 
 
 def test_enrichment_survives_a_crash(spark, data, folder):
-    replay = data.record_days(FILTERED_TOPIC)
+    replay = record_days(data, FILTERED_TOPIC)
     job = backfill_with_a_crash(lambda: Enrichment(spark, folder, data.lexicon()), replay)
     posts = job.posts.read().select("*", "user.screen_name")
     assert_matches_sql(posts, posts_sql.ENRICH_AND_STORE_STREAM, data)
@@ -143,22 +156,23 @@ def test_current_posts_survive_a_crash_and_a_second_reading(spark, data, folder)
 
 def test_tagging_survives_a_crash(spark, data, folder):
     parts = data.lexicon(), data.tagger()
-    job = backfill_with_a_crash(lambda: Tagging(spark, folder, *parts), data.record_days(RAW_TOPIC))
+    replay = record_days(data, RAW_TOPIC)
+    job = backfill_with_a_crash(lambda: Tagging(spark, folder, *parts), replay)
     assert_matches_sql(job.posts.read(), posts_sql.STREAM_TAG_WITH_SAVED_MODEL, data)
 
 
 def test_latest_engagement_survives_a_crash(spark, data, folder):
-    job = backfill_with_a_crash(lambda: LatestEngagement(spark, folder), data.tweet_days())
+    job = backfill_with_a_crash(lambda: LatestEngagement(spark, folder), tweet_days(data))
     assert_matches_sql(job.result(), engagement_sql.STREAM_LATEST_ENGAGEMENT, data)
 
 
 def test_leaders_survive_a_crash(spark, data, folder):
-    job = backfill_with_a_crash(lambda: EngagementLeaders(spark, folder), data.tweet_days())
+    job = backfill_with_a_crash(lambda: EngagementLeaders(spark, folder), tweet_days(data))
     assert_matches_sql(job.leaders.history(), engagement_sql.STREAM_ENGAGEMENT_LEADERS, data)
 
 
 def test_viral_originals_keep_their_bounds_through_a_crash(spark, data, folder):
-    job = backfill_with_a_crash(lambda: ViralOriginals(spark, folder, 59), data.tweet_days())
+    job = backfill_with_a_crash(lambda: ViralOriginals(spark, folder, 59), tweet_days(data))
     originals = [row["orig_id"] for row in plain.observations(data.folder)]
     assert all(len(row.counters) <= 59 for row in job.summary.history().collect())
     estimates = {row.orig_id: row for row in job.result(0.02).collect()}
@@ -170,13 +184,13 @@ def test_viral_originals_keep_their_bounds_through_a_crash(spark, data, folder):
 
 
 def test_trending_words_survive_a_crash(spark, data, folder):
-    job = backfill_with_a_crash(lambda: TrendingWords(spark, folder), data.tweet_days())
+    job = backfill_with_a_crash(lambda: TrendingWords(spark, folder), tweet_days(data))
     assert_matches_sql(job.rankings.read(), text_sql.STREAM_TRENDING_WORDS, data)
 
 
 def test_sentiment_windows_survive_a_crash(spark, data, folder):
     lexicon = data.lexicon()
-    job = backfill_with_a_crash(lambda: SentimentWindows(spark, folder, lexicon), data.tweet_days())
+    job = backfill_with_a_crash(lambda: SentimentWindows(spark, folder, lexicon), tweet_days(data))
     assert_matches_sql(job.result(), sentiment_sql.STREAM_SENTIMENT_WINDOWS, data)
     set_aside = f"""SELECT row_id,
             CASE WHEN delay > 0 THEN 'late' WHEN delay < 0 THEN 'early' ELSE 'undated' END AS reason
@@ -187,7 +201,7 @@ def test_sentiment_windows_survive_a_crash(spark, data, folder):
 
 def test_a_replayed_batch_does_not_decay_the_model_twice(spark, data, folder):
     parts = OnlineKMeans(data.word_vectors(), data.model("start_model")), data.lexicon()
-    replay = data.tweet_days()
+    replay = tweet_days(data)
     job = backfill_with_a_crash(lambda: ClusterAssignments(spark, folder, *parts), replay)
     embedding = plain.Embedding(data.folder)
     _, centers, weights = plain.model(data.folder, "start_model")
@@ -258,8 +272,8 @@ def test_two_loaders_can_feed_one_topic(spark, topic, tmp_path):
     assert topic.read().count() == 2
 
 
-def test_the_relay_may_start_before_the_loader(spark, data, folder):
-    ingest = Ingest(spark, data.unpack_dump(), folder)
+def test_the_relay_may_start_before_the_loader(spark, data, dump, folder):
+    ingest = Ingest(spark, dump, folder)
     relay = ingest.relay.start(ingest.raw.stream())
     try:
         ingest.loader.run(stream_dump(spark, ingest.dump))
@@ -273,8 +287,8 @@ def test_the_relay_may_start_before_the_loader(spark, data, folder):
         ingest.account()
 
 
-def test_the_whole_chain_resumes_after_a_crash_in_any_stage(spark, data, folder):
-    arguments = spark, data.unpack_dump(), folder, data.lexicon()
+def test_the_whole_chain_resumes_after_a_crash_in_any_stage(spark, data, dump, folder):
+    arguments = spark, dump, folder, data.lexicon()
     for stage in (RAW_TOPIC, FILTERED_TOPIC, "enrichment/posts", "engagement/observations"):
         with crashing_after(f"{folder}/{stage}"):
             dump_to_engagement(*arguments)
