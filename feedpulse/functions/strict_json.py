@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from feedpulse.functions.expressions import in_steps, quoted, sql_string
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_WHITE_SPACE = " \t\r\n"
 
 
 def utf8_text(payload: Column | str) -> Column:
@@ -32,7 +31,7 @@ def is_json(text: Column) -> Column:
 
 def is_object(json_text: Column) -> Column:
     """Whether valid JSON text is an object."""
-    return F.ltrim(json_text, F.lit(_WHITE_SPACE)).startswith("{")
+    return json_text.startswith("{") | json_text.rlike(r"\A\s+\{")
 
 
 def has_key(object_text: Column, key: str) -> Column:

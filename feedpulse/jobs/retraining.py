@@ -7,18 +7,18 @@ its posts: they show where it starts in the new space and which new cluster shou
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
 from feedpulse.functions import matrices
-from feedpulse.functions.sentiment import share_means
+from feedpulse.functions.sentiment import POLARITIES
 from feedpulse.operators import cluster_fitting, topic_reports
 from feedpulse.operators.clustering import ClusterModel, assign
 from feedpulse.operators.embedding import WordVectors
 from feedpulse.operators.points import Points
 from feedpulse.operators.sentiment import Lexicon
-from feedpulse.operators.tokens import collapsed
+from feedpulse.operators.tokens import distinct_texts
 from feedpulse.operators.topic_reports import TopicTagger
 from feedpulse.operators.word_training import train_vectors
 from feedpulse.scratch import materialize
@@ -36,21 +36,21 @@ def retrain_topics(
     """
     spark = tweets.sparkSession
     # While the topics are matched, an old cluster goes by its index in the model.
-    indexed = replace(old, model=ClusterModel.from_centers(old.model.centers))
-    labelled = indexed.tag(tweets).select("tokens", F.col("cluster_id").alias("old_index"))
-    posts = materialize(labelled, "old-topics")
+    indexed = ClusterModel.from_centers(old.model.centers)
+    labelled = assign(old.vectors.points(distinct_texts(tweets)), indexed)
+    posts = materialize(labelled.selectExpr("tokens", "copies", "cluster_id AS old_index"), "posts")
 
     vector_table = SnapshotTable(spark, f"{folder}/word_vectors", schemas.WORD_VECTORS)
     trained = materialize(train_vectors(posts, old.vectors.width), "trained-vectors")
     vectors = WordVectors(vector_table.replace(old.vectors.table if trained.isEmpty() else trained))
 
-    points = vectors.points(materialize(collapsed(posts, "old_index"), "token-lists"))
+    points = vectors.points(posts)
     fit = cluster_fitting.refit(points, _carried_over(points, old.model), tolerance=0.001)
     heirs = _heirs(_overlap(points, fit.model))
     weights = np.maximum(fit.totals.counts[heirs], 1.0)
     model = ClusterModel(old.model.cluster_ids, fit.model.centers[heirs], weights)
     SnapshotTable(spark, f"{folder}/model", schemas.CLUSTER_MODEL).replace(model.to_table(spark))
-    return _report(assign(vectors.points(posts), model), model, lexicon, n_words)
+    return _report(assign(points, model), model, lexicon, n_words)
 
 
 def _carried_over(points: Points, old: ClusterModel) -> ClusterModel:
@@ -93,14 +93,17 @@ def _heirs(overlap: np.ndarray) -> np.ndarray:
 
 
 def _report(tagged: DataFrame, model: ClusterModel, lexicon: Lexicon, n_words: int) -> DataFrame:
+    def mean(value: Column) -> Column:
+        return F.sum(value.cast("double") * F.col("copies")) / F.sum("copies")
+
     old_id = F.lit(model.cluster_ids.tolist())[F.col("old_index").cast("int")]
     figures = (
         lexicon.score_tokens(tagged)
         .groupBy("cluster_id")
         .agg(
-            F.count("*").alias("n_tweets"),
-            (F.count_if(old_id == F.col("cluster_id")) / F.count("*")).alias("kept_share"),
-            *share_means(),
+            F.sum("copies").alias("n_tweets"),
+            mean(old_id == F.col("cluster_id")).alias("kept_share"),
+            *[mean(F.col(f"{each}_sentiment")).alias(f"mean_{each}") for each in POLARITIES],
         )
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]

@@ -114,14 +114,12 @@ def leaderboard(tweets: DataFrame, n: int = 100) -> DataFrame:
         .where(F.col("peak").isNotNull())
     )
     board = broadcast_if_small(top_per_group(peaks, ["metric"], [F.desc("peak"), "orig_id"], n))
-    texts = (
-        observed.where(~F.col("is_retweet"))
-        .join(board, "orig_id", "left_semi")
-        .groupBy("orig_id")
+    copies = observed.where(~F.col("is_retweet")).join(board, "orig_id")
+    return (
+        board.unionByName(copies, allowMissingColumns=True)
+        .groupBy("metric", "place", "orig_id", "peak")
         .agg(F.min_by("text", "row_id").alias("original_text"))
     )
-    ranked = board.join(texts, "orig_id", "left")
-    return ranked.select("metric", "place", "orig_id", "peak", "original_text")
 
 
 def growth_by_day(tweets: DataFrame) -> DataFrame:

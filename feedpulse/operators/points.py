@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from feedpulse.functions import matrices
 from feedpulse.functions.expressions import with_fields
+from feedpulse.operators.relational import copies_of
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class Points:
     @property
     def copies(self) -> Column:
         """How often each row counts."""
-        return F.col("copies") if "copies" in self.frame.columns else F.lit(1)
+        return copies_of(self.frame)
 
     def over(self, frame: DataFrame) -> "Points":
         """Other rows with the same `source` column, such as a filtered or cached `frame`."""

@@ -9,7 +9,7 @@ from feedpulse.functions.sentiment import SHARE_COLUMNS
 from feedpulse.functions.text import token_text
 from feedpulse.operators.relational import join_word_lists
 
-MAX_INLINED_WORDS = 100_000
+MAX_INLINED_WORDS = 50_000
 
 
 class Lexicon:

@@ -25,12 +25,13 @@ def tokenized(
     return posts.select("*", explode(unless_empty).alias("tokens"))
 
 
-def collapsed(tokenized_posts: DataFrame, *by: Column | str) -> DataFrame:
-    """Each distinct token list once, with its number of `copies`.
+def distinct_texts(posts: DataFrame, *by: Column | str) -> DataFrame:
+    """The `tokens` of each distinct text that has any, and its number of `copies`.
 
-    Jobs that pass over the posts repeatedly start here: retweets make most lists repeats.
+    Jobs that pass over the posts repeatedly start here: retweets make many texts repeats.
     """
-    return tokenized_posts.groupBy(*by, "tokens").agg(F.count("*").alias("copies"))
+    texts = posts.groupBy(*by, "text").agg(F.count("*").alias("copies"))
+    return tokenized(texts).drop("text")
 
 
 def each_word() -> Column:

@@ -12,7 +12,7 @@ from feedpulse.functions.times import posted_at, utc_date
 from feedpulse.operators import engagement
 from feedpulse.operators.clustering import ClusterModel, assign
 from feedpulse.operators.embedding import WordVectors
-from feedpulse.operators.relational import top_per_group
+from feedpulse.operators.relational import copies_of, top_per_group
 from feedpulse.operators.sentiment import Lexicon
 from feedpulse.operators.tokens import each_word, tokenized
 
@@ -52,8 +52,8 @@ def sentiment_totals(scored: DataFrame) -> DataFrame:
 
 def top_words(tagged: DataFrame, n: int = 10) -> DataFrame:
     """Per cluster, the `n` words that most of its posts use, and its share of each word's posts."""
-    mentions = tagged.select("cluster_id", each_word())
-    counts = mentions.groupBy("cluster_id", "word").agg(F.count("*").alias("n_tweets"))
+    mentions = tagged.select("cluster_id", copies_of(tagged).alias("copies"), each_word())
+    counts = mentions.groupBy("cluster_id", "word").agg(F.sum("copies").alias("n_tweets"))
     in_all_clusters = F.sum("n_tweets").over(Window.partitionBy("word"))
     shares = counts.withColumn("share_of_word", F.col("n_tweets") / in_all_clusters)
     top = top_per_group(shares, ["cluster_id"], [F.desc("n_tweets"), "word"], n)

@@ -12,7 +12,6 @@ from feedpulse.functions import matrices
 from feedpulse.operators.clustering import DEFAULT_SEED
 from feedpulse.operators.embedding import WordVectors
 from feedpulse.operators.points import Points
-from feedpulse.operators.tokens import collapsed
 from feedpulse.scratch import materialize
 
 # Neighbouring words are hashed into this many contexts, which bounds what is kept per word.
@@ -28,7 +27,7 @@ _HOLD_OUT_LENGTH = 5
 
 
 def train_vectors(
-    tokenized_posts: DataFrame,
+    token_lists: DataFrame,
     width: int = 100,
     min_count: int = 5,
     window: int = 5,
@@ -36,13 +35,15 @@ def train_vectors(
 ) -> DataFrame:
     """`word`, `n_occurrences` and a unit `vector` for each word that occurs `min_count` times.
 
+    `token_lists` has the columns of `tokens.distinct_texts`.
+
     A word is described by how much more often than by chance it has each context within
     `window` tokens, and these profiles are reduced to their `width` leading directions. Levy and
     Goldberg (2014) showed that skip-gram training factors much the same matrix. Unlike MLlib's
     Word2Vec, which puts the whole vocabulary into every task, this keeps it distributed, and the
     result does not depend on the partitioning.
     """
-    profiles = _context_profiles(collapsed(tokenized_posts), window)
+    profiles = _context_profiles(token_lists, window)
     words = materialize(profiles.where(F.col("n_occurrences") >= min_count), "word-contexts")
     counted = Points(words, _CONTEXTS, "contexts", _profile_matrix(lambda counts, *_: counts))
     context_totals = counted.total(lambda matrix, _: matrix.sum(axis=0))

@@ -15,7 +15,7 @@ from feedpulse.jobs.retraining import retrain_topics
 from feedpulse.operators import cluster_fitting, cluster_quality, clustering
 from feedpulse.operators.clustering import DEFAULT_CLUSTERS, ClusterModel
 from feedpulse.operators.points import Points
-from feedpulse.operators.tokens import collapsed, tokenized
+from feedpulse.operators.tokens import distinct_texts, tokenized
 from feedpulse.plans.dataset import Dataset
 from feedpulse.scratch import stored
 from feedpulse.sources.tables import SnapshotTable
@@ -90,7 +90,7 @@ def compare_decay_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     arrival_day = utc_date("received_at").alias("batch_day")
     days = [row.batch_day for row in data.table("tweets").select(arrival_day).distinct().collect()]
-    with stored(collapsed(tokenized(data.texts()), arrival_day), "batch_day") as token_lists:
+    with stored(distinct_texts(data.table("tweets"), arrival_day), "batch_day") as token_lists:
         points, start = data.word_vectors().points(token_lists), data.model("start_model")
         return cluster_quality.compare_decays(points, days, start, (0.3, 0.6, 0.9))
 
@@ -162,5 +162,5 @@ def _saved(data: Dataset, fit: cluster_fitting.Fit) -> DataFrame:
 
 @contextmanager
 def _distinct_points(data: Dataset) -> Iterator[Points]:
-    with stored(collapsed(tokenized(data.texts()))) as token_lists:
+    with stored(distinct_texts(data.table("tweets"))) as token_lists:
         yield data.word_vectors().points(token_lists)

@@ -54,7 +54,7 @@ def vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save 100-wide vectors for the tokens that occur at least five times."""
     data = Dataset(spark, data_dir)
-    trained = word_training.train_vectors(tokens.tokenized(data.texts()))
+    trained = word_training.train_vectors(tokens.distinct_texts(data.table("tweets")))
     layout = f"{schemas.WORD_VECTORS}, n_occurrences bigint"
     saved = SnapshotTable(spark, data.scratch("word-vectors"), layout).replace(trained)
     return saved.select("word", "n_occurrences", "vector")

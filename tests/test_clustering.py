@@ -9,7 +9,7 @@ from feedpulse.operators import cluster_fitting, cluster_quality, clustering
 from feedpulse.operators.clustering import ClusterModel
 from feedpulse.operators.embedding import WordVectors
 from feedpulse.operators.points import Points
-from feedpulse.operators.tokens import collapsed, tokenized
+from feedpulse.operators.tokens import tokenized
 from feedpulse.operators.topic_reports import TopicTagger
 from feedpulse.plans.dataset import Dataset
 from tests.support import assert_same_rows, frame, rows_of, texts
@@ -117,7 +117,7 @@ def test_training_and_drawing_do_not_depend_on_the_partitioning(spark, awkward):
     vectors, posts = data.word_vectors(), tokenized(data.table("tweets"))
     fits, draws = [], []
     for n in (1, 5):
-        fits += cluster_fitting.train(vectors.points(collapsed(posts).repartition(n)), [6])
+        fits += cluster_fitting.train(vectors.points(posts.repartition(n)), [6])
         drawn = cluster_fitting.draw_distinct(vectors.points(posts.repartition(n)), "row_id", 6)
         draws.append(drawn.collect())
     np.testing.assert_allclose(fits[0].model.centers, fits[1].model.centers, atol=1e-12)

@@ -111,3 +111,12 @@ def test_a_batch_of_empty_objects_removes_every_field(spark):
         (1, "a", "integer", "removed"),
         (2, "a", "float", "added"),
     ]
+
+
+def test_very_long_and_deep_messages_are_read_whole(spark):
+    text, deep = '日"本 1' * 25_000, json.loads("[" * 200 + "]" * 200)
+    line = json.dumps({"numbers": list(range(20_000)), "deep": deep, "text": text})
+    classified = messages.classify(texts(spark, [line], "message"))
+    assert rows_of(messages.parse(classified).select("kind", "text")) == [("kept", text)]
+    expected = [(*field, 1) for field in fields_of(json.loads(line), "")]
+    assert_same_rows(schema_inference.field_counts(classified), expected)
