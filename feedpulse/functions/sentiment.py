@@ -86,22 +86,24 @@ def net_score() -> Column:
     return (thousandths("positive") - thousandths("negative")).cast("int")
 
 
-def share_sums(*polarities: str) -> list[Column]:
-    """Aggregates `sum_<polarity>`, by default for all three polarities."""
-    return [F.expr(f"{_share_sum(each)} AS sum_{each}") for each in polarities or POLARITIES]
+def share_sums(copies: str = "copies") -> list[Column]:
+    """Aggregates `sum_<polarity>`, with each row counted as often as the SQL `copies` says."""
+    return [F.expr(f"{_share_sum(each, copies)} AS sum_{each}") for each in POLARITIES]
 
 
-def share_means(*polarities: str) -> list[Column]:
-    """Aggregates `mean_<polarity>` over the scored rows; null if there are none."""
-    return [
-        F.expr(f"try_divide({_share_sum(each)}, count({each}_sentiment)) AS mean_{each}")
-        for each in polarities or POLARITIES
-    ]
+def share_means(*polarities: str, copies: str = "copies") -> list[Column]:
+    """Likewise `mean_<polarity>`, by default for all three; null if no row is scored."""
+
+    def mean(polarity: str) -> Column:
+        n_scored = f"sum(if({polarity}_sentiment IS NULL, 0, {copies}))"
+        return F.expr(f"try_divide({_share_sum(polarity, copies)}, {n_scored}) AS mean_{polarity}")
+
+    return [mean(polarity) for polarity in polarities or POLARITIES]
 
 
-def _share_sum(polarity: str) -> str:
+def _share_sum(polarity: str, copies: str) -> str:
     # Integers add up exactly, so the sum does not depend on how the rows are partitioned.
-    return f"sum({_thousandths(f'{polarity}_sentiment')}) / 1000"
+    return f"sum({_thousandths(f'{polarity}_sentiment')} * {copies}) / 1000"
 
 
 def _thousandths(share: str) -> str:
@@ -174,8 +176,8 @@ def _shares(valence_steps: dict[str, str], emphasis: str) -> str:
         "charged": "filter(valences, v -> v != 0)",
         "praise": mass(">"),
         "blame": mass("<"),
-        "positive": f"praise + if(praise - blame > {_NOISE}, {emphasis}, 0)",
-        "negative": f"blame + if(blame - praise > {_NOISE}, {emphasis}, 0)",
+        "positive": f"praise + if(praise - blame > {_NOISE}, emphasis, 0)",
+        "negative": f"blame + if(blame - praise > {_NOISE}, emphasis, 0)",
         "neutral": "size(valences) - size(charged)",
     }
     # Only a text without words weighs less than 1.
@@ -184,4 +186,5 @@ def _shares(valence_steps: dict[str, str], emphasis: str) -> str:
         f"'{name}', {_thousandths(f'{polarity} / {total}')} / 1000"
         for polarity, name in zip(POLARITIES, SHARE_COLUMNS)
     ]
-    return in_steps(valence_steps | steps, f"named_struct({', '.join(fields)})")
+    shares = f"named_struct({', '.join(fields)})"
+    return in_steps({"emphasis": emphasis} | valence_steps | steps, shares)

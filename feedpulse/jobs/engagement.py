@@ -68,7 +68,8 @@ class ScoredEngagementTables(EngagementTables):
         return engagement.content_order()
 
     def summaries(self) -> list[Column]:
-        return [F.count("*").alias("n_observations"), *share_means("positive", "negative")]
+        means = share_means("positive", "negative", copies="1")
+        return [F.count("*").alias("n_observations"), *means]
 
 
 class LatestStore:

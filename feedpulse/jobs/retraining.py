@@ -7,18 +7,19 @@ its posts: they show where it starts in the new space and which new cluster shou
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
 from feedpulse.functions import matrices
-from feedpulse.functions.sentiment import POLARITIES
+from feedpulse.functions.sentiment import share_means
 from feedpulse.operators import cluster_fitting, topic_reports
 from feedpulse.operators.clustering import ClusterModel, assign
+from feedpulse.operators.copies import total_copies
 from feedpulse.operators.embedding import WordVectors
 from feedpulse.operators.points import Points
 from feedpulse.operators.sentiment import Lexicon
-from feedpulse.operators.tokens import distinct_texts
+from feedpulse.operators.tokens import token_lists
 from feedpulse.operators.topic_reports import TopicTagger
 from feedpulse.operators.word_training import train_vectors
 from feedpulse.scratch import materialize
@@ -37,7 +38,7 @@ def retrain_topics(
     spark = tweets.sparkSession
     # While the topics are matched, an old cluster goes by its index in the model.
     indexed = ClusterModel.from_centers(old.model.centers)
-    labelled = assign(old.vectors.points(distinct_texts(tweets)), indexed)
+    labelled = assign(old.vectors.points(token_lists(tweets)), indexed)
     posts = materialize(labelled.selectExpr("tokens", "copies", "cluster_id AS old_index"), "posts")
 
     vector_table = SnapshotTable(spark, f"{folder}/word_vectors", schemas.WORD_VECTORS)
@@ -93,18 +94,12 @@ def _heirs(overlap: np.ndarray) -> np.ndarray:
 
 
 def _report(tagged: DataFrame, model: ClusterModel, lexicon: Lexicon, n_words: int) -> DataFrame:
-    def mean(value: Column) -> Column:
-        return F.sum(value.cast("double") * F.col("copies")) / F.sum("copies")
-
     old_id = F.lit(model.cluster_ids.tolist())[F.col("old_index").cast("int")]
+    kept_share = total_copies(old_id == F.col("cluster_id")) / total_copies()
     figures = (
         lexicon.score_tokens(tagged)
         .groupBy("cluster_id")
-        .agg(
-            F.sum("copies").alias("n_tweets"),
-            mean(old_id == F.col("cluster_id")).alias("kept_share"),
-            *[mean(F.col(f"{each}_sentiment")).alias(f"mean_{each}") for each in POLARITIES],
-        )
+        .agg(total_copies().alias("n_tweets"), kept_share.alias("kept_share"), *share_means())
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     words = topic_reports.top_words(tagged, n_words).groupBy("cluster_id")

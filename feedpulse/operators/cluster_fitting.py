@@ -23,6 +23,7 @@ from feedpulse.operators.clustering import (
     assign,
     measure,
 )
+from feedpulse.operators.copies import total_copies, with_copies
 from feedpulse.operators.points import Points
 
 # Vectors that agree to this many decimals are the same; squared distances below the floor are 0.
@@ -163,9 +164,10 @@ def _seed_candidates(points: Points, seed: int) -> tuple[np.ndarray, np.ndarray]
     Each candidate stands for at least `quota` points. A row with that many copies is sure to be
     one, and any other has a chance in proportion to its copies.
     """
-    quota = (points.frame.agg(F.sum(points.copies)).first()[0] or 0) / _SEED_CANDIDATES
+    rows = with_copies(points.frame)
+    quota = (rows.agg(total_copies()).first()[0] or 0) / _SEED_CANDIDATES
     luck = F.shiftrightunsigned(F.xxhash64(points.source, F.lit(seed)), 11) / 2.0**53
-    distinct = points.frame.groupBy(points.source).agg(F.sum(points.copies).alias("copies"))
+    distinct = rows.groupBy(points.source).agg(total_copies().alias("copies"))
     lucky = distinct.withColumn("luck", luck).where(F.col("luck") * quota <= F.col("copies"))
     drawn = lucky.orderBy(F.col("luck") / F.col("copies")).limit(2 * _SEED_CANDIDATES).toArrow()
     vectors = points.to_matrix(drawn[points.source].combine_chunks())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions import matrices
+from feedpulse.operators.copies import distinct_texts, total_copies
 from feedpulse.operators.points import Points
 from feedpulse.operators.relational import join_word_lists
 from feedpulse.operators.tokens import tokenized
@@ -86,13 +87,15 @@ class WordVectors:
 
 def coverage_by_language(tweets: DataFrame, vectors: WordVectors) -> DataFrame:
     """Per language ('und' if null), what the tokenizer drops and the word vectors miss."""
-    counted = vectors.count_matches(tokenized(tweets, keep_empty=True))
+    texts = distinct_texts(tweets, F.coalesce("lang", F.lit("und")).alias("lang"))
+    counted = vectors.count_matches(tokenized(texts, keep_empty=True))
     has_tokens = F.col("tokens").isNotNull()
-    n_tokens, n_matched = F.sum(F.zeroifnull(F.array_size("tokens"))), F.sum("n_matched")
-    return counted.groupBy(F.coalesce("lang", F.lit("und")).alias("lang")).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(~has_tokens).alias("n_without_tokens"),
-        F.count_if(has_tokens & (F.col("n_matched") == 0)).alias("n_unmatched"),
+    n_tokens = F.sum(F.zeroifnull(F.array_size("tokens")) * F.col("copies"))
+    n_matched = F.sum(F.col("n_matched") * F.col("copies"))
+    return counted.groupBy("lang").agg(
+        total_copies().alias("n_rows"),
+        total_copies(~has_tokens).alias("n_without_tokens"),
+        total_copies(has_tokens & (F.col("n_matched") == 0)).alias("n_unmatched"),
         n_tokens.alias("n_tokens"),
         n_matched.alias("n_matched"),
         F.try_divide(n_matched, n_tokens).alias("coverage"),

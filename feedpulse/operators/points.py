@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from feedpulse.functions import matrices
 from feedpulse.functions.expressions import with_fields
-from feedpulse.operators.relational import copies_of
+from feedpulse.operators.copies import with_copies
 
 
 @dataclass(frozen=True)
@@ -35,11 +35,6 @@ class Points:
         """Rows that hold their vector in an array column."""
         return cls(frame, width, column, partial(matrices.to_matrix, width=width))
 
-    @property
-    def copies(self) -> Column:
-        """How often each row counts."""
-        return copies_of(self.frame)
-
     def over(self, frame: DataFrame) -> "Points":
         """Other rows with the same `source` column, such as a filtered or cached `frame`."""
         return replace(self, frame=frame)
@@ -77,7 +72,7 @@ class Points:
             cells = np.flatnonzero(summary)
             yield pa.record_batch({"cell": cells, "value": summary.ravel()[cells]})
 
-        inputs = self.frame.select(self.source, self.copies, *columns)
+        inputs = with_copies(self.frame).select(self.source, "copies", *columns)
         parts = inputs.mapInArrow(of_task, "cell bigint, value double")
         sums = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
         summary = np.zeros(shape)

@@ -21,11 +21,6 @@ def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(table, struct).coalesce(1)
 
 
-def copies_of(frame: DataFrame) -> Column:
-    """How many rows each row of `frame` stands for: its `copies`, or 1 without that column."""
-    return F.col("copies") if "copies" in frame.columns else F.lit(1)
-
-
 def collect_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
     """The rows of a narrow `frame`; None if it has more than `max_rows`."""
     head = frame.limit(max_rows + 1).toArrow()

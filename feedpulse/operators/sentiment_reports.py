@@ -7,6 +7,7 @@ from feedpulse.functions.expressions import first_row_where
 from feedpulse.functions.sentiment import SHARE_COLUMNS, mood, share_means
 from feedpulse.functions.times import posted_at, utc_date, utc_hour
 from feedpulse.operators import engagement
+from feedpulse.operators.copies import distinct_texts, total_copies
 from feedpulse.operators.relational import top_per_group
 from feedpulse.operators.sentiment import Lexicon
 from feedpulse.operators.tokens import each_word, tokenized
@@ -15,33 +16,36 @@ from feedpulse.operators.tokens import each_word, tokenized
 def by_hour(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Volume and mean shares per UTC hour of posting, for tweets with a text and a date."""
     dated = tweets.select(utc_hour(posted_at()).alias("hour_start"), "text").dropna()
-    hours = lexicon.score(dated).groupBy("hour_start")
-    return hours.agg(F.count("*").alias("n_tweets"), *share_means())
+    hours = lexicon.score(distinct_texts(dated, "hour_start")).groupBy("hour_start")
+    return hours.agg(total_copies().alias("n_tweets"), *share_means())
 
 
 def by_keyword(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per token, the number of tweets that hold it and the mean shares of their raw texts."""
-    mentions = lexicon.score(tokenized(tweets)).select(each_word(), *SHARE_COLUMNS)
-    return mentions.groupBy("word").agg(F.count("*").alias("n_tweets"), *share_means())
+    scored = lexicon.score(tokenized(distinct_texts(tweets)))
+    mentions = scored.select(each_word(), "copies", *SHARE_COLUMNS)
+    return mentions.groupBy("word").agg(total_copies().alias("n_tweets"), *share_means())
 
 
 def lost_by_cleaning(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
     """How the mood of the raw text relates to the mood of the tokens that are left of it."""
-    raw = lexicon.score(tokenized(tweets)).select("tokens", mood().alias("raw_mood"))
+    scored = lexicon.score(tokenized(distinct_texts(tweets)))
+    raw = scored.select("tokens", "copies", mood().alias("raw_mood"))
     pairs = lexicon.score_tokens(raw).groupBy("raw_mood", mood().alias("token_mood"))
-    counts = pairs.agg(F.count("*").alias("n_tweets"))
+    counts = pairs.agg(total_copies().alias("n_tweets"))
     with_raw_mood = F.sum("n_tweets").over(Window.partitionBy("raw_mood"))
     return counts.withColumn("share_of_raw_mood", F.col("n_tweets") / with_raw_mood)
 
 
 def carrying_words_by_day(tweets: DataFrame, lexicon: Lexicon, n: int = 10) -> DataFrame:
     """Per arrival day, the `n` words most often positive, and negative, in their context."""
-    words = lexicon.explain(tweets.select(utc_date("received_at").alias("batch_day"), "text"))
+    words = lexicon.explain(distinct_texts(tweets, utc_date("received_at").alias("batch_day")))
     polarity = F.when(F.col("valence") > 0, "positive").otherwise("negative")
+    total_valence = F.sum(F.col("valence") * F.col("copies"))
     counts = (
         words.where(F.col("valence") != 0)
         .groupBy("batch_day", polarity.alias("polarity"), F.lower("word").alias("word"))
-        .agg(F.count("*").alias("n_occurrences"), F.sum("valence").alias("total_valence"))
+        .agg(total_copies().alias("n_occurrences"), total_valence.alias("total_valence"))
     )
     top = top_per_group(counts, ["batch_day", "polarity"], [F.desc("n_occurrences"), "word"], n)
     return top.select("batch_day", "polarity", "place", "word", "n_occurrences", "total_valence")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.times import utc_date
+from feedpulse.operators.copies import total_copies, with_copies
 from feedpulse.operators.engagement import observations
 
 REACH_SUMMARIES = """
@@ -35,6 +36,7 @@ def reach_summaries(tweets: DataFrame) -> DataFrame:
 
 def reach_estimates(summaries: DataFrame) -> DataFrame:
     """Distinct counts for each day of `reach_summaries`, and for all days up to it."""
+    # There is one row per day, so the window needs no partitions.
     so_far = Window.orderBy("batch_day")
     daily = [F.theta_sketch_estimate(name).alias(f"n_{name}") for name in _REACH_COLUMNS]
     cumulative = [
@@ -62,6 +64,29 @@ def quantiles(
     return listed.select(group, "permille", "n_values", "estimate")
 
 
+def histogram_quantiles(
+    frame: DataFrame, group: str, value: str, permilles: Sequence[int]
+) -> DataFrame:
+    """`quantiles` for a column with few possible values, whose histogram is an exact summary.
+
+    Rows count as often as their `copies` say.
+    """
+    histogram = with_copies(frame).dropna(subset=value).groupBy(group, value)
+    in_group = Window.partitionBy(group)
+    ranked = histogram.agg(total_copies().alias("copies")).withColumns(
+        {
+            "n_values": total_copies().over(in_group),
+            "last_rank": total_copies().over(in_group.orderBy(value)),
+        }
+    )
+    return (
+        ranked.withColumn("permille", F.explode(F.lit(list(permilles))))
+        .where("last_rank * 1000 >= n_values * permille")
+        .groupBy(group, "permille", "n_values")
+        .agg(F.min(value).alias("estimate"))
+    )
+
+
 def add_to_frequent(summary: DataFrame, keys: DataFrame, size: int) -> DataFrame:
     """A `FREQUENT_SUMMARY` row that covers `summary`, which may be empty, and the rows of `keys`.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions import text
+from feedpulse.operators.copies import distinct_texts, total_copies
 
 
 def cleaned(posts: DataFrame) -> DataFrame:
@@ -25,13 +26,9 @@ def tokenized(
     return posts.select("*", explode(unless_empty).alias("tokens"))
 
 
-def distinct_texts(posts: DataFrame, *by: Column | str) -> DataFrame:
-    """The `tokens` of each distinct text that has any, and its number of `copies`.
-
-    Jobs that pass over the posts repeatedly start here: retweets make many texts repeats.
-    """
-    texts = posts.groupBy(*by, "text").agg(F.count("*").alias("copies"))
-    return tokenized(texts).drop("text")
+def token_lists(posts: DataFrame, *by: Column | str) -> DataFrame:
+    """The `tokens` and `copies` of each distinct text that has tokens, per value of `by`."""
+    return tokenized(distinct_texts(posts, *by)).drop("text")
 
 
 def each_word() -> Column:
@@ -39,16 +36,17 @@ def each_word() -> Column:
     return F.explode(F.array_distinct("tokens")).alias("word")
 
 
-def word_counts(tokenized_posts: DataFrame) -> DataFrame:
-    """Per word, its `n_occurrences` and the `n_tweets` that hold it, in one shuffle."""
-    lists = tokenized_posts.select("tokens", F.array_distinct("tokens").alias("firsts"))
+def word_counts(posts: DataFrame) -> DataFrame:
+    """Per token, its `n_occurrences` and the `n_tweets` that hold it."""
+    lists = token_lists(posts).withColumn("firsts", F.array_distinct("tokens"))
     listed = lists.select(
+        "copies",
         F.size("firsts").alias("n_firsts"),
         F.posexplode(F.concat("firsts", "tokens")).alias("place", "word"),
     )
     is_first = F.col("place") < F.col("n_firsts")
     return listed.groupBy("word").agg(
-        F.count_if(~is_first).alias("n_occurrences"), F.count_if(is_first).alias("n_tweets")
+        total_copies(~is_first).alias("n_occurrences"), total_copies(is_first).alias("n_tweets")
     )
 
 

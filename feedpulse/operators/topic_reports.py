@@ -11,8 +11,9 @@ from feedpulse.functions.text import token_text
 from feedpulse.functions.times import posted_at, utc_date
 from feedpulse.operators import engagement
 from feedpulse.operators.clustering import ClusterModel, assign
+from feedpulse.operators.copies import distinct_texts, total_copies, with_copies
 from feedpulse.operators.embedding import WordVectors
-from feedpulse.operators.relational import copies_of, top_per_group
+from feedpulse.operators.relational import top_per_group
 from feedpulse.operators.sentiment import Lexicon
 from feedpulse.operators.tokens import each_word, tokenized
 
@@ -46,14 +47,14 @@ class TopicTagger:
 
 def sentiment_totals(scored: DataFrame) -> DataFrame:
     """Per cluster of tagged and scored posts: their number, and sums and means of their shares."""
-    clusters = scored.groupBy("cluster_id")
-    return clusters.agg(F.count("*").alias("n_tweets"), *share_sums(), *share_means())
+    clusters = with_copies(scored).groupBy("cluster_id")
+    return clusters.agg(total_copies().alias("n_tweets"), *share_sums(), *share_means())
 
 
 def top_words(tagged: DataFrame, n: int = 10) -> DataFrame:
     """Per cluster, the `n` words that most of its posts use, and its share of each word's posts."""
-    mentions = tagged.select("cluster_id", copies_of(tagged).alias("copies"), each_word())
-    counts = mentions.groupBy("cluster_id", "word").agg(F.sum("copies").alias("n_tweets"))
+    mentions = with_copies(tagged).select("cluster_id", "copies", each_word())
+    counts = mentions.groupBy("cluster_id", "word").agg(total_copies().alias("n_tweets"))
     in_all_clusters = F.sum("n_tweets").over(Window.partitionBy("word"))
     shares = counts.withColumn("share_of_word", F.col("n_tweets") / in_all_clusters)
     top = top_per_group(shares, ["cluster_id"], [F.desc("n_tweets"), "word"], n)
@@ -97,9 +98,9 @@ def engagement_totals(tweets: DataFrame, tagger: TopicTagger) -> DataFrame:
 def trend_by_day(tweets: DataFrame, tagger: TopicTagger, lexicon: Lexicon) -> DataFrame:
     """Per posting day and cluster, even one without posts: volume, share, gain and sentiment."""
     dated = tweets.select(utc_date(posted_at()).alias("tweet_day"), "text").dropna()
-    figures = F.struct(F.count("*").alias("n_tweets"), *share_means("positive", "negative"))
+    figures = F.struct(total_copies().alias("n_tweets"), *share_means("positive", "negative"))
     days = (
-        lexicon.score_tokens(tagger.tag(dated))
+        lexicon.score_tokens(tagger.tag(distinct_texts(dated, "tweet_day")))
         .groupBy("tweet_day", "cluster_id")
         .agg(figures.alias("figures"))
         .groupBy("tweet_day")

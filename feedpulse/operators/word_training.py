@@ -35,7 +35,7 @@ def train_vectors(
 ) -> DataFrame:
     """`word`, `n_occurrences` and a unit `vector` for each word that occurs `min_count` times.
 
-    `token_lists` has the columns of `tokens.distinct_texts`.
+    `token_lists` has the columns of `tokens.token_lists`.
 
     A word is described by how much more often than by chance it has each context within
     `window` tokens, and these profiles are reduced to their `width` leading directions. Levy and

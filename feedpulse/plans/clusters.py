@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.functions.sentiment import net_score
 from feedpulse.operators import cluster_quality, sketches, topic_reports
-from feedpulse.operators.tokens import tokenized
+from feedpulse.operators.copies import distinct_texts
+from feedpulse.operators.tokens import token_lists
 from feedpulse.plans.dataset import Dataset
-from feedpulse.scratch import cached
+from feedpulse.scratch import stored
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def cluster_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that most tweets of each cluster use."""
     data = Dataset(spark, data_dir)
-    return topic_reports.top_words(data.tagger().tag(data.texts()))
+    return topic_reports.top_words(data.tagger().tag(distinct_texts(data.table("tweets"))))
 
 
 def cluster_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +42,13 @@ def cluster_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_trend_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's share of the conversation, and its sentiment, by posting day."""
     data = Dataset(spark, data_dir)
-    return topic_reports.trend_by_day(data.texts(), data.tagger(), data.lexicon())
+    return topic_reports.trend_by_day(data.table("tweets"), data.tagger(), data.lexicon())
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the saved model still fits: each cluster's spread and exact mean silhouette."""
     data = Dataset(spark, data_dir)
-    with cached(tokenized(data.texts()).select("tokens")) as posts:
+    with stored(token_lists(data.table("tweets"))) as posts:
         points = data.word_vectors().points(posts)
         return cluster_quality.silhouettes(points, data.model("saved_model"))
 
@@ -55,9 +56,9 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_cluster_sentiment_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of net sentiment per cluster, which tell divided topics from neutral ones."""
     scores = _tagged_and_scored(Dataset(spark, data_dir)).withColumn("net", net_score())
-    estimates = sketches.quantiles(scores, "cluster_id", "net", [100, 250, 500, 750, 900], 1000)
+    estimates = sketches.histogram_quantiles(scores, "cluster_id", "net", [100, 250, 500, 750, 900])
     return estimates.withColumnRenamed("n_values", "n_tweets")
 
 
 def _tagged_and_scored(data: Dataset) -> DataFrame:
-    return data.lexicon().score_tokens(data.tagger().tag(data.texts()))
+    return data.lexicon().score_tokens(data.tagger().tag(distinct_texts(data.table("tweets"))))

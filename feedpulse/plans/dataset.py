@@ -55,20 +55,19 @@ class Dataset:
 
     def texts(self, by_day: bool = False) -> DataFrame:
         """The tweets, for work on their texts."""
-        return self._spread(self.table("tweets"), "tweets", "row_id", by_day)
+        return self._spread(self.table("tweets"), "tweets", by_day)
 
     def lines(self) -> DataFrame:
         """The feed lines, for work on their JSON."""
-        return self._spread(self.table("feed_lines"), "feed_lines", "raw_line")
+        return self._spread(self.table("feed_lines"), "feed_lines")
 
     def records(self, topic: str | None = None, by_day: bool = False) -> DataFrame:
         """The records of one topic or of all, for work on their payloads."""
-        chosen = _of_topic(self.table("topic_log"), topic)
-        return self._spread(chosen, "topic_log", "msg_offset", by_day)
+        return self._spread(_of_topic(self.table("topic_log"), topic), "topic_log", by_day)
 
     def record_stream(self, topic: str | None = None) -> DataFrame:
         """`records` as a stream."""
-        return self._spread(_of_topic(self.stream("topic_log"), topic), "topic_log", "msg_offset")
+        return self._spread(_of_topic(self.stream("topic_log"), topic), "topic_log")
 
     def tweet_days(self, *columns: str) -> AbstractContextManager[DailyReplay]:
         """The tweets, or some of their `columns`, as a stream of arrival days."""
@@ -109,13 +108,13 @@ class Dataset:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _spread(self, frame: DataFrame, name: str, key: str, by_day: bool = False) -> DataFrame:
+    def _spread(self, frame: DataFrame, name: str, by_day: bool = False) -> DataFrame:
         """Deal a small table out to idle cores. A large one is returned as it is, unshuffled."""
         size = files.size_in_bytes(self.spark, self._path(name)) // (_DAYS if by_day else 1)
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
         is_small = size < cores * _BYTES_THAT_FILL_A_CORE
-        return frame.repartition(tasks, key) if is_small and tasks > 1 else frame
+        return frame.repartition(tasks) if is_small and tasks > 1 else frame
 
 
 def _of_topic(records: DataFrame, topic: str | None) -> DataFrame:

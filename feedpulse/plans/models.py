@@ -15,7 +15,7 @@ from feedpulse.jobs.retraining import retrain_topics
 from feedpulse.operators import cluster_fitting, cluster_quality, clustering
 from feedpulse.operators.clustering import DEFAULT_CLUSTERS, ClusterModel
 from feedpulse.operators.points import Points
-from feedpulse.operators.tokens import distinct_texts, tokenized
+from feedpulse.operators.tokens import token_lists, tokenized
 from feedpulse.plans.dataset import Dataset
 from feedpulse.scratch import stored
 from feedpulse.sources.tables import SnapshotTable
@@ -51,7 +51,8 @@ def update_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One online step on the saved model, with all tweets as the batch; both versions are saved."""
     data = Dataset(spark, data_dir)
     old = data.model("saved_model")
-    new, totals = clustering.update(data.word_vectors().points(tokenized(data.texts())), old)
+    points = data.word_vectors().points(token_lists(data.table("tweets")))
+    new, totals = clustering.update(points, old)
     versions = _model_table(data)
     for model in (old, new):
         versions.replace(model.to_table(spark))
@@ -90,15 +91,16 @@ def compare_decay_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     arrival_day = utc_date("received_at").alias("batch_day")
     days = [row.batch_day for row in data.table("tweets").select(arrival_day).distinct().collect()]
-    with stored(distinct_texts(data.table("tweets"), arrival_day), "batch_day") as token_lists:
-        points, start = data.word_vectors().points(token_lists), data.model("start_model")
+    with stored(token_lists(data.table("tweets"), arrival_day), "batch_day") as posts:
+        points, start = data.word_vectors().points(posts), data.model("start_model")
         return cluster_quality.compare_decays(points, days, start, (0.3, 0.6, 0.9))
 
 
 def retrain_and_report_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain vectors and topics, keep the saved model's numbers, and describe each topic."""
     data = Dataset(spark, data_dir)
-    return retrain_topics(data.texts(), data.tagger(), data.lexicon(), data.scratch("retraining"))
+    folder = data.scratch("retraining")
+    return retrain_topics(data.table("tweets"), data.tagger(), data.lexicon(), folder)
 
 
 def stream_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,5 +164,5 @@ def _saved(data: Dataset, fit: cluster_fitting.Fit) -> DataFrame:
 
 @contextmanager
 def _distinct_points(data: Dataset) -> Iterator[Points]:
-    with stored(distinct_texts(data.table("tweets"))) as token_lists:
-        yield data.word_vectors().points(token_lists)
+    with stored(token_lists(data.table("tweets"))) as posts:
+        yield data.word_vectors().points(posts)

@@ -35,19 +35,19 @@ def token_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_lost_by_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the mood of a tweet's tokens differs from that of its raw text."""
     data = Dataset(spark, data_dir)
-    return sentiment_reports.lost_by_cleaning(data.texts(), data.lexicon())
+    return sentiment_reports.lost_by_cleaning(data.table("tweets"), data.lexicon())
 
 
 def sentiment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and mean sentiment by the hour of posting."""
     data = Dataset(spark, data_dir)
-    return sentiment_reports.by_hour(data.texts(), data.lexicon())
+    return sentiment_reports.by_hour(data.table("tweets"), data.lexicon())
 
 
 def keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean sentiment of the tweets that mention each word, tag or name."""
     data = Dataset(spark, data_dir)
-    return sentiment_reports.by_keyword(data.texts(), data.lexicon())
+    return sentiment_reports.by_keyword(data.table("tweets"), data.lexicon())
 
 
 def engagement_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def engagement_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_drivers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that most often carry each day's positive, and negative, sentiment."""
     data = Dataset(spark, data_dir)
-    return sentiment_reports.carrying_words_by_day(data.texts(), data.lexicon())
+    return sentiment_reports.carrying_words_by_day(data.table("tweets"), data.lexicon())
 
 
 def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:

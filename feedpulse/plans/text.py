@@ -24,7 +24,7 @@ def tweet_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token with its counts, and whether the word vectors and the lexicon know it."""
     data = Dataset(spark, data_dir)
-    words = tokens.word_counts(tokens.tokenized(data.texts()))
+    words = tokens.word_counts(data.table("tweets"))
     words = tokens.mark_listed(words, data.table("word_vectors"), "has_vector")
     return tokens.mark_listed(words, data.table("sentiment_lexicon"), "in_lexicon")
 
@@ -48,13 +48,13 @@ def tweet_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language, how much of the feed is lost to the tokenizer and to unknown words."""
     data = Dataset(spark, data_dir)
-    return embedding.coverage_by_language(data.texts(), data.word_vectors())
+    return embedding.coverage_by_language(data.table("tweets"), data.word_vectors())
 
 
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save 100-wide vectors for the tokens that occur at least five times."""
     data = Dataset(spark, data_dir)
-    trained = word_training.train_vectors(tokens.distinct_texts(data.table("tweets")))
+    trained = word_training.train_vectors(tokens.token_lists(data.table("tweets")))
     layout = f"{schemas.WORD_VECTORS}, n_occurrences bigint"
     saved = SnapshotTable(spark, data.scratch("word-vectors"), layout).replace(trained)
     return saved.select("word", "n_occurrences", "vector")

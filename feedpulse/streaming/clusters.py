@@ -14,7 +14,7 @@ from feedpulse.operators import clustering, messages, topic_reports
 from feedpulse.operators.clustering import DEFAULT_DECAY, ClusterModel
 from feedpulse.operators.embedding import WordVectors
 from feedpulse.operators.sentiment import Lexicon
-from feedpulse.operators.tokens import tokenized
+from feedpulse.operators.tokens import token_lists, tokenized
 from feedpulse.scratch import cached
 from feedpulse.sources.tables import AppendTable
 from feedpulse.streaming.job import PREVIEW_ROWS, StreamJob, batch_day
@@ -91,7 +91,7 @@ class ModelTraining(StreamJob):
         return stream.select("received_at", "text")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.models.train(tokenized(batch), batch_id, batch_day(batch, "received_at"))
+        self.models.train(token_lists(batch), batch_id, batch_day(batch, "received_at"))
 
 
 class ClusterAssignments(StreamJob):

@@ -10,7 +10,7 @@ from feedpulse.functions.sentiment import POLARITIES, thousandths
 from feedpulse.functions.times import posted_at, utc_hour
 from feedpulse.operators.clustering import DEFAULT_DECAY
 from feedpulse.operators.sentiment import Lexicon
-from feedpulse.operators.tokens import each_word, tokenized
+from feedpulse.operators.tokens import each_word, token_lists
 from feedpulse.scratch import cached
 from feedpulse.sources.tables import AppendTable, SnapshotTable
 from feedpulse.streaming.job import StreamJob, batch_day
@@ -48,9 +48,9 @@ class TrendingWords(StreamJob):
         if day is None:
             self.scores.replace(earlier, batch_id)
             return
-        mentions = tokenized(batch).select(each_word(), F.lit(1).alias("mention"))
+        mentions = token_lists(batch).select(each_word(), "copies")
         faded = earlier.select("word", (F.col("score") * self.decay).alias("faded"))
-        n_tweets = F.count("mention")
+        n_tweets = F.zeroifnull(F.sum("copies"))
         score = F.zeroifnull(F.sum("faded")) + n_tweets
         words = mentions.unionByName(faded, allowMissingColumns=True).groupBy("word")
         totals = words.agg(n_tweets.alias("n_tweets"), score.alias("score"))
