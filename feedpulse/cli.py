@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedpulse import schemas
 from feedpulse.jobs.engagement import EngagementTables, ScoredEngagementTables
 from feedpulse.jobs.ingest import Ingest, dump_to_engagement
 from feedpulse.operators import offsets
@@ -40,6 +41,8 @@ ENRICHMENT_MODE = 1
 
 Arguments = argparse.Namespace
 
+_MONGODB = {"nargs": 3, "metavar": ("URI", "DATABASE", "NAME")}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in `argv`."""
@@ -91,7 +94,11 @@ def analyze(spark: SparkSession, args: Arguments) -> None:
 
 def engagement(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the engagement tables from stored tweets or posts, and answer the four questions."""
-    stored = spark.read.parquet(args.posts)
+    if args.mongodb:
+        collection = ExternalCollection.mongodb(spark, *args.mongodb)
+        stored = collection.read(f"{schemas.MESSAGE_FIELDS}, {schemas.SHARES}")
+    else:
+        stored = spark.read.parquet(args.posts)
     kind = EngagementTables if "row_id" in stored.columns else ScoredEngagementTables
     tables = kind(spark, args.folder)
     tables.rebuild(stored)
@@ -199,9 +206,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--clusters", type=int, default=DEFAULT_CLUSTERS, help="mode 0: random centers")
     option("--seed", type=int, default=DEFAULT_SEED, help="mode 0: for the random centers")
     option("--decay", type=float, default=DEFAULT_DECAY, help="mode 0: weight kept per batch")
-    option("--mongodb", nargs=3, metavar=("URI", "DATABASE", "NAME"), help="mode 1: a copy's place")
+    option("--mongodb", **_MONGODB, help="mode 1: a collection that also gets the posts")
+
+    source = command(engagement, "", stored).add_mutually_exclusive_group(required=True)
+    source.add_argument("posts", nargs="?", help="a Parquet table of tweets or of scored posts")
+    source.add_argument("--mongodb", **_MONGODB, help="a collection of scored posts")
 
-    command(engagement, "posts", stored)
     command(run_all, "dump", stored, scored)
     command(count, "topic", stored, live)
 

@@ -63,10 +63,17 @@ def parse(
     return with_fields(objects, read_fields(column, fields))
 
 
-def parse_records(classified: DataFrame, fields: str = schemas.MESSAGE_FIELDS) -> DataFrame:
-    """The records that hold a JSON object, with the payload as `message` and typed `fields`."""
-    objects = classified.where(~is_reject()).withColumn("message", F.col("payload").cast("string"))
-    return parse(objects.drop("payload"), fields=fields)
+def parse_records(records: DataFrame, fields: str = schemas.MESSAGE_FIELDS) -> DataFrame:
+    """Classify records, and add a `message` and typed `fields` to those that hold a JSON object.
+
+    Only the rejects keep their `payload`, so that no row holds its content twice.
+    """
+    payload = F.col("payload")
+    contents = {
+        "message": F.when(~is_reject(), payload.cast("string")),
+        "payload": F.when(is_reject(), payload),
+    }
+    return parse(classify_records(records).withColumns(contents), fields=fields)
 
 
 def volume(payload: str = "payload") -> list[Column]:

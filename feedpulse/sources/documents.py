@@ -46,9 +46,9 @@ class ExternalCollection:
         options = {"connection.uri": uri, "database": database, "collection": collection}
         return cls(spark, "mongodb", options)
 
-    def read(self) -> DataFrame:
-        """The documents. The connector pushes later filters and projections to the store."""
-        return self.spark.read.load(format=self.connector, **self.options)
+    def read(self, fields: str | None = None) -> DataFrame:
+        """The documents, with the `fields` of a DDL or else with an inferred schema."""
+        return self.spark.read.load(format=self.connector, schema=fields, **self.options)
 
     def append(self, documents: DataFrame) -> None:
         """Add one document per row. MongoDB replaces a document whose `_id` it already has."""

@@ -134,15 +134,7 @@ class TopicSentiment(StreamJob):
         self.rejects = AppendTable(spark, f"{folder}/rejects", schemas.REJECTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Only rejects keep their payload, so that a cached batch is little more than its tokens.
-        payload, is_reject = F.col("payload"), messages.is_reject()
-        sorted_out = messages.classify_records(stream).withColumns(
-            {
-                "message": F.when(~is_reject, payload.cast("string")),
-                "payload": F.when(is_reject, payload),
-            }
-        )
-        posts = messages.parse(sorted_out, fields="text string")
+        posts = messages.parse_records(stream, "text string")
         return tokenized(posts, keep_empty=True).drop("message", "text")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -17,7 +17,7 @@ WITHOUT_ID = "without_id"
 
 
 class _ScoringJob(StreamJob):
-    """Classifies a stream of records and has a `rejects` table for those it cannot use."""
+    """Parses a stream of records and has a `rejects` table for those it cannot use."""
 
     def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon):
         super().__init__(spark, folder)
@@ -25,7 +25,7 @@ class _ScoringJob(StreamJob):
         self.rejects = AppendTable(spark, f"{folder}/rejects", schemas.REJECTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return messages.classify_records(stream)
+        return messages.parse_records(stream)
 
 
 class Enrichment(_ScoringJob):
@@ -49,9 +49,10 @@ class Enrichment(_ScoringJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.rejects.append(messages.rejects(batch), batch_id)
-            if batch.where(~messages.is_reject()).isEmpty():
+            posts = batch.where(~messages.is_reject())
+            if posts.isEmpty():
                 return
-            self.posts.append(self.lexicon.score(messages.parse_records(batch)), batch_id)
+            self.posts.append(self.lexicon.score(posts), batch_id)
         if self.mirror:
             self.mirror.append(scored_documents(self.posts.read_versions([batch_id])))
 
@@ -70,15 +71,13 @@ class CurrentPosts(_ScoringJob):
         self.posts = UpsertTable(spark, f"{folder}/posts", schemas.POSTS, "id", self.NEWEST_BY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(messages.parse_records(batch)) as posts:
-            without_id = posts.where(F.col("id").isNull()).withColumns(
-                {"payload": F.col("message").cast("binary"), "reason": F.lit(WITHOUT_ID)}
-            )
-            rejects = messages.rejects(batch)
-            self.rejects.append(rejects.unionByName(without_id.select(*rejects.columns)), batch_id)
-
-            newest = F.max_by(F.struct(*posts.columns), F.struct(*self.NEWEST_BY))
-            current = posts.dropna(subset="id").groupBy("id").agg(newest.alias("post"))
+        reason = F.when(messages.is_reject(), F.col("kind")).otherwise(WITHOUT_ID)
+        payload = F.coalesce("payload", F.col("message").cast("binary"))
+        newest = F.max_by(F.struct(*batch.columns), F.struct(*self.NEWEST_BY))
+        with cached(batch):
+            unusable = batch.where("id IS NULL").withColumns({"reason": reason, "payload": payload})
+            self.rejects.append(unusable, batch_id)
+            current = batch.where("id IS NOT NULL").groupBy("id").agg(newest.alias("post"))
             self.posts.upsert(self.lexicon.score(current.select("post.*")), batch_id)
 
 
@@ -96,5 +95,5 @@ class Tagging(_ScoringJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.rejects.append(messages.rejects(batch), batch_id)
-            posts = messages.parse_records(batch.where(messages.is_kept()))
+            posts = batch.where(messages.is_kept())
             self.posts.append(self.lexicon.score(self.tagger.tag_all(posts)), batch_id)

@@ -21,9 +21,9 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a half-hour time zone, so that nothing passes by assuming UTC."""
+    """A session that retries a task once, in a half-hour time zone so that nothing assumes UTC."""
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",

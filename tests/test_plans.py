@@ -48,7 +48,7 @@ def test_scoring_is_a_projection_that_filters_do_not_repeat(data):
 
 
 def test_a_message_is_checked_once_and_parsed_once(data):
-    parsed = messages.parse_records(messages.classify_records(data.table("topic_log")))
+    parsed = messages.parse_records(data.table("topic_log"))
     plan = physical_plan(parsed.where("id > 0 AND text != '' AND topic = 'raw_feed'"))
     assert plan.count("from_json") == 2 and "Python" not in plan
     assert "EqualTo(topic,raw_feed)" in plan

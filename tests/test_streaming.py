@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from feedpulse import schemas
+from feedpulse.jobs.engagement import ScoredEngagementTables
 from feedpulse.jobs.ingest import Ingest, UnbalancedIngest, dump_to_engagement
 from feedpulse.operators import offsets
 from feedpulse.plans import (
@@ -150,8 +152,8 @@ def test_current_posts_survive_a_crash_and_a_second_reading(spark, data, folder)
     replay = DailyReplay(twice, "read_at", data.scratch("replay"))
     job = backfill_with_a_crash(lambda: CurrentPosts(spark, folder, data.lexicon()), replay)
     assert_matches_sql(job.posts.read(), posts_sql.STREAM_UPSERT_POSTS, data)
-    reasons = {row.reason for row in job.rejects.read().collect()}
-    assert reasons == {"malformed", "non_object", "without_id"}
+    reasons = {(row.payload, row.reason) for row in job.rejects.read().collect()}
+    assert reasons > {(b" ", "malformed"), (b"false", "non_object"), (b"{}", "without_id")}
 
 
 def test_tagging_survives_a_crash(spark, data, folder):
@@ -259,11 +261,15 @@ def test_a_topic_streams_from_an_offset_per_partition(spark, folder, topic):
 
 def test_mirrored_documents_have_every_field(spark, data, folder, topic, tmp_path):
     mirror = ExternalCollection(spark, "json", {"path": str(tmp_path / "mirror")})
-    publish(topic, 0, b'{"text":"good",\n"place":{"floor":3}} ', b"{ }")
+    publish(topic, 0, b'{"id":7,"text":"good",\n"place":{"floor":3}} ', b"{ }")
     Enrichment(spark, folder, data.lexicon(), mirror).run(topic.stream())
     documents = mirror.read().select("_id", "place.floor", "positive_sentiment")
     assert rows_of(documents) == [("posts:0:0", 3, 1.0), ("posts:0:1", None, None)]
 
+    tables = ScoredEngagementTables(spark, str(tmp_path / "engagement"))
+    tables.rebuild(mirror.read(f"{schemas.MESSAGE_FIELDS}, {schemas.SHARES}"))
+    assert rows_of(tables.latest.read().select("orig_id", "mean_positive")) == [(7, 1.0)]
+
 
 def test_two_loaders_can_feed_one_topic(spark, topic, tmp_path):
     (tmp_path / "dump.txt").write_text("same line\n")
