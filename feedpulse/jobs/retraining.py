@@ -45,13 +45,13 @@ def retrain_topics(
     trained = materialize(train_vectors(posts, old.vectors.width), "trained-vectors")
     vectors = WordVectors(vector_table.replace(old.vectors.table if trained.isEmpty() else trained))
 
-    points = vectors.points(posts)
-    fit = cluster_fitting.refit(points, _carried_over(points, old.model), tolerance=0.001)
-    heirs = _heirs(_overlap(points, fit.model))
+    with vectors.stored_points(posts) as points:
+        fit = cluster_fitting.refit(points, _carried_over(points, old.model), tolerance=0.001)
+        heirs = _heirs(_overlap(points, fit.model))
     weights = np.maximum(fit.totals.counts[heirs], 1.0)
     model = ClusterModel(old.model.cluster_ids, fit.model.centers[heirs], weights)
     SnapshotTable(spark, f"{folder}/model", schemas.CLUSTER_MODEL).replace(model.to_table(spark))
-    return _report(assign(points, model), model, lexicon, n_words)
+    return _report(assign(vectors.points(posts), model), model, lexicon, n_words)
 
 
 def _carried_over(points: Points, old: ClusterModel) -> ClusterModel:

@@ -1,8 +1,8 @@
 """Fitting cluster models to stored posts.
 
-Each k-means iteration is one distributed pass that returns a few numbers per cluster. Callers
-should store the points' rows. Random choices come from hashes of the data, so a seed gives the
-same model on any cluster and with any partitioning.
+Each k-means iteration is one distributed pass that returns a few numbers per cluster, so the
+points should come from `WordVectors.stored_points`. Random choices are hashes of the data, and a
+seed gives the same model on any cluster and with any partitioning.
 """
 
 from collections.abc import Iterator, Sequence

@@ -1,5 +1,8 @@
 """Embedding posts as the mean of their word vectors."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +14,7 @@ from feedpulse.operators.copies import distinct_texts, total_copies
 from feedpulse.operators.points import Points
 from feedpulse.operators.relational import join_word_lists
 from feedpulse.operators.tokens import tokenized
+from feedpulse.scratch import stored
 
 MAX_BROADCAST_BYTES = 256 << 20
 
@@ -38,7 +42,7 @@ class WordVectors:
         self.width: int = widest
         self._vocabulary = None
         if n_bytes <= max_broadcast_bytes:
-            entries = self.table.toArrow()
+            entries = self.table.toArrow().sort_by("word")
             row_of = {word: row for row, word in enumerate(entries["word"].to_pylist())}
             matrix = pc.list_flatten(entries["vector"]).to_numpy().reshape(-1, self.width)
             self._vocabulary = table.sparkSession.sparkContext.broadcast((row_of, matrix))
@@ -60,6 +64,13 @@ class WordVectors:
 
         return Points(posts, self.width, "tokens", mean_vectors)
 
+    @contextmanager
+    def stored_points(self, posts: DataFrame, partition_by: str | None = None) -> Iterator[Points]:
+        """`points` for several passes: words are looked up once and the outcome is stored."""
+        points = self._numbered(posts) if self.is_broadcast else self.points(posts)
+        with stored(points.frame.drop("tokens"), partition_by) as frame:
+            yield points.over(frame)
+
     def count_matches(self, posts: DataFrame) -> DataFrame:
         """Add `n_matched`, the number of a post's tokens that have a vector."""
         if not self.is_broadcast:
@@ -78,6 +89,21 @@ class WordVectors:
         """Add `n_matched` and the mean `vector`."""
         return self.points(self.count_matches(posts)).with_vectors()
 
+    def _numbered(self, posts: DataFrame) -> Points:
+        vocabulary = self._vocabulary
+
+        def word_rows(token_lists: pa.Array) -> pa.Array:
+            rows, counts = _known_tokens(token_lists, vocabulary.value[0])
+            offsets = np.append(0, counts.cumsum())
+            return pa.ListArray.from_arrays(offsets.astype(np.int32), rows.astype(np.int32))
+
+        def mean_vectors(row_lists: pa.Array) -> np.ndarray:
+            counts = pc.list_value_length(row_lists).to_numpy()
+            return matrices.run_means(vocabulary.value[1], row_lists.flatten().to_numpy(), counts)
+
+        numbered = posts.withColumn("word_rows", F.arrow_udf(word_rows, "array<int>")("tokens"))
+        return Points(numbered, self.width, "word_rows", mean_vectors)
+
     def _joined_means(self, posts: DataFrame) -> DataFrame:
         mean = F.array(*[F.avg(F.col("vector")[index]) for index in range(self.width)])
         joined = join_word_lists(posts, F.col("tokens"), self.table, mean.alias("vector"))

@@ -14,6 +14,9 @@ from feedpulse.functions import matrices
 from feedpulse.functions.expressions import with_fields
 from feedpulse.operators.copies import with_copies
 
+# Matrices of this many rows stay in the processor's cache.
+_ROWS_AT_A_TIME = 2000
+
 
 @dataclass(frozen=True)
 class Points:
@@ -67,8 +70,9 @@ class Points:
         def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             summary = np.zeros(shape)
             for batch in batches:
-                source, *numbers = batch.columns
-                summary += summarize(to_matrix(source), *[each.to_numpy() for each in numbers])
+                for start in range(0, len(batch), _ROWS_AT_A_TIME):
+                    source, *numbers = batch.slice(start, _ROWS_AT_A_TIME).columns
+                    summary += summarize(to_matrix(source), *[each.to_numpy() for each in numbers])
             cells = np.flatnonzero(summary)
             yield pa.record_batch({"cell": cells, "value": summary.ravel()[cells]})
 

@@ -7,7 +7,6 @@ from feedpulse.operators import cluster_quality, sketches, topic_reports
 from feedpulse.operators.copies import distinct_texts
 from feedpulse.operators.tokens import token_lists
 from feedpulse.plans.dataset import Dataset
-from feedpulse.scratch import stored
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +47,7 @@ def cluster_trend_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the saved model still fits: each cluster's spread and exact mean silhouette."""
     data = Dataset(spark, data_dir)
-    with stored(token_lists(data.table("tweets"))) as posts:
-        points = data.word_vectors().points(posts)
+    with data.word_vectors().stored_points(token_lists(data.table("tweets"))) as points:
         return cluster_quality.silhouettes(points, data.model("saved_model"))
 
 

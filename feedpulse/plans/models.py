@@ -1,7 +1,6 @@
 """Queries that make cluster models: seeding, fitting in batch and training online."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from functools import reduce
 
 import numpy as np
@@ -17,7 +16,6 @@ from feedpulse.operators.clustering import DEFAULT_CLUSTERS, ClusterModel
 from feedpulse.operators.points import Points
 from feedpulse.operators.tokens import token_lists, tokenized
 from feedpulse.plans.dataset import Dataset
-from feedpulse.scratch import stored
 from feedpulse.sources.tables import SnapshotTable
 from feedpulse.sources.topics import FILTERED_TOPIC
 from feedpulse.streaming.clusters import (
@@ -91,8 +89,8 @@ def compare_decay_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     arrival_day = utc_date("received_at").alias("batch_day")
     days = [row.batch_day for row in data.table("tweets").select(arrival_day).distinct().collect()]
-    with stored(token_lists(data.table("tweets"), arrival_day), "batch_day") as posts:
-        points, start = data.word_vectors().points(posts), data.model("start_model")
+    posts, start = token_lists(data.table("tweets"), arrival_day), data.model("start_model")
+    with data.word_vectors().stored_points(posts, partition_by="batch_day") as points:
         return cluster_quality.compare_decays(points, days, start, (0.3, 0.6, 0.9))
 
 
@@ -162,7 +160,5 @@ def _saved(data: Dataset, fit: cluster_fitting.Fit) -> DataFrame:
     return fitted.drop("weight")
 
 
-@contextmanager
-def _distinct_points(data: Dataset) -> Iterator[Points]:
-    with stored(token_lists(data.table("tweets"))) as posts:
-        yield data.word_vectors().points(posts)
+def _distinct_points(data: Dataset) -> AbstractContextManager[Points]:
+    return data.word_vectors().stored_points(token_lists(data.table("tweets")))

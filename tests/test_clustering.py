@@ -9,7 +9,7 @@ from feedpulse.operators import cluster_fitting, cluster_quality, clustering
 from feedpulse.operators.clustering import ClusterModel
 from feedpulse.operators.embedding import WordVectors
 from feedpulse.operators.points import Points
-from feedpulse.operators.tokens import tokenized
+from feedpulse.operators.tokens import token_lists, tokenized
 from feedpulse.operators.topic_reports import TopicTagger
 from feedpulse.plans.dataset import Dataset
 from tests.support import assert_same_rows, frame, rows_of, texts
@@ -44,6 +44,13 @@ def test_vectors_too_large_to_broadcast_give_the_same_topics(spark, awkward):
     tweets, columns = data.table("tweets"), ["row_id", "cluster_id", "sq_distance"]
     assert_same_rows(joined.tag_all(tweets)[columns], broadcast.tag_all(tweets)[columns])
 
+    _, expected = clustering.update(broadcast.vectors.points(tokenized(tweets)), broadcast.model)
+    for tagger in (broadcast, joined):
+        with tagger.vectors.stored_points(token_lists(tweets)) as stored:
+            _, totals = clustering.update(stored, tagger.model)
+        np.testing.assert_array_equal(totals.counts, expected.counts)
+        np.testing.assert_allclose(totals.sums, expected.sums, atol=1e-9)
+
 
 def test_widths_must_agree(spark):
     with pytest.raises(ValueError, match="one width"):
