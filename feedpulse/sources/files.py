@@ -6,8 +6,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Most input that one micro-batch takes, so that a backlog is worked off in restartable steps.
-BATCH_BYTES = 256 << 30
+_STREAM_OPTIONS = {
+    "recursiveFileLookup": True,
+    # A backlog is worked off in steps, so that a restart repeats at most one of them.
+    "maxBytesPerTrigger": 256 << 30,
+    # By default Spark skips a new file whose date is a week before that of the newest one.
+    "maxFileAge": "36500d",
+}
 
 # A scan gets at most one task per row group, and work on text is heavy for its size.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20)}
@@ -97,6 +102,6 @@ def stream_files(
         # The file source refuses a plain file, but takes a pattern that matches only that file.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": BATCH_BYTES} | options
+    options = _STREAM_OPTIONS | options
     given = {name: value for name, value in options.items() if value is not None}
     return spark.readStream.load(path, file_format, schema, **given)

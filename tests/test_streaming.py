@@ -1,6 +1,7 @@
 """Streaming jobs give the same tables however their input is batched and wherever they crash."""
 
 import logging
+import os
 from collections.abc import Callable
 from contextlib import contextmanager
 
@@ -36,7 +37,7 @@ from feedpulse.streaming.clusters import (
 )
 from feedpulse.streaming.engagement import EngagementLeaders, LatestEngagement, ViralOriginals
 from feedpulse.streaming.ingest import Follower, Loader, Relay
-from feedpulse.streaming.job import StreamJob
+from feedpulse.streaming.job import StreamJob, print_stream
 from feedpulse.streaming.monitoring import FeedHealth, MessageCounts
 from feedpulse.streaming.posts import CurrentPosts, Enrichment, Tagging
 from feedpulse.streaming.trends import SentimentWindows, TrendingWords
@@ -278,6 +279,25 @@ def test_two_loaders_can_feed_one_topic(spark, topic, tmp_path):
     assert topic.read().count() == 2
 
 
+def test_a_dump_file_with_an_old_date_is_still_loaded(spark, folder, topic, tmp_path):
+    (tmp_path / "dump").mkdir()
+    for name, modified in (("recent.txt", 1_700_000_000), ("restored.txt", 1_000_000_000)):
+        (tmp_path / "dump" / name).write_text("a line\n")
+        os.utime(tmp_path / "dump" / name, (modified, modified))
+        Loader(spark, folder, topic).run(stream_dump(spark, f"{tmp_path}/dump"))
+    assert topic.read().count() == 2
+
+
+def test_a_stream_can_be_printed(folder, topic):
+    publish(topic, 0, b"a", b"b")
+    query = print_stream(offsets.readable(topic.stream()), folder)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sum(progress.sink.numOutputRows for progress in query.recentProgress) == 2
+
+
 def test_the_relay_may_start_before_the_loader(spark, data, dump, folder):
     ingest = Ingest(spark, dump, folder)
     relay = ingest.relay.start(ingest.raw.stream())
