@@ -1,10 +1,14 @@
-"""Working storage and temporary settings."""
+"""Working storage, temporary settings and the shipping of task code."""
 
 import os
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
+from feedpulse.functions.matrices import nearest_centers
 from feedpulse.scratch import SHARED_FOLDER_SETTING, cached, materialize, scratch_folder, stored
 from feedpulse.session import overridden
 
@@ -43,3 +47,12 @@ def test_a_cache_is_released_after_its_block(spark):
     with cached(spark.range(3)) as numbers:
         assert numbers.storageLevel.useMemory
     assert not numbers.storageLevel.useMemory
+
+
+def test_task_code_runs_where_the_package_is_not_installed():
+    executor = """
+import pickle, sys, numpy
+sys.modules["feedpulse"] = None
+assert pickle.load(sys.stdin.buffer)(numpy.eye(2), numpy.eye(2))[0].tolist() == [0, 1]"""
+    task = cloudpickle.dumps(nearest_centers)
+    subprocess.run([sys.executable, "-c", executor], input=task, check=True, timeout=120)
