@@ -1,15 +1,19 @@
 """Posts as nested documents, for stores that want fields rather than JSON text."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.sentiment import SHARE_COLUMNS
-from feedpulse.scratch import scratch_folder
+from feedpulse.scratch import temporary_folder
 from feedpulse.sources.documents import read_documents
 from feedpulse.sources.dumps import write_dump
 
 
-def scored_documents(posts: DataFrame) -> DataFrame:
+@contextmanager
+def scored_documents(posts: DataFrame) -> Iterator[DataFrame]:
     """Every field of the posts' messages as a column, then their shares and an `_id`.
 
     The schema is inferred from all of `posts`. The `_id` is the record's position, so a store
@@ -17,10 +21,10 @@ def scored_documents(posts: DataFrame) -> DataFrame:
     """
     position = F.concat_ws(":", "topic", "partition_id", "msg_offset").alias("_id")
     added = F.to_json(F.struct(position, *SHARE_COLUMNS))
-    # Outside its strings, where they cannot occur, line breaks mean nothing to JSON.
+    # JSON allows a raw line break only between its tokens, where a space does as well.
     unclosed = F.regexp_replace(F.translate("message", "\r\n", "  "), r"\}\s*\z", "")
     comma = F.when(unclosed.contains('"'), ",").otherwise("")
     document = F.concat(unclosed, comma, F.substr(added, F.lit(2)))
-    folder = scratch_folder(posts.sparkSession, "documents")
-    write_dump(posts.select(document.alias("document")), "document", folder)
-    return read_documents(posts.sparkSession, folder)
+    with temporary_folder(posts.sparkSession) as folder:
+        write_dump(posts.select(document.alias("document")), "document", f"{folder}/documents")
+        yield read_documents(posts.sparkSession, f"{folder}/documents")

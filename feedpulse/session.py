@@ -12,7 +12,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Loading ICU's case tables costs every JVM several seconds; the JDK's do the same job here.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Recording a Python call site for each Column triples the time it takes to build a plan.
+    # Recording a Python call site for each Column makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -54,7 +54,8 @@ class Enrichment(_ScoringJob):
                 return
             self.posts.append(self.lexicon.score(posts), batch_id)
         if self.mirror:
-            self.mirror.append(scored_documents(self.posts.read_versions([batch_id])))
+            with scored_documents(self.posts.read_versions([batch_id])) as documents:
+                self.mirror.append(documents)
 
 
 class CurrentPosts(_ScoringJob):
