@@ -10,17 +10,22 @@ from itertools import cycle, islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.llm.chat import render_dialogues, rotate_perspectives
 from feedpulse.llm.documents import text_bytes
+from feedpulse.llm.embedding_dedup import embedding_components
 from feedpulse.llm.exact_dedup import exact_duplicates
 from feedpulse.llm.language_id import LanguageModel, identify_languages
+from feedpulse.llm.line_dedup import remove_repeated_lines
 from feedpulse.llm.mixing import plan_mix
 from feedpulse.llm.packing import pack_documents
 from feedpulse.llm.sharding import write_shards
 from feedpulse.llm.simhash import simhash_components
+from feedpulse.llm.substring_dedup import remove_repeated_strings
 from feedpulse.llm.tokenizing import TextEncoder, tokenizer_path
 from feedpulse.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+CHAT_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
@@ -65,6 +70,18 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", is_held_out.alias("held_out"), "lang_pred", "score")
 
 
+def repeated_string_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when every repeated string of 200 bytes is removed."""
+    return remove_repeated_strings(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+    )
+
+
 def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as eight shuffled shards of equal row counts, and list what they hold."""
     written = write_shards(read_table(spark, sf_dir, "documents"), scratch_folder(spark, "shards"))
@@ -79,6 +96,22 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each vector, how many of its label are within a cosine of 0.93, and which one stays."""
+    return embedding_components(read_table(spark, sf_dir, "embeddings"))
+
+
+def repeated_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the runs of lines that occurred earlier in the corpus."""
+    return remove_repeated_lines(read_table(spark, sf_dir, "documents"))
+
+
+def rotated_dialogues(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each conversation from each participant's side, as text and tokens with their loss masks."""
+    dialogues = rotate_perspectives(read_table(spark, sf_dir, "conversations"))
+    return render_dialogues(dialogues, TextEncoder(spark, tokenizer_path(CHAT_TOKENIZER)))
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 4,096 tokens, and list where each piece lies."""
     documents = read_table(spark, sf_dir, "documents")
