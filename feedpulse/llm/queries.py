@@ -21,7 +21,7 @@ from feedpulse.llm.packing import pack_documents
 from feedpulse.llm.sharding import write_shards
 from feedpulse.llm.simhash import simhash_components
 from feedpulse.llm.substring_dedup import remove_repeated_strings
-from feedpulse.llm.tokenizing import TextEncoder, tokenizer_path
+from feedpulse.llm.tokenizing import TextEncoder, WordEncoder, tokenizer_path
 from feedpulse.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -42,7 +42,7 @@ def source_weights(sources: list[str | None]) -> list[int]:
 
 def packing_encoder(spark: SparkSession) -> TextEncoder:
     """The tokenizer that documents are packed with."""
-    return TextEncoder(spark, tokenizer_path(PACKING_TOKENIZER), by_word=True)
+    return WordEncoder(spark, tokenizer_path(PACKING_TOKENIZER))
 
 
 def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Encoding texts with a pre-trained tokenizer of the `tokenizers` library."""
 
 import os
+import string
 from pathlib import Path
 
 import numpy as np
@@ -12,8 +13,24 @@ from tokenizers import Tokenizer
 # Token ids are stored as little-endian unsigned 32-bit integers, end to end.
 TOKEN = np.dtype("<u4")
 
-_MAX_CACHE_BYTES = 96 << 20
+_MAX_CACHE_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
+_TEXTS_PER_STEP = 64
+
+_SPACE, _LETTER, _PUNCTUATION = 1, 2, 3
+_KINDS = bytes(
+    _SPACE * (character == " ")
+    + _LETTER * (character in string.ascii_letters)
+    + _PUNCTUATION * (character in string.punctuation)
+    for character in map(chr, range(256))
+)
+_FOLDED = bytes.maketrans(
+    (string.ascii_uppercase + string.whitespace).encode(),
+    (string.ascii_lowercase + " " * len(string.whitespace)).encode(),
+)
+
+# The first bytes of the combining accents in UTF-8. Some compose only with a small letter.
+_ACCENTS = b"\xcc", b"\xcd"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -22,16 +39,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """The tokenizer in the file at `path`, for use in tasks. Executors do not need the file.
-
-    Set `by_word` only for a tokenizer that drops white space. Its ids for a text are those of the
-    words, so each Python worker encodes a distinct word just once, which is several times faster.
-    """
+    """The tokenizer in the file at `path`, for use in tasks. Executors do not need the file."""
 
-    def __init__(self, spark: SparkSession, path: str, by_word: bool = False):
+    def __init__(self, spark: SparkSession, path: str):
         # A worker keeps a broadcast value from task to task, and with it what is added here.
         self._state = spark.sparkContext.broadcast({"definition": Path(path).read_text("utf-8")})
-        self._by_word = by_word
 
     @property
     def tokenizer(self) -> Tokenizer:
@@ -43,31 +55,75 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each of `texts`, which are not null, as bytes. No special ids are added."""
-        if not self._by_word:
-            found = (self.tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-            return pa.array([np.array(each.ids, TOKEN).tobytes() for each in found], pa.binary())
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = words.flatten().dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+        found = (self.tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array([np.array(each.ids, TOKEN).tobytes() for each in found], pa.binary())
+
+
+class WordEncoder(TextEncoder):
+    """Gives the same ids several times faster, by encoding each distinct word once per worker.
+
+    It suits a tokenizer that lower-cases, drops white space, and hands each run of letters to its
+    model on its own.
+    """
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        steps = range(0, len(texts), _TEXTS_PER_STEP)
+        words, firsts = zip(*(self._cut(texts[i : i + _TEXTS_PER_STEP]) for i in steps))
+        coded = pa.chunked_array(words).dictionary_encode().chunks
+        ids = self._look_up(coded[-1].dictionary)
+        lists = map(pa.ListArray.from_arrays, firsts, (ids.take(each.indices) for each in coded))
+        return pa.concat_arrays([pc.binary_join(each, b"") for each in lists])
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of `texts`, each with the space before it, and where each text's words begin.
+
+        Capitals and trailing punctuation would multiply the distinct words, so the first are
+        folded and the second cut off. A text in which that could change an id stays one word.
+        """
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        delicate = [*_ACCENTS, *(token.content.encode().translate(_FOLDED) for token in added)]
+        parts, kinds = [], []
+        for text in texts.cast(pa.binary()).to_pylist():
+            folded = text.translate(_FOLDED)
+            is_delicate = any(each in folded for each in delicate)
+            parts.append(b" " + (text if is_delicate else folded))
+            kinds.append(bytes([_SPACE]))
+            kinds.append(bytes(len(text)) if is_delicate else folded.translate(_KINDS))
+        kind = np.frombuffer(b"".join([*kinds, bytes([_SPACE])]), np.uint8)
+        is_start = kind == _SPACE
+        is_start[1:] |= (kind[1:] == _PUNCTUATION) & (kind[:-1] == _LETTER)
+        starts = np.flatnonzero(is_start)
+        firsts = starts.searchsorted(np.cumsum([0, *map(len, parts)]))
+        return _sliced(b"".join(parts), starts, pa.string()), firsts
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         state = self._state.value
         known, ids = state.get("cache") or (pa.array([], pa.string()), pa.array([], pa.binary()))
+        words = pc.ascii_ltrim(words, " ")
         places = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        fresh = words.filter(is_new)
-        places[is_new] = len(known) + np.arange(len(fresh))
-        calls = range(0, len(fresh), _WORDS_PER_CALL)
-        encoded = [self._encode_words(fresh[i : i + _WORDS_PER_CALL].to_pylist()) for i in calls]
-        known, ids = pa.concat_arrays([known, fresh]), pa.concat_arrays([ids, *encoded])
+        is_plain = np.array(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)))
+        # A word of the letters a to z needs neither normalizing nor splitting.
+        ways = (Tokenizer(self.tokenizer.model), is_plain), (self.tokenizer, ~is_plain)
+        for tokenizer, suits in ways:
+            missing = np.flatnonzero(suits & (places < 0))
+            fresh = words.take(missing)
+            places[missing] = len(known) + np.arange(len(fresh))
+            calls = (fresh[i : i + _WORDS_PER_CALL] for i in range(0, len(fresh), _WORDS_PER_CALL))
+            ids = pa.concat_arrays([ids, *(_encode_words(tokenizer, each) for each in calls)])
+            known = pa.concat_arrays([known, fresh])
         # A full cache stays as it is: the frequent words were among the first to be seen.
         if known.nbytes + ids.nbytes <= _MAX_CACHE_BYTES:
             state["cache"] = known, ids
         return ids.take(places)
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(found.word_ids, np.arange(len(words) + 1)) * TOKEN.itemsize
-        buffers = map(pa.py_buffer, [offsets.astype(np.int32), np.array(found.ids, TOKEN)])
-        return pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    strings = words.to_numpy(zero_copy_only=False).tolist()
+    found = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+    firsts = np.array(found.word_ids, np.int64).searchsorted(np.arange(len(words) + 1))
+    return _sliced(np.array(found.ids, TOKEN).tobytes(), firsts * TOKEN.itemsize, pa.binary())
+
+
+def _sliced(data: bytes, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)

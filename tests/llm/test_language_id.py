@@ -44,7 +44,7 @@ def test_odd_texts_and_whole_long_ones(spark):
     model = LanguageModel.fit(documents(spark, [*labelled, (0, None, "de")]), 20)
     mostly_german = prose(1, 15_000, "fr") + " " + prose(2, 60_000, "de")
     unspaced = prose(3, 30_000, "ru").replace(" ", "").upper()
-    rows = [(1, None), (2, ""), (3, "12 ?! ́ ²"), (4, mostly_german, "fr"), (5, unspaced)]
+    rows = [(1, None), (2, ""), (3, "12 ?! \u0301 ²"), (4, mostly_german, "fr"), (5, unspaced)]
     corpus = documents(spark, [*rows, (None, "thing"), (None, "thing")])
 
     found = identify_languages(corpus, model).selectExpr("doc_id", "lang_pred", "round(score, 2)")

@@ -17,7 +17,8 @@ from feedpulse.llm.queries import PACKING_TOKENIZER, packing_encoder
 from feedpulse.llm.tokenizing import TOKEN, TextEncoder, tokenizer_path
 from tests.llm.corpora import documents, prose
 
-TRICKY = [*" \t\n\v\f\r\x1c\x85\xa0　́eEΣİß1'sll.😀\0", "<|endoftext|>", "word"]
+TRICKY = [*" \t\n\v\f\r\x1c\x85\xa0\u3000\u0301\u030c\u0344eEJTΣİß1'sll.<—😀\0", "word"]
+TRICKY += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
