@@ -1,8 +1,8 @@
 """Fitting cluster models to stored posts.
 
 Each k-means iteration is one distributed pass that returns a few numbers per cluster, so the
-points should come from `WordVectors.stored_points`. Random choices are hashes of the data, and a
-seed gives the same model on any cluster and with any partitioning.
+points should come from `WordVectors.stored_points`. Random choices are hashes of the vectors, so a
+seed gives the same model with any partitioning, and whether word vectors are broadcast or joined.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,19 +20,23 @@ from feedpulse.operators.clustering import (
     DEFAULT_SEED,
     ClusterModel,
     ClusterTotals,
-    assign,
+    check_cluster_count,
     measure,
 )
-from feedpulse.operators.copies import total_copies, with_copies
+from feedpulse.operators.copies import with_copies
 from feedpulse.operators.points import Points
 
 # Vectors that agree to this many decimals are the same; squared distances below the floor are 0.
 _DECIMALS = 9
 _COST_FLOOR = 1e-9
 
-# Starting centers are chosen among about this many points. The iterations then use every point.
-_SEED_CANDIDATES = 4096
-_SEED_ITERATIONS = 20
+# Seeding makes this many passes, and each draws this many candidates per cluster.
+_SEEDING_PASSES = 3
+_OVERSAMPLING = 2
+
+
+class NotConverged(RuntimeError):
+    """A model was still improving when its iterations were used up."""
 
 
 @dataclass(frozen=True)
@@ -83,15 +87,19 @@ def train(
     points: Points,
     cluster_counts: Sequence[int] = (DEFAULT_CLUSTERS,),
     seed: int = DEFAULT_SEED,
-    tolerance: float = 0.001,
+    tolerance: float = 0.002,
     max_iterations: int = 200,
 ) -> list[Fit]:
     """Fit a model from scratch for each of `cluster_counts`. The models share their passes.
 
-    A model is finished when no cluster is empty and another iteration would gain at most
-    `tolerance` of its cost. It has fewer clusters only if there are fewer distinct vectors.
+    The centers are seeded by k-means|| (Bahmani et al., 2012). That and every iteration read all
+    points. A model is finished when no cluster is empty and another iteration would gain at most
+    `tolerance` of its cost; one that is not raises `NotConverged`. A model has fewer clusters
+    only if there are fewer distinct vectors.
     """
-    candidates, weights = _seed_candidates(points, seed)
+    for k in cluster_counts:
+        check_cluster_count(k)
+    candidates, weights = _seed_candidates(points, max(cluster_counts), seed)
     if not len(candidates):
         nothing = ClusterTotals(np.zeros(0, np.int64), np.zeros(0), candidates)
         return [Fit(ClusterModel.from_centers(candidates), nothing) for _ in cluster_counts]
@@ -101,11 +109,11 @@ def train(
     for _ in range(max_iterations):
         for k, totals in zip(list(unfinished), measure(points, list(unfinished.values()))):
             fits[k] = Fit(unfinished.pop(k), totals)
-            if better := _improved(points, fits[k], k, tolerance):
+            if better := _improved(points, fits[k], k, tolerance, seed):
                 unfinished[k] = better
         if not unfinished:
-            break
-    return [fits[k] for k in cluster_counts]
+            return [fits[k] for k in cluster_counts]
+    raise NotConverged(f"{max_iterations} iterations did not settle k = {list(unfinished)}")
 
 
 def draw_distinct(points: Points, key: str, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -141,53 +149,75 @@ def draw_distinct(points: Points, key: str, n: int, seed: int = DEFAULT_SEED) ->
     return finalists.orderBy("ticket", key).limit(n).drop("ticket")
 
 
-def _improved(points: Points, fit: Fit, k: int, tolerance: float) -> ClusterModel | None:
+def _improved(points: Points, fit: Fit, k: int, tolerance: float, seed: int) -> ClusterModel | None:
     """The model for the next iteration; None if `fit` is finished."""
     filled = fit.moved().centers[fit.totals.counts > 0]
     cost = fit.totals.costs.sum()
     if len(filled) < k and cost > _COST_FLOOR:
-        return ClusterModel.from_centers(np.vstack([filled, _farthest(points, fit.model)]))
+        spares = _draw_distant(points, fit.model.centers, k - len(filled), [seed])
+        return ClusterModel.from_centers(np.vstack([filled, spares]))
     has_empty = len(filled) < len(fit.model.centers)
     if has_empty or (cost > _COST_FLOOR and fit.possible_gain() > tolerance * cost):
         return ClusterModel.from_centers(filled)
     return None
 
 
-def _farthest(points: Points, model: ClusterModel) -> np.ndarray:
-    outliers = assign(points, model).orderBy(F.desc("sq_distance"), points.source).limit(1)
-    return points.to_matrix(outliers.toArrow()[points.source].combine_chunks())
+def _seed_candidates(points: Points, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """A few times `k` well spread cells of the points: each one's mean and number of points."""
+    drawn = np.zeros((0, points.width))
+    for number in range(_SEEDING_PASSES):
+        drawn = np.vstack([drawn, _draw_distant(points, drawn, _OVERSAMPLING * k, [seed, number])])
+        if not len(drawn):
+            return drawn, np.zeros(0)
+    (cells,) = measure(points, [ClusterModel.from_centers(drawn)])
+    return cells.means(drawn)[cells.counts > 0], cells.counts[cells.counts > 0]
 
 
-def _seed_candidates(points: Points, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A bounded set of weighted vectors among which to choose the starting centers.
+def _draw_distant(points: Points, centers: np.ndarray, n: int, seed: Sequence[int]) -> np.ndarray:
+    """Up to `n` different vectors, each with odds of its copies times its squared distance.
 
-    Each candidate stands for at least `quota` points. A row with that many copies is sure to be
-    one, and any other has a chance in proportion to its copies.
+    Every row waits an exponential time that shrinks with its odds, and the first to arrive win.
     """
-    rows = with_copies(points.frame)
-    quota = (rows.agg(total_copies()).first()[0] or 0) / _SEED_CANDIDATES
-    luck = F.shiftrightunsigned(F.xxhash64(points.source, F.lit(seed)), 11) / 2.0**53
-    distinct = rows.groupBy(points.source).agg(total_copies().alias("copies"))
-    lucky = distinct.withColumn("luck", luck).where(F.col("luck") * quota <= F.col("copies"))
-    drawn = lucky.orderBy(F.col("luck") / F.col("copies")).limit(2 * _SEED_CANDIDATES).toArrow()
-    vectors = points.to_matrix(drawn[points.source].combine_chunks())
-    return vectors, np.maximum(drawn["copies"].to_numpy(), quota)
+    to_matrix = points.to_matrix
+    salts = np.random.default_rng(seed).integers(2**64, size=points.width, dtype=np.uint64)
+
+    def first_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix, odds = to_matrix(batch.column(0)), batch["copies"].to_numpy()
+            if len(centers):
+                odds = odds * matrices.nearest_centers(matrix, centers)[1]
+            matrix, odds = matrix[odds > 0], odds[odds > 0]
+            luck = _luck(matrix, salts)
+            waits = -np.log(luck) / odds
+            order = waits.argsort()
+            rows = order[np.sort(np.unique(luck[order], return_index=True)[1])[:n]]
+            vectors = matrices.to_lists(matrix[rows])
+            yield pa.record_batch({"luck": luck[rows], "wait": waits[rows], "vector": vectors})
+
+    entrants = with_copies(points.frame).select(points.source, "copies")
+    arrivals = entrants.mapInArrow(first_of_batches, "luck double, wait double, vector array<double>")
+    distinct = arrivals.groupBy("luck").agg(F.min(F.struct("wait", "vector")).alias("first"))
+    winners = distinct.select("first.*").orderBy("wait").limit(n).toArrow()
+    return matrices.to_matrix(winners["vector"].combine_chunks(), points.width)
+
+
+def _luck(matrix: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """A number between 0 and 1 for each row, hashed from its values in single precision."""
+    mixed = (matrix.astype(np.float32).view(np.uint32) + salts) * (salts | 1)
+    hashes = ((mixed ^ mixed >> 32) * (salts | 1)).sum(axis=1)
+    return ((hashes >> 12) + 0.5) / 2.0**52
 
 
 def _seeded_model(vectors: np.ndarray, weights: np.ndarray, k: int, seed: int) -> ClusterModel:
-    """Up to `k` starting centers: k-means++ among the candidates, settled on the candidates."""
+    """Up to `k` starting centers, by k-means++ among weighted candidates."""
     random = np.random.RandomState(seed)
     chosen: list[int] = []
     gaps, odds = np.full(len(vectors), np.inf), weights
     while len(chosen) < k and odds.sum() > _COST_FLOOR:
-        chosen.append(random.choice(len(vectors), p=odds / odds.sum()))
-        gaps = np.minimum(gaps, matrices.sq_norms(vectors - vectors[chosen[-1]]))
-        odds = weights * gaps
-
-    centers = vectors[chosen]
-    for _ in range(_SEED_ITERATIONS):
-        nearest = matrices.sq_distances(vectors, centers).argmin(axis=1)
-        mass = np.bincount(nearest, weights, len(centers))
-        sums = matrices.group_sums(vectors, nearest, weights, len(centers))
-        centers = sums[mass > 0] / mass[mass > 0, None]
-    return ClusterModel.from_centers(centers)
+        # Of a few draws, the one that lowers the cost most is taken; rounding breaks no tie.
+        draws = random.choice(len(vectors), 2 + int(np.log(k)), p=odds / odds.sum())
+        trials = np.minimum(gaps, [matrices.sq_norms(vectors - vectors[each]) for each in draws])
+        best = np.float32(trials @ weights).argmin()
+        chosen.append(draws[best])
+        gaps, odds = trials[best], weights * trials[best]
+    return ClusterModel.from_centers(vectors[chosen])

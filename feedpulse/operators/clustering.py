@@ -14,7 +14,7 @@ DEFAULT_CLUSTERS = 15
 DEFAULT_DECAY = 0.6
 DEFAULT_SEED = 3
 
-# A model travels with every task, so its size is checked when it is loaded.
+# A model travels with every task, so its size is checked when it is made or loaded.
 MAX_CLUSTERS = 2_000
 
 # A cluster this much lighter than the heaviest is dying, and is revived as the heaviest's twin.
@@ -59,14 +59,16 @@ class ClusterModel:
         cls, width: int, k: int = DEFAULT_CLUSTERS, weight: float = 1.0, seed: int = DEFAULT_SEED
     ) -> "ClusterModel":
         """Standard normal centers: the ones that MLlib's streaming k-means draws for `seed`."""
+        check_cluster_count(k)
         return cls.from_centers(np.random.RandomState(seed).standard_normal((k, width)), weight)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "ClusterModel":
         """Load a table in the layout `schemas.CLUSTER_MODEL`."""
         rows = table.select("cluster_id", "center", "weight").take(MAX_CLUSTERS + 1)
-        if not 0 < len(rows) <= MAX_CLUSTERS:
-            raise ValueError(f"A model must have 1 to {MAX_CLUSTERS} clusters")
+        check_cluster_count(len(rows))
+        if len({row.cluster_id for row in rows}) < len(rows):
+            raise ValueError("A model must have each cluster_id once")
         if len({len(row.center) for row in rows}) > 1:
             raise ValueError("The centers of a model must have one width")
         return cls(*map(np.array, zip(*sorted(rows))))
@@ -106,6 +108,12 @@ class ClusterModel:
         return replace(self, centers=centers, weights=weights)
 
 
+def check_cluster_count(k: int) -> None:
+    """Fail unless a model can have `k` clusters."""
+    if not 0 < k <= MAX_CLUSTERS:
+        raise ValueError(f"A model must have 1 to {MAX_CLUSTERS} clusters")
+
+
 def assign(points: Points, model: ClusterModel) -> DataFrame:
     """Add each row's nearest `cluster_id` and its `sq_distance`. Ties go to the lowest id."""
     model.check_width(points.width)

@@ -2,14 +2,17 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions import matrices
+from feedpulse.functions.expressions import with_fields
 from feedpulse.operators.copies import distinct_texts, total_copies
 from feedpulse.operators.points import Points
 from feedpulse.operators.relational import join_word_lists
@@ -26,8 +29,8 @@ class WordVectors:
     """Embeds tokenized posts with a `table` that has one row per `word` and its `vector`.
 
     A post's vector is the mean over those of its tokens that the table knows, repeats included;
-    all zeros if it knows none. A table of up to `max_broadcast_bytes` is broadcast and embedding
-    needs no shuffle. A larger one stays distributed and is joined to the tokens.
+    all zeros if it knows none. A table of up to `max_broadcast_bytes` is broadcast when it is
+    first used, and embedding needs no shuffle. A larger one is joined to the tokens.
     """
 
     def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
@@ -40,17 +43,14 @@ class WordVectors:
         if narrowest != widest:
             raise ValueError(f"Word vectors must have one width, not {narrowest} to {widest}")
         self.width: int = widest
-        self._vocabulary = None
-        if n_bytes <= max_broadcast_bytes:
-            entries = self.table.toArrow().sort_by("word")
-            row_of = {word: row for row, word in enumerate(entries["word"].to_pylist())}
-            matrix = pc.list_flatten(entries["vector"]).to_numpy().reshape(-1, self.width)
-            self._vocabulary = table.sparkSession.sparkContext.broadcast((row_of, matrix))
-
-    @property
-    def is_broadcast(self) -> bool:
-        """Whether the table was small enough to be broadcast."""
-        return self._vocabulary is not None
+        self.is_broadcast: bool = n_bytes <= max_broadcast_bytes
+
+    @cached_property
+    def _vocabulary(self) -> Broadcast:
+        entries = self.table.toArrow().sort_by("word")
+        row_of = {word: row for row, word in enumerate(entries["word"].to_pylist())}
+        matrix = pc.list_flatten(entries["vector"]).to_numpy().reshape(-1, self.width)
+        return self.table.sparkSession.sparkContext.broadcast((row_of, matrix))
 
     def points(self, posts: DataFrame) -> Points:
         """The tokenized `posts` as points."""
@@ -74,8 +74,8 @@ class WordVectors:
     def count_matches(self, posts: DataFrame) -> DataFrame:
         """Add `n_matched`, the number of a post's tokens that have a vector."""
         if not self.is_broadcast:
-            count = F.count("*").cast("int").alias("n_matched")
-            joined = join_word_lists(posts, F.col("tokens"), self.table.select("word"), count)
+            words = self.table.select("word")
+            joined = join_word_lists(posts, F.col("tokens"), words, _match_count())
             return joined.fillna({"n_matched": 0})
         vocabulary = self._vocabulary
 
@@ -87,7 +87,18 @@ class WordVectors:
 
     def embed(self, posts: DataFrame) -> DataFrame:
         """Add `n_matched` and the mean `vector`."""
-        return self.points(self.count_matches(posts)).with_vectors()
+        if not self.is_broadcast:
+            return self._joined_means(posts, _match_count()).fillna({"n_matched": 0})
+        vocabulary = self._vocabulary
+
+        @F.arrow_udf("n_matched int, vector array<double>")
+        def count_and_mean(token_lists: pa.Array) -> pa.Array:
+            row_of, matrix = vocabulary.value
+            rows, counts = _known_tokens(token_lists, row_of)
+            means = matrices.to_lists(matrices.run_means(matrix, rows, counts))
+            return pa.StructArray.from_arrays([np.int32(counts), means], ["n_matched", "vector"])
+
+        return with_fields(posts, count_and_mean("tokens"))
 
     def _numbered(self, posts: DataFrame) -> Points:
         vocabulary = self._vocabulary
@@ -104,9 +115,9 @@ class WordVectors:
         numbered = posts.withColumn("word_rows", F.arrow_udf(word_rows, "array<int>")("tokens"))
         return Points(numbered, self.width, "word_rows", mean_vectors)
 
-    def _joined_means(self, posts: DataFrame) -> DataFrame:
+    def _joined_means(self, posts: DataFrame, *more: Column) -> DataFrame:
         mean = F.array(*[F.avg(F.col("vector")[index]) for index in range(self.width)])
-        joined = join_word_lists(posts, F.col("tokens"), self.table, mean.alias("vector"))
+        joined = join_word_lists(posts, F.col("tokens"), self.table, *more, mean.alias("vector"))
         zeros = F.array_repeat(F.lit(0.0), self.width)
         return joined.withColumn("vector", F.coalesce("vector", zeros))
 
@@ -128,6 +139,10 @@ def coverage_by_language(tweets: DataFrame, vectors: WordVectors) -> DataFrame:
     )
 
 
+def _match_count() -> Column:
+    return F.count("*").cast("int").alias("n_matched")
+
+
 def _known_tokens(token_lists: pa.Array, row_of: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """The matrix row of every known token of a batch, in order, and their number per list."""
     tokens = pc.dictionary_encode(token_lists.flatten())

@@ -12,6 +12,10 @@ from feedpulse.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 
+# Up to this limit, Spark cuts a ranking in every task before the shuffle.
+_MAX_PUSHED_LIMIT = 1000
+_RANKING_SALTS = 1024
+
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame of one partition that needs no Python worker to be read."""
@@ -45,11 +49,16 @@ def top_per_group(
 ) -> DataFrame:
     """The first `n` rows of each group by `order`, numbered from 1 in `place`.
 
-    For `n` up to 1000, Spark applies the limit in every task before the shuffle, so a large
-    group is never gathered.
+    A large group is never gathered: its parts are cut to `n` rows first.
     """
-    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return frame.withColumn("place", place).where(F.col("place") <= n)
+
+    def first_rows(rows: DataFrame, *parts: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups, *parts).orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= n)
+
+    if n > _MAX_PUSHED_LIMIT:
+        frame = first_rows(frame, F.pmod(F.hash("*"), F.lit(_RANKING_SALTS)))
+    return first_rows(frame)
 
 
 def join_word_lists(

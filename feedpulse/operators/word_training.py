@@ -14,8 +14,6 @@ from feedpulse.operators.embedding import WordVectors
 from feedpulse.operators.points import Points
 from feedpulse.scratch import materialize
 
-# Neighbouring words are hashed into this many contexts, which bounds what is kept per word.
-_CONTEXTS = 2048
 _OCCURRENCE = -1
 
 # Subspace iteration finds the leading directions more surely if it carries a few spare ones.
@@ -32,6 +30,7 @@ def train_vectors(
     min_count: int = 5,
     window: int = 5,
     seed: int = DEFAULT_SEED,
+    n_contexts: int = 2048,
 ) -> DataFrame:
     """`word`, `n_occurrences` and a unit `vector` for each word that occurs `min_count` times.
 
@@ -42,10 +41,13 @@ def train_vectors(
     Goldberg (2014) showed that skip-gram training factors much the same matrix. Unlike MLlib's
     Word2Vec, which puts the whole vocabulary into every task, this keeps it distributed, and the
     result does not depend on the partitioning.
+
+    Neighbouring words are hashed into `n_contexts` contexts, so in a larger vocabulary several
+    words share one. More contexts tell rare words apart better, and cost memory in proportion.
     """
-    profiles = _context_profiles(token_lists, window)
+    profiles = _context_profiles(token_lists, window, n_contexts)
     words = materialize(profiles.where(F.col("n_occurrences") >= min_count), "word-contexts")
-    counted = Points(words, _CONTEXTS, "contexts", _profile_matrix(lambda counts, *_: counts))
+    counted = Points(words, n_contexts, "contexts", _profile_matrix(lambda counts, *_: counts))
     context_totals = counted.total(lambda matrix, _: matrix.sum(axis=0))
     chance = context_totals / max(context_totals.sum(), 1)
 
@@ -53,7 +55,7 @@ def train_vectors(
         values = np.log1p(counts / (np.bincount(rows, counts)[rows] * chance[contexts]))
         return values / np.sqrt(np.bincount(rows, values**2))[rows]
 
-    points = Points(words, _CONTEXTS, "contexts", _profile_matrix(association))
+    points = Points(words, n_contexts, "contexts", _profile_matrix(association))
     directions = _leading_directions(points, width, seed)
 
     def project(matrix: np.ndarray) -> list[pa.Array]:
@@ -102,9 +104,9 @@ def held_out_error(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _context_profiles(token_lists: DataFrame, window: int) -> DataFrame:
+def _context_profiles(token_lists: DataFrame, window: int, n_contexts: int) -> DataFrame:
     """Per word, `n_occurrences` and the count of each of its `contexts`, its own included."""
-    hashed = F.transform("tokens", lambda token: F.pmod(F.hash(token), _CONTEXTS))
+    hashed = F.transform("tokens", lambda token: F.pmod(F.hash(token), n_contexts))
     occurrences = token_lists.withColumn("hashed", hashed).select(
         "copies", "hashed", F.posexplode("tokens").alias("place", "word")
     )
@@ -128,7 +130,7 @@ def _profile_matrix(weigh: Callable[..., np.ndarray]) -> Callable[[pa.Array], np
     def to_matrix(profiles: pa.Array) -> np.ndarray:
         contexts, counts = (field.to_numpy() for field in profiles.flatten().flatten())
         rows = np.repeat(np.arange(len(profiles)), pc.list_value_length(profiles).to_numpy())
-        matrix = np.zeros((len(profiles), _CONTEXTS))
+        matrix = np.zeros((len(profiles), n_contexts))
         matrix[rows, contexts] = weigh(counts, rows, contexts)
         return matrix
 
