@@ -28,6 +28,7 @@ from feedpulse.scratch import scratch_folder
 from feedpulse.session import build_session
 from feedpulse.sources.documents import Collection, ExternalCollection
 from feedpulse.sources.dumps import stream_dump
+from feedpulse.sources.tables import read_current
 from feedpulse.sources.topics import open_topic
 from feedpulse.sources.word_vectors import read_word_vectors
 from feedpulse.streaming.clusters import OnlineKMeans, TopicSentiment
@@ -82,7 +83,7 @@ def analyze(spark: SparkSession, args: Arguments) -> None:
     if args.mode == TOPIC_SENTIMENT_MODE:
         vectors = WordVectors(read_word_vectors(spark, args.vectors))
         if args.start_model:
-            start = ClusterModel.from_table(spark.read.parquet(args.start_model))
+            start = ClusterModel.from_table(read_current(spark, args.start_model))
         else:
             start = ClusterModel.random(vectors.width, args.clusters, seed=args.seed)
         job = TopicSentiment(spark, args.folder, OnlineKMeans(vectors, start, args.decay), lexicon)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedpulse import schemas
 from feedpulse.operators.engagement import last_copies
 from feedpulse.operators.sentiment import Lexicon
-from feedpulse.sources.tables import SnapshotTable
+from feedpulse.sources.tables import OutputTable
 
 EXPORTED = f"""
     row_id bigint, id bigint, created_at string, text string, lang string, user_id bigint,
@@ -14,21 +14,21 @@ EXPORTED = f"""
     {schemas.SHARES}"""
 
 
-def compact(tweets: DataFrame, folder: str) -> SnapshotTable:
+def compact(tweets: DataFrame, folder: str) -> OutputTable:
     """Replace `folder/compacted` with the last stored copy of each tweet, and return that table.
 
     Rows without an id cannot be matched with others and replace `folder/without_id`.
     """
     spark = tweets.sparkSession
-    without_id = SnapshotTable(spark, f"{folder}/without_id", schemas.TWEETS)
+    without_id = OutputTable(spark, f"{folder}/without_id", schemas.TWEETS)
     without_id.replace(tweets.where(F.col("id").isNull()))
-    compacted = SnapshotTable(spark, f"{folder}/compacted", f"{schemas.TWEETS}, n_copies bigint")
+    compacted = OutputTable(spark, f"{folder}/compacted", f"{schemas.TWEETS}, n_copies bigint")
     compacted.replace(last_copies(tweets))
     return compacted
 
 
-def export_json(tweets: DataFrame, lexicon: Lexicon, folder: str) -> SnapshotTable:
+def export_json(tweets: DataFrame, lexicon: Lexicon, folder: str) -> OutputTable:
     """Replace the export in `folder` with one line of JSON per scored tweet, and return it."""
-    export = SnapshotTable(tweets.sparkSession, folder, EXPORTED, file_format="json")
+    export = OutputTable(tweets.sparkSession, folder, EXPORTED, file_format="json")
     export.replace(lexicon.score(tweets))
     return export

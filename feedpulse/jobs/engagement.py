@@ -10,8 +10,9 @@ from feedpulse.functions.expressions import first_row
 from feedpulse.functions.sentiment import SHARE_COLUMNS, share_means
 from feedpulse.operators import engagement
 from feedpulse.operators.engagement import LATEST, OBSERVATION
-from feedpulse.sources import files
-from feedpulse.sources.tables import SnapshotTable, UpsertTable
+from feedpulse.operators.relational import broadcast_if_small
+from feedpulse.scratch import stored
+from feedpulse.sources.tables import OutputTable, UpsertTable
 
 
 class EngagementTables:
@@ -23,8 +24,8 @@ class EngagementTables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.observations = SnapshotTable(spark, f"{folder}/observations", self.observation_layout)
-        self.latest = SnapshotTable(spark, f"{folder}/latest", self.latest_layout)
+        self.observations = OutputTable(spark, f"{folder}/observations", self.observation_layout)
+        self.latest = OutputTable(spark, f"{folder}/latest", self.latest_layout)
 
     def ties(self) -> list[Column]:
         """How observations with equal counts are ordered."""
@@ -51,9 +52,10 @@ class EngagementTables:
 
     def save_answers(self) -> str:
         """Write the `answers` for the current tables, and return the folder that holds them."""
-        folder = f"{self.folder}/answers/version={self.latest.versions()[-1]}"
+        folder = f"{self.folder}/answers"
         for question, answer in self.answers().items():
-            files.write_once(answer, f"{folder}/{question}")
+            path, layout = f"{folder}/{question}", answer.schema.simpleString()
+            OutputTable(answer.sparkSession, path, layout).replace(answer)
         return folder
 
 
@@ -85,20 +87,33 @@ class LatestStore:
     def merge(self, tweets: DataFrame) -> None:
         """Upsert the originals that `tweets` add or displace. Merging them again changes none."""
         version = self.table.next_version()
-        arrivals = engagement.observations(tweets)
-        stored = self.table.read_copies().select(*arrivals.columns)
+        observed = engagement.observations(tweets)
+        best = first_row(observed.columns, engagement.ranking("ret_count")).alias("best")
+        arrivals = observed.groupBy("orig_id").agg(best).select("best.*")
+        if not version:
+            self.table.upsert(arrivals.withColumn("merge_action", F.lit("inserted")), version)
+            return
+        with stored(arrivals) as arrivals:
+            self.table.upsert(self.changes(arrivals), version)
+
+    def changes(self, arrivals: DataFrame) -> DataFrame:
+        """Those of `arrivals`, one observation per original, that are new or beat the stored one.
+
+        Of the store, only the rows of these originals are shuffled.
+        """
+        touched = broadcast_if_small(arrivals.select("orig_id"))
+        held = self.table.read_copies().select(*arrivals.columns).join(touched, "orig_id", "semi")
         rivals = arrivals.withColumn("is_new", F.lit(True)).unionByName(
-            stored.withColumn("is_new", F.lit(False))
+            held.withColumn("is_new", F.lit(False))
         )
         winner = first_row(rivals.columns, [*engagement.ranking("ret_count"), "is_new"])
         action = F.when(F.bool_and("is_new"), "inserted").otherwise("updated")
-        changes = (
+        return (
             rivals.groupBy("orig_id")
             .agg(winner.alias("winner"), action.alias("merge_action"))
             .where("winner.is_new")
             .select("winner.*", "merge_action")
         )
-        self.table.upsert(changes, version)
 
     def read(self) -> DataFrame:
         """The latest table, with what the last merge did to each row as `merge_action`."""

@@ -23,7 +23,7 @@ from feedpulse.operators.tokens import token_lists
 from feedpulse.operators.topic_reports import TopicTagger
 from feedpulse.operators.word_training import train_vectors
 from feedpulse.scratch import materialize
-from feedpulse.sources.tables import SnapshotTable
+from feedpulse.sources.tables import OutputTable
 
 
 def retrain_topics(
@@ -33,7 +33,8 @@ def retrain_topics(
 
     The report has `n_tweets`, the `kept_share` of them that had the same number under the `old`
     model, the mean sentiment of their tokens, and the `top_words` that most of them use. If the
-    tweets are too few to train any vector, the old vectors stay in use.
+    tweets are too few to train any vector, the old ones stay in use and `vectors_retrained` is
+    false.
     """
     spark = tweets.sparkSession
     # While the topics are matched, an old cluster goes by its index in the model.
@@ -41,17 +42,19 @@ def retrain_topics(
     labelled = assign(old.vectors.points(token_lists(tweets)), indexed)
     posts = materialize(labelled.selectExpr("tokens", "copies", "cluster_id AS old_index"), "posts")
 
-    vector_table = SnapshotTable(spark, f"{folder}/word_vectors", schemas.WORD_VECTORS)
+    vector_table = OutputTable(spark, f"{folder}/word_vectors", schemas.WORD_VECTORS)
     trained = materialize(train_vectors(posts, old.vectors.width), "trained-vectors")
-    vectors = WordVectors(vector_table.replace(old.vectors.table if trained.isEmpty() else trained))
+    is_retrained = not trained.isEmpty()
+    vectors = WordVectors(vector_table.replace(trained if is_retrained else old.vectors.table))
 
     with vectors.stored_points(posts) as points:
         fit = cluster_fitting.refit(points, _carried_over(points, old.model), tolerance=0.001)
         heirs = _heirs(_overlap(points, fit.model))
     weights = np.maximum(fit.totals.counts[heirs], 1.0)
     model = ClusterModel(old.model.cluster_ids, fit.model.centers[heirs], weights)
-    SnapshotTable(spark, f"{folder}/model", schemas.CLUSTER_MODEL).replace(model.to_table(spark))
-    return _report(assign(vectors.points(posts), model), model, lexicon, n_words)
+    OutputTable(spark, f"{folder}/model", schemas.CLUSTER_MODEL).replace(model.to_table(spark))
+    report = _report(assign(vectors.points(posts), model), model, lexicon, n_words)
+    return report.withColumn("vectors_retrained", F.lit(is_retrained))
 
 
 def _carried_over(points: Points, old: ClusterModel) -> ClusterModel:

@@ -8,7 +8,7 @@ from feedpulse.jobs import ingest
 from feedpulse.jobs.engagement import EngagementTables, LatestStore
 from feedpulse.operators import engagement, sketches
 from feedpulse.plans.dataset import Dataset
-from feedpulse.sources.tables import SnapshotTable
+from feedpulse.sources.tables import OutputTable
 from feedpulse.streaming.engagement import EngagementLeaders, LatestEngagement, ViralOriginals
 
 
@@ -109,7 +109,7 @@ def stream_engagement_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct tweets, originals and users per day and so far, from saved daily sketches."""
     data = Dataset(spark, data_dir)
-    summaries = SnapshotTable(spark, data.scratch("reach"), sketches.REACH_SUMMARIES)
+    summaries = OutputTable(spark, data.scratch("reach"), sketches.REACH_SUMMARIES)
     saved = summaries.replace(sketches.reach_summaries(data.table("tweets")))
     return sketches.reach_estimates(saved)
 

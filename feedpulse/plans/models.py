@@ -16,7 +16,7 @@ from feedpulse.operators.clustering import DEFAULT_CLUSTERS, ClusterModel
 from feedpulse.operators.points import Points
 from feedpulse.operators.tokens import token_lists, tokenized
 from feedpulse.plans.dataset import Dataset
-from feedpulse.sources.tables import SnapshotTable
+from feedpulse.sources.tables import OutputTable, SnapshotTable
 from feedpulse.sources.topics import FILTERED_TOPIC
 from feedpulse.streaming.clusters import (
     ClusterAssignments,
@@ -51,7 +51,7 @@ def update_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
     old = data.model("saved_model")
     points = data.word_vectors().points(token_lists(data.table("tweets")))
     new, totals = clustering.update(points, old)
-    versions = _model_table(data)
+    versions = SnapshotTable(spark, data.scratch("models"), schemas.CLUSTER_MODEL)
     for model in (old, new):
         versions.replace(model.to_table(spark))
     return new.to_table(spark, n_points=totals.counts)
@@ -150,8 +150,8 @@ def _from_start(data: Dataset) -> OnlineKMeans:
     return OnlineKMeans(data.word_vectors(), data.model("start_model"))
 
 
-def _model_table(data: Dataset) -> SnapshotTable:
-    return SnapshotTable(data.spark, data.scratch("model"), schemas.CLUSTER_MODEL)
+def _model_table(data: Dataset) -> OutputTable:
+    return OutputTable(data.spark, data.scratch("model"), schemas.CLUSTER_MODEL)
 
 
 def _saved(data: Dataset, fit: cluster_fitting.Fit) -> DataFrame:

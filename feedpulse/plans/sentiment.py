@@ -9,7 +9,7 @@ from feedpulse.operators import sentiment_reports, word_training
 from feedpulse.operators.tokens import tokenized
 from feedpulse.plans.dataset import Dataset
 from feedpulse.scratch import materialize
-from feedpulse.sources.tables import SnapshotTable
+from feedpulse.sources.tables import OutputTable
 from feedpulse.streaming.trends import SentimentWindows
 
 
@@ -79,7 +79,7 @@ def extend_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = data.scratch("lexicon")
     new_words = predictions.where(F.col("word_role") == "new")
     proposals = new_words.withColumnRenamed("predicted_valence", "valence")
-    SnapshotTable(spark, f"{folder}/proposals", schemas.LEXICON).replace(proposals)
-    error = SnapshotTable(spark, f"{folder}/error", "n_words bigint, mean_sq_error double")
+    OutputTable(spark, f"{folder}/proposals", schemas.LEXICON).replace(proposals)
+    error = OutputTable(spark, f"{folder}/error", "n_words bigint, mean_sq_error double")
     error.replace(word_training.held_out_error(predictions))
     return predictions

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedpulse import schemas
 from feedpulse.operators import embedding, tokens, word_training
 from feedpulse.plans.dataset import Dataset
-from feedpulse.sources.tables import SnapshotTable
+from feedpulse.sources.tables import OutputTable
 from feedpulse.streaming.trends import TrendingWords
 
 
@@ -56,5 +56,5 @@ def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     trained = word_training.train_vectors(tokens.token_lists(data.table("tweets")))
     layout = f"{schemas.WORD_VECTORS}, n_occurrences bigint"
-    saved = SnapshotTable(spark, data.scratch("word-vectors"), layout).replace(trained)
+    saved = OutputTable(spark, data.scratch("word-vectors"), layout).replace(trained)
     return saved.select("word", "n_occurrences", "vector")

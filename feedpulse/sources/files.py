@@ -14,6 +14,8 @@ _STREAM_OPTIONS = {
     "maxFileAge": "36500d",
 }
 
+SUPERSEDED = "_superseded"
+
 # A scan gets at most one task per row group, and work on text is heavy for its size.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20)}
 
@@ -59,6 +61,21 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Move the folder `path` into the hidden folder `SUPERSEDED` beside it, where it is kept."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    archive = posixpath.join(parent, SUPERSEDED)
+    make_folder(spark, archive)
+    rename(spark, path, f"{archive}/{name}-{uuid.uuid4().hex}")
+
+
+def write_draft(frame: DataFrame, path: str, file_format: str = "parquet", **options) -> str:
+    """Write `frame` under a hidden name beside `path`, and return that name."""
+    draft = posixpath.join(posixpath.dirname(path.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
+    frame.write.save(draft, format=file_format, **options)
+    return draft
+
+
 def write_once(frame: DataFrame, path: str, file_format: str = "parquet", **options) -> bool:
     """Write `frame` as the folder `path` unless that exists, and tell whether it was written.
 
@@ -68,9 +85,7 @@ def write_once(frame: DataFrame, path: str, file_format: str = "parquet", **opti
     spark = frame.sparkSession
     if exists(spark, path):
         return False
-    draft = posixpath.join(posixpath.dirname(path.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
-    frame.write.save(draft, format=file_format, **options)
-    rename(spark, draft, path)
+    rename(spark, write_draft(frame, path, file_format, **options), path)
     return True
 
 

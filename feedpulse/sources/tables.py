@@ -1,8 +1,9 @@
 """Output tables that are safe to write again after a crash.
 
-Each is a folder with one `version=N` subfolder per write. A version appears whole or not at all
-and is never written twice, so a streaming job gets exactly-once output by using its batch number
-as the version. The three kinds differ in what reading them returns.
+A batch job's `OutputTable` is a plain folder of files. The tables of streaming jobs have one
+`version=N` subfolder per write. A version appears whole or not at all and is never written twice,
+so a job gets exactly-once output by using its batch number as the version. Their three kinds
+differ in what reading them returns.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,11 +12,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedpulse.operators.relational import broadcast_if_small, collect_if_small
 from feedpulse.sources import files
 
 _PREFIX = "version="
 
 
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet table at `path`; only its newest version if it has versions."""
+    versions = _versions(spark, path)
+    return spark.read.parquet(f"{path}/{_PREFIX}{versions[-1]}" if versions else path)
+
+
+class OutputTable:
+    """A table that each write replaces. Any reader finds just the current files at `path`."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema)
+        self.file_format = file_format
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the table's content, and return them as stored.
+
+        The old content stays in place until the new is complete, and is then set aside, not
+        deleted. A folder that holds anything but an earlier output is refused.
+        """
+        is_output = files.exists(self.spark, f"{self.path}/_SUCCESS")
+        if not is_output and files.child_names(self.spark, self.path):
+            raise FileExistsError(f"{self.path} holds something other than an earlier output")
+        draft = files.write_draft(rows.to(self.schema), self.path, self.file_format)
+        if files.exists(self.spark, self.path):
+            files.set_aside(self.spark, self.path)
+        files.rename(self.spark, draft, self.path)
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return files.read_files(self.spark, self.path, self.schema, self.file_format)
+
+
 class VersionedTable:
     """Numbered, immutable writes of one layout."""
 
@@ -27,8 +64,7 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
-        names = files.child_names(self.spark, self.path)
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        return _versions(self.spark, self.path)
 
     def next_version(self) -> int:
         """The number after that of the newest version."""
@@ -68,6 +104,30 @@ class AppendTable(VersionedTable):
         """All rows."""
         return self._read_all()
 
+    def remove(self, keys: DataFrame, removal: str) -> None:
+        """Rewrite the versions that hold one of `keys` without those rows.
+
+        The old files are set aside. After a crash, call this again with the same `removal`, a
+        name for these keys, to finish it.
+        """
+        keys = broadcast_if_small(keys)
+        folder = F.substring_index(F.col("_metadata.file_path"), _PREFIX, -1)
+        version = F.substring_index(folder, "/", 1).cast("bigint").alias("version")
+        touched = set()
+        if self.versions():
+            hits = self.read().select(*keys.columns, version).join(keys, keys.columns, "semi")
+            touched = {row.version for row in hits.select("version").distinct().collect()}
+        staging = f"{self.path}/_removal-{removal}"
+        if touched:
+            rest = self.read_versions(touched).select("*", version).join(keys, keys.columns, "anti")
+            files.write_once(rest, staging, self.file_format, partitionBy="version")
+        rewritten = set(_versions(self.spark, staging))
+        for each in touched | rewritten:
+            if each in touched:
+                files.set_aside(self.spark, self.folder(each))
+            if each in rewritten:
+                files.rename(self.spark, f"{staging}/{_PREFIX}{each}", self.folder(each))
+
 
 class SnapshotTable(VersionedTable):
     """A table that each write replaces. Earlier versions stay readable."""
@@ -123,10 +183,21 @@ class UpsertTable(VersionedTable):
         return self._write(rows, version)
 
     def read(self) -> DataFrame:
-        """The current rows, each with the version that it was `upserted_in`."""
+        """The current rows, each with the version that it was `upserted_in`.
+
+        If the later writes are few, only the rows that they touch are shuffled.
+        """
         live = self._live(self.next_version())
-        rows = self.read_versions(live)
-        return self._current(rows) if len(live) > 1 else rows
+        if len(live) < 2:
+            return self.read_versions(live)
+        oldest, later = self.read_versions(live[-1:]), self.read_versions(live[:-1])
+        keys = collect_if_small(later.select(F.col(self.key).alias("later_key")))
+        if keys is None:
+            return self._current(oldest.union(later))
+        keys = F.broadcast(self.spark.createDataFrame(keys))
+        is_touched = F.col(self.key).eqNullSafe(F.col("later_key"))
+        contested = self._current(oldest.join(keys, is_touched, "semi").union(later))
+        return oldest.join(keys, is_touched, "anti").union(contested)
 
     def read_copies(self) -> DataFrame:
         """The current rows mixed with some that they displaced. This needs no shuffle."""
@@ -151,3 +222,8 @@ class UpsertTable(VersionedTable):
     def _current(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*rows.columns), F.struct(*self.newest_by, "upserted_in"))
         return rows.groupBy(self.key).agg(newest.alias("row")).select("row.*")
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    names = files.child_names(spark, path)
+    return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))

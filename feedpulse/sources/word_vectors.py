@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.sources import files
+from feedpulse.sources.tables import read_current
 
 
 def read_word_vectors(spark: SparkSession, path: str) -> DataFrame:
     """`word` and `vector` from a Parquet table, or from a Word2Vec model saved by MLlib."""
     model_data = f"{path}/data"
     table = model_data if files.exists(spark, model_data) else path
-    return spark.read.parquet(table).select("word", "vector")
+    return read_current(spark, table).select("word", "vector")

@@ -56,7 +56,8 @@ def test_rebuilt_tables_answer_the_four_questions(spark, feed, tmp_path):
     tables = EngagementTables(spark, str(tmp_path))
     for _ in range(2):
         tables.rebuild(feed)
-    assert tables.observations.read().count() == 8
+    assert spark.read.parquet(f"{tmp_path}/observations").count() == 8
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/latest"), LATEST)
     folder = tables.save_answers()
     answers = {name: spark.read.parquet(f"{folder}/{name}") for name in tables.answers()}
     assert_same_rows(answers["latest_dates"], [(row[0], row[4]) for row in LATEST])
@@ -80,7 +81,7 @@ def test_compaction_keeps_all_columns_and_can_be_rerun(spark, feed, tmp_path):
     for _ in range(2):
         compacted = archive.compact(redelivered, str(tmp_path)).read()
     assert_same_rows(compacted.drop("n_copies"), redelivered.where("row_id NOT IN (0, 9)"))
-    assert spark.read.parquet(f"{tmp_path}/without_id/version=1").first().row_id == 9
+    assert spark.read.parquet(f"{tmp_path}/without_id").first().row_id == 9
 
 
 def test_a_new_export_replaces_the_old(spark, feed, tmp_path):
@@ -88,3 +89,11 @@ def test_a_new_export_replaces_the_old(spark, feed, tmp_path):
     archive.export_json(feed, lexicon, str(tmp_path))
     export = archive.export_json(feed.where("row_id = 6"), lexicon, str(tmp_path)).read()
     assert rows_of(export.select("retweeted_status.id", "positive_sentiment")) == [(BIG, 1.0)]
+    assert spark.read.json(str(tmp_path), recursiveFileLookup=True).count() == 1
+
+
+def test_an_export_refuses_a_folder_with_other_files(spark, feed, tmp_path):
+    (tmp_path / "notes.txt").write_text("not an export")
+    with pytest.raises(FileExistsError):
+        archive.export_json(feed, small_lexicon(spark), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()

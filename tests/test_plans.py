@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from feedpulse.jobs.engagement import LatestStore
 from feedpulse.operators import engagement, messages, offsets, sentiment_reports, topic_reports
-from feedpulse.operators.relational import broadcast_if_small, join_word_lists
+from feedpulse.operators.relational import broadcast_if_small, join_word_lists, top_per_group
 from feedpulse.operators.tokens import tokenized
 from feedpulse.plans.dataset import Dataset
 from feedpulse.session import overridden
@@ -59,6 +60,28 @@ def test_tagging_takes_one_python_step_and_no_vector_leaves_it(data):
     assert plan.count("ArrowEvalPython") == 1 and shuffles(plan) == 0 and "vector#" not in plan
 
 
+def test_embedding_looks_tokens_up_once(data):
+    plan = physical_plan(data.word_vectors().embed(tokenized(data.table("tweets"))))
+    assert plan.count("ArrowEvalPython") == 1 and shuffles(plan) == 0
+
+
+def test_a_merge_and_the_next_read_shuffle_only_the_touched_originals(spark, data, tmp_path):
+    store, tweets = LatestStore(spark, str(tmp_path)), data.table("tweets")
+    store.merge(tweets.where("row_id % 2 = 0"))
+    merging = physical_plan(store.changes(engagement.observations(tweets.where("row_id < 9"))))
+    assert re.search(r"Exchange hash.*BroadcastHashJoin[^\n]*LeftSemi", merging, re.DOTALL)
+    store.merge(tweets)
+    reading = physical_plan(store.read())
+    assert shuffles(merging) == shuffles(reading) == 1
+    assert reading.index("LeftAnti") < reading.index("Exchange hash") < reading.index("LeftSemi")
+
+
+def test_a_long_ranking_is_cut_in_parts_first(spark):
+    top = top_per_group(spark.range(6000).selectExpr("id", "id % 2 AS side"), ["side"], ["id"], 1500)
+    assert shuffles(physical_plan(top)) == 2
+    assert sorted(top.collect()) == [(n, n % 2, n // 2 + 1) for n in range(3000)]
+
+
 def test_rankings_are_cut_before_their_shuffle(data):
     tweets = data.table("tweets")
     for ranking in (
