@@ -1,53 +1,43 @@
 """Removing long repeated strings, with a sparse suffix array built by prefix doubling.
 
-1. Only the suffixes at anchors are ranked (see `suffix_sampling`), about 1 in 25 for windows of
-   200 bytes. No repeat escapes, because equal windows have their anchors at the same place.
-2. Spark sorts pairs of ranks at offsets of 1, 2, 4... seeds and ranks them anew. A suffix drops
-   out once it is unique, and is done once its rank covers its whole core.
+1. Only the suffixes at anchors are ranked (`suffix_sampling`), about 1 in 25 for windows of 200
+   bytes. No repeat escapes, because equal windows have their anchors at the same place.
+2. Spark sorts their rank pairs at growing offsets (`prefix_doubling`), until each is unique or
+   its rank covers its core.
 3. Suffixes that end with the same rank agree in their cores. Comparing the few bytes on either
-   side, the flanks, tells exactly which of their windows are equal.
+   side, the *flanks*, tells exactly which of their windows are equal.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial, reduce
-from itertools import groupby
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedpulse.llm.batches import batch_of, whole_groups
 from feedpulse.llm.documents import document_key, text_bytes
-from feedpulse.llm.skew import salted_join
-from feedpulse.llm.suffix_array import sorted_ranks
+from feedpulse.llm.prefix_doubling import SUFFIX, shared_cores
 from feedpulse.llm.suffix_sampling import MAX_WINDOW, MIN_WINDOW, find_anchors, seed_length
-from feedpulse.llm.workspace import Workspace, keep, workspace
+from feedpulse.llm.workspace import keep, workspace
 
-_KEY = pa.struct({"doc_id": pa.int64(), "digest": pa.int64()})
-_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
+_KEY = {"key": pa.struct({"doc_id": pa.int64(), "digest": pa.int64()})}
+_SPAN = {"start": pa.int32(), "end": pa.int32()}
 
-_SEEDS = pa.schema({"seeds": pa.list_(pa.int64()), "core_seeds": pa.list_(pa.int32())})
+# The span of a suffix's windows, and its bytes outside the core, of which `lead` come before it.
 _FLANKS = pa.schema(
-    {
-        "core": pa.int64(),
-        "salt": pa.int32(),
-        "start": pa.int32(),
-        "n_windows": pa.int32(),
-        "lead": pa.int32(),
-        "flanks": pa.binary(),
-    }
+    _KEY | _SPAN | {"rank": pa.int64(), "lead": pa.int32(), "flanks": pa.binary(), "copies": pa.int64()}
+)
+_MATCHES = pa.schema(_KEY | _SPAN | {"witness": pa.binary()})
+_CUTS = pa.schema(
+    _KEY | {"n_bytes": pa.int64(), "spans": pa.list_(pa.struct(_SPAN)), "kept": pa.binary()}
 )
-_MATCHES = pa.schema({"start": pa.int32(), "end": pa.int32(), "witness": pa.binary()})
-_CUTS = pa.schema({"n_bytes": pa.int64(), "spans": pa.list_(_SPAN), "kept": pa.binary()})
-
-_ROWS_PER_BATCH = 1 << 14
 
-# A core has fewer than 2**16 seeds, so there are fewer rounds than this.
-_MAX_ROUNDS = 32
+_FLANKS_IN_MEMORY = 1 << 17
+_ROWS_PER_COMPARISON = 1 << 13
 
 
 def remove_repeated_strings(
@@ -68,160 +58,118 @@ def remove_repeated_strings(
     texts = documents.select(document_key().alias("key"), text_bytes().alias("text"))
     with workspace(spark) as work:
         with workspace(spark) as rounds:
-            shared = work.store(_shared_cores(texts, window, rounds))
-        read_flanks = partial(_flanks, window=window, group_size=suffixes_per_group)
-        flanks = _map_keyed(texts.join(shared, "key"), read_flanks, _FLANKS)
-        groups = flanks.repartition("core", "salt").sortWithinPartitions("core", "salt")
-        matches = work.store(_map_keyed(groups, partial(_matches, window=window), _MATCHES))
-        repeats = keep(_repeats_by_document(matches), "repeated-strings")
-    cut = _map_keyed(texts.join(repeats, "key", "left"), _cuts, _CUTS)
-    return cut.select("key.doc_id", *_CUTS.names)
-
-
-def _shared_cores(texts: DataFrame, window: int, work: Workspace) -> DataFrame:
-    """For each document that has any, the `suffixes` whose core also occurs elsewhere."""
-    long_enough = texts.where(F.octet_length("text") >= window)
-    seeded = _map_keyed(long_enough, partial(_seeds, window=window), _SEEDS)
-    seeded = work.store(seeded.withColumn("row", F.monotonically_increasing_id()))
-    anchors = F.posexplode(F.arrays_zip("seeds", "core_seeds")).alias("index", "anchor")
-    pairs = seeded.select("row", anchors).selectExpr(
-        "row", "index", "anchor.core_seeds", "anchor.seeds AS seed"
-    )
-
-    keys, finished = ["seed"], []
-    for number in range(_MAX_ROUNDS):
-        depth = 1 << number
-        ranks = sorted_ranks(pairs, keys, work, min_copies=2)
-        ranked = work.store(salted_join(pairs, ranks, keys).drop(*keys))
-        core = (F.col("rank") * _MAX_ROUNDS + number).alias("core")
-        is_finished = F.col("core_seeds") <= depth
-        finished.append(ranked.where(is_finished).select("row", "index", core, "copies"))
-        if ranked.where(~is_finished).isEmpty():
-            break
-        keys, pairs = ["head", "offset", "tail"], work.store(_rank_pairs(ranked, depth))
-
-    suffixes = F.collect_list(F.struct("index", "core", "copies")).alias("suffixes")
-    by_row = reduce(DataFrame.union, finished).groupBy("row").agg(suffixes)
-    by_key = by_row.join(seeded.select("row", "key"), "row").groupBy("key")
-    return by_key.agg(F.first("suffixes").alias("suffixes"))
-
-
-def _rank_pairs(ranked: DataFrame, depth: int) -> DataFrame:
-    """Each unfinished suffix's rank, `head`, and the rank `offset` seeds further on, `tail`.
-
-    The last offset is shortened so that the pair ends with the core. A suffix without a partner
-    has a unique tail, and drops out.
-    """
-    heads = ranked.where(F.col("core_seeds") > depth).selectExpr(
-        "row", "index", "core_seeds", "rank AS head", f"least(core_seeds - {depth}, {depth}) AS offset"
-    )
-    tails = ranked.where(F.col("core_seeds") >= depth).selectExpr(
-        "row", "index AS partner", "rank AS tail"
-    )
-    paired = heads.withColumn("partner", F.expr("index + offset")).join(tails, ["row", "partner"])
-    return paired.drop("partner")
-
-
-def _repeats_by_document(matches: DataFrame) -> DataFrame:
-    """The spans that a group confirmed, and the windows that two parts of a split group saw."""
+            shared = work.store(shared_cores(texts, window, rounds))
+        suffixes = texts.join(shared.dropDuplicates(["key"]), "key")
+        flanks = suffixes.mapInArrow(partial(_flanks, window=window), from_arrow_schema(_FLANKS))
+        spans = _repeated_spans(work.store(flanks), window, suffixes_per_group)
+        repeats = keep(_by_document(work.store(spans)), "repeated-strings")
+    cut = texts.join(repeats, "key", "left").mapInArrow(_cuts, from_arrow_schema(_CUTS))
+    return cut.select("key.doc_id", "n_bytes", "spans", "kept")
+
+
+def _repeated_spans(flanks: DataFrame, window: int, group_size: int) -> DataFrame:
+    """Compare the flanks of each rank. The salt is 0 unless the rank's group is split."""
+    salt = f"if(copies > {group_size}, 1 + pmod(xxhash64(flanks), copies DIV {group_size} + 1), 0)"
+    salted = flanks.where("flanks IS NOT NULL").withColumn("salt", F.expr(salt)).drop("copies")
+    groups = salted.repartition("rank", "salt").sortWithinPartitions("rank", "salt")
+    matches = groups.mapInArrow(partial(_matches, window=window), from_arrow_schema(_MATCHES))
+    return matches.union(flanks.where("flanks IS NULL").select("key", *_SPAN, F.lit(None)))
+
+
+def _by_document(spans: DataFrame) -> DataFrame:
+    """The spans that are known to repeat, and the windows that two parts of a split group saw."""
     sightings = F.count("*").over(Window.partitionBy("witness"))
-    witnessed = matches.where("witness IS NOT NULL").withColumn("n", sightings).where("n > 1")
-    spans = matches.where("witness IS NULL").union(witnessed.drop("n"))
-    return spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
-
-
-def _map_keyed(frame: DataFrame, function, columns: pa.Schema) -> DataFrame:
-    """Apply a `function` that yields an input table with tuples: a row of it, then `columns`."""
-    numbered = columns.insert(0, pa.field("row", pa.int64()))
+    witnessed = spans.where("witness IS NOT NULL").withColumn("n", sightings).where("n > 1")
+    repeated = spans.where("witness IS NULL").union(witnessed.drop("n")).repartition("key")
+    return repeated.groupBy("key").agg(F.collect_set(F.struct(*_SPAN)).alias("repeats"))
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, rows in function(batches):
-            made = pa.table(batch_of(rows, numbered))
-            yield from made.set_column(0, "key", table["key"].take(made["row"])).to_batches()
 
-    return frame.mapInArrow(apply, from_arrow_schema(columns.insert(0, pa.field("key", _KEY))))
-
-
-def _seeds(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple]:
-    length = seed_length(window)
-    for batch in batches:
-        rows = []
-        for row, value in enumerate(batch["text"]):
-            text = value.as_py()
-            anchors = find_anchors(text, window)
-            seeds = [text[start : start + length] for start in anchors.positions.tolist()]
-            hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, seeds)), np.int64)
-            rows.append((row, hashes, anchors.core_seeds.astype(np.int32)))
-        yield batch, rows
+def _flanks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The distinct flanks of each rank in a batch, each with one suffix that has them.
 
-
-def _flanks(batches: Iterator[pa.RecordBatch], window: int, group_size: int) -> Iterator[tuple]:
-    """For each shared suffix, the bytes that its windows cover outside its core.
-
-    `lead` of them lie before the core. The salt is 0 if the suffix's group is not split.
+    Suffixes with equal rank and flanks repeat in all their windows. Their spans need no further
+    check, and come without flanks.
     """
     for batch in batches:
-        rows = []
-        for row, (value, suffixes) in enumerate(zip(batch["text"], batch["suffixes"])):
-            text = value.as_py()
-            anchors = find_anchors(text, window)
-            index, core, copies = (field.to_numpy() for field in suffixes.values.flatten())
-            spread = np.int64(xxhash.xxh32_intdigest(str(batch["key"][row]))) + index
-            salt = np.where(copies > group_size, spread % (copies // group_size + 1) + 1, 0)
-            core_ends = anchors.positions[index + anchors.core_seeds[index] - 1] + seed_length(window)
-            windows = anchors.first_windows[index], anchors.first_windows[index + 1]
-            fields = np.column_stack([core, salt, anchors.positions[index], core_ends, *windows])
-            for *group, anchor, core_end, start, stop in fields.tolist():
-                if start < stop:
-                    flanks = text[start:anchor] + text[core_end : stop - 1 + window]
-                    rows.append((row, *group, start, stop - start, anchor - start, flanks))
-                if len(rows) == _ROWS_PER_BATCH:
-                    yield batch, rows
-                    rows = []
-        yield batch, rows
-
-
-def _matches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple]:
-    for table in whole_groups(batches, ["core", "salt"], _ROWS_PER_BATCH):
-        suffixes = zip(*(table[name].to_pylist() for name in _FLANKS.names), range(len(table)))
-        rows = []
-        for (core, salt), group in groupby(suffixes, key=lambda suffix: suffix[:2]):
-            variants = defaultdict(list)
-            for _, _, start, n_windows, lead, flanks, row in group:
-                variants[n_windows, lead, flanks].append((row, start))
-            rows += _compare_flanks(variants, window, core if salt else None)
-        yield table, rows
-
-
-def _compare_flanks(variants: dict, window: int, split_core: int | None) -> Iterator[tuple]:
-    """The spans of the windows that repeat among one group's suffixes, listed by their flanks.
+        holders, repeated = {}, set()
+        for row, (text, suffixes) in enumerate(zip(batch["text"], batch["suffixes"])):
+            for start, end, variant in _variants(text.as_py(), suffixes.as_py(), window):
+                suffix = row, start, end
+                if (first := holders.setdefault(variant, suffix)) is not suffix:
+                    repeated.update((first, suffix))
+                if len(holders) + len(repeated) >= _FLANKS_IN_MEMORY:
+                    yield _flank_rows(batch, holders, repeated)
+                    holders, repeated = {}, set()
+        yield _flank_rows(batch, holders, repeated)
+
+
+def _variants(text: bytes, packed: bytes, window: int) -> Iterator[tuple[int, int, tuple]]:
+    anchors, suffixes = find_anchors(text, window), np.frombuffer(packed, SUFFIX)
+    index = suffixes["index"]
+    starts, stops = anchors.first_windows[index], anchors.first_windows[index + 1]
+    core_ends = anchors.positions[index + suffixes["core_seeds"] - 1] + seed_length(window)
+    bounds = [starts, anchors.positions[index], core_ends, stops - 1 + window]
+    columns = (each[starts < stops].tolist() for each in [suffixes["rank"], suffixes["copies"], *bounds])
+    for rank, copies, start, anchor, core_end, end in zip(*columns):
+        yield start, end, (rank, anchor - start, text[start:anchor] + text[core_end:end], copies)
+
+
+def _flank_rows(batch: pa.RecordBatch, holders: dict, repeated: set) -> pa.RecordBatch:
+    rows = [suffix + variant for variant, suffix in holders.items()]
+    if repeated:
+        # With the row in the high bits, the spans of all documents are merged in one go.
+        owners, starts, ends = np.array(list(repeated), np.int64).T
+        for start, end in zip(*_merged(owners << 32 | starts, owners << 32 | ends)):
+            rows.append((*divmod(start, 1 << 32), end % (1 << 32), None, None, None, None))
+    return _keyed(batch, rows, _FLANKS)
+
+
+def _matches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for table in whole_groups(batches, ["rank", "salt"], _ROWS_PER_COMPARISON):
+        ranks, salts = table["rank"].to_numpy(), table["salt"].to_numpy()
+        columns = (table[name].to_numpy().tolist() for name in ("start", "end", "lead", "flanks"))
+        suffixes, rows = list(zip(range(len(table)), *columns)), []
+        changes = np.flatnonzero(np.diff(ranks) | np.diff(salts)) + 1
+        for first, end in pairwise([0, *changes.tolist(), len(table)]):
+            if salts[first]:
+                rows += _compare(suffixes[first:end], window, split_rank=int(ranks[first]))
+            elif end - first > 1:
+                rows += _compare(suffixes[first:end], window)
+        yield _keyed(table, rows, _MATCHES)
+
+
+def _compare(suffixes: list[tuple], window: int, split_rank: int | None = None) -> Iterator[tuple]:
+    """The spans of the windows that repeat among `suffixes` of one rank.
 
     A part of a split group also names one holder of each distinct window, with a witness that is
     equal only for equal windows.
     """
+    holders = {}
+    for row, start, end, lead, flanks in suffixes:
+        holders.setdefault((end - start - window, lead, flanks), []).append((row, start))
     # A suffix's windows overlap, so its first and last repeated ones bound a single span.
-    repeated = {each: [0, each[0] - 1] if len(held) > 1 else [] for each, held in variants.items()}
-    if split_core is not None or len(variants) > 1 and not all(repeated.values()):
+    repeated = {each: [0, each[0]] if len(held) > 1 else [] for each, held in holders.items()}
+    if split_rank is not None or not all(repeated.values()):
         seen = {}
         for variant, shifts in repeated.items():
-            n_windows, lead, flanks = variant
-            length = len(flanks) - n_windows + 1
-            for shift in range(n_windows):
+            last_shift, lead, flanks = variant
+            length = len(flanks) - last_shift
+            for shift in range(last_shift + 1):
                 outside = lead - shift, flanks[shift : shift + length]
-                first, first_shift = seen.setdefault(outside, (variant, shift))
-                if first is not variant:
+                if (first := seen.setdefault(outside, variant)) is not variant:
                     shifts.append(shift)
-                    repeated[first].append(first_shift)
-        for outside, (variant, shift) in seen.items() if split_core is not None else ():
-            row, start = min(variants[variant])
-            yield row, start + shift, start + shift + window, b"%d %d %b" % (split_core, *outside)
+                    repeated[first].append(first[1] - outside[0])
+        for outside, variant in seen.items() if split_rank is not None else ():
+            row, start = holders[variant][0]
+            start += variant[1] - outside[0]
+            yield row, start, start + window, b"%d %d %b" % (split_rank, *outside)
     for variant, shifts in repeated.items():
         if shifts:
             first, end = min(shifts), max(shifts) + window
-            yield from ((row, start + first, start + end, None) for row, start in variants[variant])
+            yield from ((row, start + first, start + end, None) for row, start in holders[variant])
 
 
-def _cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for row, (value, repeats) in enumerate(zip(batch["text"], batch["repeats"])):
@@ -229,11 +177,17 @@ def _cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             starts, ends = _merged(*repeats.values.flatten()) if repeats.is_valid else ([], [])
             kept = b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
             rows.append((row, len(text), list(zip(starts, ends)), kept))
-        yield batch, rows
+        yield _keyed(batch, rows, _CUTS)
 
 
-def _merged(starts: pa.Array, ends: pa.Array) -> tuple[list[int], list[int]]:
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], list[int]]:
     """The maximal runs of bytes that some spans cover."""
     starts, ends = np.sort(starts), np.sort(ends)
     has_gap = starts[1:] > ends[:-1]
     return starts[np.append(True, has_gap)].tolist(), ends[np.append(has_gap, True)].tolist()
+
+
+def _keyed(source: pa.RecordBatch | pa.Table, rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Tuples as a batch. The first value of each is the row of `source` that has its `key`."""
+    made = batch_of(rows, schema.set(0, pa.field("row", pa.int64())))
+    return made.set_column(0, "key", pa.table(source)["key"].take(made["row"]).combine_chunks())
