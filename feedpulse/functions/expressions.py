@@ -21,20 +21,12 @@ def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once and pass it to `body`.
-
-    Spark shares no subexpressions inside lambdas and conditions, so a value used there would be
-    computed again for every use. Folding an empty array hands the start value straight to the
-    finishing function, which is the cheapest way to give it a name.
-    """
-    return F.aggregate(F.array(), value, lambda start, _: start, body)
-
-
 def in_steps(steps: Mapping[str, str], result: str) -> str:
     """SQL for `result`, which may use the named SQL `steps`.
 
-    As with `let`, each step is evaluated once. It may use the steps before it.
+    Each step is evaluated once, and may use the steps before it. Spark shares no subexpressions
+    inside lambdas and conditions, but folding an empty array hands the start value straight to
+    the finishing function, which is the cheapest way to give it a name.
     """
     for name, step in reversed(steps.items()):
         result = f"aggregate(array(), {step}, (start, _) -> start, {name} -> {result})"

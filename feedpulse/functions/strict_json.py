@@ -2,15 +2,35 @@
 
 Left alone, Spark's JSON functions accept single quotes, ignore whatever follows the first value
 and turn numbers into strings. A feed needs the opposite, so that broken messages are set aside.
+
+The checks take and return SQL. Spark's parser also refuses valid JSON that nests 1,000 deep or has
+a number of 1,000 digits or a key of 50,000 characters. Only such texts take a slower way.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.functions.expressions import in_steps, quoted, sql_string
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Turns a layout into SQL that parses one value of a JSON text in that layout.
+_Parse = Callable[[str], str]
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+# What stays clear of the parser's limits on numbers and nesting, and of that on keys.
+_SAFE_SIZE = 400
+_SAFE_KEY_LENGTH = 10_000
+
+# The grammar of RFC 8259. In a flat container, strings are empty and other values are 0.
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null"
+_VALUE = rf'{_SPACE}(?:0|""){_SPACE}'
+_MEMBER = rf'{_SPACE}""{_SPACE}:{_VALUE}'
+_FLAT = rf"\[(?:{_VALUE}(?:,{_VALUE})*+|{_SPACE})\]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}}"
 
 
 def utf8_text(payload: Column | str) -> Column:
@@ -18,39 +38,89 @@ def utf8_text(payload: Column | str) -> Column:
     return F.try_validate_utf8(payload)
 
 
-def is_json(text: Column) -> Column:
+def is_json(text: str) -> str:
     """Whether `text` is exactly one JSON value by RFC 8259; false for null.
 
     The text is parsed as the first element of an array that ends in the text's own hash. The
     hash comes out as the second element only if the parser consumed one value and nothing else.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    return F.get(F.from_json(sealed, "array<string>", _STRICT), 1).eqNullSafe(seal)
+    seal = f"string(xxhash64({text}))"
+    elements = f"from_json(concat('[', {text}, ',', {seal}, ']'), 'array<string>', {_STRICT})"
+    is_oversized = f"if(octet_length({text}) > {2 * _SAFE_SIZE}, {_folds_up(text)}, false)"
+    return f"(get({elements}, 1) <=> {seal} OR {is_oversized})"
 
 
-def is_object(json_text: Column) -> Column:
+def is_object(json_text: str) -> str:
     """Whether valid JSON text is an object."""
-    return json_text.startswith("{") | json_text.rlike(r"\A\s+\{")
+    return rf"(startswith({json_text}, '{{') OR {json_text} RLIKE r'\A\s+\{{')"
 
 
-def has_key(object_text: Column, key: str) -> Column:
+def has_key(object_text: str, key: str) -> str:
     """Whether a valid JSON object has `key`, a plain word, at its top level, whatever its value."""
     # The keys are only listed if the word occurs, or if escapes might spell it.
-    may_hold_key = object_text.contains(f'"{key}"') | object_text.contains("\\u")
-    return may_hold_key & F.array_contains(F.json_object_keys(object_text), key)
+    may_hold_key = rf"""contains({object_text}, '"{key}"') OR contains({object_text}, r'\u')"""
+    keys = f"json_object_keys({_within_limits(object_text)})"
+    return f"(({may_hold_key}) AND array_contains({keys}, '{key}'))"
 
 
-def read_fields(column: str, fields: str) -> Column:
+def last_integer(object_text: str, *path: str) -> str:
+    """The 64-bit integer at `path`, where at each level only the last of repeated keys counts."""
+    # A typed read keeps an earlier object if the last value is none, and a raw read unquotes.
+    layout, raw = "bigint", "document"
+    for outer, inner in zip(path, reversed(path)):
+        layout = f"struct<{quoted(inner)}: {layout}>"
+        raw = f"from_json({raw}, '{quoted(outer)} string').{quoted(outer)}"
+    typed = ".".join([_read("document", T.DataType.fromDDL(layout)), *map(quoted, path)])
+    steps = {"document": _within_limits(object_text), "number": typed}
+    return in_steps(steps, f"if(try_cast({raw} AS bigint) = number, number, NULL)")
+
+
+def read_fields(column: str, fields: str, variant: str | None = None) -> Column:
     """Read the fields named in the DDL `fields` from the valid JSON objects in `column`.
 
     A value that is absent, null or of another JSON type is null and leaves its neighbours
     intact. Nothing is coerced: `"7"` and `7.0` are no bigint, and `7` is no string. The types
-    may be bigint, double, boolean, string, variant, and structs and arrays of those.
+    may be bigint, double, boolean, string, variant, and structs and arrays of those. Where the
+    column `variant` holds the object already parsed, the text is not needed.
     """
-    schema = T.StructType.fromDDL(fields)
-    untyped = f"from_json({quoted(column)}, {sql_string(_untyped(schema))})"
-    return F.expr(in_steps({"untyped": untyped}, _typed("untyped", schema)))
+    text, schema = _within_limits(quoted(column)), T.StructType.fromDDL(fields)
+    return F.expr(_read(text, schema, variant and quoted(variant)))
+
+
+def _folds_up(text: str) -> str:
+    """Whether one value is left after replacing flat containers by 0 for as long as there are any."""
+    flat, whole = sql_string(_FLAT), sql_string(rf"\A{_VALUE}\z")
+    bare = f"""regexp_replace({text}, {sql_string(_STRING)}, '""')"""
+    fold = f"""CASE WHEN rest RLIKE {flat} THEN regexp_replace(rest, {flat}, '0')
+        WHEN rest RLIKE {whole} THEN '0' END"""
+    folded = f"aggregate(sequence(0, length(outline) DIV 2), outline, (rest, turn) -> {fold})"
+    outline = f"regexp_replace({bare}, {sql_string(_SCALAR)}, '0')"
+    return in_steps({"outline": outline}, f"{folded} <=> '0'")
+
+
+def _within_limits(object_text: str) -> str:
+    """A valid object, cut down if the parser refuses it. No 64-bit integer or string is changed."""
+    token = sql_string(rf'{_STRING}(?:{_SPACE}:)?|[\[\]{{}}]|[^"\[\]{{}}]++')
+    shortened = rf"""CASE WHEN NOT startswith(token, '"')
+            THEN regexp_replace(token, r'(\d{{{_SAFE_SIZE // 2}}})\d+', '$1')
+        WHEN endswith(token, ':') AND length(token) > {_SAFE_KEY_LENGTH} THEN '"":' ELSE token END"""
+    outside = "seen.depth - int(token IN (']', '}'))"
+    cut_down = f"""aggregate(
+        regexp_extract_all({object_text}, {token}, 0), named_struct('depth', 0, 'kept', ''),
+        (seen, token) -> named_struct('depth', {outside} + int(token IN ('[', '{{')),
+            'kept', if({outside} > {_SAFE_SIZE}, seen.kept, concat(seen.kept, {shortened})))).kept"""
+    is_long = f"octet_length({object_text}) > {2 * _SAFE_SIZE}"
+    return f"if({is_long} AND json_object_keys({object_text}) IS NULL, {cut_down}, {object_text})"
+
+
+def _read(text: str, schema: T.StructType, variant: str | None = None) -> str:
+    def parsed_as(layout: str) -> str:
+        return f"from_json({text}, {sql_string(layout)})"
+
+    untyped = parsed_as(_untyped(schema))
+    if variant:
+        untyped = f"if({variant} IS NULL, {untyped}, try_cast({variant} AS {_untyped(schema)}))"
+    return in_steps({"untyped": untyped}, _typed("untyped", schema, parsed_as))
 
 
 def _untyped(data_type: T.DataType) -> str:
@@ -60,18 +130,26 @@ def _untyped(data_type: T.DataType) -> str:
     return f"struct<{', '.join(f'{quoted(f.name)}: {_untyped(f.dataType)}' for f in data_type)}>"
 
 
-def _typed(value: str, data_type: T.DataType) -> str:
+def _typed(value: str, data_type: T.DataType, parsed_as: _Parse | None = None) -> str:
+    """`value` as `data_type`. `parsed_as` reads the same value from the text in another layout."""
     name = data_type.simpleString()
     match data_type:
         case T.StructType():
-            fields = [
-                f"{sql_string(f.name)}, {_typed(f'{value}.{quoted(f.name)}', f.dataType)}"
-                for f in data_type
-            ]
+            fields = []
+            for field in data_type:
+                key = quoted(field.name)
+                member = _typed(f"{value}.{key}", field.dataType, parsed_as and _at(parsed_as, key))
+                fields.append(f"{sql_string(field.name)}, {member}")
             return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
         case T.ArrayType(elementType=element_type):
             element = _typed(f"try_cast(element AS {_untyped(element_type)})", element_type)
-            return f"transform(try_cast({value} AS array<variant>), element -> {element})"
+            at_once = f"transform(try_cast({value} AS array<variant>), element -> {element})"
+            if not (parsed_as and isinstance(element_type, T.StructType)):
+                return at_once
+            # A variant refuses a repeated key anywhere in it, so such objects are read one by one.
+            element = f"if(startswith(element, '{{'), {_read('element', element_type)}, NULL)"
+            one_by_one = f"transform({parsed_as('array<string>')}, element -> {element})"
+            return f"coalesce({at_once}, {one_by_one})"
         case T.LongType() | T.StringType() | T.BooleanType():
             return f"if(schema_of_variant({value}) = '{name.upper()}', {value}::{name}, NULL)"
         case T.DoubleType():
@@ -80,3 +158,7 @@ def _typed(value: str, data_type: T.DataType) -> str:
         case T.VariantType():
             return value
     raise ValueError(f"JSON has no values of type {name}")
+
+
+def _at(parsed_as: _Parse, key: str) -> _Parse:
+    return lambda layout: f"{parsed_as(f'struct<{key}: {layout}>')}.{key}"

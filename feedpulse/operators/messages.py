@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
-from feedpulse.functions.expressions import let, with_fields
-from feedpulse.functions.strict_json import has_key, is_json, is_object, read_fields, utf8_text
+from feedpulse.functions.expressions import in_steps, quoted, with_fields
+from feedpulse.functions.strict_json import has_key, is_json, is_object, last_integer, read_fields
 
 KEPT = "kept"
 NOTICE = "notice"
@@ -16,29 +16,21 @@ REJECT_KINDS = (MALFORMED, NON_OBJECT)
 # The feed announces that it withheld posts with an object that has this top-level key.
 NOTICE_KEY = "limit"
 
-
-def message_kind(message: Column, strict: bool = False) -> Column:
-    """`MALFORMED`, `NON_OBJECT`, `NOTICE` or `KEPT`. If `strict`, malformed text fails the job."""
-    malformed = F.lit(MALFORMED)
-    if strict:
-        malformed = F.raise_error(F.concat_ws(" ", F.lit("Malformed message:"), message))
-    return (
-        F.when(~is_json(message), malformed)
-        .when(~is_object(message), NON_OBJECT)
-        .when(has_key(message, NOTICE_KEY), NOTICE)
-        .otherwise(KEPT)
-    )
+# An object with this top-level key asks for the post at its `status.id` to be removed.
+DELETION_KEY = "delete"
 
 
 def classify(lines: DataFrame, column: str = "message", strict: bool = False) -> DataFrame:
-    """Add the `kind` of the message in `column`."""
-    return with_fields(lines, F.struct(message_kind(F.col(column), strict).alias("kind")))
+    """Add the `kind` of the message in `column`: `MALFORMED`, `NON_OBJECT`, `NOTICE` or `KEPT`.
+
+    If `strict`, malformed text fails the job.
+    """
+    return _with_kind(lines, quoted(column), strict)
 
 
 def classify_records(records: DataFrame, strict: bool = False) -> DataFrame:
     """Add the `kind` of each record's payload. No payload or invalid UTF-8 is malformed."""
-    kind = let(utf8_text("payload"), lambda message: message_kind(message, strict))
-    return with_fields(records, F.struct(kind.alias("kind")))
+    return _with_kind(records, "try_validate_utf8(payload)", strict)
 
 
 def is_kept() -> Column:
@@ -76,6 +68,14 @@ def parse_records(records: DataFrame, fields: str = schemas.MESSAGE_FIELDS) -> D
     return parse(classify_records(records).withColumns(contents), fields=fields)
 
 
+def mark_deletions(parsed: DataFrame) -> DataFrame:
+    """Add whether a `message` `is_deletion`, and the `deleted_id` if it names one."""
+    is_deletion = f"{has_key('message', DELETION_KEY)} <=> true"
+    named = last_integer("message", DELETION_KEY, "status", "id")
+    fields = f"named_struct('is_deletion', asks, 'deleted_id', if(asks, {named}, NULL))"
+    return with_fields(parsed, F.expr(in_steps({"asks": is_deletion}, fields)))
+
+
 def volume(payload: str = "payload") -> list[Column]:
     """Aggregates `n_messages` and `n_bytes`; a null payload has no bytes."""
     n_bytes = F.coalesce(F.sum(F.octet_length(payload)), F.lit(0))
@@ -89,3 +89,11 @@ def outcomes() -> list[Column]:
         F.count_if(F.col("kind") == NOTICE).alias("n_notices"),
         F.count_if(is_reject()).alias("n_rejects"),
     ]
+
+
+def _with_kind(frame: DataFrame, text: str, strict: bool) -> DataFrame:
+    failure = "raise_error(concat_ws(' ', 'Malformed message:', candidate))"
+    kind = f"""CASE WHEN NOT {is_json("candidate")} THEN {failure if strict else repr(MALFORMED)}
+        WHEN NOT {is_object("candidate")} THEN '{NON_OBJECT}'
+        WHEN {has_key("candidate", NOTICE_KEY)} THEN '{NOTICE}' ELSE '{KEPT}' END"""
+    return with_fields(frame, F.expr(f"named_struct('kind', {in_steps({'candidate': text}, kind)})"))

@@ -1,5 +1,7 @@
 """Positions in topics: where partitions end, what lies at the end and who lags behind it."""
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,15 +44,13 @@ def tail(records: DataFrame, rewind: int = DEFAULT_REWIND) -> DataFrame:
 
 def readable(records: DataFrame) -> DataFrame:
     """Records for a person to look at. Undecodable bytes become null; no record is dropped."""
-    message = utf8_text("payload")
     return records.select(
         *PARTITION,
         "msg_offset",
         "msg_ts",
         utf8_text("msg_key").alias("key_text"),
-        message.alias("message"),
-        is_json(message).alias("is_json"),
-    )
+        utf8_text("payload").alias("message"),
+    ).withColumn("is_json", F.expr(is_json("message")))
 
 
 def committed_positions(commits: DataFrame) -> DataFrame:
@@ -59,6 +59,36 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy("group_name", *PARTITION).agg(newest.alias("next_offset"))
 
 
+def starts_by_topic(positions: DataFrame) -> dict[str, dict[int, int]]:
+    """`positions`, one row per partition, as the starts to give to each topic."""
+    rows = collect_if_small(positions.select(*PARTITION, "next_offset"))
+    if rows is None:
+        raise ValueError("There are more partitions than a source can be told to seek in")
+    starts: dict[str, dict[int, int]] = {}
+    for topic, partition_id, next_offset in zip(*rows.to_pydict().values()):
+        starts.setdefault(topic, {})[partition_id] = next_offset
+    return starts
+
+
+def with_batch_numbers(
+    backlog: DataFrame, batch_offsets: int | None = None, n_batches: int = 10
+) -> DataFrame:
+    """Add a `batch_no` from 1 that rises every `batch_offsets` after each partition's first record.
+
+    Without that size, it is chosen so that the partition with the widest span takes `n_batches`.
+    """
+    ranges = end_offsets(backlog).selectExpr(
+        *PARTITION, "first_offset", "end_offset - first_offset AS span"
+    )
+    ranges = broadcast_if_small(ranges)
+    if batch_offsets is None:
+        batch_offsets = math.ceil((ranges.agg(F.max("span")).first()[0] or 1) / n_batches)
+    if batch_offsets < 1:
+        raise ValueError("A batch spans at least one offset")
+    number = F.expr(f"int(1 + (msg_offset - first_offset) DIV {batch_offsets})")
+    return backlog.join(ranges, PARTITION).select(*backlog.columns, number.alias("batch_no"))
+
+
 def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The records at or after their partition's `next_offset`; all where there is none."""
     starts = broadcast_if_small(positions.select(*PARTITION, "next_offset"))

@@ -42,12 +42,6 @@ class Points:
         """Other rows with the same `source` column, such as a filtered or cached `frame`."""
         return replace(self, frame=frame)
 
-    def with_vectors(self) -> DataFrame:
-        """The rows with their `vector` as an array of doubles."""
-        if self.source == "vector":
-            return self.frame
-        return self.derive(lambda matrix: [matrices.to_lists(matrix)], "vector array<double>")
-
     def derive(self, compute: Callable[[np.ndarray], Sequence], fields: str) -> DataFrame:
         """Add the columns in the DDL `fields`; `compute` gives their values for a batch."""
         to_matrix, names = self.to_matrix, StructType.fromDDL(fields).names

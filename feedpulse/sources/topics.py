@@ -4,6 +4,7 @@ Both kinds give records in the layout `schemas.RECORDS`, so every job runs on ei
 """
 
 import json
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -19,7 +20,17 @@ from feedpulse.sources import files
 RAW_TOPIC = "raw_feed"
 FILTERED_TOPIC = "tweet_input"
 
+# The consumer group that reads the filtered topic.
+ANALYSIS_GROUP = "analysis"
+
 _KAFKA_SCHEME = "kafka://"
+_KAFKA_EARLIEST = -2
+
+# A backlog is worked off in batches of at most this many records, unless the options differ.
+_KAFKA_BATCH_RECORDS = 10_000_000
+
+# Start positions become at most this many conditions that a Parquet scan can skip data by.
+_PUSHED_RUNS = 32
 
 
 class Topic(Protocol):
@@ -27,15 +38,21 @@ class Topic(Protocol):
 
     name: str
 
-    def read(self) -> DataFrame:
-        """The records that the topic holds now."""
+    def read(self, start: Mapping[int, int] | None = None) -> DataFrame:
+        """The records that the topic holds now, from an offset per partition.
+
+        A partition that `start` does not list is read from its beginning.
+        """
 
     def stream(self, start: Mapping[int, int] | None = None) -> DataFrame:
-        """Present and future records, from the beginning or from an offset per partition."""
+        """Likewise, present and future records."""
 
     def publish(self, records: DataFrame, delivery: str) -> None:
         """Add the payloads of `records`, without keys. `delivery` names this set of records."""
 
+    def delivered(self, delivery: str) -> DataFrame:
+        """The records of `delivery` that kept the positions which their publisher gave them."""
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -49,18 +66,14 @@ class FolderTopic:
     path: str
     name: str
 
-    def read(self) -> DataFrame:
+    def read(self, start: Mapping[int, int] | None = None) -> DataFrame:
         paths = [self.path] if files.exists(self.spark, self.path) else []
-        return self._own(files.read_files(self.spark, paths, schemas.RECORDS))
+        return self._own(files.read_files(self.spark, paths, schemas.RECORDS), start)
 
     def stream(self, start: Mapping[int, int] | None = None) -> DataFrame:
         if not files.exists(self.spark, self.path):
             files.make_folder(self.spark, self.path)
-        records = self._own(files.stream_files(self.spark, self.path, schemas.RECORDS))
-        if not start:
-            return records
-        start_of = constant_lookup({str(key): offset for key, offset in start.items()}, "bigint")
-        return records.where(f"msg_offset >= coalesce({start_of('string(partition_id)')}, 0)")
+        return self._own(files.stream_files(self.spark, self.path, schemas.RECORDS), start)
 
     def publish(self, records: DataFrame, delivery: str) -> None:
         keyless = records.select(
@@ -73,8 +86,12 @@ class FolderTopic:
         )
         files.write_once(keyless, f"{self.path}/{delivery}")
 
-    def _own(self, records: DataFrame) -> DataFrame:
-        return records.where(F.col("topic") == self.name)
+    def delivered(self, delivery: str) -> DataFrame:
+        return files.read_files(self.spark, f"{self.path}/{delivery}", schemas.RECORDS)
+
+    def _own(self, records: DataFrame, start: Mapping[int, int] | None) -> DataFrame:
+        own = records.where(F.col("topic") == self.name)
+        return own.where(_at_or_after(start)) if start else own
 
 
 @dataclass(frozen=True)
@@ -90,22 +107,40 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
 
-    def read(self) -> DataFrame:
-        return self._records(self.spark.read, {"subscribe": self.name})
+    def read(self, start: Mapping[int, int] | None = None) -> DataFrame:
+        return self._records(self.spark.read, self._position(start))
 
     def stream(self, start: Mapping[int, int] | None = None) -> DataFrame:
-        position = {"subscribe": self.name, "startingOffsets": "earliest"}
-        if start:
-            position = {
-                "assign": json.dumps({self.name: sorted(start)}),
-                "startingOffsets": json.dumps({self.name: dict(start)}),
-            }
-        return self._records(self.spark.readStream, position)
+        limit = {"maxOffsetsPerTrigger": str(_KAFKA_BATCH_RECORDS)}
+        return self._records(self.spark.readStream, self._position(start) | limit)
+
+    def partitions(self) -> list[int]:
+        """The topic's partitions, as the client that comes with the connector lists them."""
+        given = {key: value for key, value in self._connection().items() if key.startswith("kafka.")}
+        settings = {key.removeprefix("kafka."): value for key, value in given.items()}
+        kafka = self.spark._jvm.org.apache.kafka
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        consumer = kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)
+        try:
+            return sorted(each.partition() for each in consumer.partitionsFor(self.name))
+        finally:
+            consumer.close()
 
     def publish(self, records: DataFrame, delivery: str) -> None:
         writer = records.select(F.col("payload").alias("value")).write.format(self.connector)
         writer.save(mode="append", topic=self.name, **self._connection())
 
+    def delivered(self, delivery: str) -> DataFrame:
+        return files.read_files(self.spark, [], schemas.RECORDS)
+
+    def _position(self, start: Mapping[int, int] | None) -> dict[str, str]:
+        # The connector wants an offset for every partition. Subscribing also finds later ones.
+        offsets = "earliest"
+        if start:
+            each = {number: start.get(number, _KAFKA_EARLIEST) for number in self.partitions()}
+            offsets = json.dumps({self.name: each})
+        return {"subscribe": self.name, "startingOffsets": offsets}
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
@@ -127,3 +162,22 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     if address.startswith(_KAFKA_SCHEME):
         return KafkaTopic(spark, place.removeprefix(_KAFKA_SCHEME), name)
     return FolderTopic(spark, address, name)
+
+
+def _at_or_after(start: Mapping[int, int]) -> str:
+    """SQL for the records from `start` on, in a form that reaches the scan.
+
+    With very many partitions, neighbours share the lowest of their offsets in that form, and a
+    lookup decides exactly.
+    """
+    listed = sorted(start)
+    size = math.ceil(len(listed) / _PUSHED_RUNS)
+    cases = [f"partition_id NOT IN ({', '.join(map(str, listed))})"]
+    for run in (listed[first : first + size] for first in range(0, len(listed), size)):
+        lowest = min(map(start.get, run))
+        cases.append(f"partition_id BETWEEN {run[0]} AND {run[-1]} AND msg_offset >= {lowest}")
+    pushed = " OR ".join(reversed(cases))
+    if size == 1:
+        return pushed
+    start_of = constant_lookup({str(key): offset for key, offset in start.items()}, "bigint")
+    return f"({pushed}) AND msg_offset >= coalesce({start_of('string(partition_id)')}, 0)"

@@ -60,6 +60,25 @@ def test_any_line_is_classified_like_a_strict_parser_would(spark, lines):
     assert_kinds(spark, lines)
 
 
+def test_valid_json_beyond_the_limits_of_the_parser_is_kept_and_read(spark):
+    deep, number = '[{"a":' * 600 + "null" + "}]" * 600, "1" * 1001
+    members = [f'"n":{number}', f'"n": {deep}', f'"{"k" * 50_001}" :-0.5e+3']
+    kept = [f'{{{member},"id":7,"text":"limit: {number}]"}}' for member in members]
+    notices = [f'{{{member},"limit":1}}' for member in members]
+    flaws = ["01", "1 2", '"\t"', '"\\x"', "[}", "", "tru", "{1:2}", "0]", "\f0"]
+    assert_kinds(spark, [*kept, *notices, deep, number, *(f"[{number},{each}]" for each in flaws)])
+    objects = texts(spark, kept, "message")
+    assert rows_of(messages.parse(objects).select("id", "text")) == [(7, f"limit: {number}]")] * 3
+    assert schema_inference.field_counts(objects).count() == 1205
+
+
+def test_a_repeated_key_in_one_element_leaves_the_array_readable(spark):
+    line = '{"e":{"tags":[{"text":"A","i":1,"i":2},7,{"text":"B"},{"text":7}]}}'
+    fields = "e struct<tags: array<struct<text: string>>>"
+    parsed = messages.parse(texts(spark, [line, '{"e":{"tags":{}}}'], "message"), fields=fields)
+    assert rows_of(parsed.select("row_id", "e.tags.text")) == [(0, ["A", None, "B", None]), (1, None)]
+
+
 def test_payloads_must_be_valid_utf8(spark):
     # Cut off, overlong, a lone surrogate and beyond the last code point.
     broken = [b"\xc3", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80"]
