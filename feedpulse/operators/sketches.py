@@ -1,7 +1,9 @@
 """Estimates from summaries of bounded size: distinct counts, quantiles and frequent keys."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,26 +89,43 @@ def histogram_quantiles(
     )
 
 
+def frequent_per_task(keys: DataFrame, size: int) -> DataFrame:
+    """Each task's Misra-Gries summary of `key`: up to `size` counts, and its total under null."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, counts, n_rows = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+        for batch in batches:
+            held, slots = np.unique(np.append(held, batch["key"]), return_inverse=True)
+            counts = np.bincount(slots, np.append(counts, np.ones(len(batch)))).astype(np.int64)
+            if len(counts) > size:
+                counts -= np.partition(counts, -size - 1)[-size - 1]
+            held, counts, n_rows = held[counts > 0], counts[counts > 0], n_rows + len(batch)
+        with_total = pa.array([*held, None], pa.int64())
+        yield pa.record_batch({"count": np.append(counts, n_rows), "key": with_total})
+
+    return keys.select("key").mapInArrow(summarize, "count bigint, key bigint")
+
+
 def add_to_frequent(summary: DataFrame, keys: DataFrame, size: int) -> DataFrame:
     """A `FREQUENT_SUMMARY` row that covers `summary`, which may be empty, and the rows of `keys`.
 
     This is the mergeable Misra-Gries summary (Agarwal et al., "Mergeable Summaries", 2012): keep
-    the `size` highest counts, less the next highest. However the input is cut into batches, a
-    count is never too high and is too low by at most `n_total / (size + 1)`.
+    the `size` highest counts, less the next highest. However the input is cut into tasks and
+    batches, a count is never too high and is too low by at most `n_total / (size + 1)`.
     """
-    entries = keys.select(F.lit(1).cast("bigint").alias("count"), "key")
-    entries = entries.unionByName(summary.select(F.inline("counters")))
+    earlier = summary.select(F.inline("counters")).union(summary.select("n_total", F.lit(None)))
     highest = (
-        entries.groupBy("key")
+        frequent_per_task(keys, size)
+        .union(earlier)
+        .groupBy("key")
         .agg(F.sum("count").alias("count"))
         .orderBy(F.desc("count"), "key")
-        .limit(size + 1)
-        .select(F.struct("count", "key").alias("counter"))
+        .limit(size + 2)
     )
-    sizes = keys.agg(F.count("*").alias("n_total")).unionByName(summary.select("n_total"))
-    merged = highest.unionByName(sizes, allowMissingColumns=True).agg(
-        F.sum("n_total").alias("n_total"),
-        F.sort_array(F.collect_list("counter"), asc=False).alias("counters"),
+    counter = F.when(F.col("key").isNotNull(), F.struct("count", "key"))
+    merged = highest.agg(
+        F.zeroifnull(F.max("count")).alias("n_total"),
+        F.sort_array(F.collect_list(counter), asc=False).alias("counters"),
     )
     cut = F.zeroifnull(F.get("counters", size)["count"])
     reduced = F.transform(

@@ -83,3 +83,11 @@ def test_viral_originals(spark, week):
     for orig_id, n_estimated, n_total in result:
         assert n_total == total and counts[orig_id] >= 0.003 * total
         assert abs(n_estimated - counts[orig_id]) <= 0.001 * total
+
+
+def test_a_task_hands_on_a_bounded_number_of_counters(spark):
+    keys = spark.range(0, 60_000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    counters = sketches.frequent_per_task(keys, 20).collect()
+    assert len(counters) <= 2 * 21
+    assert sum(count for count, key in counters if key is None) == 60_000
+    assert 20_000 - 60_000 / 21 <= sum(count for count, key in counters if key == -1) <= 20_000
