@@ -11,8 +11,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedpulse import schemas
-from feedpulse.jobs.engagement import EngagementTables, ScoredEngagementTables
+from feedpulse.jobs.engagement import (
+    DocumentEngagementTables,
+    EngagementTables,
+    ScoredEngagementTables,
+)
 from feedpulse.jobs.ingest import Ingest, dump_to_engagement
 from feedpulse.operators import offsets
 from feedpulse.operators.clustering import (
@@ -26,12 +29,18 @@ from feedpulse.operators.sentiment import Lexicon
 from feedpulse.plans.catalog import named_queries
 from feedpulse.scratch import scratch_folder
 from feedpulse.session import build_session
-from feedpulse.sources.documents import Collection, ExternalCollection
+from feedpulse.sources.documents import (
+    Collection,
+    DocumentStore,
+    ExternalCollection,
+    JsonCollection,
+)
 from feedpulse.sources.dumps import stream_dump
+from feedpulse.sources.lexicons import read_modifiers, read_valences
 from feedpulse.sources.tables import read_current
-from feedpulse.sources.topics import open_topic
+from feedpulse.sources.topics import ANALYSIS_GROUP, open_topic
 from feedpulse.sources.word_vectors import read_word_vectors
-from feedpulse.streaming.clusters import OnlineKMeans, TopicSentiment
+from feedpulse.streaming.clusters import BacklogSentiment, OnlineKMeans, TopicSentiment
 from feedpulse.streaming.ingest import Loader, Relay
 from feedpulse.streaming.job import LIVE_INTERVAL, StreamJob, print_stream
 from feedpulse.streaming.monitoring import MessageCounts
@@ -51,6 +60,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.run is analyze and args.mode == TOPIC_SENTIMENT_MODE and not args.vectors:
         parser.error(f"mode {TOPIC_SENTIMENT_MODE} needs --vectors")
+    if args.run is analyze and args.batch_size and (args.follow or args.mode == ENRICHMENT_MODE):
+        parser.error(f"--batch-size is for mode {TOPIC_SENTIMENT_MODE} without --follow")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("feedpulse").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(), args)
@@ -79,28 +90,29 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 
 def analyze(spark: SparkSession, args: Arguments) -> None:
     """Mode 0: cluster posts online and report sentiment per cluster. Mode 1: score and store."""
-    lexicon = _lexicon(spark, args)
+    lexicon, topic, start = _lexicon(spark, args), open_topic(spark, args.topic), None
+    if args.commits:
+        commits = spark.read.parquet(args.commits)
+        positions = offsets.committed_positions(commits.where(commits.group_name == args.group))
+        start = offsets.starts_by_topic(positions).get(topic.name)
+    if args.batch_size:
+        backlog = BacklogSentiment(spark, args.folder, _clustering(spark, args), lexicon, args.group)
+        backlog.catch_up(topic.read(start), args.batch_size)
+        return
     if args.mode == TOPIC_SENTIMENT_MODE:
-        vectors = WordVectors(read_word_vectors(spark, args.vectors))
-        if args.start_model:
-            start = ClusterModel.from_table(read_current(spark, args.start_model))
-        else:
-            start = ClusterModel.random(vectors.width, args.clusters, seed=args.seed)
-        job = TopicSentiment(spark, args.folder, OnlineKMeans(vectors, start, args.decay), lexicon)
+        job = TopicSentiment(spark, args.folder, _clustering(spark, args), lexicon)
     else:
-        mirror = ExternalCollection.mongodb(spark, *args.mongodb) if args.mongodb else None
-        job = Enrichment(spark, args.folder, lexicon, mirror)
-    _drive(job, open_topic(spark, args.topic).stream(), args)
+        job = Enrichment(spark, args.folder, lexicon, _document_store(spark, args))
+    _drive(job, topic.stream(start), args)
 
 
 def engagement(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the engagement tables from stored tweets or posts, and answer the four questions."""
-    if args.mongodb:
-        collection = ExternalCollection.mongodb(spark, *args.mongodb)
-        stored = collection.read(f"{schemas.MESSAGE_FIELDS}, {schemas.SHARES}")
+    if store := _document_store(spark, args):
+        stored, kind = store.read(), DocumentEngagementTables
     else:
         stored = spark.read.parquet(args.posts)
-    kind = EngagementTables if "row_id" in stored.columns else ScoredEngagementTables
+        kind = EngagementTables if "row_id" in stored.columns else ScoredEngagementTables
     tables = kind(spark, args.folder)
     tables.rebuild(stored)
     _show_answers(tables, args)
@@ -122,9 +134,9 @@ def tail(spark: SparkSession, args: Arguments) -> None:
     """Show the last records of each partition of a topic."""
     topic = open_topic(spark, args.topic)
     if args.follow:
-        start = dict(offsets.rewound(topic.read(), args.number).drop("topic").collect())
+        start = offsets.starts_by_topic(offsets.rewound(topic.read(), args.number)).get(topic.name)
         records, checkpoint = offsets.readable(topic.stream(start)), scratch_folder(spark, "tail")
-        print_stream(records, checkpoint, args.rows, args.follow).awaitTermination()
+        print_stream(records, checkpoint, args.follow).awaitTermination()
     else:
         records = offsets.readable(offsets.tail(topic.read(), args.number))
         _show(records.orderBy("partition_id", "msg_offset"), args)
@@ -149,7 +161,22 @@ def _drive(job: StreamJob, stream: DataFrame, args: Arguments) -> None:
 
 
 def _lexicon(spark: SparkSession, args: Arguments) -> Lexicon:
-    return Lexicon(spark.read.parquet(args.lexicon), spark.read.parquet(args.modifiers))
+    return Lexicon(read_valences(spark, args.lexicon), read_modifiers(spark, args.modifiers))
+
+
+def _clustering(spark: SparkSession, args: Arguments) -> OnlineKMeans:
+    vectors = WordVectors(read_word_vectors(spark, args.vectors))
+    if args.start_model:
+        start = ClusterModel.from_table(read_current(spark, args.start_model))
+    else:
+        start = ClusterModel.random(vectors.width, args.clusters, seed=args.seed)
+    return OnlineKMeans(vectors, start, args.decay)
+
+
+def _document_store(spark: SparkSession, args: Arguments) -> DocumentStore | None:
+    if args.mongodb:
+        return ExternalCollection.mongodb(spark, *args.mongodb)
+    return JsonCollection(spark, args.documents) if args.documents else None
 
 
 def _show(result: DataFrame, args: Arguments) -> None:
@@ -176,8 +203,9 @@ def _parser() -> argparse.ArgumentParser:
         metavar="INTERVAL",
         help=f"run until stopped, with a batch every INTERVAL ({LIVE_INTERVAL} if left out)",
     )
-    scored.add_argument("--lexicon", required=True, help="Parquet table of word, valence")
-    scored.add_argument("--modifiers", required=True, help="Parquet table of word, kind")
+    word_list = "Parquet table or .tsv file of word, {}; by default a small English one"
+    scored.add_argument("--lexicon", help=word_list.format("valence"))
+    scored.add_argument("--modifiers", help=word_list.format("kind"))
 
     def command(run: Callable, operands: str, *options) -> argparse.ArgumentParser:
         name, summary = run.__name__.replace("_", "-"), inspect.getdoc(run)
@@ -202,16 +230,21 @@ def _parser() -> argparse.ArgumentParser:
     option = command(analyze, "", stored, live, scored).add_argument
     option("mode", type=int, choices=(TOPIC_SENTIMENT_MODE, ENRICHMENT_MODE))
     option("topic")
+    option("--commits", help="a Parquet table of commits, to start where --group stopped")
+    option("--group", default=ANALYSIS_GROUP, help="the consumer group in --commits")
+    option("--batch-size", type=int, help="mode 0: offsets per partition in a batch of the backlog")
     option("--vectors", help="mode 0: Parquet table of word, vector, or a saved Word2Vec model")
     option("--start-model", help="mode 0: a saved model to start from instead of random centers")
     option("--clusters", type=int, default=DEFAULT_CLUSTERS, help="mode 0: random centers")
     option("--seed", type=int, default=DEFAULT_SEED, help="mode 0: for the random centers")
     option("--decay", type=float, default=DEFAULT_DECAY, help="mode 0: weight kept per batch")
     option("--mongodb", **_MONGODB, help="mode 1: a collection that also gets the posts")
+    option("--documents", help="mode 1: instead, a folder that gets them as JSON lines")
 
     source = command(engagement, "", stored).add_mutually_exclusive_group(required=True)
     source.add_argument("posts", nargs="?", help="a Parquet table of tweets or of scored posts")
     source.add_argument("--mongodb", **_MONGODB, help="a collection of scored posts")
+    source.add_argument("--documents", help="a folder of scored posts as JSON lines")
 
     command(run_all, "dump", stored, scored)
     command(count, "topic", stored, live)

@@ -1,6 +1,7 @@
 """The engagement tables: rebuilt in full, or merged a day at a time."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from feedpulse.operators import engagement
 from feedpulse.operators.engagement import LATEST, OBSERVATION
 from feedpulse.operators.relational import broadcast_if_small
 from feedpulse.scratch import stored
+from feedpulse.session import side_by_side
 from feedpulse.sources.tables import OutputTable, UpsertTable
 
 
@@ -21,8 +23,10 @@ class EngagementTables:
     observation_layout = f"row_id bigint, {OBSERVATION}"
     latest_layout = LATEST
     carried: Sequence[str] = ("row_id",)
+    carried_to_latest: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.folder = folder
         self.observations = OutputTable(spark, f"{folder}/observations", self.observation_layout)
         self.latest = OutputTable(spark, f"{folder}/latest", self.latest_layout)
@@ -38,7 +42,8 @@ class EngagementTables:
     def rebuild(self, tweets: DataFrame) -> None:
         """Replace both tables."""
         observed = self.observations.replace(engagement.observations(tweets, self.carried))
-        self.latest.replace(engagement.latest(observed, *self.summaries(), ties=self.ties()))
+        choice = {"ties": self.ties(), "carry": self.carried_to_latest}
+        self.latest.replace(engagement.latest(observed, *self.summaries(), **choice))
 
     def answers(self) -> dict[str, DataFrame]:
         """The four engagement questions, answered from the tables."""
@@ -53,9 +58,11 @@ class EngagementTables:
     def save_answers(self) -> str:
         """Write the `answers` for the current tables, and return the folder that holds them."""
         folder = f"{self.folder}/answers"
-        for question, answer in self.answers().items():
-            path, layout = f"{folder}/{question}", answer.schema.simpleString()
-            OutputTable(answer.sparkSession, path, layout).replace(answer)
+
+        def save(question: str, answer: DataFrame) -> None:
+            OutputTable(self.spark, f"{folder}/{question}", answer.schema.toDDL()).replace(answer)
+
+        side_by_side(self.spark, *(partial(save, *each) for each in self.answers().items()))
         return folder
 
 
@@ -74,6 +81,22 @@ class ScoredEngagementTables(EngagementTables):
         return [F.count("*").alias("n_observations"), *means]
 
 
+class DocumentEngagementTables(EngagementTables):
+    """The tables for a document store. `latest` also tells who posted the winner, and its mood."""
+
+    _POST = f"screen_name string, {schemas.SHARES}"
+    observation_layout = f"partition_id bigint, msg_offset bigint, {_POST}, {OBSERVATION}"
+    latest_layout = f"{LATEST}, {_POST}, n_observations bigint"
+    carried = ("partition_id", "msg_offset", "user.screen_name", *SHARE_COLUMNS)
+    carried_to_latest = ("screen_name", *SHARE_COLUMNS)
+
+    def ties(self) -> list[Column]:
+        return [*engagement.content_order(), F.col("partition_id"), F.col("msg_offset")]
+
+    def summaries(self) -> list[Column]:
+        return [F.count("*").alias("n_observations")]
+
+
 class LatestStore:
     """The latest table, kept current by merging new tweets in instead of rereading the old.
 

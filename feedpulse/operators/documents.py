@@ -1,30 +1,14 @@
-"""Posts as nested documents, for stores that want fields rather than JSON text."""
-
-from collections.abc import Iterator
-from contextlib import contextmanager
+"""Posts as nested documents for a document store."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.sentiment import SHARE_COLUMNS
-from feedpulse.scratch import temporary_folder
-from feedpulse.sources.documents import read_documents
-from feedpulse.sources.dumps import write_dump
-
 
-@contextmanager
-def scored_documents(posts: DataFrame) -> Iterator[DataFrame]:
-    """Every field of the posts' messages as a column, then their shares and an `_id`.
+def scored_documents(posts: DataFrame) -> DataFrame:
+    """Stored posts in the layout `schemas.DOCUMENTS`.
 
-    The schema is inferred from all of `posts`. The `_id` is the record's position, so a store
-    that is sent a post again can recognize it.
+    The layout is fixed, so no message can change the types of another's fields. Fields without a
+    typed column, and values of the wrong type, are in the `message` as they came. The `_id` is
+    the record's position, so a store that is sent a post again can recognize it.
     """
-    position = F.concat_ws(":", "topic", "partition_id", "msg_offset").alias("_id")
-    added = F.to_json(F.struct(position, *SHARE_COLUMNS))
-    # JSON allows a raw line break only between its tokens, where a space does as well.
-    unclosed = F.regexp_replace(F.translate("message", "\r\n", "  "), r"\}\s*\z", "")
-    comma = F.when(unclosed.contains('"'), ",").otherwise("")
-    document = F.concat(unclosed, comma, F.substr(added, F.lit(2)))
-    with temporary_folder(posts.sparkSession) as folder:
-        write_dump(posts.select(document.alias("document")), "document", f"{folder}/documents")
-        yield read_documents(posts.sparkSession, f"{folder}/documents")
+    return posts.select(F.concat_ws(":", "topic", "partition_id", "msg_offset").alias("_id"), "*")

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.expressions import descending, first_row
@@ -45,10 +45,10 @@ class TopicTagger:
         )
 
 
-def sentiment_totals(scored: DataFrame) -> DataFrame:
-    """Per cluster of tagged and scored posts: their number, and sums and means of their shares."""
+def sentiment_totals(scored: DataFrame, *more: Column) -> DataFrame:
+    """Per cluster of scored posts: their number, sums and means of their shares, and `more`."""
     clusters = with_copies(scored).groupBy("cluster_id")
-    return clusters.agg(total_copies().alias("n_tweets"), *share_sums(), *share_means())
+    return clusters.agg(total_copies().alias("n_tweets"), *share_sums(), *share_means(), *more)
 
 
 def top_words(tagged: DataFrame, n: int = 10) -> DataFrame:

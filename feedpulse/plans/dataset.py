@@ -1,6 +1,7 @@
 """The folder of Parquet tables that the named queries read."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
+from feedpulse.operators import offsets
 from feedpulse.operators.clustering import ClusterModel
 from feedpulse.operators.embedding import WordVectors
 from feedpulse.operators.sentiment import Lexicon
@@ -15,12 +17,14 @@ from feedpulse.operators.topic_reports import TopicTagger
 from feedpulse.scratch import scratch_folder, temporary_folder
 from feedpulse.sources import files
 from feedpulse.sources.dumps import write_dump
-from feedpulse.sources.replay import DailyReplay
+from feedpulse.sources.replay import DailyReplay, FolderReplay, Replay
+from feedpulse.sources.topics import FolderTopic
 
 LAYOUTS = {
     "tweets": schemas.TWEETS,
     "feed_lines": schemas.FEED_LINES,
     "topic_log": schemas.RECORDS,
+    "deletion_log": schemas.RECORDS,
     "offset_commits": schemas.COMMITS,
     "word_vectors": schemas.WORD_VECTORS,
     "sentiment_lexicon": schemas.LEXICON,
@@ -33,8 +37,8 @@ LAYOUTS = {
 _BYTES_WORTH_A_TASK = 256 << 10
 _BYTES_THAT_FILL_A_CORE = 8 << 20
 
-# Work that goes day by day is assumed to see about a week's table one day at a time.
-_DAYS = 7
+# A table whose folders are all named like this is already split by the UTC date of its arrivals.
+_DAY_FOLDER = re.compile(r"day=\d{4}-\d\d-\d\d")
 
 
 @dataclass(frozen=True)
@@ -46,37 +50,48 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
-        return self.spark.read.schema(LAYOUTS[name]).parquet(self._path(name))
+        return self.spark.read.schema(LAYOUTS[name]).parquet(self._path(name)).drop("day")
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, **options) -> DataFrame:
         """A table as a stream that also picks up files added later."""
-        path, layout = self._path(name), LAYOUTS[name]
-        return files.stream_files(self.spark, path, layout, recursiveFileLookup=False)
+        return files.stream_files(self.spark, self._path(name), LAYOUTS[name], **options)
 
-    def texts(self, by_day: bool = False) -> DataFrame:
+    def texts(self) -> DataFrame:
         """The tweets, for work on their texts."""
-        return self._spread(self.table("tweets"), "tweets", by_day)
+        return self._spread(self.table("tweets"), "tweets")
 
     def lines(self) -> DataFrame:
         """The feed lines, for work on their JSON."""
         return self._spread(self.table("feed_lines"), "feed_lines")
 
-    def records(self, topic: str | None = None, by_day: bool = False) -> DataFrame:
+    def records(self, topic: str | None = None) -> DataFrame:
         """The records of one topic or of all, for work on their payloads."""
-        return self._spread(_of_topic(self.table("topic_log"), topic), "topic_log", by_day)
+        return self._spread(_of_topic(self.table("topic_log"), topic), "topic_log")
 
-    def record_stream(self, topic: str | None = None) -> DataFrame:
-        """`records` as a stream."""
-        return self._spread(_of_topic(self.stream("topic_log"), topic), "topic_log")
+    def record_stream(self, topic: str | None = None, log: str = "topic_log", **options) -> DataFrame:
+        """The records of a `log` as a stream."""
+        return self._spread(_of_topic(self.stream(log, **options), topic), log)
 
-    def tweet_days(self, *columns: str) -> AbstractContextManager[DailyReplay]:
+    def topic(self, name: str) -> FolderTopic:
+        """One topic of `topic_log`, which can be read from given positions."""
+        return FolderTopic(self.spark, self._path("topic_log"), name)
+
+    def positions(self, group: str) -> DataFrame:
+        """Where a consumer group last committed in each partition."""
+        commits = self.table("offset_commits").where(F.col("group_name") == group)
+        return offsets.committed_positions(commits)
+
+    def tweet_days(self, *columns: str) -> AbstractContextManager[Replay]:
         """The tweets, or some of their `columns`, as a stream of arrival days."""
-        tweets = self.texts(by_day=True)
-        return _replay(tweets.select("received_at", *columns) if columns else tweets, "received_at")
 
-    def record_days(self, topic: str) -> AbstractContextManager[DailyReplay]:
+        def wanted(tweets: DataFrame) -> DataFrame:
+            return self._spread(tweets.select("received_at", *columns) if columns else tweets, "tweets")
+
+        return self._days("tweets", "received_at", wanted)
+
+    def record_days(self, topic: str) -> AbstractContextManager[Replay]:
         """A topic's records as a stream of days."""
-        return _replay(self.records(topic, by_day=True), "msg_ts")
+        return self._days("topic_log", "msg_ts", lambda records: _of_topic(records, topic))
 
     @contextmanager
     def dump(self) -> Iterator[str]:
@@ -108,9 +123,24 @@ class Dataset:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _spread(self, frame: DataFrame, name: str, by_day: bool = False) -> DataFrame:
+    @contextmanager
+    def _days(
+        self, name: str, time_column: str, wanted: Callable[[DataFrame], DataFrame]
+    ) -> Iterator[Replay]:
+        """A table with day folders is read in place. Any other has to be sorted into days first."""
+        path = self._path(name)
+        days = files.child_names(self.spark, path)
+        if days and all(map(_DAY_FOLDER.fullmatch, days)):
+            whole = {"schema": LAYOUTS[name], "maxBytesPerTrigger": None}
+            streams = (files.stream_files(self.spark, f"{path}/{day}", **whole) for day in days)
+            yield FolderReplay(list(map(wanted, streams)))
+            return
+        with temporary_folder(self.spark) as folder:
+            yield DailyReplay(wanted(self.table(name)), time_column, folder)
+
+    def _spread(self, frame: DataFrame, name: str) -> DataFrame:
         """Deal a small table out to idle cores. A large one is returned as it is, unshuffled."""
-        size = files.size_in_bytes(self.spark, self._path(name)) // (_DAYS if by_day else 1)
+        size = files.size_in_bytes(self.spark, self._path(name))
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
         is_small = size < cores * _BYTES_THAT_FILL_A_CORE
@@ -119,9 +149,3 @@ class Dataset:
 
 def _of_topic(records: DataFrame, topic: str | None) -> DataFrame:
     return records if topic is None else records.where(F.col("topic") == topic)
-
-
-@contextmanager
-def _replay(rows: DataFrame, time_column: str) -> Iterator[DailyReplay]:
-    with temporary_folder(rows.sparkSession) as folder:
-        yield DailyReplay(rows, time_column, folder)

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.times import utc_date
 from feedpulse.jobs import ingest
-from feedpulse.jobs.engagement import EngagementTables, LatestStore
-from feedpulse.operators import engagement, sketches
+from feedpulse.jobs.engagement import DocumentEngagementTables, EngagementTables, LatestStore
+from feedpulse.operators import engagement, influence, messages, sketches
 from feedpulse.plans.dataset import Dataset
+from feedpulse.sources.documents import JsonCollection
 from feedpulse.sources.tables import OutputTable
+from feedpulse.sources.topics import FILTERED_TOPIC
 from feedpulse.streaming.engagement import EngagementLeaders, LatestEngagement, ViralOriginals
+from feedpulse.streaming.posts import Enrichment
 
 
 def engagement_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +59,25 @@ def dump_to_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.latest.read()
 
 
+def document_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream scored posts into a document store, and build the engagement tables from that alone."""
+    data = Dataset(spark, data_dir)
+    store = JsonCollection(spark, data.scratch("documents"))
+    job = Enrichment(spark, data.scratch("enrichment"), data.lexicon(), mirror=store)
+    job.run(data.record_stream(FILTERED_TOPIC))
+    tables = DocumentEngagementTables(spark, data.scratch("engagement"))
+    tables.rebuild(store.read())
+    tables.save_answers()
+    return tables.latest.read()
+
+
+def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's retweeters, retweets and PageRank in the network of who retweets whom."""
+    lines = Dataset(spark, data_dir).lines().select(F.col("raw_line").alias("message"))
+    kept = messages.classify(lines).where(messages.is_kept())
+    return influence.rank_authors(influence.retweet_links(kept))
+
+
 def merge_latest_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest table without the last arrival day, then merge that day into it."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,16 @@
 """What the exact queries of `engagement` return, in DuckDB's SQL."""
 
-from feedpulse.plans.shared_sql import LINES, POSTED_AT, observations, posts, scored, utc
+from feedpulse.plans.shared_sql import (
+    LINES,
+    POSTED_AT,
+    RECORDS,
+    SHARES,
+    json_string,
+    observations,
+    posts,
+    scored,
+    utc,
+)
 
 _OBSERVATION = "row_id, id, orig_id, ret_count, favorite_count, created_at, is_retweet"
 _LATEST = "orig_id, latest_id, latest_ret_count, latest_fav_count, latest_date"
@@ -26,14 +36,23 @@ MOST_FAVORITED_TWEET = f"""{ENGAGEMENT_OBSERVATIONS}
 
 BUILD_ENGAGEMENT_TABLES = f"WITH {observations()} SELECT {_LATEST} FROM latest"
 
+_BY_CONTENT = "id, favorite_count DESC NULLS LAST, created_at NULLS LAST"
+
 DUMP_TO_ENGAGEMENT = f"""WITH {LINES}, {posts("lines WHERE kind = 'kept'")}, {scored("posts")},
-    {observations("scored", "id, favorite_count DESC NULLS LAST, created_at NULLS LAST")}
+    {observations("scored", _BY_CONTENT)}
     SELECT {_LATEST}, n_observations, mean_positive, mean_negative
     FROM latest JOIN (
         SELECT orig_id, count(*) AS n_observations, avg(positive_sentiment) AS mean_positive,
             avg(negative_sentiment) AS mean_negative
         FROM observations GROUP BY orig_id) USING (orig_id)"""
 
+DOCUMENT_STORE_ROUND_TRIP = f"""WITH {RECORDS},
+    {posts("records WHERE topic = 'tweet_input' AND kind IN ('kept', 'notice')")},
+    {scored("posts")}, {observations("scored", _BY_CONTENT + ", partition_id, msg_offset")}
+    SELECT {_LATEST}, {json_string("user.screen_name")} AS screen_name, {SHARES}, n_observations
+    FROM latest JOIN (
+        SELECT orig_id, count(*) AS n_observations FROM observations GROUP BY ALL) USING (orig_id)"""
+
 MERGE_LATEST_ENGAGEMENT = f"""WITH {observations()},
     earlier AS (FROM observations WHERE {_ARRIVAL_DAY} < (SELECT max({_ARRIVAL_DAY}) FROM tweets))
     SELECT {_LATEST},

@@ -11,14 +11,15 @@ from feedpulse import schemas
 from feedpulse.functions.matrices import to_matrix
 from feedpulse.functions.times import utc_date
 from feedpulse.jobs.retraining import retrain_topics
-from feedpulse.operators import cluster_fitting, cluster_quality, clustering
+from feedpulse.operators import cluster_fitting, cluster_quality, clustering, offsets
 from feedpulse.operators.clustering import DEFAULT_CLUSTERS, ClusterModel
 from feedpulse.operators.points import Points
 from feedpulse.operators.tokens import token_lists, tokenized
 from feedpulse.plans.dataset import Dataset
 from feedpulse.sources.tables import OutputTable, SnapshotTable
-from feedpulse.sources.topics import FILTERED_TOPIC
+from feedpulse.sources.topics import ANALYSIS_GROUP, FILTERED_TOPIC
 from feedpulse.streaming.clusters import (
+    BacklogSentiment,
     ClusterAssignments,
     ModelTraining,
     OnlineKMeans,
@@ -128,17 +129,34 @@ def cluster_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.totals.read().drop("batch_id")
 
 
-def cluster_sentiment_by_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+def catch_up_topic_backlog(
+    spark: SparkSession, data_dir: str, batch_offsets: int | None = None
+) -> DataFrame:
+    """Work off the analysis group's backlog in bounded batches, with topic sentiment after each.
+
+    A batch takes `batch_offsets` of every partition; by default a tenth of the widest backlog.
+    """
+    data = Dataset(spark, data_dir)
+    start = offsets.starts_by_topic(data.positions(ANALYSIS_GROUP)).get(FILTERED_TOPIC)
+    job = BacklogSentiment(spark, data.scratch("backlog"), _from_start(data), data.lexicon())
+    job.catch_up(data.topic(FILTERED_TOPIC).read(start), batch_offsets)
+    return job.result()
+
+
+def cluster_sentiment_by_clock(
+    spark: SparkSession, data_dir: str, batch_bytes: int = 1 << 30
+) -> DataFrame:
     """Topic sentiment as it runs live: random centers and a batch every 10 ms.
 
-    The job is stopped once it has caught up with the topic. Which records share a batch depends
-    on when they arrive.
+    The job is stopped once it has caught up with the topic. A batch takes the files that have
+    arrived, up to `batch_bytes`.
     """
     data = Dataset(spark, data_dir)
     vectors = data.word_vectors()
     method = OnlineKMeans(vectors, ClusterModel.random(vectors.width))
     job = TopicSentiment(spark, data.scratch("topic-sentiment"), method, data.lexicon())
-    query = job.start(data.record_stream(FILTERED_TOPIC), LIVE_INTERVAL)
+    records = data.record_stream(FILTERED_TOPIC, maxBytesPerTrigger=batch_bytes)
+    query = job.start(records, LIVE_INTERVAL)
     try:
         query.processAllAvailable()
     finally:

@@ -7,7 +7,7 @@ from feedpulse.functions.sentiment import SHARE_COLUMNS
 from feedpulse.jobs import archive
 from feedpulse.plans.dataset import Dataset
 from feedpulse.sources.topics import FILTERED_TOPIC, RAW_TOPIC
-from feedpulse.streaming.posts import CurrentPosts, Enrichment, Tagging
+from feedpulse.streaming.posts import CurrentPosts, Enrichment, Tagging, UndeletedPosts
 
 _POSITION = ("partition_id", "msg_offset")
 
@@ -20,6 +20,14 @@ def enrich_and_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.posts.read().select(*_POSITION, "id", "text", "user.screen_name", *SHARE_COLUMNS)
 
 
+def apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and store the posts of `deletion_log`, less those that a deletion message names."""
+    data = Dataset(spark, data_dir)
+    job = UndeletedPosts(spark, data.scratch("undeleted-posts"), data.lexicon())
+    job.run(data.record_stream(FILTERED_TOPIC, "deletion_log"))
+    return job.posts.read().select(*_POSITION, "id", "text", *SHARE_COLUMNS)
+
+
 def stream_upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one scored row per tweet of the filtered topic: that of its newest delivery."""
     data = Dataset(spark, data_dir)

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from feedpulse import schemas
 from feedpulse.functions.sentiment import SHARE_COLUMNS
 from feedpulse.operators import sentiment_reports, word_training
+from feedpulse.operators.sentiment import Lexicon
 from feedpulse.operators.tokens import tokenized
 from feedpulse.plans.dataset import Dataset
 from feedpulse.scratch import materialize
+from feedpulse.sources.lexicons import read_modifiers, read_valences
 from feedpulse.sources.tables import OutputTable
 from feedpulse.streaming.trends import SentimentWindows
 
@@ -25,6 +27,14 @@ def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.lexicon().score(data.texts()).select("row_id", "id", *SHARE_COLUMNS)
 
 
+def score_with_default_lexicon(
+    spark: SparkSession, data_dir: str, lexicon_file: str | None = None
+) -> DataFrame:
+    """The shares of every tweet by the built-in word lists, or by a tab-separated lexicon file."""
+    lexicon = Lexicon(read_valences(spark, lexicon_file), read_modifiers(spark))
+    return lexicon.score(Dataset(spark, data_dir).texts()).select("row_id", "id", *SHARE_COLUMNS)
+
+
 def token_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three shares of every tweet's tokens, which is what the topic reports use."""
     data = Dataset(spark, data_dir)

@@ -1,16 +1,13 @@
 """Queries on the topics themselves: counts, tails, positions and health."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedpulse.operators import offsets
 from feedpulse.plans.dataset import Dataset
-from feedpulse.sources.topics import FILTERED_TOPIC, RAW_TOPIC
+from feedpulse.sources.topics import ANALYSIS_GROUP, FILTERED_TOPIC, RAW_TOPIC
 from feedpulse.streaming.ingest import Follower
 from feedpulse.streaming.monitoring import FeedHealth, MessageCounts
 
-ANALYSIS_GROUP = "analysis"
-
 
 def topic_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume all topics to their end; count their records and those that are not JSON."""
@@ -29,7 +26,7 @@ def follow_topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tail as a stream: start ten offsets before each partition's end and follow from there."""
     data = Dataset(spark, data_dir)
     job = Follower(spark, data.scratch("follower"), offsets.rewound(data.table("topic_log")))
-    job.run(data.stream("topic_log"))
+    job.run(job.stream(*map(data.topic, sorted(job.starts) or [RAW_TOPIC])))
     return offsets.readable(job.records.read())
 
 
@@ -41,9 +38,8 @@ def topic_end_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the filtered topic from where the analysis group last committed."""
     data = Dataset(spark, data_dir)
-    commits = data.table("offset_commits").where(F.col("group_name") == ANALYSIS_GROUP)
-    job = Follower(spark, data.scratch("follower"), offsets.committed_positions(commits))
-    job.run(data.stream("topic_log").where(F.col("topic") == FILTERED_TOPIC))
+    job = Follower(spark, data.scratch("follower"), data.positions(ANALYSIS_GROUP))
+    job.run(job.stream(data.topic(FILTERED_TOPIC)))
     followed = offsets.readable(job.records.read())
     return followed.select("partition_id", "msg_offset", "msg_ts", "message")
 

@@ -30,6 +30,8 @@ POSTS = f"""
     topic string, partition_id bigint, msg_offset bigint, msg_ts timestamp,
     {MESSAGE_FIELDS}, {SHARES}, message string"""
 
+DOCUMENTS = f"_id string, {POSTS}"
+
 WORD_VECTORS = "word string, vector array<float>"
 
 LEXICON = "word string, valence double"

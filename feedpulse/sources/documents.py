@@ -2,23 +2,41 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from feedpulse import schemas
+from feedpulse.functions.expressions import quoted
 from feedpulse.functions.strict_json import read_fields
+from feedpulse.operators import messages
+from feedpulse.session import overridden
 from feedpulse.sources.tables import AppendTable
 
+# Shredding a variant would store 7 and 7.0 alike.
+_WHOLE_VARIANTS = {"spark.sql.variant.writeShredding.enabled": "false"}
+
 
 class Collection(AppendTable):
-    """JSON objects stored as they came, in a `message` column, and typed only when read.
+    """JSON objects with typed columns for the usual fields, and all fields in a variant.
 
-    Batches therefore need no common schema, and no field is lost. A posts table has such a
-    column too and can be opened as a collection.
+    Batches therefore need no common schema, and a query parses no text. An object that a variant
+    cannot hold exactly keeps its `message` instead. So does every row of a posts table, which can
+    be opened as a collection.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "message string")
+        super().__init__(spark, path, f"{schemas.MESSAGE_FIELDS}, document variant, message string")
+
+    def append(self, rows: DataFrame, version: int | None = None) -> bool:
+        """Add the JSON objects in the column `message`."""
+        document = F.expr(r"if(message RLIKE r'\d{38}', NULL, try_parse_json(message))")
+        parsed = messages.parse(rows.select("message")).withColumn("document", document)
+        stored = parsed.withColumn("message", F.expr("if(document IS NULL, message, NULL)"))
+        with overridden(rows.sparkSession, _WHOLE_VARIANTS):
+            return super().append(stored, version)
 
     def find(
         self, fields: str, where: Column | str = "true", select: Sequence[Column | str] = ("*",)
@@ -26,15 +44,41 @@ class Collection(AppendTable):
         """The documents that meet `where`, projected to `select`.
 
         Both can use the columns that the DDL `fields` declares, at any depth. A value of another
-        JSON type than declared reads as null.
+        JSON type than declared reads as null. Conditions on typed columns reach the scan, and
+        the fields that only `select` needs are read only from the documents that match.
         """
-        typed = F.inline(F.array(read_fields("message", fields)))
-        return self.read().select(typed).where(where).select(*select)
+        typed = StructType.fromDDL(schemas.MESSAGE_FIELDS)
+
+        def value(field: StructField) -> Column:
+            if field in typed:
+                return F.col(quoted(field.name))
+            alone = read_fields("message", StructType([field]).toDDL(), variant="document")
+            return alone[field.name].alias(field.name)
+
+        declared = self.read().select(*map(value, StructType.fromDDL(fields)))
+        return declared.where(where).select(*select)
+
+
+class DocumentStore(Protocol):
+    """A collection of scored posts in the layout `schemas.DOCUMENTS`."""
+
+    def read(self) -> DataFrame:
+        """All documents."""
+
+    def append(self, documents: DataFrame, batch_id: int, /) -> object:
+        """Add a batch of documents. Adding it again changes nothing."""
+
+
+class JsonCollection(AppendTable):
+    """A `DocumentStore` in a folder of JSON lines."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, schemas.DOCUMENTS, "json")
 
 
 @dataclass(frozen=True)
 class ExternalCollection:
-    """A collection in a document store that Spark reaches through a connector."""
+    """A `DocumentStore` in a database that Spark reaches through a connector."""
 
     spark: SparkSession
     connector: str
@@ -46,12 +90,11 @@ class ExternalCollection:
         options = {"connection.uri": uri, "database": database, "collection": collection}
         return cls(spark, "mongodb", options)
 
-    def read(self, fields: str | None = None) -> DataFrame:
-        """The documents, with the `fields` of a DDL or else with an inferred schema."""
-        return self.spark.read.load(format=self.connector, schema=fields, **self.options)
+    def read(self) -> DataFrame:
+        return self.spark.read.load(format=self.connector, schema=schemas.DOCUMENTS, **self.options)
 
-    def append(self, documents: DataFrame) -> None:
-        """Add one document per row. MongoDB replaces a document whose `_id` it already has."""
+    def append(self, documents: DataFrame, batch_id: int) -> None:
+        # MongoDB replaces a document whose `_id` it already has.
         documents.write.save(format=self.connector, mode="append", **self.options)
 
 

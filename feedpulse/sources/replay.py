@@ -1,38 +1,69 @@
-"""Backfill: feed stored rows to a streaming job, one day per batch."""
+"""Backfill: feed stored rows to a streaming job in batches of the caller's choosing."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import Protocol
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from feedpulse.functions.times import utc_date
 from feedpulse.sources import files
 
 
-class DailyReplay:
-    """A stream over `rows` that advances by one UTC date of `time_column` at a time.
+class Replay(Protocol):
+    """Stored rows that reach a job one batch at a time."""
+
+    def streams(self) -> Iterator[DataFrame]:
+        """The streams to read one after another, under one checkpoint."""
+
+    def release(self) -> bool:
+        """Let the current stream see one more batch; false if none is left for it."""
+
+
+@dataclass(frozen=True)
+class FolderReplay:
+    """A table that already has a folder per batch. It is read in place, by one of `parts` each."""
+
+    parts: Sequence[DataFrame]
+
+    def streams(self) -> Iterator[DataFrame]:
+        return iter(self.parts)
+
+    def release(self) -> bool:
+        return False
 
-    A file stream can cut batches only by file count or size. So the rows are written once, by
-    all tasks and without a shuffle, into a folder per day, and each day's folder is then moved
-    as a whole to where the stream looks. A day can have any number of files. Opening the same
-    `folder` again continues with the days that have not been released.
+
+class SortingReplay:
+    """A stream over `rows` that advances by one value of the integer `batch` at a time.
+
+    A file stream can cut batches only between files. So the rows are written once, by all tasks
+    and without a shuffle, into a folder per batch, and each of those is then moved as a whole to
+    where the stream looks. Opening the same `folder` again continues with those that are left.
     """
 
-    def __init__(self, rows: DataFrame, time_column: str, folder: str):
+    def __init__(self, rows: DataFrame, batch: Column, folder: str):
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._waiting = f"{folder}/waiting"
         self._released = f"{folder}/released"
-        dated = rows.withColumn("replay_day", utc_date(time_column))
-        files.write_once(dated, self._waiting, partitionBy="replay_day", **files.SMALL_ROW_GROUPS)
+        numbered = rows.withColumn("replay_no", batch)
+        files.write_once(numbered, self._waiting, partitionBy="replay_no", **files.SMALL_ROW_GROUPS)
         files.make_folder(self._spark, self._released)
 
-    def stream(self) -> DataFrame:
-        """The rows of the released days."""
-        return files.stream_files(
-            self._spark, self._released, self._schema, maxBytesPerTrigger=None
-        )
-
-    def release_day(self) -> bool:
-        """Release the oldest waiting day; false if none is left."""
-        days = files.child_names(self._spark, self._waiting)
-        if days:
-            files.rename(self._spark, f"{self._waiting}/{days[0]}", f"{self._released}/{days[0]}")
-        return bool(days)
+    def streams(self) -> Iterator[DataFrame]:
+        yield files.stream_files(self._spark, self._released, self._schema, maxBytesPerTrigger=None)
+
+    def release(self) -> bool:
+        waiting = files.child_names(self._spark, self._waiting)
+        if waiting:
+            first = min(waiting, key=lambda name: int(name.partition("=")[2]))
+            files.rename(self._spark, f"{self._waiting}/{first}", f"{self._released}/{first}")
+        return bool(waiting)
+
+
+class DailyReplay(SortingReplay):
+    """A batch for each UTC date of `time_column`."""
+
+    def __init__(self, rows: DataFrame, time_column: str, folder: str):
+        super().__init__(rows, F.unix_date(utc_date(time_column)), folder)

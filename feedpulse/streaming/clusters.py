@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from feedpulse import schemas
 from feedpulse.functions.sentiment import SHARE_COLUMNS
-from feedpulse.operators import clustering, messages, topic_reports
+from feedpulse.functions.times import utc_date
+from feedpulse.operators import clustering, messages, offsets, topic_reports
 from feedpulse.operators.clustering import DEFAULT_DECAY, ClusterModel
 from feedpulse.operators.embedding import WordVectors
 from feedpulse.operators.sentiment import Lexicon
 from feedpulse.operators.tokens import token_lists, tokenized
 from feedpulse.scratch import cached
+from feedpulse.session import overridden, side_by_side
+from feedpulse.sources.replay import SortingReplay
 from feedpulse.sources.tables import AppendTable
+from feedpulse.sources.topics import ANALYSIS_GROUP
 from feedpulse.streaming.job import PREVIEW_ROWS, StreamJob, batch_day
 
 log = logging.getLogger(__name__)
@@ -60,20 +64,24 @@ class ModelHistory:
         return self._last_seen[batch_id]
 
     def train(self, tokenized_posts: DataFrame, batch_id: int, day: date | None) -> None:
-        """Apply a batch unless it has been applied.
+        """Apply a batch and save the outcome, unless that has been done."""
+        self.table.append(self.step(tokenized_posts, batch_id, day), batch_id)
+
+    def step(self, tokenized_posts: DataFrame, batch_id: int, day: date | None) -> DataFrame:
+        """The model's version after a batch, for the caller to append to `table`.
 
         A batch whose rows have no usable text still decays the weights. One without any rows,
         and thus without a `day`, is idle time and does not.
         """
         if self.table.has(batch_id):
-            return
+            return self.table.read_versions([batch_id])
         old = self.after(batch_id - 1)
         (totals,) = clustering.measure(self.method.vectors.points(tokenized_posts), [old])
         new = old.updated(totals, self.method.decay) if day else old
         moved = np.linalg.norm(new.centers - old.centers, axis=1)
         version = new.to_table(self.table.spark, n_points=totals.counts, moved=moved)
-        self.table.append(_labelled(version, batch_id, day), batch_id)
         self._last_seen = {batch_id: new}
+        return _labelled(version, batch_id, day)
 
     def assign(self, tokenized_posts: DataFrame, batch_id: int) -> DataFrame:
         """Assign posts to the model as a batch left it."""
@@ -121,39 +129,133 @@ class ClusterAssignments(StreamJob):
 class TopicSentiment(StreamJob):
     """Trains on each batch of records, then appends its sentiment per cluster to `totals`.
 
-    Records that hold no JSON object go to `rejects`. With this module's logger at level INFO,
-    every batch also logs a preview of its assignments, scores and totals.
+    Records that hold no JSON object go to `rejects`. With `preview`, each batch also adds its ten
+    largest clusters to `previews`, with their totals and the scores of their most frequent post.
+    Those rows are logged at level INFO.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, method: OnlineKMeans, lexicon: Lexicon):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        method: OnlineKMeans,
+        lexicon: Lexicon,
+        preview: bool = True,
+    ):
         super().__init__(spark, folder)
         self.lexicon = lexicon
+        self.preview = preview
         self.models = ModelHistory(spark, f"{folder}/models", method)
         layout = f"{_BATCH}, {topic_reports.SENTIMENT_TOTALS}"
         self.totals = AppendTable(spark, f"{folder}/totals", layout)
+        self.previews = AppendTable(
+            spark, f"{folder}/previews", f"{layout}, token_text string, {schemas.SHARES}"
+        )
         self.rejects = AppendTable(spark, f"{folder}/rejects", schemas.REJECTS)
+        if method.vectors.is_broadcast and lexicon.is_inlined:
+            # Without a join there is nothing to adapt, and each stage would be a job of its own.
+            self.settings = {"spark.sql.adaptive.enabled": "false"}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        posts = messages.parse_records(stream, "text string")
-        return tokenized(posts, keep_empty=True).drop("message", "text")
+        posts = tokenized(messages.parse_records(stream, "text string"), keep_empty=True)
+        reject = F.struct(*stream.columns, F.col("kind").alias("reason"))
+        envelope = stream.drop("msg_key", "payload").columns
+        return posts.select(*envelope, "tokens", F.when(messages.is_reject(), reject).alias("reject"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        distinct = batch.groupBy("tokens", "reject").agg(
+            F.count("*").alias("copies"), F.max("msg_ts").alias("msg_ts")
+        )
+        as_wide = {"spark.sql.shuffle.partitions": str(batch.rdd.getNumPartitions() or 1)}
+        with overridden(batch.sparkSession, as_wide), cached(distinct):
+            ((day, n_rejects),) = distinct.agg(utc_date(F.max("msg_ts")), F.count("reject")).collect()
+            steps = [lambda: self._analyze(distinct.select("tokens", "copies").dropna(), batch_id, day)]
+            if n_rejects:
+                repeated = "inline(array_repeat(reject, int(copies)))"
+                rejects = distinct.where("reject IS NOT NULL").selectExpr(repeated)
+                steps.append(lambda: self.rejects.append(rejects, batch_id))
+            side_by_side(self.spark, *steps)
+
+    def _analyze(self, posts: DataFrame, batch_id: int, day: date | None) -> None:
+        model = self.models.step(posts, batch_id, day)
+        side_by_side(
+            self.spark,
+            lambda: self.models.table.append(model, batch_id),
+            lambda: self._report(posts, batch_id, day),
+        )
+
+    def _report(self, posts: DataFrame, batch_id: int, day: date | None) -> None:
+        scored = self.lexicon.score_tokens(self.models.assign(posts, batch_id))
+        example = F.max(F.struct("copies", "token_text", *SHARE_COLUMNS)).alias("example")
+        # A row per cluster comes back, and both tables are written from it.
+        rows = topic_reports.sentiment_totals(scored, *[example] * self.preview).toArrow()
+        rows = rows.sort_by([("n_tweets", "descending"), ("cluster_id", "ascending")])
+
+        def save(table: AppendTable, n_rows: int | None, *columns: str) -> None:
+            frame = self.spark.createDataFrame(rows[:n_rows]).coalesce(1).select("*", *columns)
+            table.append(_labelled(frame, batch_id, day), batch_id)
+
+        steps = [lambda: save(self.totals, None)]
+        if self.preview:
+            steps.append(lambda: save(self.previews, PREVIEW_ROWS, "example.*"))
+        side_by_side(self.spark, *steps)
+        if self.preview and log.isEnabledFor(logging.INFO):
+            shown = rows[:PREVIEW_ROWS].flatten().to_pandas()
+            log.info("Batch %d:\n%s", batch_id, shown.to_string(index=False, max_colwidth=60))
+
+
+class BacklogSentiment(TopicSentiment):
+    """Topic sentiment that works off stored records in batches of bounded size.
+
+    After each batch, the positions that it reached are added to `commits` for the consumer
+    `group`. A live job can go on from those and from the last of the `models`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        method: OnlineKMeans,
+        lexicon: Lexicon,
+        group: str = ANALYSIS_GROUP,
+    ):
+        super().__init__(spark, folder, method, lexicon)
+        self.group = group
+        layout = f"{schemas.COMMITS}, batch_id bigint, batch_no int, n_records bigint"
+        self.commits = AppendTable(spark, f"{folder}/commits", layout)
+
+    def catch_up(self, backlog: DataFrame, batch_offsets: int | None = None) -> None:
+        """Process `backlog` in steps of `batch_offsets` per partition, by default in ten.
+
+        The first call fixes the batches. Later ones finish those that are left.
+        """
+        numbered = offsets.with_batch_numbers(backlog, batch_offsets)
+        self.backfill(SortingReplay(numbered, F.col("batch_no"), f"{self.folder}/backlog"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        reached = batch.groupBy("batch_no", *offsets.PARTITION).agg(
+            (F.max("msg_offset") + 1).alias("next_offset"),
+            F.count("*").alias("n_records"),
+            F.lit(self.group).alias("group_name"),
+            F.lit(batch_id).alias("batch_id"),
+            F.current_timestamp().alias("committed_at"),
+        )
         with cached(batch):
-            day, posts = batch_day(batch, "msg_ts"), batch.select("tokens").dropna()
-            self.rejects.append(messages.rejects(batch), batch_id)
-            self.models.train(posts, batch_id, day)
-            scored = self.lexicon.score_tokens(self.models.assign(posts, batch_id))
-            totals = topic_reports.sentiment_totals(scored)
-            self.totals.append(_labelled(totals, batch_id, day), batch_id)
-            if log.isEnabledFor(logging.INFO):
-                self._preview(scored, batch_id)
-
-    def _preview(self, scored: DataFrame, batch_id: int) -> None:
-        posts = scored.select("cluster_id", "token_text", *SHARE_COLUMNS)
-        totals = self.totals.read_versions([batch_id]).orderBy(F.desc("n_tweets"), "cluster_id")
-        for title, frame in (("assignments and scores", posts), ("totals", totals)):
-            rows = frame.limit(PREVIEW_ROWS).toPandas().to_string(index=False, max_colwidth=60)
-            log.info("Batch %d, %s:\n%s", batch_id, title, rows)
+            super().process(batch, batch_id)
+            self.commits.append(reached.coalesce(1), batch_id)
+
+    def result(self) -> DataFrame:
+        """Per `batch_no` and cluster: the batch's records, the new weight, and the totals."""
+        batches = self.commits.read().groupBy("batch_id", "batch_no")
+        models = self.models.table.read().select("batch_id", "cluster_id", "weight")
+        sums = ["n_tweets", "sum_positive", "sum_negative", "sum_neutral"]
+        return (
+            batches.agg(F.sum("n_records").alias("n_records"))
+            .join(models, "batch_id")
+            .join(self.totals.read(), ["batch_id", "cluster_id"], "left")
+            .select("batch_no", "cluster_id", "n_records", "weight", *sums)
+            .fillna(0, sums)
+        )
 
 
 def _labelled(frame: DataFrame, batch_id: int, day: date | None) -> DataFrame:

@@ -1,35 +1,58 @@
 """Moving messages: from dump files to a topic, from topic to topic, and out of a topic."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
 from feedpulse.operators import messages, offsets
+from feedpulse.operators.relational import broadcast_if_small
 from feedpulse.scratch import cached
+from feedpulse.session import side_by_side
 from feedpulse.sources.dumps import ROW_NUMBER_BITS
 from feedpulse.sources.tables import AppendTable, SnapshotTable
 from feedpulse.sources.topics import Topic
 from feedpulse.streaming.job import StreamJob
 
+_POSITIONS = "topic string, partition_id bigint, next_offset bigint"
+
+# A loader's partitions are numbered by these digits of its identity, then by these bits of a task.
+_IDENTITY_DIGITS = 10
+_TASK_BITS = 20
+
 
 class Loader(StreamJob):
-    """Publishes every line of a dump stream to `topic`, unparsed and without a key."""
+    """Publishes every line of a dump stream to `topic`, unparsed and without a key.
+
+    Each task fills a partition that no other loader has, with offsets that go on from its end.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, topic: Topic):
         super().__init__(spark, folder)
         self.topic = topic
+        self._ends = SnapshotTable(spark, f"{folder}/ends", _POSITIONS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Each task fills one partition, and each batch has its own range of offsets there.
-        row_number = F.monotonically_increasing_id() % (1 << ROW_NUMBER_BITS)
+        first_partition = int(self.identity[:_IDENTITY_DIGITS], 16) << _TASK_BITS
         records = batch.select(
-            F.spark_partition_id().cast("bigint").alias("partition_id"),
-            (row_number + (batch_id << ROW_NUMBER_BITS)).alias("msg_offset"),
+            (F.spark_partition_id().cast("bigint") + first_partition).alias("partition_id"),
+            (F.monotonically_increasing_id() % (1 << ROW_NUMBER_BITS)).alias("msg_offset"),
             F.current_timestamp().alias("msg_ts"),
             F.col("message").cast("binary").alias("payload"),
         )
+        if batch_id:
+            ends = broadcast_if_small(self._ends_after(batch_id - 1))
+            offset = F.col("msg_offset") + F.zeroifnull("next_offset")
+            records = records.join(ends, "partition_id", "left").withColumn("msg_offset", offset)
         self.topic.publish(records, self.delivery(batch_id))
 
+    def _ends_after(self, batch_id: int) -> DataFrame:
+        # A retry may cut a batch into other tasks, so only what was stored tells where they end.
+        added = offsets.rewound(self.topic.delivered(self.delivery(batch_id)), 0)
+        partitions = added.union(self._ends.before(batch_id)).groupBy(*offsets.PARTITION)
+        return self._ends.replace(partitions.agg(F.max("next_offset").alias("next_offset")), batch_id)
+
 
 class Relay(StreamJob):
     """Republishes a stream of records to `target` byte for byte, except for two kinds.
@@ -52,9 +75,14 @@ class Relay(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self.target.publish(batch.where(messages.is_kept()), self.delivery(batch_id))
-            self.rejects.append(messages.rejects(batch), batch_id)
-            self._volumes.append(batch.groupBy("kind").agg(*messages.volume()), batch_id)
+            kept = batch.where(messages.is_kept())
+            volumes = batch.groupBy("kind").agg(*messages.volume())
+            side_by_side(
+                self.spark,
+                lambda: self.target.publish(kept, self.delivery(batch_id)),
+                lambda: self.rejects.append(messages.rejects(batch), batch_id),
+                lambda: self._volumes.append(volumes, batch_id),
+            )
 
     def volumes(self) -> DataFrame:
         """`n_messages` and `n_bytes` so far, for each `kind` that has occurred."""
@@ -63,7 +91,7 @@ class Relay(StreamJob):
 
 
 class Follower(StreamJob):
-    """Stores the `records` of a stream from a `next_offset` per partition onwards.
+    """Stores the `records` of some topics from a `next_offset` per partition onwards.
 
     The `positions` are saved when the job is first created. Later commits cannot move the start
     of a job that is under way.
@@ -71,10 +99,13 @@ class Follower(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, positions: DataFrame):
         super().__init__(spark, folder)
-        layout = "topic string, partition_id bigint, next_offset bigint"
-        self.positions = SnapshotTable(spark, f"{folder}/positions", layout)
-        self.positions.replace(positions, version=0)
+        saved = SnapshotTable(spark, f"{folder}/positions", _POSITIONS).replace(positions, version=0)
+        self.starts = offsets.starts_by_topic(saved)
         self.records = AppendTable(spark, f"{folder}/records", schemas.RECORDS)
 
+    def stream(self, *topics: Topic) -> DataFrame:
+        """The stream for this job: `topics`, each opened at its saved positions."""
+        return reduce(DataFrame.union, (each.stream(self.starts.get(each.name)) for each in topics))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.records.append(offsets.from_positions(batch, self.positions.read()), batch_id)
+        self.records.append(batch, batch_id)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedpulse.functions.times import utc_date
 from feedpulse.session import overridden
 from feedpulse.sources import files
-from feedpulse.sources.replay import DailyReplay
+from feedpulse.sources.replay import Replay
 from feedpulse.sources.tables import UpsertTable
 
 LIVE_INTERVAL = "10 milliseconds"
@@ -60,22 +60,24 @@ class StreamJob(ABC):
         """Process what the stream holds now, and return."""
         self.start(stream, interval=None).awaitTermination()
 
-    def backfill(self, replay: DailyReplay) -> None:
-        """Process the days of `replay`, one batch each, and return."""
-        query = self.start(replay.stream(), "0 seconds")
-        try:
-            query.processAllAvailable()
-            while replay.release_day():
+    def backfill(self, replay: Replay) -> None:
+        """Process the batches of `replay`, and return."""
+        for stream in replay.streams():
+            query = self.start(stream, "0 seconds")
+            try:
                 query.processAllAvailable()
-        finally:
-            query.stop()
+                while replay.release():
+                    query.processAllAvailable()
+            finally:
+                query.stop()
 
     def delivery(self, batch_id: int) -> str:
         """A name for a batch that is the same after a restart and that no other job uses."""
-        return f"{self._identity}-{batch_id}"
+        return f"{self.identity}-{batch_id}"
 
     @cached_property
-    def _identity(self) -> str:
+    def identity(self) -> str:
+        """Hexadecimal digits that are this job's alone, and stay the same after a restart."""
         folder = f"{self.folder}/identity"
         if not files.child_names(self.spark, folder):
             files.make_folder(self.spark, f"{folder}/{uuid.uuid4().hex}")
@@ -113,8 +115,13 @@ def batch_day(batch: DataFrame, time_column: str) -> date | None:
 
 
 def print_stream(
-    stream: DataFrame, checkpoint: str, n_rows: int = PREVIEW_ROWS, interval: str = LIVE_INTERVAL
+    stream: DataFrame, checkpoint: str, interval: str = LIVE_INTERVAL
 ) -> StreamingQuery:
-    """Print the first `n_rows` of every batch to the console until stopped."""
-    writer = stream.writeStream.format("console").trigger(processingTime=interval)
-    return writer.start(checkpointLocation=checkpoint, numRows=n_rows, truncate=False)
+    """Print every row as a line of JSON until stopped, fetching one partition at a time."""
+
+    def print_batch(batch: DataFrame, _: int) -> None:
+        for (line,) in batch.select(F.to_json(F.struct("*"))).toLocalIterator():
+            print(line, flush=True)
+
+    writer = stream.writeStream.foreachBatch(print_batch).trigger(processingTime=interval)
+    return writer.start(checkpointLocation=checkpoint)

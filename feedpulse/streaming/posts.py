@@ -1,6 +1,6 @@
 """Turning a stream of records into stores of scored posts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
@@ -9,11 +9,12 @@ from feedpulse.operators.documents import scored_documents
 from feedpulse.operators.sentiment import Lexicon
 from feedpulse.operators.topic_reports import TopicTagger
 from feedpulse.scratch import cached
-from feedpulse.sources.documents import ExternalCollection
+from feedpulse.sources.documents import DocumentStore
 from feedpulse.sources.tables import AppendTable, UpsertTable
 from feedpulse.streaming.job import StreamJob
 
 WITHOUT_ID = "without_id"
+NAMES_NOTHING = "deletion_without_id"
 
 
 class _ScoringJob(StreamJob):
@@ -27,6 +28,13 @@ class _ScoringJob(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return messages.parse_records(stream)
 
+    def _reject(self, batch: DataFrame, batch_id: int, is_unusable: Column, why: str) -> None:
+        """Set aside the records without a JSON object, and the objects that are unusable."""
+        reason = F.when(messages.is_reject(), F.col("kind")).otherwise(why)
+        payload = F.coalesce("payload", F.col("message").cast("binary"))
+        unusable = batch.where(messages.is_reject() | is_unusable)
+        self.rejects.append(unusable.withColumns({"reason": reason, "payload": payload}), batch_id)
+
 
 class Enrichment(_ScoringJob):
     """Appends every JSON object to `posts` with the sentiment of its raw text.
@@ -40,7 +48,7 @@ class Enrichment(_ScoringJob):
         spark: SparkSession,
         folder: str,
         lexicon: Lexicon,
-        mirror: ExternalCollection | None = None,
+        mirror: DocumentStore | None = None,
     ):
         super().__init__(spark, folder, lexicon)
         self.mirror = mirror
@@ -54,8 +62,34 @@ class Enrichment(_ScoringJob):
                 return
             self.posts.append(self.lexicon.score(posts), batch_id)
         if self.mirror:
-            with scored_documents(self.posts.read_versions([batch_id])) as documents:
-                self.mirror.append(documents)
+            self.mirror.append(scored_documents(self.posts.read_versions([batch_id])), batch_id)
+
+
+class UndeletedPosts(_ScoringJob):
+    """Stores `posts` as `Enrichment` does, but obeys deletion messages instead of storing them.
+
+    A named post is removed from the stored files, and its id is kept in `deleted` so that no later
+    delivery brings it back. Retweets of it stay. Deletions that name no id join the rejects.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, lexicon: Lexicon):
+        super().__init__(spark, folder, lexicon)
+        self.posts = AppendTable(spark, f"{folder}/posts", schemas.POSTS)
+        self.deleted = AppendTable(spark, f"{folder}/deleted", "id bigint")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return messages.mark_deletions(super().prepare(stream))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            names_nothing = F.expr("is_deletion AND deleted_id IS NULL")
+            self._reject(batch, batch_id, names_nothing, NAMES_NOTHING)
+            self.deleted.append(batch.selectExpr("deleted_id AS id").dropna().distinct(), batch_id)
+            posts = batch.where(~messages.is_reject() & ~F.col("is_deletion"))
+            unnamed = posts.join(self.deleted.read(), "id", "anti")
+            self.posts.append(self.lexicon.score(unnamed), batch_id)
+        if batch_id:
+            self.posts.remove(self.deleted.read_versions([batch_id]), str(batch_id))
 
 
 class CurrentPosts(_ScoringJob):
@@ -72,12 +106,9 @@ class CurrentPosts(_ScoringJob):
         self.posts = UpsertTable(spark, f"{folder}/posts", schemas.POSTS, "id", self.NEWEST_BY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        reason = F.when(messages.is_reject(), F.col("kind")).otherwise(WITHOUT_ID)
-        payload = F.coalesce("payload", F.col("message").cast("binary"))
         newest = F.max_by(F.struct(*batch.columns), F.struct(*self.NEWEST_BY))
         with cached(batch):
-            unusable = batch.where("id IS NULL").withColumns({"reason": reason, "payload": payload})
-            self.rejects.append(unusable, batch_id)
+            self._reject(batch, batch_id, F.col("id").isNull(), WITHOUT_ID)
             current = batch.where("id IS NOT NULL").groupBy("id").agg(newest.alias("post"))
             self.posts.upsert(self.lexicon.score(current.select("post.*")), batch_id)
 

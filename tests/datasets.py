@@ -49,6 +49,7 @@ LAYOUTS = {
     "start_model": _MODEL,
     "saved_model": _MODEL,
 }
+LAYOUTS["deletion_log"] = LAYOUTS["topic_log"]
 
 VALENCES = {
     "love": 3.0,

@@ -27,6 +27,21 @@ def kind_of(line: str) -> str:
     return "notice" if "limit" in value else "kept"
 
 
+def object_in(payload: bytes | None) -> dict | None:
+    """The JSON object that a record holds, if any."""
+    try:
+        line = payload.decode()
+    except (AttributeError, ValueError):
+        return None
+    return json.loads(line) if kind_of(line) in ("kept", "notice") else None
+
+
+def integer_at(value, path: str) -> int | None:
+    for key in path.split("."):
+        value = value.get(key) if isinstance(value, dict) else None
+    return value if type(value) is int and -(2**63) <= value < 2**63 else None
+
+
 def clean(text: str) -> str:
     ascii_only = "".join(character for character in text if character.isascii())
     unlinked = re.sub(r"https?://[!\x24-\x5fa-z]+", "", ascii_only)

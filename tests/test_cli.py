@@ -46,6 +46,32 @@ def test_stage_by_stage(spark, run, tmp_path):
     assert "|100|5|9|" in run("engagement ~/store/posts --folder ~/engagement")
 
 
+def test_scoring_needs_no_prepared_tables(spark, run, tmp_path):
+    def positive(folder: str) -> list:
+        posts = spark.read.parquet(f"{tmp_path}/{folder}/posts")
+        return rows_of(posts.where("id = 100").select("positive_sentiment"))
+
+    run("load ~/dump ~/raw --folder ~/loader")
+    run("analyze 1 ~/raw --folder ~/built-in --documents ~/documents")
+    assert positive("built-in") == [(0.8,)]
+    assert "|100|5|9|" in run("engagement --documents ~/documents --folder ~/engagement")
+
+    (tmp_path / "own.tsv").write_text('word\tvalence\n\nSpark\t1\t0.5\nspark\t3\n:"(\t-2\nlove\tNaN\n')
+    run("analyze 1 ~/raw --folder ~/own --lexicon ~/own.tsv")
+    assert positive("own") == [(0.75,)]
+
+
+def test_a_live_job_goes_on_from_a_backlog_that_was_worked_off(spark, run, tmp_path):
+    analyze = "analyze 0 ~/raw --vectors @/word_vectors.parquet"
+    run("load ~/dump ~/raw --folder ~/loader")
+    run(f"{analyze} --folder ~/backlog --clusters 1 --batch-size 2")
+    (tmp_path / "dump" / "tuesday.txt").write_text('{"text":"rain"}\n')
+    run("load ~/dump ~/raw --folder ~/loader")
+    run(f"{analyze} --folder ~/live --start-model ~/backlog/models --commits ~/backlog/commits")
+    (model,) = spark.read.parquet(f"{tmp_path}/live/models").collect()
+    assert model.weight == pytest.approx(((0.6 + 1) * 0.6 + 1) * 0.6 + 1)
+
+
 def test_ingest_accounts_for_the_dump(run):
     assert "|rejects|1|8|" in run("ingest ~/dump --folder ~/ingest --filtered ~/clean")
     assert "|clean|2|0|" in run("count ~/clean --folder ~/counter")

@@ -131,6 +131,28 @@ def test_training_and_drawing_do_not_depend_on_the_partitioning(spark, awkward):
     assert draws[0] == draws[1]
 
 
+def test_training_gives_one_model_whether_vectors_are_broadcast_or_joined(spark, awkward):
+    data, fits = Dataset(spark, awkward), []
+    for vectors in (data.word_vectors(), WordVectors(data.table("word_vectors"), 0)):
+        with vectors.stored_points(token_lists(data.table("tweets"))) as stored:
+            fits += cluster_fitting.train(stored, [6])
+    np.testing.assert_allclose(fits[0].model.centers, fits[1].model.centers, atol=1e-12)
+
+
+def test_an_unfinished_fit_is_not_passed_off_as_a_model(spark):
+    line = points(spark, [[n * n, 0] for n in range(200)])
+    with pytest.raises(cluster_fitting.NotConverged):
+        cluster_fitting.train(line, [4], tolerance=0, max_iterations=1)
+
+
+def test_oversized_models_and_repeated_cluster_ids_are_refused(spark):
+    with pytest.raises(ValueError, match="1 to 2000 clusters"):
+        ClusterModel.random(2, k=3000)
+    table = ClusterModel.random(2).to_table(spark)
+    with pytest.raises(ValueError, match="each cluster_id once"):
+        ClusterModel.from_table(table.union(table))
+
+
 def test_drawing_skips_zeros_and_repeats(spark):
     few = points(spark, [[0, 0]] * 20 + [[1, 1]] * 20 + [[2, 0]])
     drawn = cluster_fitting.draw_distinct(few, "row_id", 15).collect()

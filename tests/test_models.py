@@ -1,9 +1,12 @@
 """The queries that make or judge cluster models, against brute force in NumPy."""
 
 import json
+import math
+import shutil
 from functools import cache
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from feedpulse.plans import clusters, models
@@ -14,6 +17,17 @@ from tests.support import assert_same_rows, rows_of, run_sql
 embedding = cache(plain.Embedding)
 
 
+@pytest.fixture(scope="module")
+def in_day_folders(awkward, tmp_path_factory) -> str:
+    """The awkward dataset, with a folder for each day of its records."""
+    folder = tmp_path_factory.mktemp("days") / "dataset"
+    shutil.copytree(awkward, folder, ignore=shutil.ignore_patterns("topic_log*"))
+    records = pq.read_table(f"{awkward}/topic_log.parquet")
+    dated = records.append_column("day", records["msg_ts"].cast("date32"))
+    pq.write_to_dataset(dated, folder / "topic_log.parquet", ["day"])
+    return str(folder)
+
+
 def online_days(folder: str, rows: list[dict], time_column: str, decay: float = 0.6):
     """Per day: the date, its rows with tokens, their points, the old centers and the step."""
     _, centers, weights = plain.model(folder, "start_model")
@@ -82,7 +96,7 @@ def test_stream_cluster_assignments(spark, dataset):
     assert_same_rows(models.stream_cluster_assignments(spark, dataset), expected)
 
 
-def test_cluster_sentiment_stream(spark, awkward):
+def test_cluster_sentiment_stream(spark, awkward, in_day_folders, monkeypatch):
     cluster_ids, *_ = plain.model(awkward, "start_model")
     expected = []
     for day, rows, points, _, step in online_days(awkward, input_records(awkward), "msg_ts"):
@@ -92,12 +106,41 @@ def test_cluster_sentiment_stream(spark, awkward):
             own = shares[labels == label]
             expected.append((day, cluster_ids[label], len(own), *own.sum(0), *own.mean(0)))
     assert_same_rows(models.cluster_sentiment_stream(spark, awkward), expected)
+    # Day folders are read where they lie.
+    monkeypatch.delattr("feedpulse.plans.dataset.DailyReplay")
+    assert_same_rows(models.cluster_sentiment_stream(spark, in_day_folders), expected)
+
+
+def test_the_backlog_is_worked_off_in_windows_of_offsets(spark, awkward):
+    # The group stands at 25 in partition 0, past the end of partition 1, and nowhere in the others.
+    starts = {0: 25, 1: 4_000_000_000}
+    backlog = [r for r in input_records(awkward) if r["msg_offset"] >= starts.get(r["partition_id"], 0)]
+
+    def place(row: dict) -> int:
+        own = (each for each in backlog if each["partition_id"] == row["partition_id"])
+        return row["msg_offset"] - min(each["msg_offset"] for each in own)
+
+    size = math.ceil((max(map(place, backlog)) + 1) / 10)
+    cluster_ids, centers, weights = plain.model(awkward, "start_model")
+    expected = []
+    for number in sorted({place(row) // size for row in backlog}):
+        batch = [row["text"] for row in backlog if place(row) // size == number]
+        usable = list(filter(plain.tokens, batch))
+        points = embedding(awkward).of(usable)
+        centers, weights, _ = plain.online_step(points, centers, weights)
+        labels, _ = plain.nearest(points, centers)
+        shares = np.reshape([plain.shares(" ".join(plain.tokens(t))) for t in usable], (-1, 3))
+        for label, (cluster_id, weight) in enumerate(zip(cluster_ids, weights)):
+            own = shares[labels == label]
+            expected.append((number + 1, cluster_id, len(batch), weight, len(own), *own.sum(0)))
+    assert_same_rows(models.catch_up_topic_backlog(spark, awkward), expected)
 
 
-def test_live_topic_sentiment_counts_every_post_once(spark, awkward):
+def test_live_topic_sentiment_counts_every_post_once(spark, awkward, in_day_folders):
     token_lists = [plain.tokens(row["text"]) for row in input_records(awkward)]
     positive = [plain.shares(" ".join(tokens))[0] for tokens in token_lists if tokens]
-    totals = models.cluster_sentiment_by_clock(spark, awkward).collect()
+    totals = models.cluster_sentiment_by_clock(spark, in_day_folders, batch_bytes=1).collect()
+    assert len({row.batch_id for row in totals}) == 3
     assert sum(row.n_tweets for row in totals) == len(positive)
     assert sum(row.sum_positive for row in totals) == pytest.approx(sum(positive))
 

@@ -1,5 +1,6 @@
 """Streaming jobs give the same tables however their input is batched and wherever they crash."""
 
+import json
 import logging
 import os
 from collections.abc import Callable
@@ -10,8 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from feedpulse import schemas
-from feedpulse.jobs.engagement import ScoredEngagementTables
+from feedpulse.jobs.engagement import DocumentEngagementTables
 from feedpulse.jobs.ingest import Ingest, UnbalancedIngest, dump_to_engagement
 from feedpulse.operators import offsets
 from feedpulse.plans import (
@@ -23,13 +23,15 @@ from feedpulse.plans import (
     topics_sql,
 )
 from feedpulse.plans.dataset import Dataset
+from feedpulse.plans.posts import apply_deletions
 from feedpulse.plans.shared_sql import POSTED_AT, RECORDS
 from feedpulse.sources import files
-from feedpulse.sources.documents import ExternalCollection
+from feedpulse.sources.documents import ExternalCollection, JsonCollection, read_documents
 from feedpulse.sources.dumps import stream_dump
 from feedpulse.sources.replay import DailyReplay
 from feedpulse.sources.topics import FILTERED_TOPIC, RAW_TOPIC, FolderTopic
 from feedpulse.streaming.clusters import (
+    BacklogSentiment,
     ClusterAssignments,
     ModelTraining,
     OnlineKMeans,
@@ -39,7 +41,7 @@ from feedpulse.streaming.engagement import EngagementLeaders, LatestEngagement,
 from feedpulse.streaming.ingest import Follower, Loader, Relay
 from feedpulse.streaming.job import StreamJob, print_stream
 from feedpulse.streaming.monitoring import FeedHealth, MessageCounts
-from feedpulse.streaming.posts import CurrentPosts, Enrichment, Tagging
+from feedpulse.streaming.posts import CurrentPosts, Enrichment, Tagging, UndeletedPosts
 from feedpulse.streaming.trends import SentimentWindows, TrendingWords
 from tests import datasets, plain
 from tests.support import assert_same_rows, frame, rows_of, run_sql
@@ -235,14 +237,64 @@ def test_topic_sentiment_resumes_quarantines_and_previews(spark, data, folder, t
     assert_same_rows(job.totals.read().select("n_tweets", "sum_positive"), [(12, 9.6)])
     assert job.models.after(0).weights.sum() == pytest.approx(4 * 0.6 + 12)
     assert rows_of(job.rejects.read().select("msg_offset", "reason")) == [(12, "non_object")]
-    assert caplog.text.count("love spark") == 10 and "sum_positive" in caplog.text
+    preview = job.previews.read().select("token_text", "positive_sentiment", "sum_positive")
+    assert rows_of(preview) == [("love spark", 0.8, 9.6)]
+    assert "love spark" in caplog.text and "sum_positive" in caplog.text
+
+
+def test_a_backlog_is_resumed_and_its_positions_are_saved(spark, data, folder, topic):
+    parts = OnlineKMeans(data.word_vectors(), data.model("start_model")), data.lexicon()
+    publish(topic, 0, *[b'{"text":"I love Spark"}'] * 5)
+    publish(topic, 40, b"false")
+    with crashing_after("models/version=1"):
+        BacklogSentiment(spark, folder, *parts).catch_up(topic.read({0: 2}), 2)
+    job = BacklogSentiment(spark, folder, *parts)
+    job.catch_up(topic.read({0: 2}), 2)
+    batches = job.result().groupBy("batch_no", "n_records").sum("n_tweets", "weight")
+    assert_same_rows(batches, [(1, 2, 2, 4.4), (2, 1, 1, 3.64), (20, 1, 0, 2.184)])
+    assert rows_of(offsets.committed_positions(job.commits.read())) == [("analysis", "posts", 0, 41)]
+
+
+def test_deletions_reach_earlier_batches_and_later_deliveries(spark, data, folder, topic):
+    def deliver(first_offset: int, *lines: str) -> UndeletedPosts:
+        publish(topic, first_offset, *(line.encode() for line in lines))
+        job = UndeletedPosts(spark, folder, data.lexicon())
+        job.run(topic.stream())
+        return job
+
+    def deletion(named: str, more: str = "") -> str:
+        return '{"delete":{"status":{"id":%s}}%s}' % (named, more)
+
+    retweet = '{"id":5,"retweeted_status":{"id":1}}'
+    deliver(0, '{"id":1}', '{"id":2}', retweet, '{"Delete":2}', '{"id":6}', deletion("3"))
+    named = [deletion("1"), deletion('2,"id":4'), deletion("6").replace("del", "\\u0064el")]
+    unclear = [deletion('"2"'), deletion("2.0"), deletion("2", ',"delete":7'), '{"delete":null}']
+    with crashing_after(files.SUPERSEDED):
+        deliver(10, '{"id":3}', '{"id":4}', *named, *unclear)
+    job = deliver(20, '{"id":1}', '{"id":2}')
+    stored = spark.read.parquet(job.posts.path).select("msg_offset", "id")
+    assert_same_rows(stored, [(1, 2), (2, 5), (3, None), (21, 2)])
+    assert_same_rows(job.rejects.read().select("payload"), [(each.encode(),) for each in unclear])
+
+
+def test_a_week_of_deletions_equals_brute_force(spark, week):
+    records = datasets.read(week, "deletion_log")
+    parsed = [(row, plain.object_in(row["payload"])) for row in records]
+    named = {plain.integer_at(each, "delete.status.id") for _, each in parsed} - {None}
+    posts = [
+        (row["partition_id"], row["msg_offset"], plain.integer_at(each, "id"))
+        for row, each in parsed
+        if each is not None and "delete" not in each
+    ]
+    stored = apply_deletions(spark, week).select("partition_id", "msg_offset", "id")
+    assert_same_rows(stored, [post for post in posts if post[2] not in named])
 
 
 def test_a_follower_keeps_its_start_and_takes_later_records(spark, folder, topic):
     def follow(next_offset: int) -> list:
         commits = frame(spark, "offset_commits", [("g", "posts", 0, next_offset, datasets.START)])
         job = Follower(spark, folder, commits)
-        job.run(topic.stream())
+        job.run(job.stream(topic))
         return rows_of(job.records.read().select("partition_id", "msg_offset"))
 
     publish(topic, 0, b"a", b"b", b"c")
@@ -264,19 +316,45 @@ def test_mirrored_documents_have_every_field(spark, data, folder, topic, tmp_pat
     mirror = ExternalCollection(spark, "json", {"path": str(tmp_path / "mirror")})
     publish(topic, 0, b'{"id":7,"text":"good",\n"place":{"floor":3}} ', b"{ }")
     Enrichment(spark, folder, data.lexicon(), mirror).run(topic.stream())
-    documents = mirror.read().select("_id", "place.floor", "positive_sentiment")
-    assert rows_of(documents) == [("posts:0:0", 3, 1.0), ("posts:0:1", None, None)]
+    first, second = rows_of(mirror.read().select("_id", "positive_sentiment", "message"))
+    assert first[:2] == ("posts:0:0", 1.0) and json.loads(first[2])["place"] == {"floor": 3}
+    assert second == ("posts:0:1", None, "{ }")
 
-    tables = ScoredEngagementTables(spark, str(tmp_path / "engagement"))
-    tables.rebuild(mirror.read(f"{schemas.MESSAGE_FIELDS}, {schemas.SHARES}"))
-    assert rows_of(tables.latest.read().select("orig_id", "mean_positive")) == [(7, 1.0)]
+    tables = DocumentEngagementTables(spark, str(tmp_path / "engagement"))
+    tables.rebuild(mirror.read())
+    assert rows_of(tables.latest.read().select("orig_id", "positive_sentiment")) == [(7, 1.0)]
 
 
-def test_two_loaders_can_feed_one_topic(spark, topic, tmp_path):
-    (tmp_path / "dump.txt").write_text("same line\n")
-    for name in ("first", "second"):
-        Loader(spark, str(tmp_path / name), topic).run(stream_dump(spark, f"{tmp_path}/dump.txt"))
-    assert topic.read().count() == 2
+def test_dirty_messages_neither_retype_documents_nor_stop_the_job(spark, data, folder, topic):
+    store = JsonCollection(spark, f"{folder}/documents")
+    publish(topic, 0, *(line.encode() for line in datasets.ODD_LINES))
+    with crashing_after(store.path):
+        Enrichment(spark, folder, data.lexicon(), store).run(topic.stream())
+    job = Enrichment(spark, folder, data.lexicon(), store)
+    job.run(topic.stream())
+    assert_same_rows(store.read().drop("_id"), job.posts.read())
+    inferred = read_documents(spark, store.path).select("id", "retweeted_status.id", "message")
+    assert [kind for _, kind in inferred.dtypes] == ["bigint", "bigint", "string"]
+    objects = [(line,) for line in datasets.ODD_LINES if plain.object_in(line.encode()) is not None]
+    assert_same_rows(inferred.select("message"), objects)
+
+
+def test_loaders_give_distinct_consecutive_positions_through_a_retry(spark, topic, tmp_path):
+    def load(loader: str) -> None:
+        Loader(spark, str(tmp_path / loader), topic).run(stream_dump(spark, f"{tmp_path}/dump"))
+
+    (tmp_path / "dump").mkdir()
+    (tmp_path / "dump" / "monday.txt").write_text("same line\n" * 20)
+    load("first")
+    (tmp_path / "dump" / "tuesday.txt").write_text("later line\n" * 2)
+    with crashing_after(topic.path):
+        load("first")
+    (tmp_path / "dump" / "wednesday.txt").write_text("last line\n")
+    load("first")
+    assert rows_of(offsets.tail(topic.read()).select("msg_offset")) == [(n,) for n in range(13, 23)]
+    load("second")
+    assert topic.read().select("partition_id", "msg_offset").distinct().count() == 46
+    assert rows_of(offsets.end_offsets(topic.read()).select("n_missing").distinct()) == [(0,)]
 
 
 def test_a_dump_file_with_an_old_date_is_still_loaded(spark, folder, topic, tmp_path):
@@ -288,14 +366,15 @@ def test_a_dump_file_with_an_old_date_is_still_loaded(spark, folder, topic, tmp_
     assert topic.read().count() == 2
 
 
-def test_a_stream_can_be_printed(folder, topic):
-    publish(topic, 0, b"a", b"b")
+def test_every_record_of_a_stream_is_printed(folder, topic, capsys):
+    publish(topic, 0, *[b"a"] * 250)
     query = print_stream(offsets.readable(topic.stream()), folder)
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    assert sum(progress.sink.numOutputRows for progress in query.recentProgress) == 2
+    printed = map(json.loads, capsys.readouterr().out.splitlines())
+    assert sorted(record["msg_offset"] for record in printed) == list(range(250))
 
 
 def test_the_relay_may_start_before_the_loader(spark, data, dump, folder):

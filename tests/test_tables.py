@@ -1,6 +1,8 @@
 """Output tables, topics, dumps and collections."""
 
+import json
 import shutil
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,13 +11,14 @@ from pyspark.sql import functions as F
 
 from feedpulse.operators.embedding import WordVectors
 from feedpulse.operators.relational import local_table
+from feedpulse.session import overridden
 from feedpulse.sources import dumps
 from feedpulse.sources.documents import Collection
-from feedpulse.sources.tables import AppendTable, SnapshotTable, UpsertTable
+from feedpulse.sources.tables import AppendTable, SnapshotTable, UpsertTable, read_current
 from feedpulse.sources.topics import FolderTopic, KafkaTopic, open_topic
 from feedpulse.sources.word_vectors import read_word_vectors
 from tests import datasets
-from tests.support import assert_same_rows, frame, rows_of, texts
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, texts
 
 
 def test_a_version_is_appended_once(spark, tmp_path):
@@ -42,6 +45,7 @@ def test_a_snapshot_replaces_the_one_before(spark, tmp_path):
         table.replace(spark.range(n))
     assert [table.read().count(), table.before(2).count(), table.history().count()] == [1, 3, 9]
     assert table.superseded_folders() == [table.folder(0)]
+    assert read_current(spark, table.path).count() == 1
 
 
 def test_upserts_stay_right_while_they_are_folded(spark, tmp_path):
@@ -96,6 +100,37 @@ def test_kafka_records_get_the_common_layout(spark, tmp_path):
     assert spark.read.parquet(sent).first().asDict() == {"value": b"{}"}
 
 
+def test_a_kafka_seek_covers_every_partition_and_bounds_its_batches(spark, monkeypatch):
+    monkeypatch.setattr(KafkaTopic, "partitions", lambda _: [0, 1])
+    session = MagicMock()
+    KafkaTopic(session, "a:1", "raw").stream({0: 2, 9: 5})
+    options = session.readStream.load.call_args.kwargs
+    assert options["subscribe"] == "raw" and int(options["maxOffsetsPerTrigger"]) > 0
+    assert json.loads(options["startingOffsets"]) == {"raw": {"0": 2, "1": -2}}
+
+
+@pytest.mark.parametrize("n_partitions", [4, 200])
+def test_start_positions_reach_the_scan(spark, tmp_path, n_partitions):
+    topic = FolderTopic(spark, str(tmp_path), "posts")
+    positions = [(partition, offset) for partition in range(n_partitions) for offset in range(5)]
+    topic.publish(frame(spark, "topic_log", [("posts", *each) for each in positions]), "all")
+    start = {partition: 1 + partition % 7 for partition in range(0, n_partitions, 2)}
+    unread = topic.read(start).select("partition_id", "msg_offset")
+    assert_same_rows(unread, [each for each in positions if each[1] >= start.get(each[0], 0)])
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        assert "GreaterThanOrEqual(msg_offset,1)" in physical_plan(topic.read(start))
+
+
+def test_a_collection_filters_before_it_reads_the_projection(spark, tmp_path):
+    lines = ['{"id":1,"n":7,"tag":"a"}', '{"id":1,"n":7.0}', '{"id":1,"n":7,"tag":"b","tag":"c"}']
+    collection = Collection(spark, str(tmp_path))
+    collection.append(texts(spark, [*lines, '{"id":2,"n":7}'], "message"))
+    found = collection.find("id bigint, n bigint, tag string", "id = 1 AND n = 7", ["tag"])
+    assert rows_of(found) == [("a",), ("c",)]
+    plan = physical_plan(found)
+    assert "EqualTo(id,1)" in plan and ".tag" not in plan[plan.index("Filter ") :]
+
+
 def test_fields_of_later_batches_can_be_found(spark, tmp_path):
     collection = Collection(spark, str(tmp_path))
     collection.append(texts(spark, ['{"id":1,"place":"home"}'], "message"))
