@@ -92,8 +92,8 @@ def hamming_links(points: DataFrame, max_distance: int, shard_size: int) -> Data
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in whole_groups(batches, ["shard"]):
-            nodes, metrics = shard["node"].to_numpy(), forest[shard["shard"][0].as_py() % len(forest)]
-            found = close_pairs(_bits(shard), metrics, max_distance)
+            nodes, number = shard["node"].to_numpy(), shard["shard"][0].as_py() % len(forest)
+            found = close_pairs(_bits(shard), forest[number], max_distance)
             yield from spanning_stars(nodes[pairs] for pairs in found)
 
     dealt = points.select("node", "fingerprint").mapInArrow(
@@ -130,8 +130,10 @@ def _fingerprint_components(
 
 
 def _sample(points: DataFrame, shard_size: int) -> np.ndarray:
-    size = min(points.count() * _SAMPLE_PER_SHARD // shard_size, _MAX_SAMPLE)
-    return _bits(points.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(size).toArrow())
+    """A few fingerprints for each shard, but only about `_MAX_SAMPLE` in all."""
+    share = min(_SAMPLE_PER_SHARD / shard_size, _MAX_SAMPLE / max(points.count(), 1))
+    drawn = points.select("fingerprint").where(F.xxhash64("fingerprint") / 2.0**64 + 0.5 < share)
+    return np.sort(_bits(drawn.toArrow()))
 
 
 def _bits(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -148,7 +150,7 @@ def _simhash(text: bytes, width: int) -> bytes:
 
 
 def _shingle_blocks(text: bytes, width: int) -> Iterator[Iterator[bytes]]:
-    """All shingles of `text`, fewer than 2**16 at a time, so that a long text needs no more room."""
+    """All shingles of `text`, fewer than 2**16 at a time, however long it is."""
     words, start, n_words = [], 0, 0
     while start < len(text):
         space = _SPACE.search(text, start + _BLOCK_BYTES)
