@@ -5,11 +5,15 @@ until those hold nothing and are dropped.
 """
 
 import bisect
+import math
 from collections.abc import Sequence
 
 
 class _Bin:
-    """A bin's `items`, and as bit sets the sums that none or one, or two, of them can make."""
+    """A bin's `items`, and as bit sets the sums that none or one, or two, of them can make.
+
+    `for_a_single` and `for_a_pair` are the sums of one or two other items that would fill it more.
+    """
 
     def __init__(self, items: list[int], sizes: Sequence[int], capacity: int):
         self.sizes, self.capacity = sizes, capacity
@@ -59,38 +63,49 @@ def best_fit(sizes: Sequence[int], capacity: int) -> list[list[int]]:
 def improve(bins: list[list[int]], sizes: Sequence[int], capacity: int) -> list[list[int]]:
     """Move items, or swap them one for one or two for one, between the underfull `bins`.
 
-    It ends when no exchange raises the squared fill, or the free room is less than one bin.
+    It ends when no exchange raises the squared fill, or there cannot be fewer bins.
     """
     state = [_Bin(items, sizes, capacity) for items in bins]
-    has_changed = True
-    while has_changed and sum(each.room for each in state) >= capacity:
+    fewest, has_changed = fewest_bins(sizes, capacity), True
+    while has_changed and len(state) > fewest:
         has_changed = False
         underfull = sorted((each for each in state if each.room), key=lambda each: -each.room)
         while underfull:
-            taker = underfull.pop()
-            for giver in underfull:
-                if not taker.room:
+            fullest = underfull.pop()
+            for other in underfull:
+                if not fullest.room:
                     break
-                while _exchange(taker, giver):
+                while _exchange(fullest, other) or _exchange(other, fullest):
                     has_changed = True
         state = [each for each in state if each.items]
     return [each.items for each in state]
 
 
+def fewest_bins(sizes: Sequence[int], capacity: int) -> int:
+    """A lower bound: by volume, and because a bin holds only n items above 1 / (n + 1) of it."""
+    by_count = (sum(size * (n + 1) > capacity for size in sizes) / n for n in range(1, 9))
+    return math.ceil(max(sum(sizes) / capacity, *by_count))
+
+
 def _exchange(taker: _Bin, giver: _Bin) -> bool:
-    """Make the exchange that fills `taker` most, if one leaves it fuller than `giver` was."""
+    """Make the exchange that fills `taker` most, if one leaves it fuller than both were."""
     if not (taker.for_a_single & giver.singles or taker.for_a_pair & giver.pairs):
         return False
-    for gain in range(taker.room, max(taker.room - giver.room, 0), -1):
-        offers = ((taker.singles | taker.pairs) << gain) & giver.singles
-        offers |= (taker.singles << gain) & giver.pairs
-        if offers:
-            total = offers.bit_length() - 1
-            taken, returned = giver.take_out(total), taker.take_out(total - gain)
-            taker.hold(taker.items + taken)
-            giver.hold(giver.items + returned)
-            return True
-    return False
+    offers = []
+    for total in map(giver.sizes.__getitem__, giver.items):
+        least = max(total - taker.room, 0)
+        if returns := (taker.singles | taker.pairs) >> least:
+            offers.append((total - least - (returns & -returns).bit_length() + 1, total))
+    for returned in (0, *map(taker.sizes.__getitem__, taker.items)):
+        total = (giver.pairs & (2 << returned + taker.room) - 1).bit_length() - 1
+        offers.append((total - returned, total))
+    gain, total = max(offers)
+    if gain <= max(taker.room - giver.room, 0):
+        return False
+    taken, given_back = giver.take_out(total), taker.take_out(total - gain)
+    taker.hold(taker.items + taken)
+    giver.hold(giver.items + given_back)
+    return True
 
 
 def _raised(sums: int, room: int) -> int:

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import accumulate, combinations, permutations
+from itertools import accumulate, combinations, permutations, product
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedpulse.llm import tokenizing
-from feedpulse.llm.bin_packing import best_fit, improve
+from feedpulse.llm.bin_packing import best_fit, fewest_bins, improve
 from feedpulse.llm.packing import assemble_sequences, pack_documents
 from feedpulse.llm.queries import PACKING_TOKENIZER, packing_encoder
 from feedpulse.llm.tokenizing import TOKEN, TextEncoder, tokenizer_path
@@ -58,11 +58,13 @@ def test_the_search_ends_only_when_no_exchange_helps(sizes):
     assert sorted(sum(bins, [])) == list(range(len(sizes)))
     contents = [[sizes[item] for item in items] for items in bins]
     assert all(0 < sum(each) <= 30 for each in contents)
-    if len(bins) == math.ceil(sum(sizes) / 30):
+    assert len(bins) >= fewest_bins(sizes, 30) >= sum(sizes) / 30
+    if len(bins) == fewest_bins(sizes, 30):
         return
     for one, other in permutations(contents, 2):
         for n_out, n_in in (0, 1), (1, 1), (2, 1), (1, 2):
-            gains = {sum(b) - sum(a) for a in combinations(one, n_out) for b in combinations(other, n_in)}
+            swaps = product(combinations(one, n_out), combinations(other, n_in))
+            gains = {sum(taken) - sum(returned) for returned, taken in swaps}
             assert not any(gain > 0 and sum(other) < sum(one) + gain <= 30 for gain in gains)
 
 
