@@ -94,7 +94,8 @@ def _with_part(rows: DataFrame, max_turns: int) -> DataFrame:
     with workspace(rows.sparkSession) as work:
         turns = rows.join(long_ones, "conversation", "semi").distinct()
         placed = with_total_before(turns, "place", F.lit(1), ["turn"], work, ["conversation"])
-        cut = keep(placed.selectExpr("conversation", "turn", f"place DIV {max_turns} AS part"), "turns")
+        cut = placed.selectExpr("conversation", "turn", f"place DIV {max_turns} AS part")
+        cut = keep(cut, "long-conversations")
     whole = rows.join(long_ones, "conversation", "anti").withColumn("part", F.lit(0))
     return cut.unionByName(whole)
 
@@ -113,7 +114,7 @@ def _render_all(dialogues: list[list[dict]], encoder: TextEncoder) -> pa.Array:
     texts, spans, ids, masks = [], [], [], []
     for messages in dialogues:
         pieces, is_marker, is_trained = zip(*_pieces(messages))
-        tokens = [markers[text] if marks else encode(text) for text, marks in zip(pieces, is_marker)]
+        tokens = [markers[text] if mark else encode(text) for text, mark in zip(pieces, is_marker)]
         edges = np.cumsum([0, *map(len, pieces)])[np.diff([False, *is_trained, False])].tolist()
         texts.append("".join(pieces))
         spans.append(list(zip(edges[::2], edges[1::2])))

@@ -96,13 +96,14 @@ def _cliques(
     )
     crowded = work.store(buckets.where(F.col("copies") > tile_size))
     offers = salted_join(entries.select("point", "bucket"), crowded, ["bucket"])
-    chosen = offers.groupBy("point").agg(F.max(F.struct("copies", "clique"))["clique"].alias("clique"))
+    chosen = offers.groupBy("point").agg(F.expr("max(struct(copies, clique)).clique AS clique"))
     pivots = crowded.groupBy("clique").agg(F.max("copies").alias("copies"))
     pivots = pivots.join(points.selectExpr("point AS clique", "embedding AS pivot"), "clique")
     own = chosen.join(points.select("point", "embedding"), "point")
     paired = salted_join(own, work.store(pivots), ["clique"])
     half_angle = max(math.acos(min_cosine) / 2 - _ANGLE_MARGIN, 0)
-    return paired.where(_cosine("embedding", "pivot") > math.cos(half_angle)).select("point", "clique")
+    is_close = _cosine("embedding", "pivot") > math.cos(half_angle)
+    return paired.where(is_close).select("point", "clique")
 
 
 def _with_clique(frame: DataFrame, cliques: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def _tiles(entries: DataFrame, cliques: DataFrame, tile_size: int, work: Workspa
     """
     members = _with_clique(entries, cliques)
     sizes = members.groupBy("bucket", "clique").count().groupBy("bucket")
-    sizes = sizes.agg(F.sum("count").alias("copies"), F.max(F.struct("count", "clique")).alias("top"))
+    sizes = sizes.agg(F.sum("count").alias("copies"), F.expr("max(struct(count, clique)) AS top"))
     layouts = sizes.where("copies > top.count").selectExpr(
         "bucket",
         "copies",
@@ -182,7 +183,8 @@ def _entries(batches: Iterator[pa.RecordBatch], hashes: StableHashes) -> Iterato
     for batch in batches:
         for start in range(0, len(batch), _ROWS_PER_HASHING):
             points = batch.slice(start, _ROWS_PER_HASHING)
-            buckets = hashes.buckets(_units(points["embedding"])) ^ np.c_[points["space"].to_numpy()]
+            spaces = points["space"].to_numpy()[:, None]
+            buckets = hashes.buckets(_units(points["embedding"])) ^ spaces
             yield pa.record_batch(
                 {
                     "point": np.repeat(points["point"].to_numpy(), hashes.tables),

@@ -64,7 +64,7 @@ class LanguageModel:
         languages, sizes = found.sort_by("lang").to_pydict().values()
         shares = local_table(
             documents.sparkSession,
-            [(lang, row, documents_per_language / sizes[row]) for row, lang in enumerate(languages)],
+            [(lang, n, documents_per_language / sizes[n]) for n, lang in enumerate(languages)],
             "lang string, language int, share double",
         )
         draw = F.xxhash64(F.lit(seed), "doc_id", "text") / 2.0**64 + 0.5
@@ -163,7 +163,7 @@ def _sparse_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def _ngrams(letters: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the bucket at each position, and whether an n-gram of one word starts there."""
+    """For each order, each position's bucket, and whether an n-gram of one word starts there."""
     is_letter = letters != 0
     hashes = np.ones(size, np.uint32)
     has_letter, is_unbroken = np.zeros(size, bool), np.ones(size, bool)

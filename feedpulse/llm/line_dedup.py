@@ -54,12 +54,13 @@ def _lines() -> Column:
 
 def _line_ids(keyed: DataFrame, min_lines: int, long_line: int) -> DataFrame:
     """The lines that are not blank, with the columns that order copies first."""
-    trimmed = F.transform(
-        _lines(), lambda text, i: F.struct(i.alias("line"), F.btrim(text, F.lit(_PADDING)).alias("text"))
-    )
-    filled = F.posexplode(F.filter(trimmed, lambda each: each["text"] != "")).alias("position", "each")
+
+    def trimmed(text: Column, line: Column) -> Column:
+        return F.struct(line.alias("line"), F.btrim(text, F.lit(_PADDING)).alias("text"))
+
+    filled = F.filter(F.transform(_lines(), trimmed), lambda each: each["text"] != "")
     return (
-        keyed.select("sequence", filled)
+        keyed.select("sequence", F.posexplode(filled).alias("position", "each"))
         .selectExpr(
             "sequence.doc_id IS NULL AS lacks_id",
             "sequence",
@@ -93,7 +94,8 @@ def _deletions(array: SuffixArray, work: Workspace) -> DataFrame:
     suffixes = salted_join(array.suffixes, _repeats(array.entries, work), ["rank"], "left")
     is_later = "origin.sequence != sequence OR origin.position != position"
     copies = suffixes.withColumn("end", F.expr(f"if({is_later}, position + run, 0)"))
-    above = Window.partitionBy("sequence").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    along = Window.partitionBy("sequence").orderBy("position")
+    above = along.rowsBetween(Window.unboundedPreceding, -1)
     covered = copies.withColumn("end_above", F.coalesce(F.max("end").over(above), F.lit(0)))
     run = "named_struct('line', line, 'length', run, 'origin', origin.sequence.doc_id)"
     return (

@@ -62,8 +62,9 @@ def pack_documents(
         for pool in _pools(_pieces(batches, encoder, end_id, capacity), pool_tokens):
             sizes = pool["length"].to_pylist()
             bins = improve(best_fit(sizes, capacity), sizes, capacity)
-            yield from _placed(pool, bins, range(next_id, next_id + len(bins)), capacity).to_batches()
-            next_id += len(bins)
+            ids = range(next_id, next_id + len(bins))
+            yield from _placed(pool, bins, ids, capacity).to_batches()
+            next_id = ids.stop
 
     def pack_again(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])

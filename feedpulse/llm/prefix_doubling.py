@@ -120,7 +120,7 @@ class _Round:
 def _distinct_pairs(batches: Iterator[pa.RecordBatch], number: int) -> Iterator[pa.RecordBatch]:
     for documents in whole_groups(batches, ["block"]):
         own = _Round(documents, number)
-        pairs = {name: column[own.starts].astype(np.int64) for name, column in zip(_PAIR, own.pairs)}
+        pairs = {name: each[own.starts].astype(np.int64) for name, each in zip(_PAIR, own.pairs)}
         pairs["block"] = np.full(len(own.starts), documents["block"][0].as_py())
         pairs["copies"] = np.diff(own.starts, append=len(own.members))
         pairs["position"] = np.minimum.reduceat(own.positions[own.members], own.starts)

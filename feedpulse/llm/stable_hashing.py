@@ -59,7 +59,8 @@ class StableHashes:
     def _draw(self, dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if dimensions not in self._lines:
             random, n_lines = np.random.default_rng(self.seed), self.tables * self.projections
-            shifts, weights = random.uniform(0, self.width, n_lines), random.integers(2**63, size=n_lines)
+            shifts = random.uniform(0, self.width, n_lines)
+            weights = random.integers(2**63, size=n_lines)
             directions = _on_grid(random.standard_normal((dimensions, n_lines)))
             self._lines[dimensions] = directions, shifts, weights
         return self._lines[dimensions]

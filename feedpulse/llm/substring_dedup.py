@@ -27,10 +27,9 @@ from feedpulse.llm.workspace import keep, workspace
 _KEY = {"key": pa.struct({"doc_id": pa.int64(), "digest": pa.int64()})}
 _SPAN = {"start": pa.int32(), "end": pa.int32()}
 
-# The span of a suffix's windows, and its bytes outside the core, of which `lead` come before it.
-_FLANKS = pa.schema(
-    _KEY | _SPAN | {"rank": pa.int64(), "lead": pa.int32(), "flanks": pa.binary(), "copies": pa.int64()}
-)
+# The flanks are what a suffix's windows cover outside its core. `lead` of their bytes precede it.
+_VARIANT = {"rank": pa.int64(), "lead": pa.int32(), "flanks": pa.binary(), "copies": pa.int64()}
+_FLANKS = pa.schema(_KEY | _SPAN | _VARIANT)
 _MATCHES = pa.schema(_KEY | _SPAN | {"witness": pa.binary()})
 _CUTS = pa.schema(
     _KEY | {"n_bytes": pa.int64(), "spans": pa.list_(pa.struct(_SPAN)), "kept": pa.binary()}
@@ -109,8 +108,8 @@ def _variants(text: bytes, packed: bytes, window: int) -> Iterator[tuple[int, in
     starts, stops = anchors.first_windows[index], anchors.first_windows[index + 1]
     core_ends = anchors.positions[index + suffixes["core_seeds"] - 1] + seed_length(window)
     bounds = [starts, anchors.positions[index], core_ends, stops - 1 + window]
-    columns = (each[starts < stops].tolist() for each in [suffixes["rank"], suffixes["copies"], *bounds])
-    for rank, copies, start, anchor, core_end, end in zip(*columns):
+    columns = np.stack([suffixes["rank"], suffixes["copies"], *bounds])[:, starts < stops]
+    for rank, copies, start, anchor, core_end, end in zip(*columns.tolist()):
         yield start, end, (rank, anchor - start, text[start:anchor] + text[core_end:end], copies)
 
 
@@ -187,7 +186,7 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], list[int]]
     return starts[np.append(True, has_gap)].tolist(), ends[np.append(has_gap, True)].tolist()
 
 
-def _keyed(source: pa.RecordBatch | pa.Table, rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+def _keyed(source: pa.RecordBatch | pa.Table, rows: list, schema: pa.Schema) -> pa.RecordBatch:
     """Tuples as a batch. The first value of each is the row of `source` that has its `key`."""
     made = batch_of(rows, schema.set(0, pa.field("row", pa.int64())))
     return made.set_column(0, "key", pa.table(source)["key"].take(made["row"]).combine_chunks())

@@ -1,5 +1,7 @@
 """Perspective rotation and its masks. All turns are made up for the tests."""
 
+from itertools import compress
+
 import pyarrow as pa
 import pytest
 
@@ -36,7 +38,8 @@ def test_each_participant_is_the_assistant_once(spark, encoder):
     for speaker, row in found.items():
         said = [(text or "") + MESSAGE_END for role, text in turns if role == speaker]
         assert [row.text[start:end] for start, end in row.loss_spans] == said
-        trained = [token for token, counts in zip(row.token_ids, row.loss_mask, strict=True) if counts]
+        assert len(row.token_ids) == len(row.loss_mask)
+        trained = list(compress(row.token_ids, row.loss_mask))
         assert tokenizer.decode(trained, skip_special_tokens=False) == "".join(said)
         assert tokenizer.decode(row.token_ids, skip_special_tokens=False) == row.text
         assert row.token_ids.count(tokenizer.token_to_id(MESSAGE_END)) == len(turns)

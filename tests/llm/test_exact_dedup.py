@@ -7,13 +7,17 @@ from collections import Counter
 import pytest
 
 from feedpulse.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, merge_digests
+from feedpulse.llm.queries import exact_duplicate_groups
+from feedpulse.llm.queries_sql import EXACT_DUPLICATE_GROUPS
 from feedpulse.session import overridden
 from tests.llm.corpora import bag, documents, prose
+from tests.support import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("fan_in", [2, 16])
 def test_groups_equal_brute_force(spark, fan_in):
-    spaced = ["a b", "a  b", "a\t\r\n b", "a\vb", " a b", "\fa b", "a b ", "A b", "a\xa0b", " ", "\n"]
+    spaced = ["a b", "a  b", "a\t\r\n b", "a\vb", " a b", "\fa b", "a b ", "A b"]
+    spaced += ["a\xa0b", " ", "\n"]
     long = prose(1, 100) * 3000
     texts = [*spaced, None, "", long, long, long + "x", *["hot"] * 100, *map(str, range(80))] * 2
     rows = [((-1) ** number * number * 2**50, text) for number, text in enumerate(texts)]
@@ -31,7 +35,7 @@ def test_groups_equal_brute_force(spark, fan_in):
 
 
 def test_null_ids_come_last_and_one_of_repeated_rows_stays(spark):
-    rows = [(None, "a"), (9, "a"), (4, "b", "fr"), (4, "b", "en"), (4, "c"), (None, "d"), (None, "d")]
+    rows = [(None, "a"), (9, "a"), (4, "b", "fr"), (4, "b", "en"), (4, "c"), *[(None, "d")] * 2]
     kept = drop_exact_duplicates(documents(spark, rows))
     assert kept.columns == documents(spark, rows).columns
     assert bag(kept, "doc_id", "text", "lang") == Counter(
@@ -44,4 +48,11 @@ def test_a_digest_collision_is_not_taken_for_a_copy(spark):
     rows = [(bytes(32), *witness, 10 - row, row) for row, witness in enumerate(witnesses)]
     layout = "digest binary, length long, checksum long, doc_id long, row long"
     groups = merge_digests(spark.createDataFrame(rows, layout), 2)
-    assert set(bag(groups, "length", "checksum", "keep_id", "copies")) == {(5, -1, 9, 2), (5, 2, 5, 3)}
+    found = bag(groups, "length", "checksum", "keep_id", "copies")
+    assert found == {(5, -1, 9, 2): 1, (5, 2, 5, 3): 1}
+
+
+def test_the_query_matches_its_sql(spark, week):
+    table = f"WITH documents AS (FROM '{week}/documents.parquet')"
+    expected = run_sql(table + EXACT_DUPLICATE_GROUPS, week)
+    assert_same_rows(exact_duplicate_groups(spark, week), expected)

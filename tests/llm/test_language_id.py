@@ -12,7 +12,7 @@ from tests.llm.corpora import SYLLABLES, bag, documents, prose
 
 def grams(text: str) -> list[str]:
     padded = [f" {word} " for word in text.lower().split()]
-    found = (word[i : i + n] for word in padded for n in (1, 2, 3) for i in range(len(word) - n + 1))
+    found = (w[i : i + n] for w in padded for n in (1, 2, 3) for i in range(len(w) - n + 1))
     return [gram for gram in found if gram != " "]
 
 

@@ -1,6 +1,5 @@
 """Targets, apportionment and the words that a mix takes."""
 
-from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -68,4 +67,5 @@ def test_documents_are_repeated_or_left_out(spark):
     corpus = documents(spark, rows)
     mixed = apply_mix(corpus, plan_mix(corpus, {"rare": 1}))
     assert mixed.columns == corpus.columns
-    assert bag(mixed, "doc_id", "text", "source") == {(1, "a b", "rare"): 6, (None, "c d", "rare"): 3}
+    times = bag(mixed, "doc_id", "text", "source")
+    assert times == {(1, "a b", "rare"): 6, (None, "c d", "rare"): 3}

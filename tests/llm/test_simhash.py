@@ -63,7 +63,8 @@ def test_links_from_many_shards_connect_what_all_pairs_do(spark):
 def test_components_equal_brute_force(spark):
     base, long = prose(1, 400).split(), (prose(2, 50) + "\n") * 2000
     edits = [" ".join([*base[:cut], "other", *base[cut + 1 :]]) for cut in range(0, 400, 25)]
-    odd = [None, "", " \t\n", "one", "ONE", "É É", "é é", "a b c", "a\vb\fc", "a\xa0b c", "a b c d e"]
+    odd = [None, "", " \t\n", "one", "ONE", "É É", "é é"]
+    odd += ["a b c", "a\vb\fc", "a\xa0b c", "a b c d e"]
     texts = dict(enumerate([*edits, *odd, long, long + "end", prose(3, 30_000)], -5))
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
     links = [(a, b) for a, b in combinations(texts, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
@@ -71,9 +72,9 @@ def test_components_equal_brute_force(spark):
 
     rows = [*texts.items(), (0, texts[0]), (None, texts[0])]
     found = simhash.simhash_components(documents(spark, rows)).collect()
-    assert Counter((doc_id, value % 2**64, first) for doc_id, value, first in found) == Counter(
-        [*((doc_id, prints[doc_id], expected[doc_id]) for doc_id in [*texts, 0]), (None, prints[0], None)]
-    )
+    named = [(doc_id, prints[doc_id], expected[doc_id]) for doc_id in [*texts, 0]]
+    unsigned = [(doc_id, value % 2**64, first) for doc_id, value, first in found]
+    assert Counter(unsigned) == Counter([*named, (None, prints[0], None)])
 
 
 def test_one_document_of_each_group_stays(spark):

@@ -50,7 +50,8 @@ def test_repeats_of_200_bytes_equal_brute_force(spark):
         texts += [f"{prose(length + 1000, 20)}<{passage}>", f"{passage}]{prose(length + 2000, 20)}"]
     texts += [f"{prose(n + 10, 9)} {hot} {prose(n + 70, 9)}" for n in range(50)]
     again = prose(4, 50)
-    rows = [*enumerate(texts), (-1, again), (-1, again), (-1, prose(5, 50)), (None, shared[100:700])]
+    rows = [*enumerate(texts), (-1, again), (-1, again), (-1, prose(5, 50))]
+    rows += [(None, shared[100:700])]
     assert removed(spark, rows, 200, suffixes_per_group=8) == brute_force(rows, 200)
 
 
