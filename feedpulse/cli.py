@@ -96,8 +96,8 @@ def analyze(spark: SparkSession, args: Arguments) -> None:
         positions = offsets.committed_positions(commits.where(commits.group_name == args.group))
         start = offsets.starts_by_topic(positions).get(topic.name)
     if args.batch_size:
-        backlog = BacklogSentiment(spark, args.folder, _clustering(spark, args), lexicon, args.group)
-        backlog.catch_up(topic.read(start), args.batch_size)
+        job = BacklogSentiment(spark, args.folder, _clustering(spark, args), lexicon, args.group)
+        job.catch_up(topic.read(start), args.batch_size)
         return
     if args.mode == TOPIC_SENTIMENT_MODE:
         job = TopicSentiment(spark, args.folder, _clustering(spark, args), lexicon)

@@ -88,7 +88,7 @@ def read_fields(column: str, fields: str, variant: str | None = None) -> Column:
 
 
 def _folds_up(text: str) -> str:
-    """Whether one value is left after replacing flat containers by 0 for as long as there are any."""
+    """Whether one value is left after replacing flat containers by 0 until there are none."""
     flat, whole = sql_string(_FLAT), sql_string(rf"\A{_VALUE}\z")
     bare = f"""regexp_replace({text}, {sql_string(_STRING)}, '""')"""
     fold = f"""CASE WHEN rest RLIKE {flat} THEN regexp_replace(rest, {flat}, '0')
@@ -103,12 +103,14 @@ def _within_limits(object_text: str) -> str:
     token = sql_string(rf'{_STRING}(?:{_SPACE}:)?|[\[\]{{}}]|[^"\[\]{{}}]++')
     shortened = rf"""CASE WHEN NOT startswith(token, '"')
             THEN regexp_replace(token, r'(\d{{{_SAFE_SIZE // 2}}})\d+', '$1')
-        WHEN endswith(token, ':') AND length(token) > {_SAFE_KEY_LENGTH} THEN '"":' ELSE token END"""
+        WHEN endswith(token, ':') AND length(token) > {_SAFE_KEY_LENGTH} THEN '"":'
+        ELSE token END"""
     outside = "seen.depth - int(token IN (']', '}'))"
+    kept = f"if({outside} > {_SAFE_SIZE}, seen.kept, concat(seen.kept, {shortened}))"
     cut_down = f"""aggregate(
         regexp_extract_all({object_text}, {token}, 0), named_struct('depth', 0, 'kept', ''),
-        (seen, token) -> named_struct('depth', {outside} + int(token IN ('[', '{{')),
-            'kept', if({outside} > {_SAFE_SIZE}, seen.kept, concat(seen.kept, {shortened})))).kept"""
+        (seen, token) -> named_struct(
+            'depth', {outside} + int(token IN ('[', '{{')), 'kept', {kept})).kept"""
     is_long = f"octet_length({object_text}) > {2 * _SAFE_SIZE}"
     return f"if({is_long} AND json_object_keys({object_text}) IS NULL, {cut_down}, {object_text})"
 

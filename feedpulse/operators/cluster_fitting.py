@@ -195,7 +195,8 @@ def _draw_distant(points: Points, centers: np.ndarray, n: int, seed: Sequence[in
             yield pa.record_batch({"luck": luck[rows], "wait": waits[rows], "vector": vectors})
 
     entrants = with_copies(points.frame).select(points.source, "copies")
-    arrivals = entrants.mapInArrow(first_of_batches, "luck double, wait double, vector array<double>")
+    layout = "luck double, wait double, vector array<double>"
+    arrivals = entrants.mapInArrow(first_of_batches, layout)
     distinct = arrivals.groupBy("luck").agg(F.min(F.struct("wait", "vector")).alias("first"))
     winners = distinct.select("first.*").orderBy("wait").limit(n).toArrow()
     return matrices.to_matrix(winners["vector"].combine_chunks(), points.width)

@@ -53,8 +53,9 @@ def rank_authors(links: DataFrame, rounds: int = 20, damping: float = 0.85) -> D
 
 
 def _users(links: DataFrame) -> DataFrame:
-    ends = links.selectExpr("stack(2, author, weight, 0L, retweeter, 0L, weight) AS (id, got, gave)")
-    return ends.groupBy(F.col("id").alias("user_id")).agg(
+    ends = links.selectExpr("stack(2, author, weight, 0L, retweeter, 0L, weight)")
+    users = ends.toDF("user_id", "got", "gave").groupBy("user_id")
+    return users.agg(
         F.count_if(F.col("got") > 0).alias("n_retweeters"),
         F.sum("got").alias("n_retweets"),
         F.sum("gave").alias("n_given"),

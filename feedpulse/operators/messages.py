@@ -96,4 +96,4 @@ def _with_kind(frame: DataFrame, text: str, strict: bool) -> DataFrame:
     kind = f"""CASE WHEN NOT {is_json("candidate")} THEN {failure if strict else repr(MALFORMED)}
         WHEN NOT {is_object("candidate")} THEN '{NON_OBJECT}'
         WHEN {has_key("candidate", NOTICE_KEY)} THEN '{NOTICE}' ELSE '{KEPT}' END"""
-    return with_fields(frame, F.expr(f"named_struct('kind', {in_steps({'candidate': text}, kind)})"))
+    return with_fields(frame, F.struct(F.expr(in_steps({"candidate": text}, kind)).alias("kind")))

@@ -68,7 +68,9 @@ class Dataset:
         """The records of one topic or of all, for work on their payloads."""
         return self._spread(_of_topic(self.table("topic_log"), topic), "topic_log")
 
-    def record_stream(self, topic: str | None = None, log: str = "topic_log", **options) -> DataFrame:
+    def record_stream(
+        self, topic: str | None = None, log: str = "topic_log", **options
+    ) -> DataFrame:
         """The records of a `log` as a stream."""
         return self._spread(_of_topic(self.stream(log, **options), topic), log)
 
@@ -85,7 +87,8 @@ class Dataset:
         """The tweets, or some of their `columns`, as a stream of arrival days."""
 
         def wanted(tweets: DataFrame) -> DataFrame:
-            return self._spread(tweets.select("received_at", *columns) if columns else tweets, "tweets")
+            narrowed = tweets.select("received_at", *columns) if columns else tweets
+            return self._spread(narrowed, "tweets")
 
         return self._days("tweets", "received_at", wanted)
 

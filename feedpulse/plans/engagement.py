@@ -60,7 +60,7 @@ def dump_to_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream scored posts into a document store, and build the engagement tables from that alone."""
+    """Stream scored posts into a document store, and build the engagement tables from it alone."""
     data = Dataset(spark, data_dir)
     store = JsonCollection(spark, data.scratch("documents"))
     job = Enrichment(spark, data.scratch("enrichment"), data.lexicon(), mirror=store)

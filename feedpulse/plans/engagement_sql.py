@@ -51,7 +51,8 @@ DOCUMENT_STORE_ROUND_TRIP = f"""WITH {RECORDS},
     {scored("posts")}, {observations("scored", _BY_CONTENT + ", partition_id, msg_offset")}
     SELECT {_LATEST}, {json_string("user.screen_name")} AS screen_name, {SHARES}, n_observations
     FROM latest JOIN (
-        SELECT orig_id, count(*) AS n_observations FROM observations GROUP BY ALL) USING (orig_id)"""
+        SELECT orig_id, count(*) AS n_observations FROM observations GROUP BY ALL
+    ) USING (orig_id)"""
 
 MERGE_LATEST_ENGAGEMENT = f"""WITH {observations()},
     earlier AS (FROM observations WHERE {_ARRIVAL_DAY} < (SELECT max({_ARRIVAL_DAY}) FROM tweets))

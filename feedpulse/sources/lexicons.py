@@ -12,8 +12,8 @@ _TAB_SEPARATED = (".tsv", ".txt")
 _GRADED_WORDS = {
     3.0: """amazing awesome beautiful best brilliant excellent fantastic great love loved loves
         outstanding perfect superb thrilled wonderful <3""",
-    2.0: """better congrats congratulations enjoy enjoyed excited fun glad good happy joy lovely nice
-        proud success thank thanks win winner wins won yay :) :-) :d""",
+    2.0: """better congrats congratulations enjoy enjoyed excited fun glad good happy joy lovely
+        nice proud success thank thanks win winner wins won yay :) :-) :d""",
     1.0: "agree calm cool easy fair fine haha helpful hope interesting lol ok okay safe yes ;)",
     -1.0: "bored boring confused delay doubt hard late meh miss no slow sorry tired weird :/",
     -2.0: """afraid angry annoying bad broken cry fail failed fear hurt lose loser lost pain poor

@@ -116,8 +116,11 @@ class KafkaTopic:
 
     def partitions(self) -> list[int]:
         """The topic's partitions, as the client that comes with the connector lists them."""
-        given = {key: value for key, value in self._connection().items() if key.startswith("kafka.")}
-        settings = {key.removeprefix("kafka."): value for key, value in given.items()}
+        settings = {
+            key.removeprefix("kafka."): value
+            for key, value in self._connection().items()
+            if key.startswith("kafka.")
+        }
         kafka = self.spark._jvm.org.apache.kafka
         as_bytes = kafka.common.serialization.ByteArrayDeserializer()
         consumer = kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)

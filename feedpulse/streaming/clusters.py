@@ -158,9 +158,9 @@ class TopicSentiment(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         posts = tokenized(messages.parse_records(stream, "text string"), keep_empty=True)
-        reject = F.struct(*stream.columns, F.col("kind").alias("reason"))
-        envelope = stream.drop("msg_key", "payload").columns
-        return posts.select(*envelope, "tokens", F.when(messages.is_reject(), reject).alias("reject"))
+        record = F.struct(*stream.columns, F.col("kind").alias("reason"))
+        reject = F.when(messages.is_reject(), record).alias("reject")
+        return posts.select(*stream.drop("msg_key", "payload").columns, "tokens", reject)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         distinct = batch.groupBy("tokens", "reject").agg(
@@ -168,8 +168,9 @@ class TopicSentiment(StreamJob):
         )
         as_wide = {"spark.sql.shuffle.partitions": str(batch.rdd.getNumPartitions() or 1)}
         with overridden(batch.sparkSession, as_wide), cached(distinct):
-            ((day, n_rejects),) = distinct.agg(utc_date(F.max("msg_ts")), F.count("reject")).collect()
-            steps = [lambda: self._analyze(distinct.select("tokens", "copies").dropna(), batch_id, day)]
+            day, n_rejects = distinct.agg(utc_date(F.max("msg_ts")), F.count("reject")).collect()[0]
+            posts = distinct.select("tokens", "copies").dropna()
+            steps = [lambda: self._analyze(posts, batch_id, day)]
             if n_rejects:
                 repeated = "inline(array_repeat(reject, int(copies)))"
                 rejects = distinct.where("reject IS NOT NULL").selectExpr(repeated)

@@ -51,7 +51,8 @@ class Loader(StreamJob):
         # A retry may cut a batch into other tasks, so only what was stored tells where they end.
         added = offsets.rewound(self.topic.delivered(self.delivery(batch_id)), 0)
         partitions = added.union(self._ends.before(batch_id)).groupBy(*offsets.PARTITION)
-        return self._ends.replace(partitions.agg(F.max("next_offset").alias("next_offset")), batch_id)
+        ends = partitions.agg(F.max("next_offset").alias("next_offset"))
+        return self._ends.replace(ends, batch_id)
 
 
 class Relay(StreamJob):
@@ -99,8 +100,8 @@ class Follower(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, positions: DataFrame):
         super().__init__(spark, folder)
-        saved = SnapshotTable(spark, f"{folder}/positions", _POSITIONS).replace(positions, version=0)
-        self.starts = offsets.starts_by_topic(saved)
+        saved = SnapshotTable(spark, f"{folder}/positions", _POSITIONS)
+        self.starts = offsets.starts_by_topic(saved.replace(positions, version=0))
         self.records = AppendTable(spark, f"{folder}/records", schemas.RECORDS)
 
     def stream(self, *topics: Topic) -> DataFrame:

@@ -56,7 +56,8 @@ def test_scoring_needs_no_prepared_tables(spark, run, tmp_path):
     assert positive("built-in") == [(0.8,)]
     assert "|100|5|9|" in run("engagement --documents ~/documents --folder ~/engagement")
 
-    (tmp_path / "own.tsv").write_text('word\tvalence\n\nSpark\t1\t0.5\nspark\t3\n:"(\t-2\nlove\tNaN\n')
+    lines = ["word\tvalence", "", "Spark\t1\t0.5", "spark\t3", ':"(\t-2', "love\tNaN"]
+    (tmp_path / "own.tsv").write_text("\n".join(lines))
     run("analyze 1 ~/raw --folder ~/own --lexicon ~/own.tsv")
     assert positive("own") == [(0.75,)]
 

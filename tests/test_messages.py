@@ -76,7 +76,8 @@ def test_a_repeated_key_in_one_element_leaves_the_array_readable(spark):
     line = '{"e":{"tags":[{"text":"A","i":1,"i":2},7,{"text":"B"},{"text":7}]}}'
     fields = "e struct<tags: array<struct<text: string>>>"
     parsed = messages.parse(texts(spark, [line, '{"e":{"tags":{}}}'], "message"), fields=fields)
-    assert rows_of(parsed.select("row_id", "e.tags.text")) == [(0, ["A", None, "B", None]), (1, None)]
+    tags = parsed.select("row_id", "e.tags.text")
+    assert rows_of(tags) == [(0, ["A", None, "B", None]), (1, None)]
 
 
 def test_payloads_must_be_valid_utf8(spark):

@@ -113,8 +113,8 @@ def test_cluster_sentiment_stream(spark, awkward, in_day_folders, monkeypatch):
 
 def test_the_backlog_is_worked_off_in_windows_of_offsets(spark, awkward):
     # The group stands at 25 in partition 0, past the end of partition 1, and nowhere in the others.
-    starts = {0: 25, 1: 4_000_000_000}
-    backlog = [r for r in input_records(awkward) if r["msg_offset"] >= starts.get(r["partition_id"], 0)]
+    starts, records = {0: 25, 1: 4_000_000_000}, input_records(awkward)
+    backlog = [row for row in records if row["msg_offset"] >= starts.get(row["partition_id"], 0)]
 
     def place(row: dict) -> int:
         own = (each for each in backlog if each["partition_id"] == row["partition_id"])

@@ -77,7 +77,8 @@ def test_a_merge_and_the_next_read_shuffle_only_the_touched_originals(spark, dat
 
 
 def test_a_long_ranking_is_cut_in_parts_first(spark):
-    top = top_per_group(spark.range(6000).selectExpr("id", "id % 2 AS side"), ["side"], ["id"], 1500)
+    rows = spark.range(6000).selectExpr("id", "id % 2 AS side")
+    top = top_per_group(rows, ["side"], ["id"], 1500)
     assert shuffles(physical_plan(top)) == 2
     assert sorted(top.collect()) == [(n, n % 2, n // 2 + 1) for n in range(3000)]
 

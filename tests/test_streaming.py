@@ -252,7 +252,8 @@ def test_a_backlog_is_resumed_and_its_positions_are_saved(spark, data, folder, t
     job.catch_up(topic.read({0: 2}), 2)
     batches = job.result().groupBy("batch_no", "n_records").sum("n_tweets", "weight")
     assert_same_rows(batches, [(1, 2, 2, 4.4), (2, 1, 1, 3.64), (20, 1, 0, 2.184)])
-    assert rows_of(offsets.committed_positions(job.commits.read())) == [("analysis", "posts", 0, 41)]
+    positions = offsets.committed_positions(job.commits.read())
+    assert rows_of(positions) == [("analysis", "posts", 0, 41)]
 
 
 def test_deletions_reach_earlier_batches_and_later_deliveries(spark, data, folder, topic):
