@@ -68,7 +68,7 @@ def test_embedding_looks_tokens_up_once(data):
 def test_a_merge_and_the_next_read_shuffle_only_the_touched_originals(spark, data, tmp_path):
     store, tweets = LatestStore(spark, str(tmp_path)), data.table("tweets")
     store.merge(tweets.where("row_id % 2 = 0"))
-    merging = physical_plan(store.changes(engagement.observations(tweets.where("row_id < 9"))))
+    merging = physical_plan(store.changes(engagement.observations(tweets.where("row_id % 9 = 1"))))
     assert re.search(r"Exchange hash.*BroadcastHashJoin[^\n]*LeftSemi", merging, re.DOTALL)
     store.merge(tweets)
     reading = physical_plan(store.read())
