@@ -74,24 +74,24 @@ def _line_ids(keyed: DataFrame, min_lines: int, long_line: int) -> DataFrame:
 
 
 def _repeats(entries: DataFrame, work: Workspace) -> DataFrame:
-    """For each rank in an interval of several suffixes, their common `run` and its `origin`."""
+    """For each entry in an interval of several suffixes, their common `run` and its `origin`."""
     opens = F.col("lcp") < F.col("first.shortest_run")
     marked = entries.where("length >= first.shortest_run").withColumn("opens", opens.cast("int"))
-    numbered = with_total_before(marked, "n_opened", F.col("opens"), ["rank"], work)
+    numbered = with_total_before(marked, "n_opened", F.col("opens"), ["index"], work)
     members = work.store(numbered.withColumn("interval", F.expr("n_opened + opens")))
     intervals = members.groupBy("interval").agg(
         F.expr("min(if(opens = 1, length, lcp))").alias("run"),
         F.min("first").alias("origin"),
         F.sum("copies").alias("copies"),
     )
-    ranks = members.selectExpr("interval", "rank", "copies AS n_suffixes")
+    ranks = members.selectExpr("interval", "ranks", "copies AS n_suffixes")
     repeats = salted_join(ranks, work.store(intervals.where("copies > 1")), ["interval"])
-    return work.store(repeats.selectExpr("rank", "run", "origin", "n_suffixes AS copies"))
+    return work.store(repeats.selectExpr("ranks", "run", "origin", "n_suffixes AS copies"))
 
 
 def _deletions(array: SuffixArray, work: Workspace) -> DataFrame:
     """For each document that loses lines, the `deleted` ones and the `runs` they belong to."""
-    suffixes = salted_join(array.suffixes, _repeats(array.entries, work), ["rank"], "left")
+    suffixes = salted_join(array.suffixes, _repeats(array.entries, work), ["ranks"], "left")
     is_later = "origin.sequence != sequence OR origin.position != position"
     copies = suffixes.withColumn("end", F.expr(f"if({is_later}, position + run, 0)"))
     along = Window.partitionBy("sequence").orderBy("position")

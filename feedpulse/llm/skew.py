@@ -29,9 +29,8 @@ def salted_join(
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
         return frame.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_salts")
 
-    n_salts = F.coalesce("_salts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    dealt = salted(rows, F.expr("if(_salts IS NULL, 0, pmod(xxhash64(*), _salts))"))
+    repeated = salted(lookup, F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

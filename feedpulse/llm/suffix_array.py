@@ -4,12 +4,17 @@ A suffix's rank tells how its first h symbols sort. The pair of its rank and the
 further on tells the same of its first 2h symbols, so sorting the pairs doubles the depth
 (Manber and Myers, 1993). Equal pairs are counted before they are sorted, so a passage with any
 number of copies is one row of the sort.
+
+A symbol that occurs only once is part of no repeat, so the sequences fall into *stretches* of
+repeated symbols. A stretch leaves the rounds once the depth covers all of it. Each suffix keeps
+the list of its ranks, and those lists sort as the suffixes do.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedpulse.llm.skew import salted_join, with_total_before
@@ -18,77 +23,106 @@ from feedpulse.llm.workspace import Workspace
 # The rank of what follows the end of a suffix. It sorts first.
 _END = -1
 
+# Common prefixes are measured with the ranks of every so many rounds.
+_ROUNDS_PER_PROBE = 5
+
 
 class SuffixArray(NamedTuple):
-    """The `suffixes`, each with its `rank`, and the `entries` of the array, one per rank.
+    """The `suffixes`, each with its `ranks`, and the `entries` of the array, by `index`.
 
-    An entry stands for its `copies` equal suffixes. It has their `length`, the `first` of them,
-    and `lcp`, the length of the longest prefix it has in common with the entry before it.
+    An entry stands for its `copies` equal suffixes. It has their `ranks` and `length`, the `first`
+    of them, and `lcp`, the length of the longest prefix it shares with the entry before it.
     """
 
     suffixes: DataFrame
     entries: DataFrame
 
 
-def sorted_ranks(
-    rows: DataFrame, keys: Sequence[str], work: Workspace, min_copies: int = 1
-) -> DataFrame:
-    """The distinct `keys` of at least `min_copies` rows, with a `rank` that rises with them."""
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("copies"))
-    ordered = counted.where(F.col("copies") >= min_copies).orderBy(*keys)
-    return work.store(ordered.withColumn("rank", F.monotonically_increasing_id()))
-
-
 def build_suffix_array(symbols: DataFrame, work: Workspace) -> SuffixArray:
     """Sort the suffixes of stored `symbols`: rows of `sequence`, gapless `position` and `symbol`.
 
-    A symbol that occurs only once is part of no repeat. It starts no suffix and ends those before
-    it. Other columns are carried along, and `first` is the smallest struct of all but `symbol`.
+    Other columns are carried along, and `first` is the smallest struct of all but `symbol`.
     """
     carried = symbols.drop("symbol").columns
-    along = Window.partitionBy("sequence").orderBy("position")
-    ranks = sorted_ranks(symbols, ["symbol"], work, min_copies=2)
-    ranked = _with_length(salted_join(symbols, ranks, ["symbol"]).select(*carried, "rank"))
-
-    levels, n_ranks = [], ranks.count()
+    names = _sorted_ranks(symbols, ["symbol"], work, min_copies=2)
+    repeated = salted_join(symbols, names, ["symbol"]).selectExpr(*carried, "array(rank) AS ranks")
+    ranked = _with_lengths(repeated)
+    columns, rounds, finished = ranked.columns, [], []
     while True:
-        offset = 1 << len(levels)
-        further = F.when(F.col("length") > offset, F.lead("rank", offset).over(along))
-        pairs = ranked.withColumn("tail", further.otherwise(_END)).withColumnRenamed("rank", "head")
-        pairs = work.store(pairs)
-        ranks = sorted_ranks(pairs, ["head", "tail"], work)
-        n_before, n_ranks = n_ranks, ranks.count()
+        offset, rank = 1 << len(rounds), F.element_at("ranks", -1)
+        further = F.when(F.col("length") > offset, F.lead(rank, offset).over(_along()))
+        pairs = work.store(ranked.withColumns({"head": rank, "tail": further.otherwise(_END)}))
+        rounds.append(pairs)
+        goes_on = F.col("stretch") > offset
+        finished.append(pairs.where(~goes_on))
+        names = _sorted_ranks(pairs.where(goes_on), ["head", "tail"], work)
         # If doubling the depth tells no more suffixes apart, no greater depth does.
-        if n_ranks == n_before:
+        if names.groupBy("head").count().where("count > 1").isEmpty():
+            finished.append(pairs.where(goes_on).withColumn("ranks", _appended("head")))
             break
-        levels.append(pairs)
-        ranked = salted_join(pairs, ranks, ["head", "tail"]).select(*carried, "length", "rank")
+        renamed = salted_join(pairs.where(goes_on), names, ["head", "tail"])
+        ranked = renamed.withColumn("ranks", _appended("rank")).select(columns)
 
-    suffixes = pairs.select(*carried, "length", F.col("head").alias("rank"))
-    entries = suffixes.groupBy("rank", "length").agg(
+    suffixes = reduce(DataFrame.union, finished).select(*carried, "length", "ranks")
+    entries = suffixes.groupBy("ranks", "length").agg(
         F.count("*").alias("copies"), F.min(F.struct(*carried)).alias("first")
     )
-    return SuffixArray(suffixes, _with_lcp(entries, levels, work))
-
-
-def _with_length(suffixes: DataFrame) -> DataFrame:
-    """Add the number of symbols up to the next gap in the positions."""
-    backwards = Window.partitionBy("sequence").orderBy(F.desc("position"))
-    goes_on = F.lag("position").over(backwards).eqNullSafe(F.col("position") + 1)
-    marked = suffixes.withColumn("end", F.when(~goes_on, F.col("position") + 1))
-    return marked.withColumn("length", F.min("end").over(backwards) - F.col("position")).drop("end")
-
-
-def _with_lcp(entries: DataFrame, levels: list[DataFrame], work: Workspace) -> DataFrame:
-    """Measure neighbours' common prefixes bit by bit, with the ranks of ever earlier rounds."""
-    indexed = with_total_before(entries, "index", F.lit(1), ["rank"], work)
-    previous = indexed.selectExpr("index + 1 AS index", "first AS previous")
-    pairs = indexed.join(previous, "index", "left").withColumn("lcp", F.lit(0))
-    for depth, level in reversed(list(enumerate(levels))):
-        for side in ("first", "previous"):
-            at = F.expr(f"struct({side}.sequence AS sequence, {side}.position + lcp AS position)")
-            ranks = level.selectExpr("struct(sequence, position) AS at", f"head AS {side}_rank")
-            pairs = pairs.withColumn("at", at).join(ranks, "at", "left")
-        lcp = F.expr(f"lcp + if(first_rank = previous_rank, {1 << depth}, 0)")
-        pairs = pairs.withColumn("lcp", lcp).drop("at", "first_rank", "previous_rank")
-    return work.store(pairs.drop("index", "previous"))
+    indexed = with_total_before(entries, "index", F.lit(1), ["ranks"], work)
+    return SuffixArray(suffixes, _with_lcp(indexed, rounds, work))
+
+
+def _along() -> WindowSpec:
+    return Window.partitionBy("sequence").orderBy("position")
+
+
+def _appended(rank: str) -> Column:
+    return F.array_append("ranks", F.col(rank))
+
+
+def _sorted_ranks(
+    rows: DataFrame, keys: Sequence[str], work: Workspace, min_copies: int = 1
+) -> DataFrame:
+    """The distinct `keys` of at least `min_copies` rows, with a `rank` that rises with them."""
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("copies"))
+    ordered = counted.where(F.col("copies") >= min_copies).orderBy(*keys)
+    return work.store(ordered.withColumn("rank", F.monotonically_increasing_id()))
+
+
+def _with_lengths(suffixes: DataFrame) -> DataFrame:
+    """Add the `length` of each suffix, up to the next gap, and that of its `stretch`."""
+    n_skipped = F.col("position") - F.row_number().over(_along())
+    whole = Window.partitionBy("sequence", "n_skipped")
+    lengths = {
+        "length": F.max("position").over(whole) + 1 - F.col("position"),
+        "stretch": F.count("*").over(whole),
+    }
+    return suffixes.withColumn("n_skipped", n_skipped).withColumns(lengths).drop("n_skipped")
+
+
+def _with_lcp(entries: DataFrame, rounds: list[DataFrame], work: Workspace) -> DataFrame:
+    """Neighbours whose ranks agree for n rounds share at least 2**(n - 1) symbols, but not 2**n."""
+    previous = entries.selectExpr("index + 1 AS index", "struct(first, ranks, length) AS previous")
+    n_agreed = "size(filter(ranks, (rank, n) -> rank = get(previous.ranks, n)))"
+    limit = F.expr(f"shiftleft(1L, {n_agreed})")
+    bounds = {
+        "lcp": F.least("length", "previous.length", F.shiftright(limit, 1)).cast("int"),
+        "at_most": F.least("length", "previous.length", limit - 1).cast("int"),
+    }
+    bounded = work.store(entries.join(previous, "index", "left").withColumns(bounds))
+    unsure = bounded.where("lcp < at_most")
+    for number in reversed(range(0, len(rounds) - 2, _ROUNDS_PER_PROBE)):
+        unsure = _narrowed(unsure, rounds[number], 1 << number)
+    measured = bounded.where("lcp = at_most").unionByName(work.store(unsure))
+    return measured.drop("previous", "at_most")
+
+
+def _narrowed(neighbours: DataFrame, ranked: DataFrame, depth: int) -> DataFrame:
+    """Bring `lcp` and `at_most` within `depth`, by comparing ranks of that depth between them."""
+    probes = neighbours.withColumn("probe", F.expr(f"explode(sequence(lcp, at_most, {depth}))"))
+    for name, side in ("own", "first"), ("other", "previous.first"):
+        at = F.expr(f"struct({side}.sequence AS sequence, {side}.position + probe AS position)")
+        ranks = ranked.selectExpr("struct(sequence, position) AS at", f"head AS {name}")
+        probes = probes.withColumn("at", at).join(ranks, "at", "left")
+    stops = probes.where(f"probe + {depth} > at_most OR own != other")
+    narrowed = stops.groupBy(neighbours.drop("lcp").columns).agg(F.min("probe").alias("lcp"))
+    return narrowed.withColumn("at_most", F.least("at_most", F.col("lcp") + depth - 1))

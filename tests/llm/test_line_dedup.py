@@ -4,6 +4,8 @@ import os
 import random
 from collections import Counter
 
+import pytest
+
 from feedpulse.llm.line_dedup import remove_repeated_lines
 from feedpulse.llm.suffix_array import build_suffix_array
 from feedpulse.llm.workspace import workspace
@@ -34,18 +36,24 @@ def brute_force(rows: list[tuple], min_lines: int, long_line: int) -> Counter:
     return Counter(map(result, rows))
 
 
-def test_suffixes_are_sorted_and_their_common_prefixes_measured(spark):
-    words = ["banana", "ananas", "bandana", "banana", "nabananab"]
+LONG = "".join(random.Random(1).choices("abn", k=130))
+WORDS = {
+    "long matches": ["banana", "ananas", "bandana", "banana", LONG, LONG[:110] + "aaa", LONG[-64:]],
+    "nothing to split": ["ab", "ab", "a"],
+}
+
+
+@pytest.mark.parametrize("words", WORDS.values(), ids=WORDS)
+def test_suffixes_are_sorted_and_their_common_prefixes_measured(spark, words):
     rows = [(n, place, letter) for n, word in enumerate(words) for place, letter in enumerate(word)]
     symbols = spark.createDataFrame(rows, "sequence int, position int, symbol string")
     with workspace(spark) as work:
-        entries = build_suffix_array(work.store(symbols), work).entries.orderBy("rank").collect()
+        entries = build_suffix_array(work.store(symbols), work).entries.orderBy("index").collect()
 
     stretches = " ".join(words).replace("s", " ").replace("d", " ").split()
-    copies = Counter(word[place:] for word in stretches for place in range(len(word)))
-    suffixes = sorted(copies)
-    assert [words[e.first.sequence][e.first.position :][: e.length] for e in entries] == suffixes
-    assert [entry.copies for entry in entries] == [copies[suffix] for suffix in suffixes]
+    suffixes = [words[e.first.sequence][e.first.position :][: e.length] for e in entries]
+    repeated = [suffix for suffix, entry in zip(suffixes, entries) for _ in range(entry.copies)]
+    assert repeated == sorted(word[place:] for word in stretches for place in range(len(word)))
     neighbours = zip(["", *suffixes], suffixes)
     assert [e.lcp for e in entries] == [len(os.path.commonprefix(pair)) for pair in neighbours]
 
