@@ -47,7 +47,7 @@ def train_vectors(
     """
     profiles = _context_profiles(token_lists, window, n_contexts)
     words = materialize(profiles.where(F.col("n_occurrences") >= min_count), "word-contexts")
-    counted = Points(words, n_contexts, "contexts", _profile_matrix(lambda counts, *_: counts))
+    counted = _profile_points(words, n_contexts, lambda counts, *_: counts)
     context_totals = counted.total(lambda matrix, _: matrix.sum(axis=0))
     chance = context_totals / max(context_totals.sum(), 1)
 
@@ -55,7 +55,7 @@ def train_vectors(
         values = np.log1p(counts / (np.bincount(rows, counts)[rows] * chance[contexts]))
         return values / np.sqrt(np.bincount(rows, values**2))[rows]
 
-    points = Points(words, n_contexts, "contexts", _profile_matrix(association))
+    points = _profile_points(words, n_contexts, association)
     directions = _leading_directions(points, width, seed)
 
     def project(matrix: np.ndarray) -> list[pa.Array]:
@@ -124,7 +124,7 @@ def _context_profiles(token_lists: DataFrame, window: int, n_contexts: int) -> D
     )
 
 
-def _profile_matrix(weigh: Callable[..., np.ndarray]) -> Callable[[pa.Array], np.ndarray]:
+def _profile_points(words: DataFrame, n_contexts: int, weigh: Callable[..., np.ndarray]) -> Points:
     """Spread each word's `contexts` over a dense row, as `weigh(counts, rows, contexts)`."""
 
     def to_matrix(profiles: pa.Array) -> np.ndarray:
@@ -134,7 +134,7 @@ def _profile_matrix(weigh: Callable[..., np.ndarray]) -> Callable[[pa.Array], np
         matrix[rows, contexts] = weigh(counts, rows, contexts)
         return matrix
 
-    return to_matrix
+    return Points(words, n_contexts, "contexts", to_matrix)
 
 
 def _leading_directions(points: Points, n: int, seed: int) -> np.ndarray:
