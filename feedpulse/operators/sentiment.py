@@ -1,5 +1,7 @@
 """Scoring posts against a sentiment lexicon."""
 
+from functools import cache, partial
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -29,10 +31,13 @@ class Lexicon:
         head = self._entries.take(max_inlined_words + 1)
         self.is_inlined = len(head) <= max_inlined_words
         self._lookup = _inlined_lookup(head) if self.is_inlined else _joined_lookup
+        # A stream scores every batch with the same expression, which holds the whole lexicon.
+        self._text_shares = cache(partial(sentiment.text_shares, lookup=self._lookup))
+        self._token_shares = cache(partial(sentiment.token_shares, lookup=self._lookup))
 
     def score(self, posts: DataFrame, column: str = "text") -> DataFrame:
         """Add, or replace, the positive, negative and neutral shares of the text in `column`."""
-        shares = sentiment.text_shares(column, self._lookup)
+        shares = self._text_shares(column)
         return self._expand(posts, F.array(shares), sentiment.lookup_keys(column))
 
     def score_tokens(self, tokenized_posts: DataFrame) -> DataFrame:
@@ -40,7 +45,7 @@ class Lexicon:
 
         Tokens have lost capitals, punctuation and stop words, so "not good" scores as "good".
         """
-        shares = sentiment.token_shares("tokens", self._lookup)
+        shares = self._token_shares("tokens")
         scored = self._expand(tokenized_posts, F.array(shares), F.col("tokens"))
         return scored.withColumn("token_text", token_text())
 

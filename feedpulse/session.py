@@ -14,6 +14,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Loading ICU's case tables costs every JVM several seconds; the JDK's do the same job here.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Iterations and micro-batches repeat their plans. With these they also share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each Column makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -18,6 +18,15 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# The tests run thousands of tiny jobs, whose time would go to checksum files and plan listings.
+QUICK_ON_SMALL_DATA = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.shuffle.checksum.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,6 +36,7 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            **QUICK_ON_SMALL_DATA,
             "spark.sql.session.timeZone": "Asia/Kolkata",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -1,4 +1,7 @@
-"""Streaming jobs give the same tables however their input is batched and wherever they crash."""
+"""Streaming jobs give the same tables however their input is batched and wherever they crash.
+
+The messages, broken or not, are made up.
+"""
 
 import json
 import logging
