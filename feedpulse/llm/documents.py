@@ -21,8 +21,9 @@ def document_key(*more: str) -> Column:
 
     It tells rows apart even where ids are null or repeat, and joins on it match null ids.
     """
-    digest = F.xxhash64(text_or_empty(), *more)
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest"))
+    # With exactly the type of a stored key, a join needs no cast that would undo a partitioning.
+    key = F.struct("doc_id", F.xxhash64(text_or_empty(), *more))
+    return key.cast("struct<doc_id: long, digest: long>")
 
 
 def select_documents(documents: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm import components
 from feedpulse.llm.batches import whole_groups
+from feedpulse.llm.documents import document_key, select_documents
 from feedpulse.llm.skew import salted_join, with_total_before
-from feedpulse.llm.workspace import workspace
+from feedpulse.llm.workspace import keep, workspace
 from feedpulse.session import overridden
 from feedpulse.sources import files
-from tests.llm.corpora import smallest_linked
+from tests.llm.corpora import documents, smallest_linked
+from tests.support import physical_plan
 
 SPREAD_OUT = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -44,6 +46,14 @@ def test_a_hot_key_is_joined_in_several_tasks(spark):
     assert max(Counter(row.task for row in found if row.key == 0).values()) < 150
 
 
+def test_selecting_documents_shuffles_their_texts_once(spark):
+    corpus = keep(documents(spark, [(1, "a"), (2, "b")]), "documents")
+    wanted = keep(corpus.select(document_key().alias("key")), "keys")
+    with overridden(spark, SPREAD_OUT):
+        plan = physical_plan(select_documents(corpus, wanted, document_key()))
+    assert plan.count("Exchange ") == 2
+
+
 def test_running_totals_cross_ranges_and_restart_with_each_group(spark):
     rows = spark.range(200).selectExpr("id", "if(id % 10 = 0, 'rare', NULL) AS source")
     with overridden(spark, SPREAD_OUT), workspace(spark) as work:
