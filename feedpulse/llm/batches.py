@@ -35,6 +35,13 @@ def whole_groups(
         yield pa.Table.from_batches(pending)
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that are not empty and hold up to about `n_bytes`."""
+    for batch in filter(len, batches):
+        n_rows = math.ceil(len(batch) / math.ceil(batch.nbytes / n_bytes))
+        yield from (batch.slice(start, n_rows) for start in range(0, len(batch), n_rows))
+
+
 def batch_of(rows: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch:
     """Tuples as a batch."""
     columns = zip(*rows) if rows else [[]] * len(schema)

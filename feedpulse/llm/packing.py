@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedpulse.llm.batches import batch_of
+from feedpulse.llm.batches import batch_of, in_slices
 from feedpulse.llm.bin_packing import best_fit, improve
 from feedpulse.llm.documents import text_or_empty
 from feedpulse.llm.tokenizing import TOKEN, TextEncoder
@@ -40,6 +40,8 @@ _ROOM_TOLERATED = 1 / 1024
 # For the size of a pool, a piece counts as at least this many tokens.
 _MIN_PIECE_TOKENS = 32
 
+_BYTES_PER_ENCODING = 10 << 20
+
 
 def pack_documents(
     documents: DataFrame,
@@ -105,12 +107,14 @@ def _pieces(
     batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int, capacity: int
 ) -> Iterator[tuple]:
     end, step = np.array(end_id, TOKEN).tobytes(), capacity * TOKEN.itemsize
-    for batch in filter(len, batches):
+    for batch in in_slices(batches, _BYTES_PER_ENCODING):
         for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             ids = encoded.as_py() + end
             for piece, first in enumerate(range(0, len(ids), step)):
                 part = ids[first : first + step]
                 yield doc_id, piece, piece * capacity, len(part) // TOKEN.itemsize, part
+        # Arrow would keep what encoding took, also while the worker runs other jobs.
+        pa.default_memory_pool().release_unused()
 
 
 def _pools(pieces: Iterable[tuple], pool_tokens: int) -> Iterator[pa.Table]:
