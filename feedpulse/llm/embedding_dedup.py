@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.batches import whole_groups
+from feedpulse.llm.batches import in_slices, whole_groups
 from feedpulse.llm.components import connected_components, smallest_reachable
 from feedpulse.llm.skew import salted_join
 from feedpulse.llm.stable_hashing import StableHashes
@@ -34,7 +34,7 @@ _IS_USABLE = """
 _ANGLE_MARGIN = 1e-6
 
 _ROWS_PER_PRODUCT = 192
-_ROWS_PER_HASHING = 1024
+_BYTES_PER_HASHING = 256 << 10
 
 
 def embedding_components(
@@ -64,16 +64,15 @@ def embedding_components(
         points = work.store(_points(vectors))
         largest = points.groupBy("space").count().agg(F.max("count")).first()[0]
         hashes = StableHashes.for_cosine(min_cosine, recall, largest or 0, seed)
-        hashed = points.select("point", "space", "embedding").mapInArrow(
-            partial(_entries, hashes=hashes), "point long, table long, bucket long"
-        )
-        entries = work.store(hashed)
-        cliques = work.store(_cliques(points, entries, min_cosine, tile_size, work))
-        tiles = _tiles(entries, cliques, tile_size, work).join(points.drop("digest"), "point")
+        cliques = _cliques(points, work.store(_hashed(points, hashes)), min_cosine, tile_size, work)
+        points = work.store(_with_clique(points, cliques))
+        # Hashing again costs less than joining every entry with its point's clique.
+        entries = work.store(_hashed(points, hashes, "clique"))
+        tiles = _tiles(entries, tile_size, work).join(points.drop("digest", "clique"), "point")
         tiles = tiles.repartition("tile").sortWithinPartitions("tile", "node", "point")
         compare = partial(_compare, hashes=hashes, min_cosine=min_cosine)
         found = work.store(tiles.mapInArrow(compare, "point long, n long, node long, peer long"))
-        return keep(_verdicts(vectors, points, cliques, found, work), "embedding-components")
+        return keep(_verdicts(vectors, points, found, work), "embedding-components")
 
 
 def _points(vectors: DataFrame) -> DataFrame:
@@ -87,6 +86,21 @@ def _points(vectors: DataFrame) -> DataFrame:
     return points.withColumn("point", F.monotonically_increasing_id())
 
 
+def _hashed(points: DataFrame, hashes: StableHashes, *carried: str) -> DataFrame:
+    """An entry for each `point` and `table`, with its `bucket` there."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, _BYTES_PER_HASHING):
+            spaces = batch["space"].to_numpy()[:, None]
+            buckets = hashes.buckets(_units(batch["embedding"])) ^ spaces
+            rows, tables = np.indices(buckets.shape).reshape(2, -1)
+            own = {name: batch[name].take(rows) for name in ("point", *carried)}
+            yield pa.record_batch(own | {"table": tables, "bucket": buckets.ravel()})
+
+    layout = points.select("point", *carried).schema.add("table", "long").add("bucket", "long")
+    return points.select("point", *carried, "space", "embedding").mapInArrow(entries, layout)
+
+
 def _cliques(
     points: DataFrame, entries: DataFrame, min_cosine: float, tile_size: int, work: Workspace
 ) -> DataFrame:
@@ -112,13 +126,12 @@ def _with_clique(frame: DataFrame, cliques: DataFrame) -> DataFrame:
     return joined.withColumn("clique", F.expr("coalesce(clique, -1 - point)"))
 
 
-def _tiles(entries: DataFrame, cliques: DataFrame, tile_size: int, work: Workspace) -> DataFrame:
+def _tiles(entries: DataFrame, tile_size: int, work: Workspace) -> DataFrame:
     """Each entry once for every `tile`, a pair of its bucket's blocks, that it takes part in.
 
     The bucket's largest clique has blocks of its own, which are not paired with each other.
     """
-    members = _with_clique(entries, cliques)
-    sizes = members.groupBy("bucket", "clique").count().groupBy("bucket")
+    sizes = entries.groupBy("bucket", "clique").count().groupBy("bucket")
     sizes = sizes.agg(F.sum("count").alias("copies"), F.expr("max(struct(count, clique)) AS top"))
     layouts = sizes.where("copies > top.count").selectExpr(
         "bucket",
@@ -127,7 +140,7 @@ def _tiles(entries: DataFrame, cliques: DataFrame, tile_size: int, work: Workspa
         f"ceil((copies - top.count) / {tile_size}) AS n_mixed",
         f"if(copies > {tile_size}, ceil(top.count / {tile_size}), 0) AS n_apart",
     )
-    placed = salted_join(members, work.store(layouts), ["bucket"]).selectExpr(
+    placed = salted_join(entries, work.store(layouts), ["bucket"]).selectExpr(
         "*",
         """if(clique = apart, n_mixed + pmod(xxhash64(point), n_apart),
             pmod(xxhash64(point), n_mixed)) AS block""",
@@ -138,9 +151,9 @@ def _tiles(entries: DataFrame, cliques: DataFrame, tile_size: int, work: Workspa
 
 
 def _verdicts(
-    vectors: DataFrame, points: DataFrame, cliques: DataFrame, found: DataFrame, work: Workspace
+    vectors: DataFrame, points: DataFrame, found: DataFrame, work: Workspace
 ) -> DataFrame:
-    members = _with_clique(points.selectExpr("point", "digest", "node", "copies AS own"), cliques)
+    members = points.selectExpr("point", "digest", "node", "clique", "copies AS own")
     totals = members.where("clique >= 0").groupBy("clique")
     totals = work.store(totals.agg(F.sum("own").alias("copies"), F.min("node").alias("peer")))
     counts = found.groupBy("point").agg(F.sum("n").alias("n"))
@@ -179,21 +192,6 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return units
 
 
-def _entries(batches: Iterator[pa.RecordBatch], hashes: StableHashes) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_HASHING):
-            points = batch.slice(start, _ROWS_PER_HASHING)
-            spaces = points["space"].to_numpy()[:, None]
-            buckets = hashes.buckets(_units(points["embedding"])) ^ spaces
-            yield pa.record_batch(
-                {
-                    "point": np.repeat(points["point"].to_numpy(), hashes.tables),
-                    "table": np.tile(np.arange(hashes.tables), len(points)),
-                    "bucket": buckets.ravel(),
-                }
-            )
-
-
 def _compare(
     batches: Iterator[pa.RecordBatch], hashes: StableHashes, min_cosine: float
 ) -> Iterator[pa.RecordBatch]:
