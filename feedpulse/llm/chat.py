@@ -47,8 +47,9 @@ def rotate_perspectives(turns: DataFrame, max_turns: int = 128) -> DataFrame:
     only the system speaks has nothing to learn from, and no row.
 
     A null or empty role is the speaker `unknown`, a null text is empty, and null ids are one
-    conversation. Turns without a number come last, and equal numbers are ordered by role and
-    text. Repeated rows are one turn.
+    conversation. Turns without a number come last, and equal numbers are ordered by role and text.
+    Repeated rows are one turn. Long texts stay whole, other columns are ignored, and an empty table
+    gives no rows.
     """
     if max_turns < 1:
         raise ValueError("A part holds at least one turn")

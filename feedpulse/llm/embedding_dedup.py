@@ -52,7 +52,8 @@ def embedding_components(
 
     A null label, and a vector that is null, empty, zero or has a null or non-finite component,
     links with nothing. So does a row without an id, which has no component and is kept. Repeated
-    rows link with each other, and rows that share an id share their component.
+    rows link with each other, and rows that share an id share their component. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall must lie between 0 and 1")

@@ -47,9 +47,10 @@ _GROUPS = "digest binary, length long, checksum long, keep_id long, keep_row lon
 def exact_duplicates(documents: DataFrame, fan_in: int = 16) -> DataFrame:
     """One row per document: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
-    Texts are equal if they are the same once every run of ASCII white space is one space. Null
-    is the empty text. Of equal texts exactly one row is `kept`: that with the smallest id, where
-    null comes last and one of several repeated rows is taken. `fan_in` is a power of two.
+    Texts are equal if they are the same once every run of ASCII white space is one space. Null is
+    the empty text. Of equal texts exactly one row is `kept`: that with the smallest id, where null
+    comes last and one of several repeated rows is taken. `fan_in` is a power of two. Long texts are
+    read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _verdicts(documents, fan_in).drop("key")
 

@@ -101,7 +101,11 @@ class LanguageModel:
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per row of `documents`, repeated or not: `doc_id`, `lang_pred` and `score`."""
+    """One row per row of `documents`, repeated or not: `doc_id`, `lang_pred` and `score`.
+
+    Null, empty and letterless texts get `und`, ties go to the first language by name, and ids may
+    be null. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
+    """
     prediction = model.prediction(documents.sparkSession).alias("prediction")
     return documents.select("doc_id", prediction).select("doc_id", "prediction.*")
 

@@ -28,7 +28,8 @@ def remove_repeated_lines(
 
     Lines are compared without the white space around them. Blank lines are never deleted, and
     neither break a run nor count in it. A null text stays null and has no lines. Rows that are
-    equal in id and text are one document, and each gets its result.
+    equal in id and text are one document, and each gets its result. Long texts are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     if min_lines < 1:
         raise ValueError("A run has at least one line")

@@ -61,10 +61,11 @@ def plan_mix(
     Returns `doc_id`, `source`, `size` in words, `source_size`, the source's `target`, the words
     `taken`, their `spans` (shard, first word, length) and the `key` that `apply_mix` needs.
 
-    A target stops at `max_epochs` times its source's size, and the others share the excess. Null
-    is a source like any other, and one without a weight gets nothing. Null and blank texts have
-    no words to take. Ids may be null, and a repeated row counts each time. Tied quotients go to
-    the first source, so reruns agree.
+    A target stops at `max_epochs` times its source's size, and the others share the excess. Null is
+    a source like any other, and one without a weight gets nothing. Null and blank texts have no
+    words to take. Ids may be null, and a repeated row counts each time. Tied quotients go to the
+    first source, so reruns agree. Long texts are read whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     spark, key = documents.sparkSession, document_key("source")
     sized = documents.select(

@@ -54,8 +54,10 @@ def pack_documents(
 
     Only longer documents are cut, into pieces of `capacity` and a rest. Returns one row per piece:
     `doc_id`, `piece`, its `start` in the document, `length`, `ids` as bytes, `sequence_id` and its
-    `offset` there. A null or empty text is the end id alone. Ids may be null, and a repeated row
-    is packed each time. A pool holds the tokens of about `pool_sequences` sequences.
+    `offset` there. A null or empty text is the end id alone. Ids may be null, and a repeated row is
+    packed each time. A pool holds the tokens of about `pool_sequences` sequences. Pieces of equal
+    length are placed in the order read. Other columns are ignored, and an empty table gives no
+    rows.
     """
     pool_tokens, layout = pool_sequences * capacity, from_arrow_schema(_PLACED)
 

@@ -33,9 +33,10 @@ def write_shards(
     """Write `documents` to a new folder `path`, with a folder per shard, and return that table.
 
     Each row gets a `shard` and, gapless from 0, its `slot` there; columns of those names are
-    replaced. The shards' row counts are at most one apart. The order depends on the ids, the
-    texts and the arguments, but not on the cluster. Every row is written, with nulls as they are,
-    and equal texts land independently. Only rows equal in both id and text share their bucket.
+    replaced. The shards' row counts are at most one apart. The order depends on the ids, the texts
+    and the arguments, but not on the cluster. Every row is written, with nulls as they are, and
+    equal texts land independently. Only rows equal in both id and text share their bucket. Long
+    texts and other columns pass through unchanged. An empty table gives an empty one.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

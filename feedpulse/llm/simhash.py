@@ -39,9 +39,10 @@ def simhash_components(
     """One row per document: `doc_id`, `fingerprint` and `component_id`.
 
     Documents are linked if their fingerprints differ in at most `max_distance` bits, and
-    `component_id` is the smallest id that links lead to. Null and blank texts have the
-    fingerprint zero, which links like any other. A row without an id links with nothing and has
-    no component. Rows that share an id are one document with several fingerprints.
+    `component_id` is the smallest id that links lead to. Null and blank texts have the fingerprint
+    zero, which links like any other. A row without an id links with nothing and has no component.
+    Rows that share an id are one document with several fingerprints. Long texts are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     found = _components(documents, shingle_words, max_distance, shard_size)
     return found.select("key.doc_id", "fingerprint", "component_id")

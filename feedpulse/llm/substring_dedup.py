@@ -49,7 +49,8 @@ def remove_repeated_strings(
     those within one text and those that overlap. No match crosses the end of a text.
 
     A null text is empty, and texts shorter than `window` stay whole. Ids may be null, and a
-    repeated row is a copy like any other. Larger groups than `suffixes_per_group` are split.
+    repeated row is a copy like any other. Larger groups than `suffixes_per_group` are split. Long
+    texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if not MIN_WINDOW <= window <= MAX_WINDOW:
         raise ValueError(f"The window must have from {MIN_WINDOW} to {MAX_WINDOW} bytes")
