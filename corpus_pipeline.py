@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return documents with their columns and values as they came,
-extra ones included. An empty table passes through every stage as an empty table.
+extra ones included, whatever their names. Texts are read whole, however long they are. An empty
+table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,31 +21,42 @@ from feedpulse.llm.workspace import keep, workspace
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that are in none.
 
-    Those are texts that are null, have no letter, or leave no language likelier than not.
+    Those are texts that are null, have no letter, or leave no language likelier than not. Repeated
+    rows and null ids pass, and a null `lang` only means that the row teaches nothing.
     """
     return drop_unidentified(docs, LanguageModel.fit(docs))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in spacing, keep one row: the smallest id, with null last."""
+    """Of texts that differ only in spacing, keep one row: the smallest id, with null last.
+
+    A null text equals an empty one, and of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by close SimHashes, keep the smallest id. Rows without an id stay."""
+    """Of documents linked by close SimHashes, keep the smallest id. Rows without an id stay.
+
+    Null and blank texts are near copies of each other, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave documents out, or repeat them up to three times, to give each source its weight.
 
-    Null is a source too, and a text without a word is never taken.
+    Null is a source too, and a text without a word is never taken. A repeated row counts each time,
+    and ties are broken by a seeded order.
     """
     return apply_mix(docs, plan_mix(docs, source_weights))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and place its pieces in sequences of 4,096 tokens."""
+    """Tokenize every row, repeats included, and place its pieces in sequences of 4,096 tokens.
+
+    A null or empty text is one token, the end of the document. Ids may be null.
+    """
     pieces = pack_documents(docs, packing_encoder(spark), END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
