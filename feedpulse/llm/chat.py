@@ -4,24 +4,25 @@ A conversation among several speakers gives one training example per speaker. In
 is the assistant and the only one the loss falls on, and everyone else is a user with a name.
 """
 
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.llm.batches import in_slices
 from feedpulse.llm.documents import text_or_empty
 from feedpulse.llm.skew import with_total_before
-from feedpulse.llm.tokenizing import TextEncoder
+from feedpulse.llm.tokenizing import TOKEN, TextEncoder
 from feedpulse.llm.workspace import keep, workspace
 from feedpulse.operators.relational import broadcast_if_small
 
 # The ChatML markers around a message.
 MESSAGE_START, MESSAGE_END = "<|im_start|>", "<|im_end|>"
 
-_DIALOGUES_PER_STEP = 256
+_BYTES_PER_RENDERING = 4 << 20
 
 _MESSAGES = """
     transform(turns, each -> named_struct(
@@ -79,8 +80,8 @@ def render_dialogues(dialogues: DataFrame, encoder: TextEncoder) -> DataFrame:
 
     @F.arrow_udf(_RENDERING)
     def render(dialogues: pa.Array) -> pa.Array:
-        steps = range(0, len(dialogues), _DIALOGUES_PER_STEP)
-        parts = (dialogues[i : i + _DIALOGUES_PER_STEP].to_pylist() for i in steps)
+        slices = in_slices([pa.record_batch({"messages": dialogues})], _BYTES_PER_RENDERING)
+        parts = (each["messages"].to_pylist() for each in slices)
         return pa.concat_arrays([_render_all(part, encoder) for part in parts])
 
     rendering = render("messages")
@@ -102,27 +103,40 @@ def _with_part(rows: DataFrame, max_turns: int) -> DataFrame:
 
 
 def _render_all(dialogues: list[list[dict]], encoder: TextEncoder) -> pa.Array:
-    tokenizer = encoder.tokenizer
-    tokenizer.encode_special_tokens = True
-    n_ids = tokenizer.get_vocab_size()
-    markers = {MESSAGE_START: np.int32([n_ids]), MESSAGE_END: np.int32([n_ids + 1])}
+    stretches = [list(_pieces(messages)) for messages in dialogues]
+    texts, spans = zip(*map(_text_and_spans, stretches))
+    pieces, is_marker, is_trained = zip(*chain.from_iterable(stretches))
+    ids, counts = _token_ids(pieces, is_marker, encoder)
+    offsets = np.append(0, counts.cumsum())[np.cumsum([0, *map(len, stretches)])]
+    columns = {
+        "text": pa.array(texts),
+        "loss_spans": pa.array(spans, _SPANS),
+        "token_ids": pa.ListArray.from_arrays(offsets, ids),
+        "loss_mask": pa.ListArray.from_arrays(offsets, np.repeat(is_trained, counts)),
+    }
+    return pa.record_batch(columns).to_struct_array()
+
+
+def _text_and_spans(stretches: list[tuple[str, bool, bool]]) -> tuple[str, list[tuple[int, int]]]:
+    pieces, _, is_trained = zip(*stretches)
+    edges = np.cumsum([0, *map(len, pieces)])[np.diff([False, *is_trained, False])].tolist()
+    return "".join(pieces), list(zip(edges[::2], edges[1::2]))
+
+
+def _token_ids(
+    pieces: Sequence[str], is_marker: Sequence[bool], encoder: TextEncoder
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all `pieces`, end to end, and how many each has."""
+    encoder.tokenizer.encode_special_tokens = True
+    numbered = enumerate([MESSAGE_START, MESSAGE_END], encoder.tokenizer.get_vocab_size())
+    markers = {marker: np.array(number, TOKEN).tobytes() for number, marker in numbered}
 
     # The perspectives on a conversation follow each other, and share its messages.
-    @cache
-    def encode(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
-
-    texts, spans, ids, masks = [], [], [], []
-    for messages in dialogues:
-        pieces, is_marker, is_trained = zip(*_pieces(messages))
-        tokens = [markers[text] if mark else encode(text) for text, mark in zip(pieces, is_marker)]
-        edges = np.cumsum([0, *map(len, pieces)])[np.diff([False, *is_trained, False])].tolist()
-        texts.append("".join(pieces))
-        spans.append(list(zip(edges[::2], edges[1::2])))
-        ids.append(np.concatenate(tokens))
-        masks.append(np.repeat(is_trained, list(map(len, tokens))))
-    columns = {"text": texts, "loss_spans": pa.array(spans, _SPANS), "token_ids": ids}
-    return pa.record_batch(columns | {"loss_mask": masks}).to_struct_array()
+    distinct = list(dict.fromkeys(pieces))
+    plain = dict(zip(distinct, encoder.encode(pa.array(distinct)).to_pylist()))
+    encoded = [(markers if mark else plain)[piece] for piece, mark in zip(pieces, is_marker)]
+    counts = np.fromiter(map(len, encoded), np.int64) // TOKEN.itemsize
+    return np.frombuffer(b"".join(encoded), TOKEN).astype(np.int32), counts
 
 
 def _pieces(messages: list[dict]) -> Iterator[tuple[str, bool, bool]]:

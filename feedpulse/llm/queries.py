@@ -21,7 +21,7 @@ from feedpulse.llm.packing import pack_documents
 from feedpulse.llm.sharding import write_shards
 from feedpulse.llm.simhash import simhash_components
 from feedpulse.llm.substring_dedup import remove_repeated_strings
-from feedpulse.llm.tokenizing import TextEncoder, WordEncoder, tokenizer_path
+from feedpulse.llm.tokenizing import ByteLevelEncoder, TextEncoder, WordEncoder, tokenizer_path
 from feedpulse.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -109,7 +109,7 @@ def repeated_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rotated_dialogues(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each conversation from each participant's side, as text and tokens with their loss masks."""
     dialogues = rotate_perspectives(read_table(spark, sf_dir, "conversations"))
-    return render_dialogues(dialogues, TextEncoder(spark, tokenizer_path(CHAT_TOKENIZER)))
+    return render_dialogues(dialogues, ByteLevelEncoder(spark, tokenizer_path(CHAT_TOKENIZER)))
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

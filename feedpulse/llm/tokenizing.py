@@ -2,6 +2,7 @@
 
 import os
 import string
+from abc import ABC, abstractmethod
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +33,9 @@ _FOLDED = bytes.maketrans(
 # The first bytes of the combining accents in UTF-8. Some compose only with a small letter.
 _ACCENTS = b"\xcc", b"\xcd"
 
+# The bytes that begin a character in UTF-8, but never one that is white space.
+_VISIBLE = bytes(0x21 <= byte <= 0x7E or 0xC3 <= byte <= 0xE0 or byte > 0xE3 for byte in range(256))
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The file `name` in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -59,12 +63,8 @@ class TextEncoder:
         return pa.array([np.array(each.ids, TOKEN).tobytes() for each in found], pa.binary())
 
 
-class WordEncoder(TextEncoder):
-    """Gives the same ids several times faster, by encoding each distinct word once per worker.
-
-    It suits a tokenizer that lower-cases, drops white space, and hands each run of letters to its
-    model on its own.
-    """
+class CachingEncoder(TextEncoder, ABC):
+    """Gives the same ids several times faster, by encoding each distinct word once per worker."""
 
     def encode(self, texts: pa.Array) -> pa.Array:
         steps = range(0, len(texts), _TEXTS_PER_STEP)
@@ -74,6 +74,34 @@ class WordEncoder(TextEncoder):
         lists = map(pa.ListArray.from_arrays, firsts, (ids.take(each.indices) for each in coded))
         return pa.concat_arrays([pc.binary_join(each, b"") for each in lists])
 
+    @abstractmethod
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """At least one word of each of `texts`, and where each text's words begin."""
+
+    def _ways(self, words: pa.Array) -> list[tuple[Tokenizer, np.ndarray]]:
+        """Tokenizers, each with the `words` that it is to encode."""
+        return [(self.tokenizer, np.ones(len(words), bool))]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        state = self._state.value
+        known, ids = state.get("cache") or (pa.array([], pa.string()), pa.array([], pa.binary()))
+        places = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
+        for tokenizer, suits in self._ways(words):
+            missing = np.flatnonzero(suits & (places < 0))
+            fresh = words.take(missing)
+            places[missing] = len(known) + np.arange(len(fresh))
+            calls = (fresh[i : i + _WORDS_PER_CALL] for i in range(0, len(fresh), _WORDS_PER_CALL))
+            ids = pa.concat_arrays([ids, *(_encode_words(tokenizer, each) for each in calls)])
+            known = pa.concat_arrays([known, fresh])
+        # A full cache stays as it is: the frequent words were among the first to be seen.
+        if known.nbytes + ids.nbytes <= _MAX_CACHE_BYTES:
+            state["cache"] = known, ids
+        return ids.take(places)
+
+
+class WordEncoder(CachingEncoder):
+    """For a tokenizer that lower-cases, drops white space and encodes each run of letters alone."""
+
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of `texts`, each with the space before it, and where each text's words begin.
 
@@ -96,25 +124,40 @@ class WordEncoder(TextEncoder):
         firsts = starts.searchsorted(np.cumsum([0, *map(len, parts)]))
         return _sliced(b"".join(parts), starts, pa.string()), firsts
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        state = self._state.value
-        known, ids = state.get("cache") or (pa.array([], pa.string()), pa.array([], pa.binary()))
-        words = pc.ascii_ltrim(words, " ")
-        places = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
+    def _ways(self, words: pa.Array) -> list[tuple[Tokenizer, np.ndarray]]:
         is_plain = np.array(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)))
         # A word of the letters a to z needs neither normalizing nor splitting.
-        ways = (Tokenizer(self.tokenizer.model), is_plain), (self.tokenizer, ~is_plain)
-        for tokenizer, suits in ways:
-            missing = np.flatnonzero(suits & (places < 0))
-            fresh = words.take(missing)
-            places[missing] = len(known) + np.arange(len(fresh))
-            calls = (fresh[i : i + _WORDS_PER_CALL] for i in range(0, len(fresh), _WORDS_PER_CALL))
-            ids = pa.concat_arrays([ids, *(_encode_words(tokenizer, each) for each in calls)])
-            known = pa.concat_arrays([known, fresh])
-        # A full cache stays as it is: the frequent words were among the first to be seen.
-        if known.nbytes + ids.nbytes <= _MAX_CACHE_BYTES:
-            state["cache"] = known, ids
-        return ids.take(places)
+        return [(Tokenizer(self.tokenizer.model), is_plain), (self.tokenizer, ~is_plain)]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        return super()._look_up(pc.ascii_ltrim(words, " "))
+
+
+class ByteLevelEncoder(CachingEncoder):
+    """For a byte-level BPE that splits as GPT-2 does. Special tokens in a text are plain text."""
+
+    @property
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = super().tokenizer
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut only where the tokenizer surely does, too.
+
+        That is before the space that leads a word, and between a letter and punctuation.
+        """
+        parts = texts.cast(pa.binary()).to_pylist()
+        data, edges = b"".join(parts), np.cumsum([0, *map(len, parts)])
+        kind = np.frombuffer(data.translate(_KINDS), np.uint8)
+        is_visible = np.append(np.frombuffer(data.translate(_VISIBLE), bool), False)
+        is_visible[edges] = False
+        is_start = (kind == _SPACE) & is_visible[1:]
+        is_start[1:] |= (kind[1:] == _PUNCTUATION) & (kind[:-1] == _LETTER)
+        cuts = np.flatnonzero(is_start)
+        places = cuts.searchsorted(edges)
+        words = _sliced(data, np.insert(cuts, places, edges), pa.string())
+        return words, places + np.arange(len(edges))
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:

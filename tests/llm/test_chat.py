@@ -1,5 +1,6 @@
 """Perspective rotation and its masks. All turns are made up for the tests."""
 
+import random
 from itertools import compress
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pytest
 
 from feedpulse.llm.chat import MESSAGE_END, MESSAGE_START, render_dialogues, rotate_perspectives
 from feedpulse.llm.queries import CHAT_TOKENIZER
-from feedpulse.llm.tokenizing import TextEncoder, tokenizer_path
+from feedpulse.llm.tokenizing import ByteLevelEncoder, TextEncoder, tokenizer_path
 from tests.llm.corpora import table
 
 LAYOUT = pa.schema(
@@ -17,7 +18,18 @@ LAYOUT = pa.schema(
 
 @pytest.fixture
 def encoder(spark) -> TextEncoder:
-    return TextEncoder(spark, tokenizer_path(CHAT_TOKENIZER))
+    return ByteLevelEncoder(spark, tokenizer_path(CHAT_TOKENIZER))
+
+
+def test_cached_words_give_the_ids_of_whole_texts(spark, encoder):
+    whole = TextEncoder(spark, tokenizer_path(CHAT_TOKENIZER))
+    whole.tokenizer.encode_special_tokens = True
+    spaces = [character for character in map(chr, range(0x3001)) if character.isspace()]
+    bits = [*spaces, *" " * 20, *"\n" * 8, *"aZé'.,7中😀—я\0́", "'s", "'ll", "<|endoftext|>"]
+    choose = random.Random(0).choices
+    texts = ["".join(choose(bits, k=n % 23)) for n in range(5000)]
+    for batch in map(pa.array, [[""], texts, [""] * 200 + texts[::-1]]):
+        assert encoder.encode(batch) == whole.encode(batch)
 
 
 def test_each_participant_is_the_assistant_once(spark, encoder):
