@@ -1,9 +1,10 @@
 """Near-duplicate embeddings: p-stable hashing finds candidates, and exact cosines link them.
 
-Equal vectors are one *point*. Points are hashed into several tables, and a vector travels only to
-the buckets in which it is not alone. A crowded bucket is compared in tiles of bounded size. A tile
-returns a count and one link per point, never its pairs, and a pair counts only in the first table
-in which it meets.
+Equal vectors are one *point*. Points are hashed into several tables. Most that share a bucket do so
+by chance, so they first compare short sketches, and a vector travels only to the buckets in which
+it may have a partner. A crowded bucket is compared in tiles of bounded size. A tile returns a count
+and one link per point, never its pairs, and a pair counts only in the first table in which it
+meets.
 
 Points within half the linking angle of a crowded bucket's pivot are all linked with each other,
 by the triangle inequality. Such a *clique* is counted by its size, and its tiles are not made.
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm.batches import in_slices, whole_groups
 from feedpulse.llm.components import connected_components, smallest_reachable
+from feedpulse.llm.sign_sketches import sign_sketches, sketch_distances, sketch_reach
 from feedpulse.llm.skew import salted_join
 from feedpulse.llm.stable_hashing import StableHashes
 from feedpulse.llm.workspace import Workspace, keep, workspace
@@ -69,7 +71,8 @@ def embedding_components(
         points = work.store(_with_clique(points, cliques))
         # Hashing again costs less than joining every entry with its point's clique.
         entries = work.store(_hashed(points, hashes, "clique"))
-        tiles = _tiles(entries, tile_size, work).join(points.drop("digest", "clique"), "point")
+        tiles = work.store(_promising(_tiles(entries, tile_size, work), points, min_cosine, seed))
+        tiles = tiles.join(points.drop("digest", "clique"), "point")
         tiles = tiles.repartition("tile").sortWithinPartitions("tile", "node", "point")
         compare = partial(_compare, hashes=hashes, min_cosine=min_cosine)
         found = work.store(tiles.mapInArrow(compare, "point long, n long, node long, peer long"))
@@ -151,6 +154,35 @@ def _tiles(entries: DataFrame, tile_size: int, work: Workspace) -> DataFrame:
     return placed.select("point", "table", "clique", "block", "partner", tile.alias("tile"))
 
 
+def _promising(tiles: DataFrame, points: DataFrame, min_cosine: float, seed: int) -> DataFrame:
+    """The rows of `tiles` whose sketch is close to that of a point they are to be compared with."""
+    reach = sketch_reach(min_cosine)
+
+    @F.arrow_udf("binary")
+    def sketch(vectors: pa.Array) -> pa.Array:
+        return sign_sketches(_units(vectors), seed)
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, ["tile"], _ROWS_PER_PRODUCT):
+            paired = np.union1d(*_asked_pairs(rows, sketch_distances(rows["sketch"]) <= reach))
+            if len(paired):
+                yield from rows.drop_columns("sketch").take(paired).to_batches()
+
+    sketched = tiles.join(points.select("point", sketch("embedding").alias("sketch")), "point")
+    grouped = sketched.repartition("tile").sortWithinPartitions("tile")
+    return grouped.mapInArrow(screen, sketched.drop("sketch").schema)
+
+
+def _asked_pairs(tiles: pa.Table, is_close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the pairs of rows that are close, those which a tile is there to compare."""
+    left, right = np.nonzero(np.triu(is_close, 1))
+    names = "tile", "clique", "block", "partner"
+    tile, clique, block, partner = (tiles[name].to_numpy() for name in names)
+    is_asked = (tile[left] == tile[right]) & (partner[left] == block[right])
+    is_asked &= clique[left] != clique[right]
+    return left[is_asked], right[is_asked]
+
+
 def _verdicts(
     vectors: DataFrame, points: DataFrame, found: DataFrame, work: Workspace
 ) -> DataFrame:
@@ -199,14 +231,10 @@ def _compare(
     """For each point with new links in a tile, their number `n` and a `peer` they lead to."""
     for tiles in whole_groups(batches, ["tile"], _ROWS_PER_PRODUCT):
         units = _units(tiles["embedding"].combine_chunks())
-        left, right = np.nonzero(np.triu(units @ units.T >= min_cosine, 1))
-        names = "tile", "space", "clique", "block", "partner", "table", "copies", "node", "point"
-        tile, space, clique, block, partner, table, copies, node, point = (
-            tiles[name].to_numpy() for name in names
-        )
-        is_asked = (tile[left] == tile[right]) & (partner[left] == block[right])
-        is_asked &= (space[left] == space[right]) & (clique[left] != clique[right])
-        left, right = left[is_asked], right[is_asked]
+        names = "space", "table", "copies", "node", "point"
+        space, table, copies, node, point = (tiles[name].to_numpy() for name in names)
+        is_close = (units @ units.T >= min_cosine) & (space[:, None] == space)
+        left, right = _asked_pairs(tiles, is_close)
         if not len(left):
             continue
         buckets = np.zeros((len(units), hashes.tables), np.int64)

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from feedpulse.llm.embedding_dedup import embedding_components
+from feedpulse.llm.sign_sketches import sign_sketches, sketch_distances, sketch_reach
 from feedpulse.llm.stable_hashing import StableHashes
 from tests.llm.corpora import bag, smallest_linked, table
 
@@ -17,11 +18,23 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def test_pairs_right_at_the_threshold_meet_as_often_as_promised():
+def triples() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Vectors, others at a cosine of exactly 0.93 from them, and unrelated ones."""
     random = np.random.default_rng(0)
     first, other = (unit(random.standard_normal((3000, 64))) for _ in range(2))
     aside = unit(other - first * (other * first).sum(axis=1, keepdims=True))
-    second = 0.93 * first + math.sqrt(1 - 0.93**2) * aside
+    return first, 0.93 * first + math.sqrt(1 - 0.93**2) * aside, other
+
+
+def test_sketches_pass_pairs_at_the_threshold_and_stop_unrelated_ones():
+    sketched = (sign_sketches(np.array(triple), seed=42) for triple in zip(*triples()))
+    _, near, far = np.transpose([sketch_distances(each)[0] for each in sketched])
+    assert near.max() <= sketch_reach(0.93)
+    assert (far <= sketch_reach(0.93)).mean() < 0.01
+
+
+def test_pairs_right_at_the_threshold_meet_as_often_as_promised():
+    first, second, other = triples()
     for n_vectors in (1000, 10**7):
         buckets = StableHashes.for_cosine(0.93, 0.999, n_vectors, seed=42).buckets
         assert (buckets(first) == buckets(second)).any(axis=1).mean() > 0.995
