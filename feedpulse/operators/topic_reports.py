@@ -83,13 +83,12 @@ def engagement_totals(tweets: DataFrame, tagger: TopicTagger) -> DataFrame:
     """Per cluster, what its originals earn and which leads.
 
     An original belongs to the cluster of its latest observation's text, so it counts even if it
-    is known only from retweets. Tagging comes first, so that the shuffle moves no text.
+    is known only from retweets. Only those texts are embedded, not every retweet's.
     """
-    tagged = tagger.tag_all(engagement.observations(tweets, ["row_id", "text"]))
+    latest = engagement.latest(engagement.observations(tweets, ["row_id", "text"]), carry=["text"])
     leader = first_row(["orig_id"], [*descending("latest_ret_count"), "orig_id"])["orig_id"]
     return (
-        engagement.latest(tagged, carry=["cluster_id"])
-        .where(F.col("cluster_id").isNotNull())
+        tagger.tag(latest)
         .groupBy("cluster_id")
         .agg(F.count("*").alias("n_originals"), *engagement.totals(), leader.alias("top_orig_id"))
     )
