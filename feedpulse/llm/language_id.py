@@ -3,6 +3,9 @@
 Texts are lower-cased, and whatever is not a letter or a mark becomes a word boundary. Tasks count
 the n-grams of labelled texts, and Spark adds the counts up. The resulting matrix of log
 probabilities is broadcast, and each batch of texts is scored as one sparse matrix.
+
+Among the learned languages alone, one would win with certainty even for a text in another script.
+So they compete with an unknown language, in which all n-grams are equally likely.
 """
 
 import unicodedata
@@ -28,6 +31,9 @@ _BUCKETS = 1 << _BUCKET_BITS
 _MAX_ORDER = 3
 _LETTER = r"\p{L}"
 
+# The prior odds of the unknown language against all learned ones.
+UNKNOWN_ODDS = 0.01
+
 # A block's row numbers and buckets fit into 32 bits together.
 _BLOCK_CHARACTERS = 1 << 16
 _BLOCK_ROWS = 1 << 12
@@ -85,8 +91,9 @@ class LanguageModel:
     def prediction(self, spark: SparkSession) -> Column:
         """A struct of the whole `text`'s likeliest language, `lang_pred`, and its `score`.
 
-        The score is the posterior probability, and a tie goes to the first language by name.
-        Texts that are null or have no letter get `und` and 0, as do all if no language is known.
+        The score is the posterior probability, which is near 0 for a text unlike all languages. A
+        tie goes to the first language by name. Texts that are null or have no letter get `und` and
+        0, as do all if no language is known.
         """
         names = np.array([*self.languages, UNDETERMINED], dtype=object)
         priors, matrix = self.log_priors, spark.sparkContext.broadcast(self.log_probabilities)
@@ -140,11 +147,13 @@ def _likeliest(
     """Each text's best row of `matrix` with its posterior, or -1 and 0."""
     if not len(priors):
         return np.full(len(texts), -1), np.zeros(len(texts))
-    scores = np.tile(priors, (len(texts), 1))
+    scores, unknown = np.tile(priors, (len(texts), 1)), np.full(len(texts), np.log(UNKNOWN_ODDS))
     for rows, starts, buckets, counts in _sparse_counts(texts):
         sums = [np.add.reduceat(language.take(buckets) * counts, starts) for language in matrix]
         np.add.at(scores, rows, np.transpose(sums))
-    posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        np.add.at(unknown, rows, -np.log(_BUCKETS) * np.add.reduceat(counts, starts))
+    against_best = np.column_stack([scores, unknown]) - scores.max(axis=1, keepdims=True)
+    posterior = np.exp(-np.logaddexp.reduce(against_best, axis=1))
     has_letter = pc.match_substring_regex(texts.cast(pa.large_string(), safe=False), _LETTER)
     return np.where(has_letter, scores.argmax(axis=1), -1), np.where(has_letter, posterior, 0.0)
 

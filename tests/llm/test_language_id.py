@@ -6,7 +6,12 @@ from collections import Counter
 import pytest
 
 from feedpulse.llm import queries
-from feedpulse.llm.language_id import LanguageModel, drop_unidentified, identify_languages
+from feedpulse.llm.language_id import (
+    UNKNOWN_ODDS,
+    LanguageModel,
+    drop_unidentified,
+    identify_languages,
+)
 from tests.llm.corpora import SYLLABLES, bag, documents, prose
 
 
@@ -36,7 +41,9 @@ def test_scores_are_the_posteriors_of_naive_bayes(spark):
 
     (found,) = identify_languages(documents(spark, [(1, "AB, 12 cb!")]), model).collect()
     assert found.lang_pred == "y"
-    assert found.score == pytest.approx(likelihood("y") / sum(map(likelihood, "xy")), rel=1e-4)
+    unknown = len(rows) * UNKNOWN_ODDS / model.log_probabilities.shape[1] ** len(grams("ab cb"))
+    evidence = sum(map(likelihood, "xy")) + unknown
+    assert found.score == pytest.approx(likelihood("y") / evidence, rel=1e-4)
 
 
 def test_odd_texts_and_whole_long_ones(spark):
@@ -55,8 +62,20 @@ def test_odd_texts_and_whole_long_ones(spark):
     assert bag(kept, "doc_id", "score") == {(4, "extra"): 1, (5, "extra"): 1, (None, "extra"): 2}
 
 
+def test_a_text_in_no_learned_language_is_rejected(spark):
+    labelled = [(n, prose(n, 300, lang), lang) for lang in ("de", "en") for n in range(40)]
+    model = LanguageModel.fit(documents(spark, labelled))
+    english, russian = prose(50, 60), prose(51, 60, "ru")
+    known = [english, "thing", f"{english} {russian[:60]}", f"{english} {prose(52, 40, 'de')}"]
+    corpus = documents(spark, list(enumerate([*known, russian, "山川草木" * 5000])))
+
+    assert bag(drop_unidentified(corpus, model), "text") == Counter(zip(known))
+    for row in identify_languages(corpus, model).where(f"doc_id >= {len(known)}").collect():
+        assert row.lang_pred in model.languages and 0 <= row.score < 0.01
+
+
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
-    corpus = documents(spark, [(1, "same", "y"), (2, "same", "x")])
+    corpus = documents(spark, [(1, "the same words", "y"), (2, "the same words", "x")])
     model = LanguageModel.fit(corpus)
     assert bag(identify_languages(corpus, model), "lang_pred", "score") == {("x", 0.5): 2}
     assert drop_unidentified(corpus, model).isEmpty()
