@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm.batches import in_slices
 from feedpulse.llm.documents import text_or_empty
-from feedpulse.llm.skew import with_total_before
+from feedpulse.llm.skew import salted_join, with_total_before
 from feedpulse.llm.tokenizing import TOKEN, TextEncoder
-from feedpulse.llm.workspace import keep, workspace
+from feedpulse.llm.workspace import Workspace, keep, workspace
 from feedpulse.operators.relational import broadcast_if_small
 
 # The ChatML markers around a message.
@@ -44,8 +44,9 @@ def rotate_perspectives(turns: DataFrame, max_turns: int = 128) -> DataFrame:
 
     Returns `conv_id`, `part`, `speaker` and the `messages` (role, name, content) as that speaker
     sees them. Every role but `system` is a participant. A conversation of more than `max_turns`
-    is cut into parts, from 0, and each is rendered for those who speak in it. A part in which
-    only the system speaks has nothing to learn from, and no row.
+    is cut into parts, from 0, and each is rendered for those who speak in it. If its first turn is
+    the system's, that prompt is put before every later part too. A part in which only the system
+    speaks has nothing to learn from, and no row.
 
     A null or empty role is the speaker `unknown`, a null text is empty, and null ids are one
     conversation. Turns without a number come last, and equal numbers are ordered by role and text.
@@ -96,10 +97,19 @@ def _with_part(rows: DataFrame, max_turns: int) -> DataFrame:
     with workspace(rows.sparkSession) as work:
         turns = rows.join(long_ones, "conversation", "semi").distinct()
         placed = with_total_before(turns, "place", F.lit(1), ["turn"], work, ["conversation"])
-        cut = placed.selectExpr("conversation", "turn", f"place DIV {max_turns} AS part")
-        cut = keep(cut, "long-conversations")
+        cut = keep(placed.selectExpr("*", f"place DIV {max_turns} AS part"), "long-conversations")
+        prompts = keep(_repeated_prompts(cut, max_turns, work), "repeated-prompts")
     whole = rows.join(long_ones, "conversation", "anti").withColumn("part", F.lit(0))
-    return cut.unionByName(whole)
+    return cut.drop("place").unionByName(prompts).unionByName(whole)
+
+
+def _repeated_prompts(cut: DataFrame, max_turns: int, work: Workspace) -> DataFrame:
+    """The system turn that opens a conversation, once for each of its later parts."""
+    later = cut.where(f"part > 0 AND place % {max_turns} = 0").select("conversation", "part")
+    sizes = later.groupBy("conversation").agg(F.count("*").alias("copies"))
+    prompts = cut.where("place = 0 AND turn.role = 'system'").select("conversation", "turn")
+    prompts = work.store(prompts.join(sizes, "conversation"))
+    return salted_join(later, prompts, ["conversation"]).drop("copies")
 
 
 def _render_all(dialogues: list[list[dict]], encoder: TextEncoder) -> pa.Array:

@@ -74,5 +74,17 @@ def test_odd_turns_and_long_conversations(spark):
     }
 
 
+def test_every_part_opens_with_the_system_prompt(spark):
+    turns = [("system", "rules"), ("a", "1"), ("a", "2"), ("system", "aside"), ("a", "3")]
+    rows = [(conv_id, n, *turn) for conv_id in (1, None) for n, turn in enumerate(turns)]
+    rows += [(2, n, *turn) for n, turn in enumerate(turns[2:])]
+    found = rotate_perspectives(table(spark, rows, LAYOUT), max_turns=2).collect()
+    parts = [["rules", "1"], ["rules", "2", "aside"], ["rules", "3"]]
+    expected = {(conv_id, n): part for conv_id in (1, None) for n, part in enumerate(parts)}
+    expected |= {(2, 0): ["2", "aside"], (2, 1): ["3"]}
+    assert len(found) == len(expected)
+    assert {row[:2]: [message.content for message in row.messages] for row in found} == expected
+
+
 def test_an_empty_table_gives_no_rows(spark, encoder):
     assert not render_dialogues(rotate_perspectives(table(spark, [], LAYOUT)), encoder).collect()
