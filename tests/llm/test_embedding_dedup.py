@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+from feedpulse.llm import embedding_dedup
 from feedpulse.llm.embedding_dedup import embedding_components
 from feedpulse.llm.sign_sketches import sign_sketches, sketch_distances, sketch_reach
 from feedpulse.llm.stable_hashing import StableHashes
@@ -66,5 +67,20 @@ def test_links_and_components_equal_brute_force(spark):
     assert bag(found, "*") == Counter(expected)
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    screen, n_entries = embedding_dedup._promising, []
+
+    def counting(tiles, *others):
+        n_entries.append(tiles.count())
+        return screen(tiles, *others)
+
+    monkeypatch.setattr(embedding_dedup, "_promising", counting)
+    crowd = np.float32(1 + 0.08 * np.random.default_rng(2).standard_normal((1500, 64)))
+    rows = [(number, vector, 0) for number, vector in enumerate(crowd)]
+    found = embedding_components(table(spark, rows, LAYOUT))
+    assert bag(found, "n_links", "component_id") == {(1499, 0): 1500}
+    assert n_entries == [0]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert embedding_components(table(spark, [], LAYOUT)).isEmpty()
