@@ -8,11 +8,15 @@ meets.
 
 Points within half the linking angle of a crowded bucket's pivot are all linked with each other,
 by the triangle inequality. Such a *clique* is counted by its size, and its tiles are not made.
+
+Crowded buckets are spotted from a share of the points. That only decides how a bucket's work is
+divided: all points are hashed, and all buckets are searched.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +39,13 @@ _IS_USABLE = """
 # Keeps rounding from admitting a point that lies just outside a clique.
 _ANGLE_MARGIN = 1e-6
 
+_SKETCH = "sketch_low", "sketch_high"
+
+# A bucket that fills one tile gets about this many probes, so none of several tiles goes unnoticed.
+_PROBES_PER_TILE = 16
+
 _ROWS_PER_PRODUCT = 192
+_ROWS_PER_SCREENING = 1 << 14
 _BYTES_PER_HASHING = 256 << 10
 
 
@@ -67,11 +77,13 @@ def embedding_components(
         points = work.store(_points(vectors))
         largest = points.groupBy("space").count().agg(F.max("count")).first()[0]
         hashes = StableHashes.for_cosine(min_cosine, recall, largest or 0, seed)
-        cliques = _cliques(points, work.store(_hashed(points, hashes)), min_cosine, tile_size, work)
-        points = work.store(_with_clique(points, cliques))
-        # Hashing again costs less than joining every entry with its point's clique.
-        entries = work.store(_hashed(points, hashes, "clique"))
-        tiles = work.store(_promising(_tiles(entries, tile_size, work), points, min_cosine, seed))
+        crowded = work.store(_crowded_buckets(points, hashes, tile_size))
+        cliques = _cliques(points, _hashed(points, hashes), crowded, min_cosine, work)
+        points = _with_clique(points, work.store(cliques))
+        # Hashing again costs less than storing the entries and joining them with their cliques.
+        layouts = work.store(_layouts(points, hashes, crowded, tile_size, work))
+        tiles = _tiles(_hashed(points, hashes, "clique"), layouts)
+        tiles = work.store(_promising(tiles, min_cosine))
         tiles = tiles.join(points.drop("digest", "clique"), "point")
         tiles = tiles.repartition("tile").sortWithinPartitions("tile", "node", "point")
         compare = partial(_compare, hashes=hashes, min_cosine=min_cosine)
@@ -91,28 +103,36 @@ def _points(vectors: DataFrame) -> DataFrame:
 
 
 def _hashed(points: DataFrame, hashes: StableHashes, *carried: str) -> DataFrame:
-    """An entry for each `point` and `table`, with its `bucket` there."""
+    """An entry for each `point` and `table`, with its `bucket` there and the point's sketch."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, _BYTES_PER_HASHING):
-            spaces = batch["space"].to_numpy()[:, None]
-            buckets = hashes.buckets(_units(batch["embedding"])) ^ spaces
+            units = _units(batch["embedding"])
+            buckets = hashes.buckets(units) ^ batch["space"].to_numpy()[:, None]
             rows, tables = np.indices(buckets.shape).reshape(2, -1)
             own = {name: batch[name].take(rows) for name in ("point", *carried)}
-            yield pa.record_batch(own | {"table": tables, "bucket": buckets.ravel()})
+            sketches = dict(zip(_SKETCH, sign_sketches(units, hashes.seed)[:, rows]))
+            yield pa.record_batch(own | {"table": tables, "bucket": buckets.ravel()} | sketches)
 
-    layout = points.select("point", *carried).schema.add("table", "long").add("bucket", "long")
+    layout = ", ".join(f"{name} long" for name in ("point", *carried, "table", "bucket", *_SKETCH))
     return points.select("point", *carried, "space", "embedding").mapInArrow(entries, layout)
 
 
+def _crowded_buckets(points: DataFrame, hashes: StableHashes, tile_size: int) -> DataFrame:
+    """Each `bucket` whose estimated size, `copies`, exceeds a tile, with its pivot as `clique`."""
+    step = max(tile_size // _PROBES_PER_TILE, 1)
+    probes = _hashed(points.where(F.xxhash64("digest") % step == 0), hashes)
+    buckets = probes.groupBy("bucket").agg(
+        (F.count("*") * step).alias("copies"),
+        F.min_by("point", F.xxhash64("point")).alias("clique"),
+    )
+    return buckets.where(F.col("copies") > tile_size)
+
+
 def _cliques(
-    points: DataFrame, entries: DataFrame, min_cosine: float, tile_size: int, work: Workspace
+    points: DataFrame, entries: DataFrame, crowded: DataFrame, min_cosine: float, work: Workspace
 ) -> DataFrame:
     """Each `point` that lies close to the pivot of its most crowded bucket, with that pivot."""
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("copies"), F.min_by("point", F.xxhash64("point")).alias("clique")
-    )
-    crowded = work.store(buckets.where(F.col("copies") > tile_size))
     offers = salted_join(entries.select("point", "bucket"), crowded, ["bucket"])
     chosen = offers.groupBy("point").agg(F.expr("max(struct(copies, clique)).clique AS clique"))
     pivots = crowded.groupBy("clique").agg(F.max("copies").alias("copies"))
@@ -130,57 +150,81 @@ def _with_clique(frame: DataFrame, cliques: DataFrame) -> DataFrame:
     return joined.withColumn("clique", F.expr("coalesce(clique, -1 - point)"))
 
 
-def _tiles(entries: DataFrame, tile_size: int, work: Workspace) -> DataFrame:
-    """Each entry once for every `tile`, a pair of its bucket's blocks, that it takes part in.
+def _layouts(
+    points: DataFrame, hashes: StableHashes, crowded: DataFrame, tile_size: int, work: Workspace
+) -> DataFrame:
+    """The blocks of each bucket that is crowded or holds part of a clique.
 
-    The bucket's largest clique has blocks of its own, which are not paired with each other.
+    Its largest clique has `n_apart` blocks of its own, and the other points have `n_mixed`.
     """
-    sizes = entries.groupBy("bucket", "clique").count().groupBy("bucket")
+    touched = _hashed(points.where("clique >= 0"), hashes).selectExpr("bucket", "1L AS copies")
+    watched = touched.union(crowded.select("bucket", "copies")).groupBy("bucket")
+    watched = work.store(watched.agg(F.sum("copies").alias("copies")))
+    entries = _hashed(points, hashes, "clique").select("point", "bucket", "clique")
+    members = salted_join(entries, watched, ["bucket"])
+    sizes = members.groupBy("bucket", "clique").count().groupBy("bucket")
     sizes = sizes.agg(F.sum("count").alias("copies"), F.expr("max(struct(count, clique)) AS top"))
-    layouts = sizes.where("copies > top.count").selectExpr(
+    return sizes.selectExpr(
         "bucket",
         "copies",
         f"if(copies > {tile_size}, top.clique, NULL) AS apart",
         f"ceil((copies - top.count) / {tile_size}) AS n_mixed",
         f"if(copies > {tile_size}, ceil(top.count / {tile_size}), 0) AS n_apart",
     )
-    placed = salted_join(entries, work.store(layouts), ["bucket"]).selectExpr(
+
+
+def _tiles(entries: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each entry once for every `tile`, a pair of its bucket's blocks, that it takes part in.
+
+    A bucket without a layout is one block. The blocks of a clique are not paired with each other.
+    """
+    sized = salted_join(entries, layouts, ["bucket"], "left").fillna({"n_mixed": 1, "n_apart": 0})
+    placed = sized.where("n_mixed > 0").selectExpr(
         "*",
         """if(clique = apart, n_mixed + pmod(xxhash64(point), n_apart),
             pmod(xxhash64(point), n_mixed)) AS block""",
         "explode(sequence(0, n_mixed - 1 + if(clique = apart, 0, n_apart))) AS partner",
     )
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-    return placed.select("point", "table", "clique", "block", "partner", tile.alias("tile"))
+    return placed.withColumn("tile", tile).select("point", "table", *_Seats._fields, *_SKETCH)
 
 
-def _promising(tiles: DataFrame, points: DataFrame, min_cosine: float, seed: int) -> DataFrame:
-    """The rows of `tiles` whose sketch is close to that of a point they are to be compared with."""
-    reach = sketch_reach(min_cosine)
+class _Seats(NamedTuple):
+    """Where each row sits in its `tile`: in a `block`, which faces the block `partner`."""
 
-    @F.arrow_udf("binary")
-    def sketch(vectors: pa.Array) -> pa.Array:
-        return sign_sketches(_units(vectors), seed)
+    tile: np.ndarray
+    block: np.ndarray
+    partner: np.ndarray
+    clique: np.ndarray
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, ["tile"], _ROWS_PER_PRODUCT):
-            paired = np.union1d(*_asked_pairs(rows, sketch_distances(rows["sketch"]) <= reach))
-            if len(paired):
-                yield from rows.drop_columns("sketch").take(paired).to_batches()
+    @classmethod
+    def of(cls, rows: pa.Table) -> "_Seats":
+        return cls(*(rows[name].to_numpy() for name in cls._fields))
 
-    sketched = tiles.join(points.select("point", sketch("embedding").alias("sketch")), "point")
-    grouped = sketched.repartition("tile").sortWithinPartitions("tile")
-    return grouped.mapInArrow(screen, sketched.drop("sketch").schema)
+    def facing(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Of some pairs of rows, those which a tile is there to compare."""
+        is_asked = (self.tile[left] == self.tile[right]) & (self.partner[left] == self.block[right])
+        return np.stack([left, right])[:, is_asked & (self.clique[left] != self.clique[right])]
 
 
-def _asked_pairs(tiles: pa.Table, is_close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of the pairs of rows that are close, those which a tile is there to compare."""
-    left, right = np.nonzero(np.triu(is_close, 1))
-    names = "tile", "clique", "block", "partner"
-    tile, clique, block, partner = (tiles[name].to_numpy() for name in names)
-    is_asked = (tile[left] == tile[right]) & (partner[left] == block[right])
-    is_asked &= clique[left] != clique[right]
-    return left[is_asked], right[is_asked]
+def _promising(tiles: DataFrame, min_cosine: float) -> DataFrame:
+    """The rows of `tiles` whose sketch is close to that of a point they are to be compared with."""
+    reach = sketch_reach(min_cosine)
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, ["tile"], _ROWS_PER_SCREENING):
+            seats, sketches = _Seats.of(rows), np.stack([rows[name] for name in _SKETCH])
+            left, is_paired = np.arange(len(rows)), np.zeros(len(rows), bool)
+            n_behind = seats.tile.searchsorted(seats.tile, "right") - 1 - left
+            for gap in range(1, n_behind.max() + 1):
+                left = left[n_behind[left] >= gap]
+                distances = sketch_distances(sketches.take(left, 1), sketches.take(left + gap, 1))
+                close = left[distances <= reach]
+                is_paired[seats.facing(close, close + gap)] = True
+            yield from rows.drop_columns(list(_SKETCH)).filter(is_paired).to_batches()
+
+    grouped = tiles.repartition("tile").sortWithinPartitions("tile")
+    return grouped.mapInArrow(screen, tiles.drop(*_SKETCH).schema)
 
 
 def _verdicts(
@@ -234,7 +278,7 @@ def _compare(
         names = "space", "table", "copies", "node", "point"
         space, table, copies, node, point = (tiles[name].to_numpy() for name in names)
         is_close = (units @ units.T >= min_cosine) & (space[:, None] == space)
-        left, right = _asked_pairs(tiles, is_close)
+        left, right = _Seats.of(tiles).facing(*np.nonzero(np.triu(is_close, 1)))
         if not len(left):
             continue
         buckets = np.zeros((len(units), hashes.tables), np.int64)

@@ -8,15 +8,14 @@ import math
 from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 
 SKETCH_BITS = 128
 
 
-def sign_sketches(vectors: np.ndarray, seed: int) -> pa.Array:
-    """The sketch of each row of `vectors`, as bytes. Trailing zeros change nothing."""
+def sign_sketches(vectors: np.ndarray, seed: int) -> np.ndarray:
+    """For each row of `vectors` a column of two longs. Trailing zeros change nothing."""
     signs = np.packbits(vectors @ _directions(vectors.shape[1], seed) > 0, axis=1)
-    return pa.array(map(bytes, signs), pa.binary())
+    return signs.view(np.int64).T
 
 
 def sketch_reach(cosine: float, miss_chance: float = 1e-9) -> int:
@@ -29,11 +28,9 @@ def sketch_reach(cosine: float, miss_chance: float = 1e-9) -> int:
     return 0
 
 
-def sketch_distances(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The number of differing bits between every two of a few `sketches`."""
-    packed = b"".join(sketches.to_numpy(zero_copy_only=False))
-    words = np.frombuffer(packed, np.uint64).reshape(len(sketches), -1)
-    return sum(np.bitwise_count(word[:, None] ^ word) for word in words.T)
+def sketch_distances(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The number of bits in which each of `sketches` differs from its counterpart in `others`."""
+    return sum(np.bitwise_count((sketches ^ others).view(np.uint64)))
 
 
 @lru_cache(maxsize=8)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from feedpulse.llm import embedding_dedup
 from feedpulse.llm.embedding_dedup import embedding_components
@@ -28,8 +29,8 @@ def triples() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def test_sketches_pass_pairs_at_the_threshold_and_stop_unrelated_ones():
-    sketched = (sign_sketches(np.array(triple), seed=42) for triple in zip(*triples()))
-    _, near, far = np.transpose([sketch_distances(each)[0] for each in sketched])
+    first, *others = (sign_sketches(vectors, seed=42) for vectors in triples())
+    near, far = (sketch_distances(first, each) for each in others)
     assert near.max() <= sketch_reach(0.93)
     assert (far <= sketch_reach(0.93)).mean() < 0.01
 
@@ -42,7 +43,8 @@ def test_pairs_right_at_the_threshold_meet_as_often_as_promised():
         assert (buckets(first) == buckets(other)).any(axis=1).mean() < 0.02
 
 
-def test_links_and_components_equal_brute_force(spark):
+@pytest.mark.parametrize("tile_size", [12, 48])
+def test_links_and_components_equal_brute_force(spark, tile_size):
     random = np.random.default_rng(1)
 
     def cloud(size: int, spread: float) -> np.ndarray:
@@ -63,7 +65,7 @@ def test_links_and_components_equal_brute_force(spark):
     rows += [(None, [1, 2], 0), (2000, [1, 2], 0), (2000, [1, 2], 0), (2001, [1e30, 2e30], 0)]
     expected += [(None, 0, None, True), *[(2000, 2, 2000, True)] * 2, (2001, 2, 2000, False)]
 
-    found = embedding_components(table(spark, rows, LAYOUT), recall=1 - 1e-6, tile_size=12)
+    found = embedding_components(table(spark, rows, LAYOUT), recall=1 - 1e-6, tile_size=tile_size)
     assert bag(found, "*") == Counter(expected)
 
 
