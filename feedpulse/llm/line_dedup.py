@@ -17,14 +17,15 @@ _PADDING = " \t\r\v\f"
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_lines: int = 3, long_line: int = 20
+    documents: DataFrame, min_lines: int = 3, long_line: int = 20, many_copies: int = 5
 ) -> DataFrame:
     """One row per document: `doc_id`, the remaining `text`, `n_lines`, `n_removed` and `runs`.
 
-    A run counts if it has `min_lines` lines or begins with a line of `long_line` characters, so a
-    lone "}" or "Thanks!" stays. Copies are ordered by id, null last, and then by line, also within
-    one document. `runs` lists the deleted ones that no other contains: the first `line`, from 0,
-    the `length` and the `origin`, the document with the first copy.
+    A repeated run counts if it has `min_lines` lines, `long_line` characters in all its lines, or a
+    line that occurs `many_copies` times. So only repeats that are both short and rare stay. Copies
+    are ordered by id, null last, and then by line, also within one document. `runs` lists the
+    deleted ones that no other contains: the first `line`, from 0, the `length` and the `origin`,
+    the document with the first copy.
 
     Lines are compared without the white space around them. Blank lines are never deleted, and
     neither break a run nor count in it. A null text stays null and has no lines. Rows that are
@@ -36,6 +37,7 @@ def remove_repeated_lines(
     keyed = documents.select(document_key().alias("sequence"), F.col("text").cast("string"))
     with workspace(documents.sparkSession) as work:
         lines = work.store(_line_ids(keyed, min_lines, long_line))
+        lines = _with_boilerplate(lines, many_copies, work)
         deletions = keep(_deletions(build_suffix_array(lines, work), work), "deleted-lines")
 
     edited = keyed.join(deletions, "sequence", "left").withColumn("lines", _lines())
@@ -54,26 +56,54 @@ def _lines() -> Column:
 
 
 def _line_ids(keyed: DataFrame, min_lines: int, long_line: int) -> DataFrame:
-    """The lines that are not blank, with the columns that order copies first."""
+    """The lines that are not blank, with the columns that order copies first.
+
+    `shortest_run` is the number of lines from which a run that begins there counts.
+    """
 
     def trimmed(text: Column, line: Column) -> Column:
         return F.struct(line.alias("line"), F.btrim(text, F.lit(_PADDING)).alias("text"))
 
     filled = F.filter(F.transform(_lines(), trimmed), lambda each: each["text"] != "")
+    shortest_run = f"""
+        if(length(each.text) >= {long_line}, 1, aggregate(
+            slice(filled, i + 1, {min_lines - 1}),
+            named_struct('lines', 1, 'size', 0),
+            (run, next) -> named_struct(
+                'lines', run.lines + int(run.size + length(next.text) < {long_line}),
+                'size', run.size + length(next.text)),
+            run -> run.lines))
+    """
+    judged = f"named_struct('line', each.line, 'text', each.text, 'shortest_run', {shortest_run})"
     return (
-        keyed.select("sequence", F.posexplode(filled).alias("position", "each"))
+        keyed.select("sequence", filled.alias("filled"))
+        .selectExpr("sequence", f"posexplode(transform(filled, (each, i) -> {judged}))")
+        .toDF("sequence", "position", "each")
         .selectExpr(
             "sequence.doc_id IS NULL AS lacks_id",
             "sequence",
             "position",
             "each.line",
-            f"if(length(each.text) >= {long_line}, 1, {min_lines}) AS shortest_run",
+            "each.shortest_run",
             "substring(unhex(sha2(each.text, 256)), 1, 16) AS symbol",
         )
         .distinct()
     )
 
 
+def _with_boilerplate(lines: DataFrame, many_copies: int, work: Workspace) -> DataFrame:
+    """Let the runs of stored `lines` count as soon as they reach a line with `many_copies`."""
+    short = lines.where("shortest_run > 1")
+    counted = short.groupBy("symbol").agg(F.count("*").alias("copies"))
+    frequent = work.store(counted.where(F.col("copies") >= many_copies))
+    upwards = Window.partitionBy("sequence").orderBy(F.desc("position"))
+    nearest = F.min(F.expr("nvl2(copies, position, NULL)")).over(upwards)
+    judged = salted_join(short, frequent, ["symbol"], "left").withColumn(
+        "shortest_run", F.least("shortest_run", nearest - F.col("position") + 1)
+    )
+    return lines.where("shortest_run = 1").unionByName(work.store(judged.drop("copies")))
+
+
 def _repeats(entries: DataFrame, work: Workspace) -> DataFrame:
     """For each entry in an interval of several suffixes, their common `run` and its `origin`."""
     opens = F.col("lcp") < F.col("first.shortest_run")

@@ -12,16 +12,21 @@ from feedpulse.llm.workspace import workspace
 from tests.llm.corpora import documents
 
 
-def brute_force(rows: list[tuple], min_lines: int, long_line: int) -> Counter:
+def brute_force(rows: list[tuple], min_lines: int, long_line: int, many_copies: int = 5) -> Counter:
     distinct = sorted(set(rows), key=lambda row: (row[0] is None, row[0]))
+    counts = Counter(line.strip() for _, text in distinct for line in (text or "").split("\n"))
+
+    def is_enough(run: tuple) -> bool:
+        is_frequent = any(counts[line] >= many_copies for line in run)
+        return len(run) >= min_lines or sum(map(len, run)) >= long_line or is_frequent
+
     starts, deleted = {}, set()
     for row in distinct:
         lines = [(n, line.strip()) for n, line in enumerate((row[1] or "").split("\n"))]
         lines = [(n, line) for n, line in lines if line]
-        for place, (_, line) in enumerate(lines):
-            shortest = 1 if len(line) >= long_line else min_lines
-            run = tuple(line for _, line in lines[place : place + shortest])
-            if len(run) == shortest:
+        for place in range(len(lines)):
+            ahead = tuple(line for _, line in lines[place : place + min_lines])
+            if run := next(filter(is_enough, (ahead[: n + 1] for n in range(len(ahead)))), None):
                 starts.setdefault(run, []).append((row, lines, place))
     for copies in (each for each in starts.values() if len(each) > 1):
         common = os.path.commonprefix([[line for _, line in lines[at:]] for _, lines, at in copies])
@@ -77,6 +82,19 @@ def test_later_copies_of_runs_are_deleted(spark):
     assert second.text == "second\n\n}"
     assert list(map(tuple, second.runs)) == [(1, 4, 1), (6, 1, 1)]
 
+    by_size = remove_repeated_lines(documents(spark, rows), many_copies=1000).collect()
+    assert Counter(row[:4] for row in by_size) == brute_force(rows, 3, 20, 1000)
+
+
+def test_only_repeats_that_are_short_and_rare_stay(spark):
+    going = {"Hi\nA line of twenty letters": 2, "Ten signs.\nAnd 10 too": 2, "Share": 5, "A\nB": 5}
+    staying = {"Nine here\nTen there.": 2, "Thanks!": 4}
+    texts = list(Counter(going | staying).elements())
+    expected = ["" if text in going and text in texts[:n] else text for n, text in enumerate(texts)]
+    texts += ["Rare\nShare"] * 2
+    found = remove_repeated_lines(documents(spark, list(enumerate(texts)))).collect()
+    assert [row.text for row in sorted(found)] == [*expected, "Rare", ""]
+
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
