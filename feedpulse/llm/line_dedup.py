@@ -1,14 +1,15 @@
 """Deleting repeated runs of lines, with a suffix array over line ids. No Python runs in a task.
 
 A document is the sequence of its lines' ids. In the suffix array, the suffixes that begin with
-the same run are neighbours and form an interval. The smallest common prefix inside the interval is
-that run at its longest: as far as all its copies agree. The first copy stays and the others go.
+the same run are neighbours and form an interval. Those that share a longer run form an interval
+inside it. Each suffix loses the longest run that also occurs earlier, so the first copy stays.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.documents import document_key
+from feedpulse.llm.earlier_copies import with_earlier_copy
 from feedpulse.llm.skew import salted_join, with_total_before
 from feedpulse.llm.suffix_array import SuffixArray, build_suffix_array
 from feedpulse.llm.workspace import Workspace, keep, workspace
@@ -105,26 +106,26 @@ def _with_boilerplate(lines: DataFrame, many_copies: int, work: Workspace) -> Da
 
 
 def _repeats(entries: DataFrame, work: Workspace) -> DataFrame:
-    """For each entry in an interval of several suffixes, their common `run` and its `origin`."""
+    """The entries that repeat a run, with the `earlier` copy of their `first` suffix, if any."""
     opens = F.col("lcp") < F.col("first.shortest_run")
     marked = entries.where("length >= first.shortest_run").withColumn("opens", opens.cast("int"))
     numbered = with_total_before(marked, "n_opened", F.col("opens"), ["index"], work)
-    members = work.store(numbered.withColumn("interval", F.expr("n_opened + opens")))
-    intervals = members.groupBy("interval").agg(
-        F.expr("min(if(opens = 1, length, lcp))").alias("run"),
-        F.min("first").alias("origin"),
-        F.sum("copies").alias("copies"),
-    )
-    ranks = members.selectExpr("interval", "ranks", "copies AS n_suffixes")
-    repeats = salted_join(ranks, work.store(intervals.where("copies > 1")), ["interval"])
-    return work.store(repeats.selectExpr("ranks", "run", "origin", "n_suffixes AS copies"))
+    interval = F.expr("n_opened + opens").alias("interval")
+    members = with_earlier_copy(work.store(numbered.select(*entries.columns, interval)), work)
+    found = work.store(members.select("ranks", "first", "earlier", "copies"))
+    return found.where("copies > 1 OR earlier IS NOT NULL")
 
 
 def _deletions(array: SuffixArray, work: Workspace) -> DataFrame:
     """For each document that loses lines, the `deleted` ones and the `runs` they belong to."""
     suffixes = salted_join(array.suffixes, _repeats(array.entries, work), ["ranks"], "left")
-    is_later = "origin.sequence != sequence OR origin.position != position"
-    copies = suffixes.withColumn("end", F.expr(f"if({is_later}, position + run, 0)"))
+    # Equal suffixes repeat the whole of their first, which may itself be a whole copy.
+    copy = """
+        if(first.sequence = sequence AND first.position = position OR earlier.run = length,
+            earlier, named_struct('run', nvl2(first, length, NULL), 'origin', first))
+    """
+    matched = suffixes.withColumn("copy", F.expr(copy)).select("*", "copy.*")
+    copies = matched.withColumn("end", F.expr("coalesce(position + run, 0)"))
     along = Window.partitionBy("sequence").orderBy("position")
     above = along.rowsBetween(Window.unboundedPreceding, -1)
     covered = copies.withColumn("end_above", F.coalesce(F.max("end").over(above), F.lit(0)))

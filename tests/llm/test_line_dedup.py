@@ -2,36 +2,46 @@
 
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
+from feedpulse.llm import earlier_copies
 from feedpulse.llm.line_dedup import remove_repeated_lines
 from feedpulse.llm.suffix_array import build_suffix_array
 from feedpulse.llm.workspace import workspace
 from tests.llm.corpora import documents
 
 
-def brute_force(rows: list[tuple], min_lines: int, long_line: int, many_copies: int = 5) -> Counter:
+def later_copies(rows: list[tuple], min_lines: int, long_line: int, many_copies: int) -> dict:
+    """Each row's deleted runs, as line numbers and origin, by trying all earlier positions."""
     distinct = sorted(set(rows), key=lambda row: (row[0] is None, row[0]))
     counts = Counter(line.strip() for _, text in distinct for line in (text or "").split("\n"))
 
-    def is_enough(run: tuple) -> bool:
+    def is_enough(run: list) -> bool:
         is_frequent = any(counts[line] >= many_copies for line in run)
         return len(run) >= min_lines or sum(map(len, run)) >= long_line or is_frequent
 
-    starts, deleted = {}, set()
+    starts, runs = defaultdict(list), {row: [] for row in distinct}
     for row in distinct:
-        lines = [(n, line.strip()) for n, line in enumerate((row[1] or "").split("\n"))]
-        lines = [(n, line) for n, line in lines if line]
-        for place in range(len(lines)):
-            ahead = tuple(line for _, line in lines[place : place + min_lines])
-            if run := next(filter(is_enough, (ahead[: n + 1] for n in range(len(ahead)))), None):
-                starts.setdefault(run, []).append((row, lines, place))
-    for copies in (each for each in starts.values() if len(each) > 1):
-        common = os.path.commonprefix([[line for _, line in lines[at:]] for _, lines, at in copies])
-        for row, lines, place in copies[1:]:
-            deleted |= {(row, n) for n, _ in lines[place : place + len(common)]}
+        lines = [line.strip() for line in (row[1] or "").split("\n")]
+        numbers, lines = [n for n, line in enumerate(lines) if line], list(filter(None, lines))
+        end = 0
+        for place, line in enumerate(lines):
+            run, origin = [], None
+            for doc_id, other, at in starts[line]:
+                if len(common := os.path.commonprefix([lines[place:], other[at:]])) > len(run):
+                    run, origin = common, doc_id
+            starts[line].append((row[0], lines, place))
+            if is_enough(run) and place + len(run) > end:
+                end = place + len(run)
+                runs[row].append((numbers[place:end], origin))
+    return runs
+
+
+def brute_force(rows: list[tuple], min_lines: int, long_line: int, many_copies: int = 5) -> Counter:
+    runs = later_copies(rows, min_lines, long_line, many_copies)
+    deleted = {(row, n) for row in runs for numbers, _ in runs[row] for n in numbers}
 
     def result(row: tuple) -> tuple:
         lines = [] if row[1] is None else row[1].split("\n")
@@ -96,5 +106,29 @@ def test_only_repeats_that_are_short_and_rare_stay(spark):
     assert [row.text for row in sorted(found)] == [*expected, "Rare", ""]
 
 
+def test_a_deviating_copy_does_not_shorten_the_run_of_the_others(spark):
+    opening = "A line of more than twenty characters"
+    rows = [(1, f"{opening}\nother"), *((n, f"{opening}\nThanks!\nBye") for n in (2, 3))]
+    found = sorted(remove_repeated_lines(documents(spark, rows)).collect())
+    assert [row.text for row in found] == [rows[0][1], "Thanks!\nBye", ""]
+    assert [row.runs for row in found] == [[], [(0, 1, 1)], [(0, 3, 2)]]
+
+
+@pytest.mark.parametrize("many_copies, block", [(5, 4), (10_000, 32)])
+def test_each_run_is_the_longest_that_occurs_earlier(spark, monkeypatch, many_copies, block):
+    monkeypatch.setattr(earlier_copies, "_BLOCK", block)
+    choose = random.Random(2).choices
+    lines = ["a", "b", "", "half of twenty", "a line of more than twenty characters"]
+    texts = ["\n".join(choose(lines, k=n % 17)) for n in range(150)]
+    texts += ["\n".join(LONG[:n]) for n in choose(range(40), k=25)] + ["a\n" * 70 + "b"]
+    rows = list(enumerate(texts))
+    found = remove_repeated_lines(documents(spark, rows), many_copies=many_copies).collect()
+    assert Counter(row[:4] for row in found) == brute_force(rows, 3, 20, many_copies)
+    assert {row.doc_id: row.runs for row in found} == {
+        row[0]: [(numbers[0], len(numbers), origin) for numbers, origin in runs]
+        for row, runs in later_copies(rows, 3, 20, many_copies).items()
+    }
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
