@@ -29,8 +29,10 @@ _MESSAGES = """
         'role', CASE each.role WHEN 'system' THEN 'system' WHEN speaker THEN 'assistant'
             ELSE 'user' END,
         'name', if(each.role IN ('system', speaker), NULL, each.role),
-        'content', each.text))
+        'content', each.text,
+        'is_context', each.is_context))
 """
+_SPEAKERS = "array_except(filter(turns, each -> NOT each.is_context).role, array('system'))"
 
 _RENDERING = """
     text string, loss_spans array<struct<start: int, end: int>>,
@@ -39,32 +41,39 @@ _RENDERING = """
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
-def rotate_perspectives(turns: DataFrame, max_turns: int = 128) -> DataFrame:
+def rotate_perspectives(
+    turns: DataFrame, max_turns: int | None = None, max_bytes: int = 4 << 20
+) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into a dialogue for each participant.
 
-    Returns `conv_id`, `part`, `speaker` and the `messages` (role, name, content) as that speaker
-    sees them. Every role but `system` is a participant. A conversation of more than `max_turns`
-    is cut into parts, from 0, and each is rendered for those who speak in it. If its first turn is
-    the system's, that prompt is put before every later part too. A part in which only the system
-    speaks has nothing to learn from, and no row.
+    Returns `conv_id`, `part`, `speaker` and the `messages` (role, name, content, is_context) as
+    that speaker sees them. Every role but `system` is a participant.
+
+    A conversation stays whole up to `max_bytes` of roles, texts and markers, and up to `max_turns`
+    if that is given. So that a row fits in memory, a larger one is cut between turns into parts of
+    about that size, from 0, and each is rendered for those who speak in it. A later part opens with
+    the conversation's first turn, if that is the system's, and with the whole part before it. Those
+    messages are `is_context` and carry no loss, so every spoken turn is trained on once. A part in
+    which only the system speaks has nothing to learn from, and is only the context of the next.
 
     A null or empty role is the speaker `unknown`, a null text is empty, and null ids are one
     conversation. Turns without a number come last, and equal numbers are ordered by role and text.
     Repeated rows are one turn. Long texts stay whole, other columns are ignored, and an empty table
     gives no rows.
     """
-    if max_turns < 1:
-        raise ValueError("A part holds at least one turn")
+    if max_bytes < 1 or (max_turns is not None and max_turns < 1):
+        raise ValueError("A part holds at least one turn and one byte")
     turn = F.struct(
         F.col("turn").isNull().alias("lacks_number"),
         "turn",
         F.coalesce(F.nullif("role", F.lit("")), F.lit("unknown")).alias("role"),
         F.make_valid_utf8(text_or_empty()).alias("text"),
+        F.lit(False).alias("is_context"),
     )
     rows = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
-    parts = _with_part(rows, max_turns).groupBy("conversation", "part")
+    parts = _with_part(rows, max_turns, max_bytes).groupBy("conversation", "part")
     dialogues = parts.agg(F.sort_array(F.collect_set("turn")).alias("turns"))
-    speakers = F.explode(F.array_except("turns.role", F.array(F.lit("system"))))
+    speakers = F.explode(F.expr(_SPEAKERS))
     return dialogues.withColumn("speaker", speakers).select(
         "conversation.conv_id", "part", "speaker", F.expr(_MESSAGES).alias("messages")
     )
@@ -74,9 +83,9 @@ def render_dialogues(dialogues: DataFrame, encoder: TextEncoder) -> DataFrame:
     """Add the ChatML `text` of the `messages`, its `token_ids`, and the masks for both.
 
     `loss_spans`, in characters, and `loss_mask`, by token, cover what the assistant says and the
-    marker that ends it. The two markers get the first ids past the vocabulary, so that no message
-    can forge them. In a name, all but letters, digits, `-` and `.` become `_`. Columns that have
-    the names of the new ones are replaced.
+    marker that ends it, unless the message `is_context`. The two markers get the first ids past the
+    vocabulary, so that no message can forge them. In a name, all but letters, digits, `-` and `.`
+    become `_`. Columns that have the names of the new ones are replaced.
     """
 
     @F.arrow_udf(_RENDERING)
@@ -90,22 +99,37 @@ def render_dialogues(dialogues: DataFrame, encoder: TextEncoder) -> DataFrame:
     return dialogues.withColumns({name: rendering[name] for name in names})
 
 
-def _with_part(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Add each turn's `part`. Only the turns of long conversations need sorting for that."""
-    sizes = rows.groupBy("conversation").count()
-    long_ones = broadcast_if_small(sizes.where(F.col("count") > max_turns).select("conversation"))
+def _with_part(rows: DataFrame, max_turns: int | None, max_bytes: int) -> DataFrame:
+    """Each turn with its `part`, and once more for each part in which it is context."""
+    n_bytes = F.octet_length("turn.role").cast("long") + F.octet_length("turn.text")
+    n_bytes += len(MESSAGE_START + MESSAGE_END)
+    is_long = F.sum(n_bytes) > max_bytes
+    # No turn takes more room than a part has, so that no part's number is skipped.
+    weight, room = F.least(n_bytes, F.lit(max_bytes)), max_bytes
+    if max_turns:
+        is_long |= F.count("*") > max_turns
+        weight, room = F.greatest(weight * max_turns, F.lit(room)), room * max_turns
+    sizes = rows.groupBy("conversation").agg(is_long.alias("is_long"))
+    long_ones = keep(sizes.where("is_long").select("conversation"), "long-conversation-ids")
+    whole = rows.withColumn("part", F.lit(0).cast("long"))
+    if long_ones.isEmpty():
+        return whole
+
+    long_ones = broadcast_if_small(long_ones)
     with workspace(rows.sparkSession) as work:
         turns = rows.join(long_ones, "conversation", "semi").distinct()
-        placed = with_total_before(turns, "place", F.lit(1), ["turn"], work, ["conversation"])
-        cut = keep(placed.selectExpr("*", f"place DIV {max_turns} AS part"), "long-conversations")
-        prompts = keep(_repeated_prompts(cut, max_turns, work), "repeated-prompts")
-    whole = rows.join(long_ones, "conversation", "anti").withColumn("part", F.lit(0))
-    return cut.drop("place").unionByName(prompts).unionByName(whole)
-
-
-def _repeated_prompts(cut: DataFrame, max_turns: int, work: Workspace) -> DataFrame:
-    """The system turn that opens a conversation, once for each of its later parts."""
-    later = cut.where(f"part > 0 AND place % {max_turns} = 0").select("conversation", "part")
+        placed = with_total_before(turns, "place", weight, ["turn"], work, ["conversation"])
+        cut = keep(placed.selectExpr("*", f"place DIV {room} AS part"), "long-conversations")
+        prompts = keep(_repeated_prompts(cut, work), "repeated-prompts")
+    own = cut.drop("place")
+    context = own.withColumn("part", F.col("part") + 1).unionByName(prompts)
+    context = context.withColumn("turn", F.col("turn").withField("is_context", F.lit(True)))
+    return own.unionByName(context).unionByName(whole.join(long_ones, "conversation", "anti"))
+
+
+def _repeated_prompts(cut: DataFrame, work: Workspace) -> DataFrame:
+    """The system turn that opens a conversation, once for each part whose context lacks it."""
+    later = cut.where("part > 1").select("conversation", "part").distinct()
     sizes = later.groupBy("conversation").agg(F.count("*").alias("copies"))
     prompts = cut.where("place = 0 AND turn.role = 'system'").select("conversation", "turn")
     prompts = work.store(prompts.join(sizes, "conversation"))
@@ -152,7 +176,8 @@ def _token_ids(
 def _pieces(messages: list[dict]) -> Iterator[tuple[str, bool, bool]]:
     """The stretches of a dialogue's text, and whether each is a marker and is trained on."""
     for message in messages:
-        header, is_trained = message["role"], message["role"] == "assistant"
+        header = message["role"]
+        is_trained = header == "assistant" and not message.get("is_context")
         if name := message["name"]:
             header += " name=" + "".join(c if c.isalnum() or c in "-." else "_" for c in name)
         yield MESSAGE_START, True, False

@@ -68,9 +68,9 @@ def test_odd_turns_and_long_conversations(spark):
         (1, 0, "b"): [("a", "tie"), ("assistant", "tie"), ("a", "last")],
         (None, 0, "unknown"): [("assistant", "who"), ("assistant", "")],
         (3, 0, "a"): [("assistant", text) for text in "0123"],
-        (3, 1, "a"): [("assistant", "4"), ("b", "5"), ("assistant", "6"), ("assistant", "7")],
-        (3, 1, "b"): [("a", "4"), ("assistant", "5"), ("a", "6"), ("a", "7")],
-        (3, 2, "a"): [("assistant", "8")],
+        (3, 1, "a"): [("b" if text == "5" else "assistant", text) for text in "01234567"],
+        (3, 1, "b"): [("assistant" if text == "5" else "a", text) for text in "01234567"],
+        (3, 2, "a"): [("b" if text == "5" else "assistant", text) for text in "45678"],
     }
 
 
@@ -79,12 +79,44 @@ def test_every_part_opens_with_the_system_prompt(spark):
     rows = [(conv_id, n, *turn) for conv_id in (1, None) for n, turn in enumerate(turns)]
     rows += [(2, n, *turn) for n, turn in enumerate(turns[2:])]
     found = rotate_perspectives(table(spark, rows, LAYOUT), max_turns=2).collect()
-    parts = [["rules", "1"], ["rules", "2", "aside"], ["rules", "3"]]
+    parts = [["rules", "1"], ["rules", "1", "2", "aside"], ["rules", "2", "aside", "3"]]
     expected = {(conv_id, n): part for conv_id in (1, None) for n, part in enumerate(parts)}
-    expected |= {(2, 0): ["2", "aside"], (2, 1): ["3"]}
+    expected |= {(2, 0): ["2", "aside"], (2, 1): ["2", "aside", "3"]}
     assert len(found) == len(expected)
     assert {row[:2]: [message.content for message in row.messages] for row in found} == expected
 
 
+def test_many_small_turns_stay_one_dialogue(spark):
+    rows = [(1, n, "ab"[n % 2], str(n)) for n in range(300)]
+    found = rotate_perspectives(table(spark, rows, LAYOUT)).collect()
+    assert sorted(row[:3] for row in found) == [(1, 0, "a"), (1, 0, "b")]
+    for row in found:
+        assert [message.content for message in row.messages] == [text for *_, text in rows]
+
+
+def test_a_later_part_has_the_one_before_as_context_without_loss(spark, encoder):
+    # Made-up turns, padded so that two fill a part. One is larger than several parts.
+    roles = ["system", "ann", "bo", "cy", "system", "system", "ann", "bo", "ann"]
+    texts = [str(n).ljust(900 if n == 6 else 78 - len(role), ".") for n, role in enumerate(roles)]
+    rows = [(1, n, *turn) for n, turn in enumerate(zip(roles, texts))]
+    dialogues = rotate_perspectives(table(spark, rows, LAYOUT), max_bytes=200)
+    found = render_dialogues(dialogues, encoder).collect()
+    shown = [(row.part, row.speaker, "".join(m.content[0] for m in row.messages)) for row in found]
+    assert sorted(shown) == [
+        *[(0, "ann", "01"), (1, "bo", "0123"), (1, "cy", "0123")],
+        *[(3, "ann", "0456"), (4, "ann", "0678"), (4, "bo", "0678")],
+    ]
+
+    tokenizer, trained = encoder.tokenizer, []
+    tokenizer.add_special_tokens([MESSAGE_START, MESSAGE_END])
+    for row in found:
+        said = [row.text[start:end] for start, end in row.loss_spans]
+        masked = list(compress(row.token_ids, row.loss_mask))
+        assert tokenizer.decode(masked, skip_special_tokens=False) == "".join(said)
+        trained += [(row.speaker, text) for text in said]
+    spoken = [(role, text + MESSAGE_END) for role, text in zip(roles, texts) if role != "system"]
+    assert sorted(trained) == sorted(spoken)
+
+
 def test_an_empty_table_gives_no_rows(spark, encoder):
     assert not render_dialogues(rotate_perspectives(table(spark, [], LAYOUT)), encoder).collect()
