@@ -1,12 +1,13 @@
 """Ranking the sampled suffixes of a corpus by distributed prefix doubling.
 
 A suffix is first ranked by its seed. Each round then pairs its rank with the rank 1, 2, 4...
-seeds further on, Spark sorts the pairs, and each distinct pair gets a new rank. A suffix drops out
-once it is unique, and is finished once its rank covers its whole core.
+seeds further on, Spark shuffles the pairs into buckets of bounded size, and sorting a bucket gives
+each distinct pair a new rank. A suffix drops out once it is unique, and is finished once its rank
+covers its whole core.
 
 Documents keep their suffixes as packed arrays, and stay together in blocks of bounded size. A
 block sends each of its distinct pairs once, with a count and the position of one suffix that has
-it. So no passage, however often it is copied, has more rows in the sort than there are blocks.
+it. So no passage, however often it is copied, has more records in the sort than there are blocks.
 """
 
 from collections.abc import Iterator
@@ -15,13 +16,16 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.batches import whole_groups
-from feedpulse.llm.suffix_sampling import find_anchors, seed_length
+from feedpulse.llm import parcels
+from feedpulse.llm.batches import in_slices, whole_groups
+from feedpulse.llm.parcels import PARCELS
+from feedpulse.llm.suffix_sampling import concatenated, find_anchors, seed_length
 from feedpulse.llm.workspace import Workspace
 
 # Which of its document's anchors a suffix starts at, and how many suffixes share its rank.
@@ -29,149 +33,168 @@ SUFFIX = np.dtype([("index", "<i4"), ("core_seeds", "<u2"), ("copies", "<u4"), (
 
 _DOCUMENTS = """
     key struct<doc_id: long, digest: long>, block long, first long, suffixes binary,
-    is_finished boolean"""
-_PAIR = ["head", "offset", "tail"]
-_PAIRS = "head long, offset long, tail long, block long, copies long, position long"
-_RANKS = "block long, position long, rank long, copies long"
+    n_suffixes long, is_finished boolean"""
+_PAIR = np.dtype([("head", "<i8"), ("offset", "<u2"), ("tail", "<i8")])
+_SEED = np.dtype([("head", "<i8")])
+_RANK = np.dtype([("position", "<u4"), ("copies", "<u4"), ("rank", "<i8")])
 
-_BLOCK_SUFFIXES = 3 << 19
-_ROWS_PER_RANKING = 1 << 16
+_BLOCK_SUFFIXES = 1 << 19
+_BUCKET_SUFFIXES = 1 << 18
+_BYTES_PER_SEEDING = 1 << 19
 
-# A rank is a task's number, then a count within the task, then the round.
-_COUNT_BITS, _ROUND_BITS = 34, 5
+# A rank is a bucket's number, then a count within the bucket, then the round.
+_COUNT_BITS, _ROUND_BITS = 28, 5
 
 
 def shared_cores(texts: DataFrame, window: int, work: Workspace) -> DataFrame:
     """For each row of `key` and `text` that has any, the `suffixes` whose core occurs elsewhere.
 
-    They are packed as `SUFFIX`. Two of them have the same rank only if their cores are equal.
+    They are packed as `SUFFIX`, and counted in `n_suffixes`. Two of them have the same rank only
+    if their cores are equal.
     """
-    long_enough = texts.where(F.octet_length("text") >= window)
+    long_enough = texts.select("key", "text").where(F.octet_length("text") >= window)
     documents = work.store(long_enough.mapInArrow(partial(_seeded, window=window), _DOCUMENTS))
-    finished = []
+    finished, n_suffixes = [], count_suffixes(documents)
     for number in count():
-        pairs = documents.mapInArrow(partial(_distinct_pairs, number=number), _PAIRS)
-        ordered = pairs.repartition(*_PAIR).sortWithinPartitions(_PAIR if number else "head")
-        ranks = ordered.mapInArrow(partial(_ranked, number=number), _RANKS)
-        blocks = documents.groupBy("block").cogroup(ranks.groupBy("block"))
+        n_buckets = n_suffixes // _BUCKET_SUFFIXES + 1
+        pairing = partial(_distinct_pairs, number=number, n_buckets=n_buckets)
+        pairs = documents.drop("key").mapInArrow(pairing, PARCELS)
+        ranks = pairs.groupBy("bucket").applyInArrow(_ranking(number), PARCELS)
+        blocks = documents.groupBy("block").cogroup(ranks.groupBy("bucket"))
         documents = work.store(blocks.applyInArrow(_reranking(number), _DOCUMENTS))
-        finished.append(documents.where("is_finished").select("key", "suffixes"))
+        finished.append(documents.where("is_finished").select("key", "suffixes", "n_suffixes"))
         documents = documents.where("NOT is_finished")
-        if documents.isEmpty():
+        if not (n_suffixes := count_suffixes(documents)):
             return reduce(DataFrame.union, finished)
 
 
+def count_suffixes(documents: DataFrame) -> int:
+    """How many suffixes the `documents` hold."""
+    return documents.agg(F.sum("n_suffixes")).collect()[0][0] or 0
+
+
 def _seeded(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Each document's suffixes, ranked by the hashes of their seeds, and its place in a block."""
-    length, blocks = seed_length(window), count(TaskContext.get().partitionId() << 32)
-    for batch in filter(len, batches):
-        block, first, rows = next(blocks), 0, []
-        for value in batch["text"]:
-            text = value.as_py()
-            anchors = find_anchors(text, window)
-            seeds = [text[start : start + length] for start in anchors.positions.tolist()]
-            suffixes = np.zeros(len(seeds), SUFFIX)
-            suffixes["index"], suffixes["core_seeds"] = np.arange(len(seeds)), anchors.core_seeds
-            suffixes["rank"] = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, seeds)), np.int64)
-            if first >= _BLOCK_SUFFIXES:
-                block, first = next(blocks), 0
-            rows.append((block, first, suffixes.tobytes(), False))
-            first += len(seeds)
-        names = ["key", "block", "first", "suffixes", "is_finished"]
-        yield pa.record_batch([batch["key"], *map(pa.array, zip(*rows))], names)
+    first_block, n_seen = TaskContext.get().partitionId() << 32, 0
+    for batch in in_slices(batches, _BYTES_PER_SEEDING):
+        text, bounds = concatenated(batch["text"])
+        anchors = find_anchors(text, window, bounds)
+        firsts = anchors.positions.searchsorted(bounds)
+        sizes = np.diff(firsts)
+        index = np.arange(firsts[-1]) - firsts[:-1].repeat(sizes)
+        hashes = _seed_hashes(text, anchors.positions, seed_length(window))
+        suffixes = parcels.records_of(SUFFIX, index, anchors.core_seeds, 0, hashes)
+        blocks, places = np.divmod(n_seen + firsts[:-1], _BLOCK_SUFFIXES)
+        rows = pa.table({"key": batch["key"], "block": first_block + blocks, "first": places})
+        owners = np.arange(len(batch)).repeat(sizes)
+        yield from _with_suffixes(rows, suffixes, owners, depth=0).to_batches()
+        n_seen += len(suffixes)
+
+
+def _seed_hashes(text: bytes, positions: np.ndarray, length: int) -> np.ndarray:
+    seeds = sliding_window_view(np.frombuffer(text, np.uint8), length)
+    parts = np.array_split(positions, len(positions) * length // _BYTES_PER_SEEDING + 1)
+    return np.concatenate([parcels.hash_rows(seeds[part]) for part in parts]).view(np.int64)
 
 
 class _Round:
     """The suffixes of some `documents` of one block, and the pairs that round `number` sorts.
 
-    `members` are the suffixes that have a pair, in the order of their `pairs`, and `starts` tells
-    where each distinct pair begins.
+    `members` are the suffixes that have one of the `pairs`.
     """
 
     def __init__(self, documents: pa.Table, number: int):
         self.documents = documents.sort_by("first")
-        packed = self.documents["suffixes"].to_pylist()
-        self.suffixes = np.frombuffer(bytearray().join(packed), SUFFIX)
-        sizes = [len(each) // SUFFIX.itemsize for each in packed]
-        self.owners = np.repeat(np.arange(len(packed), dtype=np.int32), sizes)
+        self.suffixes = parcels.unpack(self.documents["suffixes"], SUFFIX)
+        self.owners = np.arange(len(documents)).repeat(self.documents["n_suffixes"].to_numpy())
         self.positions = self.documents["first"].to_numpy()[self.owners] + self.suffixes["index"]
 
         # The ranks that the round starts from cover this many seeds.
         self.depth = (1 << number) // 2
-        members, pairs = self._paired() if number else self._unpaired()
-        order = np.lexsort(pairs) if number else pairs[0].argsort()
-        self.members, self.pairs = members[order], [column[order] for column in pairs]
-        self.starts = _starts(self.pairs)
+        self.members, self.pairs = self._paired() if number else self._unpaired()
 
-    def _unpaired(self) -> tuple[np.ndarray, list[np.ndarray]]:
-        nothing = np.zeros(len(self.suffixes), np.int8)
-        return np.arange(len(nothing)), [self.suffixes["rank"].copy(), nothing, nothing]
+    def _unpaired(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.arange(len(self.suffixes)), parcels.records_of(_SEED, self.suffixes["rank"])
 
-    def _paired(self) -> tuple[np.ndarray, list[np.ndarray]]:
+    def _paired(self) -> tuple[np.ndarray, np.ndarray]:
         """The last offset ends the pair with the core. A suffix whose partner is gone is unique."""
         members = np.flatnonzero(self.suffixes["core_seeds"] > self.depth)
         offsets = np.minimum(self.suffixes["core_seeds"][members] - self.depth, self.depth)
         wanted = self.positions[members] + offsets
         partners = self.positions.searchsorted(wanted, "right") - 1
         found, ranks = self.positions[partners] == wanted, self.suffixes["rank"]
-        return members[found], [ranks[members[found]], offsets[found], ranks[partners[found]]]
+        pairs = ranks[members[found]], offsets[found], ranks[partners[found]]
+        return members[found], parcels.records_of(_PAIR, *pairs)
+
 
+def _request(number: int) -> np.dtype:
+    """A pair, how many suffixes of a block have it, and the position of one of them."""
+    pair = _PAIR if number else _SEED
+    return np.dtype([("pair", pair), ("copies", "<u4"), ("block", "<i8"), ("position", "<u4")])
 
-def _distinct_pairs(batches: Iterator[pa.RecordBatch], number: int) -> Iterator[pa.RecordBatch]:
+
+def _distinct_pairs(
+    batches: Iterator[pa.RecordBatch], number: int, n_buckets: int
+) -> Iterator[pa.RecordBatch]:
     for documents in whole_groups(batches, ["block"]):
         own = _Round(documents, number)
-        pairs = {name: each[own.starts].astype(np.int64) for name, each in zip(_PAIR, own.pairs)}
-        pairs["block"] = np.full(len(own.starts), documents["block"][0].as_py())
-        pairs["copies"] = np.diff(own.starts, append=len(own.members))
-        pairs["position"] = np.minimum.reduceat(own.positions[own.members], own.starts)
-        yield from pa.table(pairs).to_batches(_ROWS_PER_RANKING)
-
-
-def _ranked(batches: Iterator[pa.RecordBatch], number: int) -> Iterator[pa.RecordBatch]:
-    """New ranks for the sorted pairs that several suffixes have."""
-    n_ranked = TaskContext.get().partitionId() << _COUNT_BITS
-    for pairs in whole_groups(batches, _PAIR, _ROWS_PER_RANKING):
-        starts = _starts([pairs[name].to_numpy() for name in _PAIR])
-        groups = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(pairs)))
-        copies = np.add.reduceat(pairs["copies"].to_numpy(), starts)[groups]
-        ranks = (n_ranked + groups) << _ROUND_BITS | number
-        ranked = {"block": pairs["block"], "position": pairs["position"], "rank": ranks}
-        yield from pa.table(ranked | {"copies": copies}).filter(copies > 1).to_batches()
-        n_ranked += len(starts)
+        _, holders, copies = parcels.classes(own.pairs)
+        pairs, positions = own.pairs.take(holders), own.positions[own.members[holders]]
+        block = documents["block"][0].as_py()
+        requests = parcels.records_of(_request(number), pairs, copies, block, positions)
+        yield parcels.pack(requests, parcels.buckets_of(pairs, n_buckets))
+
+
+def _ranking(number: int):
+    """A function that sorts a bucket's pairs, and tells blocks the ranks of the shared ones."""
+
+    def rank(bucket: pa.Table) -> pa.Table:
+        requests = parcels.unpack(bucket["records"], _request(number))
+        pairs = [requests["pair"][name].copy() for name in requests["pair"].dtype.names]
+        order = np.lexsort(pairs[::-1]) if number else pairs[0].argsort()
+        starts = parcels.run_starts([column[order] for column in pairs])
+        groups = np.arange(len(starts)).repeat(np.diff(starts, append=len(order)))
+        copies = np.add.reduceat(requests["copies"][order], starts, dtype=np.int64)
+        is_shared = copies[groups] > 1
+        shared, groups = requests.take(order[is_shared]), groups[is_shared]
+        ranks = (bucket["bucket"][0].as_py() << _COUNT_BITS | groups) << _ROUND_BITS | number
+        copies = copies[groups].clip(max=np.iinfo(SUFFIX["copies"]).max)
+        answers = parcels.records_of(_RANK, shared["position"], copies, ranks)
+        return pa.table(parcels.pack(answers, shared["block"]))
+
+    return rank
 
 
 def _reranking(number: int):
     """A function that gives a block's suffixes their new ranks, and drops the unique ones."""
 
-    def rerank(documents: pa.Table, ranks: pa.Table) -> pa.Table:
-        own = _Round(documents, number)
-        suffixes, sizes = own.suffixes, np.diff(own.starts, append=len(own.members))
-        pair_of = np.full(len(suffixes), len(own.starts))
-        pair_of[own.members] = np.repeat(np.arange(len(own.starts)), sizes)
-        answer_of = np.full(len(own.starts) + 1, -1)
-        answer_of[pair_of[own.positions.searchsorted(ranks["position"])]] = np.arange(len(ranks))
-
-        answers = answer_of[pair_of]
-        is_shared = answers >= 0
-        suffixes["rank"][is_shared] = ranks["rank"].to_numpy()[answers[is_shared]]
-        copies = ranks["copies"].to_numpy().clip(max=np.iinfo(SUFFIX["copies"]).max)
-        suffixes["copies"][is_shared] = copies[answers[is_shared]]
-        return _repacked(own, is_shared | (suffixes["core_seeds"] <= own.depth), 1 << number)
+    def rerank(documents: pa.Table, replies: pa.Table) -> pa.Table:
+        own, ranks = _Round(documents, number), parcels.unpack(replies["records"], _RANK)
+        ranks = ranks.take(ranks["position"].argsort())
+        answered = own.positions[own.members].searchsorted(ranks["position"])
+        pairs = parcels.as_values(own.pairs)
+        answers = pc.index_in(pairs, pairs.take(answered)).fill_null(-1).to_numpy()
+        shared, answers = own.members[answers >= 0], answers[answers >= 0]
+        for name in "rank", "copies":
+            own.suffixes[name][shared] = ranks[name][answers]
+
+        stays = own.suffixes["core_seeds"] <= own.depth
+        stays[shared] = True
+        rows = own.documents.select(["key", "block", "first"])
+        return _with_suffixes(rows, own.suffixes.compress(stays), own.owners[stays], 1 << number)
 
     return rerank
 
 
-def _repacked(own: _Round, stays: np.ndarray, depth: int) -> pa.Table:
-    suffixes = own.suffixes[stays]
-    owners, starts = np.unique(own.owners[stays], return_index=True)
-    packed = pa.array([part.tobytes() for part in np.split(suffixes, starts)[1:]], pa.binary())
-    is_finished = pa.array(np.maximum.reduceat(suffixes["core_seeds"], starts) <= depth)
-    rows = own.documents.select(["key", "block", "first"]).take(owners)
-    return rows.append_column("suffixes", packed).append_column("is_finished", is_finished)
-
-
-def _starts(columns: list[np.ndarray]) -> np.ndarray:
-    """Where each run of equal rows begins."""
-    is_start = np.ones(len(columns[0]), bool)
-    is_start[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    return np.flatnonzero(is_start)
+def _with_suffixes(
+    rows: pa.Table, suffixes: np.ndarray, owners: np.ndarray, depth: int
+) -> pa.Table:
+    """The `rows` that are among the sorted `owners`, each with its `suffixes`."""
+    starts = parcels.run_starts([owners])
+    is_finished = np.maximum.reduceat(suffixes["core_seeds"], starts) <= depth
+    return (
+        rows.take(owners[starts])
+        .append_column("suffixes", parcels.pack_runs(suffixes, starts))
+        .append_column("n_suffixes", pa.array(np.diff(starts, append=len(owners))))
+        .append_column("is_finished", pa.array(is_finished))
+    )

@@ -2,41 +2,47 @@
 
 1. Only the suffixes at anchors are ranked (`suffix_sampling`), about 1 in 25 for windows of 200
    bytes. No repeat escapes, because equal windows have their anchors at the same place.
-2. Spark sorts their rank pairs at growing offsets (`prefix_doubling`), until each is unique or
-   its rank covers its core.
+2. Their rank pairs are shuffled and sorted at growing offsets (`prefix_doubling`), until each is
+   unique or its rank covers its core.
 3. Suffixes that end with the same rank agree in their cores. Comparing the few bytes on either
-   side, the *flanks*, tells exactly which of their windows are equal.
+   side (`flanks`) tells exactly which of their windows are equal.
 """
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedpulse.llm.batches import batch_of, whole_groups
+from feedpulse.llm import flanks, parcels
+from feedpulse.llm.batches import in_slices
 from feedpulse.llm.documents import document_key, text_bytes
-from feedpulse.llm.prefix_doubling import SUFFIX, shared_cores
-from feedpulse.llm.suffix_sampling import MAX_WINDOW, MIN_WINDOW, find_anchors, seed_length
+from feedpulse.llm.parcels import PARCELS
+from feedpulse.llm.prefix_doubling import SUFFIX, count_suffixes, shared_cores
+from feedpulse.llm.suffix_sampling import (
+    MAX_WINDOW,
+    MIN_WINDOW,
+    concatenated,
+    find_anchors,
+    seed_length,
+)
 from feedpulse.llm.workspace import keep, workspace
 
-_KEY = {"key": pa.struct({"doc_id": pa.int64(), "digest": pa.int64()})}
-_SPAN = {"start": pa.int32(), "end": pa.int32()}
+_KEY = np.dtype([("doc_id", "<i8"), ("digest", "<i8")])
+_SPAN = np.dtype([("key", _KEY), ("start", "<i4"), ("end", "<i4")])
 
-# The flanks are what a suffix's windows cover outside its core. `lead` of their bytes precede it.
-_VARIANT = {"rank": pa.int64(), "lead": pa.int32(), "flanks": pa.binary(), "copies": pa.int64()}
-_FLANKS = pa.schema(_KEY | _SPAN | _VARIANT)
-_MATCHES = pa.schema(_KEY | _SPAN | {"witness": pa.binary()})
+_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+_REPEATS = pa.schema({"key": pa.struct(dict.fromkeys(_KEY.names, pa.int64())), "spans": _SPANS})
 _CUTS = pa.schema(
-    _KEY | {"n_bytes": pa.int64(), "spans": pa.list_(pa.struct(_SPAN)), "kept": pa.binary()}
+    {"doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": _SPANS, "kept": pa.binary()}
 )
 
-_FLANKS_IN_MEMORY = 1 << 17
-_ROWS_PER_COMPARISON = 1 << 13
+_TEXT_BYTES_IN_MEMORY = 8 << 20
+_FLANK_BYTES_IN_MEMORY = 16 << 20
+_BUCKET_SPANS = 1 << 19
 
 
 def remove_repeated_strings(
@@ -55,139 +61,154 @@ def remove_repeated_strings(
     if not MIN_WINDOW <= window <= MAX_WINDOW:
         raise ValueError(f"The window must have from {MIN_WINDOW} to {MAX_WINDOW} bytes")
     spark = documents.sparkSession
-    texts = documents.select(document_key().alias("key"), text_bytes().alias("text"))
+    # Rows with one text lose the same bytes, so a null id may share its key with another.
+    doc_id = F.col("doc_id").cast("long")
+    key = document_key().withField("doc_id", F.zeroifnull(doc_id))
+    key = key.cast(from_arrow_schema(_REPEATS)["key"].dataType)
+    texts = documents.select(doc_id.alias("doc_id"), key.alias("key"), text_bytes().alias("text"))
     with workspace(spark) as work:
         with workspace(spark) as rounds:
-            shared = work.store(shared_cores(texts, window, rounds))
-        suffixes = texts.join(shared.dropDuplicates(["key"]), "key")
-        flanks = suffixes.mapInArrow(partial(_flanks, window=window), from_arrow_schema(_FLANKS))
-        spans = _repeated_spans(work.store(flanks), window, suffixes_per_group)
-        repeats = keep(_by_document(work.store(spans)), "repeated-strings")
-    cut = texts.join(repeats, "key", "left").mapInArrow(_cuts, from_arrow_schema(_CUTS))
-    return cut.select("key.doc_id", "n_bytes", "spans", "kept")
-
+            shared = work.store(shared_cores(texts, window, rounds).dropDuplicates(["key"]))
+        comparison = _Comparison(window, suffixes_per_group, count_suffixes(shared))
+        suffixes = texts.drop("doc_id").join(shared, "key")
+        repeats = keep(comparison.repeats(suffixes), "repeated-strings")
+    cut = texts.join(repeats, "key", "left").drop("key")
+    return cut.mapInArrow(_cuts, from_arrow_schema(_CUTS))
 
-def _repeated_spans(flanks: DataFrame, window: int, group_size: int) -> DataFrame:
-    """Compare the flanks of each rank. The salt is 0 unless the rank's group is split."""
-    salt = f"if(copies > {group_size}, 1 + pmod(xxhash64(flanks), copies DIV {group_size} + 1), 0)"
-    salted = flanks.where("flanks IS NOT NULL").withColumn("salt", F.expr(salt)).drop("copies")
-    groups = salted.repartition("rank", "salt").sortWithinPartitions("rank", "salt")
-    matches = groups.mapInArrow(partial(_matches, window=window), from_arrow_schema(_MATCHES))
-    return matches.union(flanks.where("flanks IS NULL").select("key", *_SPAN, F.lit(None)))
 
+@dataclass(frozen=True)
+class _Comparison:
+    """Compares the flanks of `n_suffixes` suffixes, in buckets of bounded size.
 
-def _by_document(spans: DataFrame) -> DataFrame:
-    """The spans that are known to repeat, and the windows that two parts of a split group saw."""
-    sightings = F.count("*").over(Window.partitionBy("witness"))
-    witnessed = spans.where("witness IS NOT NULL").withColumn("n", sightings).where("n > 1")
-    repeated = spans.where("witness IS NULL").union(witnessed.drop("n")).repartition("key")
-    return repeated.groupBy("key").agg(F.collect_set(F.struct(*_SPAN)).alias("repeats"))
+    Those of one rank meet in one bucket. If they are more than `group_size`, each of their windows
+    goes to a bucket by its own bytes instead. Buckets below zero gather spans by document.
+    """
 
+    window: int
+    group_size: int
+    n_suffixes: int
+
+    def repeats(self, suffixes: DataFrame) -> DataFrame:
+        """The maximal repeated `spans` of each `key`, from its `text` and shared `suffixes`."""
+        sent = suffixes.mapInArrow(self._flanks, PARCELS)
+        spans = sent.groupBy("bucket").applyInArrow(lambda bucket: self._matches(bucket), PARCELS)
+        return spans.groupBy("bucket").applyInArrow(_by_document, from_arrow_schema(_REPEATS))
+
+    @property
+    def _record(self) -> np.dtype:
+        variant = f"V{flanks.variant_type(self.window).itemsize}"
+        return np.dtype([("variant", variant), ("key", _KEY), ("anchor", "<i4")])
+
+    @property
+    def _records_in_memory(self) -> int:
+        return _FLANK_BYTES_IN_MEMORY // self._record.itemsize
+
+    def _flanks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, _TEXT_BYTES_IN_MEMORY):
+            yield from self._flanks_of(batch)
+
+    def _flanks_of(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The distinct variants in a batch, each with one suffix that has it.
+
+        Suffixes with equal variants repeat in all their windows. Their spans need no further check.
+        """
+        text, bounds = concatenated(batch["text"])
+        keys = parcels.records_of(_KEY, *(field.to_numpy() for field in batch["key"].flatten()))
+        surroundings = flanks.Surroundings(text, self.window)
+        n_buckets = self.n_suffixes // self._records_in_memory + 1
+        windows_per_suffix = self.window // 8
+
+        def send(places: np.ndarray, is_split: bool) -> Iterator[pa.RecordBatch]:
+            variants = surroundings.variants(places).view(self._record["variant"])
+            labels, members, sizes = parcels.classes(variants)
+            rows = places["row"]
+            anchors = places["anchor"] - bounds[rows]
+            spans = rows, anchors - places["most"], anchors - places["least"] + self.window
+            is_repeated = sizes[labels] > 1
+            owners, starts, ends = _merged(*(column[is_repeated] for column in spans))
+            yield self._span_parcels(keys.take(owners), starts, ends)
+
+            if is_split:
+                buckets = parcels.buckets_of(variants.take(members), n_buckets * windows_per_suffix)
+            else:
+                is_crowded = places["copies"][members] > self.group_size
+                crowded, members = places.take(members[is_crowded]), members[~is_crowded]
+                for part in self._parts(crowded, crowded["most"] - crowded["least"] + 1):
+                    yield from send(flanks.single_windows(part), is_split=True)
+                buckets = parcels.buckets_of(places["rank"][members], n_buckets)
+            fields = variants.take(members), keys.take(rows[members]), anchors[members]
+            yield parcels.pack(parcels.records_of(self._record, *fields), buckets)
+
+        shared = _places(batch, text, bounds, self.window)
+        for some in self._parts(shared, np.ones(len(shared), np.int64)):
+            yield from send(some, is_split=False)
+
+    def _parts(self, places: np.ndarray, n_records: np.ndarray) -> list[np.ndarray]:
+        numbers = (n_records.cumsum() - n_records) // self._records_in_memory
+        return np.split(places, parcels.run_starts([numbers]))[1:]
+
+    def _matches(self, bucket: pa.Table) -> pa.Table:
+        if bucket["bucket"][0].as_py() < 0:
+            return bucket
+        records = parcels.unpack(bucket["records"], self._record)
+        variants = records["variant"].copy().view(flanks.variant_type(self.window))
+        least, most = flanks.repeated_leads(variants)
+        found = np.flatnonzero(most >= 0)
+        anchors = records["anchor"][found]
+        starts, ends = anchors - most[found], anchors - least[found] + self.window
+        return pa.table(self._span_parcels(records["key"].take(found), starts, ends))
+
+    def _span_parcels(
+        self, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> pa.RecordBatch:
+        buckets = parcels.buckets_of(keys, self.n_suffixes // _BUCKET_SPANS + 1)
+        return parcels.pack(parcels.records_of(_SPAN, keys, starts, ends), ~buckets)
+
+
+def _places(batch: pa.RecordBatch, text: bytes, bounds: np.ndarray, window: int) -> np.ndarray:
+    """Where in the joined `text` those of a batch's suffixes lie that have any window."""
+    anchors = find_anchors(text, window, bounds)
+    suffixes = parcels.unpack(batch["suffixes"], SUFFIX)
+    rows = np.arange(len(batch)).repeat(batch["n_suffixes"].to_numpy())
+    index = anchors.positions.searchsorted(bounds)[rows] + suffixes["index"]
+    positions, firsts = anchors.positions[index], anchors.first_windows[index]
+    lasts = np.minimum(anchors.first_windows[index + 1] - 1, bounds[rows + 1] - window)
+    core_ends = anchors.positions[index + suffixes["core_seeds"] - 1] + seed_length(window)
+    fields = rows, suffixes["rank"], suffixes["copies"], positions, core_ends
+    places = parcels.records_of(flanks.PLACE, *fields, positions - lasts, positions - firsts)
+    return places.compress(firsts <= lasts)
 
-def _flanks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The distinct flanks of each rank in a batch, each with one suffix that has them.
 
-    Suffixes with equal rank and flanks repeat in all their windows. Their spans need no further
-    check, and come without flanks.
-    """
-    for batch in batches:
-        holders, repeated = {}, set()
-        for row, (text, suffixes) in enumerate(zip(batch["text"], batch["suffixes"])):
-            for start, end, variant in _variants(text.as_py(), suffixes.as_py(), window):
-                suffix = row, start, end
-                if (first := holders.setdefault(variant, suffix)) is not suffix:
-                    repeated.update((first, suffix))
-                if len(holders) + len(repeated) >= _FLANKS_IN_MEMORY:
-                    yield _flank_rows(batch, holders, repeated)
-                    holders, repeated = {}, set()
-        yield _flank_rows(batch, holders, repeated)
-
-
-def _variants(text: bytes, packed: bytes, window: int) -> Iterator[tuple[int, int, tuple]]:
-    anchors, suffixes = find_anchors(text, window), np.frombuffer(packed, SUFFIX)
-    index = suffixes["index"]
-    starts, stops = anchors.first_windows[index], anchors.first_windows[index + 1]
-    core_ends = anchors.positions[index + suffixes["core_seeds"] - 1] + seed_length(window)
-    bounds = [starts, anchors.positions[index], core_ends, stops - 1 + window]
-    columns = np.stack([suffixes["rank"], suffixes["copies"], *bounds])[:, starts < stops]
-    for rank, copies, start, anchor, core_end, end in zip(*columns.tolist()):
-        yield start, end, (rank, anchor - start, text[start:anchor] + text[core_end:end], copies)
-
-
-def _flank_rows(batch: pa.RecordBatch, holders: dict, repeated: set) -> pa.RecordBatch:
-    rows = [suffix + variant for variant, suffix in holders.items()]
-    if repeated:
-        # With the row in the high bits, the spans of all documents are merged in one go.
-        owners, starts, ends = np.array(list(repeated), np.int64).T
-        for start, end in zip(*_merged(owners << 32 | starts, owners << 32 | ends)):
-            rows.append((*divmod(start, 1 << 32), end % (1 << 32), None, None, None, None))
-    return _keyed(batch, rows, _FLANKS)
-
-
-def _matches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, ["rank", "salt"], _ROWS_PER_COMPARISON):
-        ranks, salts = table["rank"].to_numpy(), table["salt"].to_numpy()
-        columns = (table[name].to_numpy().tolist() for name in ("start", "end", "lead", "flanks"))
-        suffixes, rows = list(zip(range(len(table)), *columns)), []
-        changes = np.flatnonzero(np.diff(ranks) | np.diff(salts)) + 1
-        for first, end in pairwise([0, *changes.tolist(), len(table)]):
-            if salts[first]:
-                rows += _compare(suffixes[first:end], window, split_rank=int(ranks[first]))
-            elif end - first > 1:
-                rows += _compare(suffixes[first:end], window)
-        yield _keyed(table, rows, _MATCHES)
-
-
-def _compare(suffixes: list[tuple], window: int, split_rank: int | None = None) -> Iterator[tuple]:
-    """The spans of the windows that repeat among `suffixes` of one rank.
-
-    A part of a split group also names one holder of each distinct window, with a witness that is
-    equal only for equal windows.
-    """
-    holders = {}
-    for row, start, end, lead, flanks in suffixes:
-        holders.setdefault((end - start - window, lead, flanks), []).append((row, start))
-    # A suffix's windows overlap, so its first and last repeated ones bound a single span.
-    repeated = {each: [0, each[0]] if len(held) > 1 else [] for each, held in holders.items()}
-    if split_rank is not None or not all(repeated.values()):
-        seen = {}
-        for variant, shifts in repeated.items():
-            last_shift, lead, flanks = variant
-            length = len(flanks) - last_shift
-            for shift in range(last_shift + 1):
-                outside = lead - shift, flanks[shift : shift + length]
-                if (first := seen.setdefault(outside, variant)) is not variant:
-                    shifts.append(shift)
-                    repeated[first].append(first[1] - outside[0])
-        for outside, variant in seen.items() if split_rank is not None else ():
-            row, start = holders[variant][0]
-            start += variant[1] - outside[0]
-            yield row, start, start + window, b"%d %d %b" % (split_rank, *outside)
-    for variant, shifts in repeated.items():
-        if shifts:
-            first, end = min(shifts), max(shifts) + window
-            yield from ((row, start + first, start + end, None) for row, start in holders[variant])
+def _by_document(bucket: pa.Table) -> pa.Table:
+    found = parcels.unpack(bucket["records"], _SPAN)
+    labels, members, _ = parcels.classes(found["key"])
+    owners, starts, ends = _merged(labels, found["start"], found["end"])
+    offsets = np.append(parcels.run_starts([owners]), len(owners)).astype(np.int32)
+    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    keys = [found["key"][name][members] for name in _KEY.names]
+    columns = pa.StructArray.from_arrays(keys, _KEY.names), pa.ListArray.from_arrays(offsets, spans)
+    return pa.table(list(columns), schema=_REPEATS)
 
 
 def _cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for row, (value, repeats) in enumerate(zip(batch["text"], batch["repeats"])):
-            text = value.as_py()
-            starts, ends = _merged(*repeats.values.flatten()) if repeats.is_valid else ([], [])
-            kept = b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
-            rows.append((row, len(text), list(zip(starts, ends)), kept))
-        yield _keyed(batch, rows, _CUTS)
-
-
-def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], list[int]]:
-    """The maximal runs of bytes that some spans cover."""
-    starts, ends = np.sort(starts), np.sort(ends)
-    has_gap = starts[1:] > ends[:-1]
-    return starts[np.append(True, has_gap)].tolist(), ends[np.append(has_gap, True)].tolist()
-
-
-def _keyed(source: pa.RecordBatch | pa.Table, rows: list, schema: pa.Schema) -> pa.RecordBatch:
-    """Tuples as a batch. The first value of each is the row of `source` that has its `key`."""
-    made = batch_of(rows, schema.set(0, pa.field("row", pa.int64())))
-    return made.set_column(0, "key", pa.table(source)["key"].take(made["row"]).combine_chunks())
+    for batch in in_slices(batches, _TEXT_BYTES_IN_MEMORY):
+        texts = batch["text"].to_numpy(zero_copy_only=False).tolist()
+        n_bytes = list(map(len, texts))
+        counts, spans = batch["spans"].value_lengths().fill_null(0), batch["spans"].flatten()
+        offsets = np.append(0, np.cumsum(counts)).tolist()
+        starts, ends = (field.to_numpy().tolist() for field in spans.flatten())
+        for row in np.flatnonzero(counts).tolist():
+            text, own = texts[row], slice(offsets[row], offsets[row + 1])
+            texts[row] = b"".join(text[a:b] for a, b in zip([0, *ends[own]], [*starts[own], None]))
+        columns = [batch["doc_id"], n_bytes, pa.ListArray.from_arrays(offsets, spans), texts]
+        yield pa.record_batch(columns, schema=_CUTS)
+
+
+def _merged(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """The owner, start and end of the maximal runs of bytes that some spans cover."""
+    # With the owner in the high bits, the spans of all documents are merged in one go.
+    starts, ends = (np.sort(owners.astype(np.int64) << 32 | each) for each in (starts, ends))
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    starts, ends = starts[opens], ends[np.roll(opens, -1)]
+    return [starts >> 32, starts.astype(np.int32), ends.astype(np.int32)]

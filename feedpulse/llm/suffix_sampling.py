@@ -10,6 +10,8 @@ The seeds that lie inside every window of an anchor make up its *core*.
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MIN_WINDOW, MAX_WINDOW = 16, 1 << 16
 
@@ -39,14 +41,27 @@ def seed_length(window: int) -> int:
     return window // 4 + _GRAM
 
 
-def find_anchors(text: bytes, window: int) -> Anchors:
-    """The anchors of a `text` of at least `window` bytes, as far as their seeds fit into it."""
+def concatenated(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """Binary `texts` as one, with the bounds between them from 0 to its length."""
+    lengths = pc.binary_length(texts).to_numpy()
+    return b"".join(texts.to_numpy(zero_copy_only=False)), np.append(0, lengths.cumsum())
+
+
+def find_anchors(text: bytes, window: int, bounds: np.ndarray | None = None) -> Anchors:
+    """The anchors of a `text` of at least `window` bytes, as far as their seeds fit into it.
+
+    With `bounds`, it is several such texts, and each gets the anchors that it has alone. The caller
+    then ends the windows of each text's last anchor.
+    """
+    bounds = np.array([0, len(text)]) if bounds is None else bounds
     width, seed = window // 4, seed_length(window)
-    positions, first_windows = _minimizers(text, width)
-    fits = positions + seed <= len(text)
-    positions = positions[fits]
-    first_windows = np.minimum(np.append(first_windows[fits], len(text)), len(text) - window + 1)
-    last_seed = positions + (window - width + 1) - seed
+    positions, firsts = _minimizers(text, width)
+    counts = np.diff(positions.searchsorted(bounds))
+    starts, ends = bounds[:-1].repeat(counts), bounds[1:].repeat(counts)
+    fits = (positions + seed <= ends) & (np.append(firsts[1:], len(text)) > starts)
+    positions, starts, ends = positions[fits], starts[fits], ends[fits]
+    first_windows = np.append(firsts[fits].clip(starts, ends - window + 1), len(text) - window + 1)
+    last_seed = np.minimum(positions + (window - width + 1), ends) - seed
     core_seeds = positions.searchsorted(last_seed, "right") - np.arange(len(positions))
     return Anchors(positions, first_windows, core_seeds)
 
@@ -67,5 +82,6 @@ def _minimizers(text: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
         changes = np.append(0, np.flatnonzero(lowest[1:] != lowest[:-1]) + 1)
         positions.append((lowest[changes] & _POSITION_BITS).astype(np.int64) + start)
         stretches.append(changes + start)
-    positions, firsts = np.unique(np.concatenate(positions), return_index=True)
-    return positions, np.concatenate(stretches)[firsts]
+    positions = np.concatenate(positions)
+    is_new = np.diff(positions, prepend=-1) > 0
+    return positions[is_new], np.concatenate(stretches)[is_new]

@@ -3,11 +3,14 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from feedpulse.llm import prefix_doubling, substring_dedup
 from feedpulse.llm.substring_dedup import remove_repeated_strings
 from feedpulse.llm.suffix_sampling import find_anchors
 from tests.llm.corpora import documents, prose
+from tests.support import recorded_stages
 
 
 def brute_force(rows: list[tuple], window: int) -> Counter:
@@ -61,5 +64,38 @@ def test_chance_repeats_in_a_tiny_alphabet_equal_brute_force(spark):
     assert removed(spark, rows, 32, suffixes_per_group=16) == brute_force(rows, 32)
 
 
+def test_suffixes_are_not_shuffled_one_by_one(spark):
+    texts = [prose(n, 2000) for n in range(10)]
+    rows = list(enumerate([*texts, *(text[:5000] + "!" + text[5000:] for text in texts)]))
+    n_suffixes = sum(len(find_anchors(text.encode(), 200).positions) for _, text in rows)
+    with recorded_stages(spark) as stages:
+        assert removed(spark, rows, 200) == brute_force(rows, 200)
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < n_suffixes / 10
+
+
+@pytest.mark.parametrize("window", [16, 50])
+def test_many_buckets_give_the_same_spans(spark, monkeypatch, window):
+    monkeypatch.setattr(prefix_doubling, "_BUCKET_SUFFIXES", 64)
+    monkeypatch.setattr(substring_dedup, "count_suffixes", lambda _: 5_000_000)
+    # Made up for the test: zero bytes in a text must not be taken for padding.
+    choose = random.Random(3).choices
+    rows = [(n or None, "".join(choose("\0b", [window // 8, 1], k=n * 5))) for n in range(80)]
+    rows += [(0, rows[70][1]), (None, rows[70][1])]
+    assert removed(spark, rows, window, suffixes_per_group=40) == brute_force(rows, window)
+
+
+@pytest.mark.parametrize("window", [16, 21, 200])
+def test_joined_texts_keep_their_own_anchors(window):
+    choose = random.Random(4).choices
+    texts = ["".join(choose("ab", k=window + n % 7 * n)).encode() for n in range(200)]
+    bounds = np.cumsum([0, *map(len, texts)])
+    joined = find_anchors(b"".join(texts), window, bounds)
+    for text, start, end in zip(texts, bounds, bounds[1:]):
+        alone, own = find_anchors(text, window), slice(*joined.positions.searchsorted([start, end]))
+        assert np.array_equal(joined.positions[own] - start, alone.positions)
+        assert np.array_equal(joined.first_windows[own] - start, alone.first_windows[:-1])
+        assert np.array_equal(joined.core_seeds[own], alone.core_seeds)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert not removed(spark, [], 200)

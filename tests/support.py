@@ -1,6 +1,8 @@
 """Building small DataFrames and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
@@ -62,6 +64,24 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that afterwards holds Spark's figures for each stage that ran in the block."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, None)
+
+    spark.range(1).count()
+    newest = so_far().head().stageId()
+    yield stages
+    listed = so_far().iterator()
+    while listed.hasNext() and (stage := listed.next()).stageId() > newest:
+        stages.append(stage)
+
+
 def _sort_key(row: tuple) -> list[str]:
     def is_inexact(value) -> bool:
         return any(isinstance(x, float) for x in (value if isinstance(value, list) else [value]))
