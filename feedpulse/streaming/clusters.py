@@ -243,7 +243,10 @@ class BacklogSentiment(TopicSentiment):
         )
         with cached(batch):
             super().process(batch, batch_id)
-            self.commits.append(reached.coalesce(1), batch_id)
+            # Tasks send one row per topic partition. Coalescing a wider shuffle of those would
+            # make the writing task build a hash table for each of its parts.
+            with overridden(batch.sparkSession, {"spark.sql.shuffle.partitions": "1"}):
+                self.commits.append(reached, batch_id)
 
     def result(self) -> DataFrame:
         """Per `batch_no` and cluster: the batch's records, the new weight, and the totals."""

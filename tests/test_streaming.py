@@ -28,6 +28,7 @@ from feedpulse.plans import (
 from feedpulse.plans.dataset import Dataset
 from feedpulse.plans.posts import apply_deletions
 from feedpulse.plans.shared_sql import POSTED_AT, RECORDS
+from feedpulse.session import overridden
 from feedpulse.sources import files
 from feedpulse.sources.documents import ExternalCollection, JsonCollection, read_documents
 from feedpulse.sources.dumps import stream_dump
@@ -47,7 +48,7 @@ from feedpulse.streaming.monitoring import FeedHealth, MessageCounts
 from feedpulse.streaming.posts import CurrentPosts, Enrichment, Tagging, UndeletedPosts
 from feedpulse.streaming.trends import SentimentWindows, TrendingWords
 from tests import datasets, plain
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, recorded_stages, rows_of, run_sql
 
 CRASH = "staged crash"
 
@@ -259,6 +260,29 @@ def test_a_backlog_is_resumed_and_its_positions_are_saved(spark, data, folder, t
     assert rows_of(positions) == [("analysis", "posts", 0, 41)]
 
 
+def test_a_backlog_of_many_partitions_takes_no_more_memory_per_task(spark, data, folder):
+    parts = OnlineKMeans(data.word_vectors(), data.model("start_model")), data.lexicon()
+
+    def memory_per_task(n_partitions: int) -> float:
+        backlog = spark.range(64, numPartitions=1).selectExpr(
+            "'posts' AS topic",
+            f"id % {n_partitions} AS partition_id",
+            f"id DIV {n_partitions} AS msg_offset",
+            "timestamp_seconds(id) AS msg_ts",
+            "binary(NULL) AS msg_key",
+            """binary('{"text":"I love Spark"}') AS payload""",
+        )
+        job = BacklogSentiment(spark, f"{folder}/{n_partitions}", *parts)
+        wide = {"spark.sql.shuffle.partitions": "64"}
+        with overridden(spark, wide), recorded_stages(spark) as stages:
+            job.catch_up(backlog, 64)
+        reached = [("analysis", "posts", n, 64 // n_partitions) for n in range(n_partitions)]
+        assert_same_rows(offsets.committed_positions(job.commits.read()), reached)
+        return max(stage.peakExecutionMemory() / max(stage.numTasks(), 1) for stage in stages)
+
+    assert memory_per_task(64) < 2 * memory_per_task(1)
+
+
 def test_deletions_reach_earlier_batches_and_later_deliveries(spark, data, folder, topic):
     def deliver(first_offset: int, *lines: str) -> UndeletedPosts:
         publish(topic, first_offset, *(line.encode() for line in lines))
