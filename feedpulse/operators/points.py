@@ -14,8 +14,9 @@ from feedpulse.functions import matrices
 from feedpulse.functions.expressions import with_fields
 from feedpulse.operators.copies import with_copies
 
-# Matrices of this many rows stay in the processor's cache.
+# Matrices of this many rows stay in the processor's cache. Wide ones get fewer rows.
 _ROWS_AT_A_TIME = 2000
+_CELLS_AT_A_TIME = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -43,11 +44,12 @@ class Points:
         return replace(self, frame=frame)
 
     def derive(self, compute: Callable[[np.ndarray], Sequence], fields: str) -> DataFrame:
-        """Add the columns in the DDL `fields`; `compute` gives their values for a batch."""
-        to_matrix, names = self.to_matrix, StructType.fromDDL(fields).names
+        """Add the columns in the DDL `fields`; `compute` gives their values for some rows."""
+        to_matrix, width, names = self.to_matrix, self.width, StructType.fromDDL(fields).names
 
         def of_batch(source: pa.Array) -> pa.Array:
-            return pa.StructArray.from_arrays(compute(to_matrix(source)), names)
+            parts = (compute(to_matrix(rows)) for rows in _slices(source, width) or [source])
+            return pa.concat_arrays([pa.StructArray.from_arrays(part, names) for part in parts])
 
         return with_fields(self.frame, F.arrow_udf(of_batch, fields)(self.source))
 
@@ -57,15 +59,15 @@ class Points:
         The summary must have one fixed shape. Each task adds up its batches and a shuffle adds
         up the tasks cell by cell, so just one summary is collected however many tasks there are.
         """
-        to_matrix = self.to_matrix
+        to_matrix, width = self.to_matrix, self.width
         nothing = [np.zeros(0, dtype=np.int64)] * (1 + len(columns))
         shape = summarize(np.zeros((0, self.width)), *nothing).shape
 
         def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             summary = np.zeros(shape)
             for batch in batches:
-                for start in range(0, len(batch), _ROWS_AT_A_TIME):
-                    source, *numbers = batch.slice(start, _ROWS_AT_A_TIME).columns
+                for rows in _slices(batch, width):
+                    source, *numbers = rows.columns
                     summary += summarize(to_matrix(source), *[each.to_numpy() for each in numbers])
             cells = np.flatnonzero(summary)
             yield pa.record_batch({"cell": cells, "value": summary.ravel()[cells]})
@@ -76,3 +78,9 @@ class Points:
         summary = np.zeros(shape)
         summary.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
         return summary
+
+
+def _slices(rows: pa.Array | pa.RecordBatch, width: int) -> list:
+    """`rows` in parts whose matrices stay small, however large the batch and the `width` are."""
+    step = max(min(_ROWS_AT_A_TIME, _CELLS_AT_A_TIME // width), 1)
+    return [rows.slice(start, step) for start in range(0, len(rows), step)]
